@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 
 def nulls_last(*columns: Column | str) -> Column:
-    """One value that sorts like the columns in ascending order with nulls last, for use in ``min_by``."""
+    """A struct that sorts like the columns ascending with nulls last. Its ``min`` is the first row's values."""
     return F.struct(*(part for column in columns for part in (F.isnull(column), column)))
 
 

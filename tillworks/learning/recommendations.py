@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillworks.models.dimensions import with_product
 from tillworks.models.shop import open_shop
 from tillworks.operators.joins import lookup
-from tillworks.operators.sequences import even_slices, sum_before, with_running
+from tillworks.operators.sequences import even_slices, rows_before, with_running
 from tillworks.period import DEFAULT_PERIOD, Period
 from tillworks.sources.scratch import checkpointed_with
 
@@ -30,16 +30,16 @@ def _also_in_shop_chart(rows: DataFrame) -> DataFrame:
 
 
 def _chart_pages(purchases: DataFrame) -> DataFrame:
-    """The charts cut into numbered pages, whose ``entries`` are products with their numbers of buyers."""
+    """The charts cut into numbered pages, whose ``entries`` are products with their places and buyers."""
     products = purchases.groupBy("product_id", "chart").agg(F.count("*").alias("buyers"))
-    entries = _also_in_shop_chart(products).withColumns({"rarity": -F.col("buyers"), "one": F.lit(1)})
+    entries = _also_in_shop_chart(products).withColumn("rarity", -F.col("buyers"))
     order = ["rarity", "product_id"]
     entries = even_slices(entries, ["chart", *order])
     totals = entries.groupBy("chart").agg(F.sum("buyers").alias("chart_buyers"))
     return (
-        lookup(with_running(entries, ["chart"], order, {"place": sum_before("one")}), totals, "chart")
+        lookup(with_running(entries, ["chart"], order, {"place": rows_before()}), totals, "chart")
         .groupBy("chart", F.floor(F.col("place") / PAGE_SIZE).alias("page"), "chart_buyers")
-        .agg(F.collect_list(F.struct("product_id", "buyers")).alias("entries"))
+        .agg(F.collect_list(F.struct("place", "product_id", "buyers")).alias("entries"))
     )
 
 
@@ -56,15 +56,16 @@ def recommend(fact: DataFrame, products: DataFrame, picks: int = 10) -> DataFram
         with_product(bought, products, "category").select("customer_id", "product_id", chart), total=F.count("*")
     )
     tastes = _also_in_shop_chart(purchases).groupBy("customer_id", "chart").agg(F.count("*").alias("owned"))
-    last_page = F.floor((F.col("owned") + picks - 1) / PAGE_SIZE)
-    wanted = tastes.withColumn("page", F.explode(F.sequence(F.lit(0), last_page)))
+    last_place = F.col("owned") + picks - 1
+    wanted = tastes.withColumn("page", F.explode(F.sequence(F.lit(0), F.floor(last_place / PAGE_SIZE))))
 
     own_taste = F.when(F.col("chart") != SHOP_CHART, F.col("owned") / F.col("chart_buyers")).otherwise(0.0)
     shop_taste = PRIOR_PURCHASES / max(figures["total"], 1)
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (
         lookup(wanted, _chart_pages(purchases), ["chart", "page"], "inner")
-        .select("customer_id", (own_taste + shop_taste).alias("taste"), F.inline("entries"))
+        .select("customer_id", "owned", (own_taste + shop_taste).alias("taste"), F.inline("entries"))
+        .where(F.col("place") <= last_place)
         .groupBy("customer_id", "product_id")
         .agg(F.max(F.col("taste") * F.col("buyers")).alias("score"))
         .join(purchases, ["customer_id", "product_id"], "left_anti")

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.dates import days_between, utc_date
 from tillworks.models.metrics import summarise
-from tillworks.operators.joins import with_parent
+from tillworks.operators.joins import narrowed
 from tillworks.operators.rows import one_per_key
+from tillworks.sources.scratch import checkpointed
 
 FACT = "fct_order_items"
+SALE = ("order_item_id", "order_id", "customer_id", "product_id", "order_date", "status", "sale_price", "product_cost")
+OUTCOME_TIMES = ("shipped_at", "delivered_at", "returned_at")
 
 
 def attach_cost(lines: DataFrame, units: DataFrame) -> DataFrame:
@@ -21,37 +24,13 @@ def attach_cost(lines: DataFrame, units: DataFrame) -> DataFrame:
     catalogue cost stands in, so that the gap stays visible.
     """
     costs = units.select("inventory_item_id", F.col("cost").alias("product_cost"))
-    return lines.join(costs, "inventory_item_id", "left").select(
-        "order_item_id",
-        "order_id",
-        "product_id",
-        "inventory_item_id",
-        "status",
-        "sale_price",
-        "product_cost",
-        F.col("ordered_at").alias("item_created_at"),
-        "shipped_at",
-        "delivered_at",
-        "returned_at",
-    )
+    return lines.join(costs, "inventory_item_id", "left")
 
 
-def attach_order(costed: DataFrame, orders: DataFrame) -> DataFrame:
-    """Give each costed line the customer and date of its order. A line without an order is no sale."""
+def attach_order(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Give each line the date and customer of its order, in place of its own. A line without an order is no sale."""
     headers = orders.select("order_id", "customer_id", utc_date("ordered_at").alias("order_date"))
-    return costed.join(headers, "order_id").select(
-        "order_item_id",
-        "order_id",
-        "customer_id",
-        "product_id",
-        "order_date",
-        "status",
-        "sale_price",
-        "product_cost",
-        "shipped_at",
-        "delivered_at",
-        "returned_at",
-    )
+    return lines.drop("customer_id").join(headers, "order_id")
 
 
 def add_measures(sales: DataFrame) -> DataFrame:
@@ -61,15 +40,15 @@ def add_measures(sales: DataFrame) -> DataFrame:
     both, and a null status leaves ``is_cancelled`` unknown.
     """
     profit = F.col("sale_price") - F.col("product_cost")
-    measures = {
-        "gross_profit": profit,
-        "margin_pct": F.try_divide(profit, "sale_price"),
-        "is_returned": F.col("returned_at").isNotNull(),
-        "is_cancelled": F.col("status") == "Cancelled",
-        "days_to_ship": days_between("order_date", utc_date("shipped_at")),
-        "days_to_deliver": days_between("order_date", utc_date("delivered_at")),
-    }
-    return sales.withColumns(measures).drop("shipped_at", "delivered_at", "returned_at")
+    return sales.select(
+        *SALE,
+        profit.alias("gross_profit"),
+        F.try_divide(profit, "sale_price").alias("margin_pct"),
+        F.isnotnull("returned_at").alias("is_returned"),
+        (F.col("status") == "Cancelled").alias("is_cancelled"),
+        days_between("order_date", utc_date("shipped_at")).alias("days_to_ship"),
+        days_between("order_date", utc_date("delivered_at")).alias("days_to_deliver"),
+    )
 
 
 def revenue_fact(lines: DataFrame, units: DataFrame, orders: DataFrame) -> DataFrame:
@@ -87,12 +66,12 @@ def fact_of_new_rows(
     """The rows that new lines and new orders add to the fact of the old ones.
 
     Those are the new lines of any order, and the old lines that were waiting for a new order. The
-    history is first narrowed to what the new rows name, so it is scanned but not costed again.
+    history is narrowed to what the new rows name before it is joined.
     """
-    waiting = with_parent(old_lines, new_orders, "order_id")
-    sold = with_parent(units, new_lines.unionByName(waiting), "inventory_item_id")
-    arrived = revenue_fact(new_lines, sold, old_orders.unionByName(new_orders))
-    return arrived.unionByName(revenue_fact(waiting, sold, new_orders))
+    arrived = attach_order(new_lines, narrowed(old_orders, new_lines, "order_id").unionByName(new_orders))
+    waited = attach_order(narrowed(old_lines, new_orders, "order_id"), new_orders)
+    sales = checkpointed(arrived.unionByName(waited))
+    return add_measures(attach_cost(sales, narrowed(units, sales, "inventory_item_id")))
 
 
 def order_fact(orders: DataFrame, fact: DataFrame) -> DataFrame:

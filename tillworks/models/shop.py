@@ -56,7 +56,8 @@ class Shop:
 
     @cached_property
     def customers(self) -> DataFrame:
-        return customer_dimension(self.staged("users"))
+        """The customer dimension for reports. They never use the email hash, and as the last tie-break it can go."""
+        return customer_dimension(self.staged("users").drop("email_hash"))
 
     @cached_property
     def products(self) -> DataFrame:

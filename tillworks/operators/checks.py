@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.joins import lookup
-from tillworks.operators.profiles import VALUE_TYPES, melt
+from tillworks.operators.profiles import widened
 from tillworks.operators.rows import labelled, union_all
 
 
@@ -145,10 +145,7 @@ def check_report(checks: Sequence[Check], model: Callable[[str], DataFrame]) ->
     }
 
     def cells_of(name: str) -> DataFrame:
-        members = [member for member in places if member.model == name]
-        place = F.lit([list(places[member]) for member in members])[F.col("position")]
-        cells = melt(model(name), [member.counted() for member in members])
-        return cells.select(place[0].alias("pool"), place[1].alias("side"), *VALUE_TYPES)
+        return _cells(model(name), {place: member.counted() for member, place in places.items() if member.model == name})
 
     def outcome(check: Check) -> Column:
         pool, side = places[check]
@@ -158,12 +155,23 @@ def check_report(checks: Sequence[Check], model: Callable[[str], DataFrame]) ->
     sides = range(max(map(len, pools.values())))
     counts = (
         union_all(map(cells_of, dict.fromkeys(member.model for member in places)))
-        .groupBy("pool", *VALUE_TYPES)
+        .groupBy("pool", "number", "text")
         .agg(*(F.count_if(F.col("side") == side).alias(f"side_{side}") for side in sides))
     )
     return counts.agg(F.array(*map(outcome, checks)).alias("outcomes")).select(F.inline("outcomes"))
 
 
+def _cells(rows: DataFrame, values: Mapping[tuple[int, int], Column]) -> DataFrame:
+    """One row for each non-null value of each row, with its ``pool`` and ``side``, as a ``number`` or as ``text``."""
+    chosen = rows.select(*(value.alias(f"value_{pool}_{side}") for (pool, side), value in values.items()))
+    cells = []
+    for (pool, side), field in zip(values, chosen.schema, strict=True):
+        family, value = widened(F.col(field.name), field.dataType)
+        number, text = (value, F.lit("")) if family == "long" else (F.lit(0).cast("long"), value.cast("string"))
+        cells += [F.lit(pool), F.lit(side), number, text]
+    return chosen.select(F.stack(F.lit(len(values)), *cells).alias("pool", "side", "number", "text")).dropna()
+
+
 def result_row(check: Check, failures: Column) -> Column:
     """A check's line in a report, as a struct."""
     return F.struct(

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.joins import lookup
-from tillworks.sources.scratch import checkpointed, checkpointed_with
+from tillworks.operators.joins import MAX_BROADCAST_ROWS, lookup
+from tillworks.operators.rows import union_all
+from tillworks.sources.scratch import cached, checkpointed, checkpointed_with
 
 
 def star_links(members: DataFrame, group: str, node: str) -> DataFrame:
@@ -50,27 +51,34 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return lookup(edges, smallest, "high").select(upper.alias("high"), F.col("smallest").alias("low"))
 
 
-def page_rank(nodes: DataFrame, edges: DataFrame, passes: int, damping: float = 0.85) -> DataFrame:
-    """The ``score`` of each distinct ``node`` after some passes along edges (``origin``, ``node``, ``weight``).
+def page_rank(
+    nodes: DataFrame, edges: DataFrame, passes: int, damping: float = 0.85, max_broadcast: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """The ``score`` of each integer ``node`` after some passes along distinct edges (``origin``, ``node``, ``weight``).
 
     Scores start even and always add up to 1. Whatever does not travel along an edge in a pass,
-    through damping or from a node without edges, is spread evenly over all nodes.
+    through damping or from a node without edges, is spread evenly over all nodes. Each such even
+    spread then travels just as the first one did. So a single wave is followed through the graph,
+    without waiting for a total after each pass, and the scores are a weighted sum of its states.
     """
+    wave, figures = checkpointed_with(nodes.select("node", F.lit(1.0).alias("amount")), nodes=F.count("*"))
+    few_nodes = figures["nodes"] <= max_broadcast
     leaving = edges.groupBy("origin").agg(F.sum("weight").alias("leaving"))
-    shares = lookup(edges, leaving, "origin").select(
+    routes = lookup(edges, F.broadcast(leaving) if few_nodes else leaving, "origin").select(
         "origin", "node", (damping * F.col("weight") / F.col("leaving")).alias("share")
     )
-    # An empty loop on each node keeps those that nothing points at in every pass, without an outer join.
-    loops = nodes.select(F.col("node").alias("origin"), "node", F.lit(0.0).alias("share"))
-    routes = checkpointed(shares.unionByName(loops))
+    # With few nodes the wave goes to the routes, which lie by destination, and a pass shuffles nothing.
+    states = [wave]
+    with cached(routes.repartition("node") if few_nodes else routes) as routes:
+        for _ in range(passes):
+            sent = states[-1].toDF("origin", "amount")
+            arrived = routes.join(F.broadcast(sent) if few_nodes else sent, "origin").groupBy("node")
+            states.append(checkpointed(arrived.agg(F.expr("sum(amount * share) AS amount"))))
 
-    received, figures = checkpointed_with(nodes.select("node", F.lit(0.0).alias("amount")), nodes=F.count("*"))
-    node_count, travelled = max(figures["nodes"], 1), 0.0
-    for _ in range(passes):
-        score = F.col("amount") + (1 - travelled) / node_count
-        passed = routes.join(received.withColumnRenamed("node", "origin"), "origin")
-        received, figures = checkpointed_with(
-            passed.groupBy("node").agg(F.sum(score * F.col("share")).alias("amount")), travelled=F.sum("amount")
-        )
-        travelled = figures["travelled"] or 0.0
-    return received.select("node", (F.col("amount") + (1 - travelled) / node_count).alias("score"))
+    history = union_all(state.withColumn("age", F.lit(age)) for age, state in enumerate(states))
+    totals = dict(history.groupBy("age").sum("amount").collect())
+    spreads: list[float] = []
+    for _ in states:
+        travelling = sum(spread * totals.get(age, 0.0) for age, spread in enumerate(spreads, start=1))
+        spreads.insert(0, (1 - travelling) / max(figures["nodes"], 1))
+    return history.groupBy("node").agg(F.sum(F.col("amount") * F.lit(spreads)[F.col("age")]).alias("score"))

@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Frames of one or two numeric columns are broadcast up to this many counted rows, some tens of megabytes.
+MAX_BROADCAST_ROWS = 2_000_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a table that has one row for each key, in a form whose hot keys Spark can split.
@@ -21,3 +24,17 @@ def lookup(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str
 def with_parent(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """The children whose key occurs among the parents, unchanged and never multiplied."""
     return lookup(children, parents.select(key).distinct(), key, "left_semi").select(children["*"])
+
+
+def narrowed(history: DataFrame, arrivals: DataFrame, key: str) -> DataFrame:
+    """Thin out a long history ahead of its join with a few arrivals on an integer key. No match is lost.
+
+    The range of the arriving keys reaches the scan, where it skips the files of older ids. If the
+    arrivals are counted to be few, their keys are broadcast too, and only matches get shuffled.
+    """
+    count, lowest, highest = arrivals.agg(F.count(key), F.min(key), F.max(key)).first()
+    in_range = history.where(F.col(key).between(lowest, highest))
+    if count > MAX_BROADCAST_ROWS:
+        return in_range
+    wanted = F.broadcast(arrivals.select(F.col(key).alias("wanted_key")))
+    return in_range.join(wanted, F.col(key) == F.col("wanted_key"), "left_semi")

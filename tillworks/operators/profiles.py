@@ -1,33 +1,22 @@
-"""Statistics of every column of a table, from a single scan of it."""
-
-from collections.abc import Sequence
+"""Statistics of every column of a table, reading each column once."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType, TimestampType
 
-# A melted value sits in the one of these columns that suits its type, so numbers never become text.
-VALUE_TYPES = {"whole": "BIGINT", "real": "DOUBLE", "text": "STRING"}
-
-
-def melt(rows: DataFrame, values: Sequence[Column]) -> DataFrame:
-    """One row for each non-null value of each row, with its ``position`` in ``values``."""
-    chosen = rows.select(*(value.alias(f"value_{position}") for position, value in enumerate(values)))
-    cells = []
-    for position, field in enumerate(chosen.schema):
-        slot, content = _slot_for(field.name, field.dataType)
-        slots = (f"CAST({content if name == slot else 'NULL'} AS {kind})" for name, kind in VALUE_TYPES.items())
-        cells.append(f"{position}, {', '.join(slots)}")
-    melted = chosen.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (position, {', '.join(VALUE_TYPES)})")
-    return melted.where(" OR ".join(f"{slot} IS NOT NULL" for slot in VALUE_TYPES))
+from tillworks.operators.rows import union_all
 
 
-def _slot_for(column: str, kind: DataType) -> tuple[str, str]:
+def widened(value: Column, kind: DataType) -> tuple[str, Column]:
+    """A value as a ``long``, ``double`` or ``string``, so that columns of many types can share one. Nothing is lost."""
     if isinstance(kind, TimestampType):
-        return "whole", f"unix_micros({column})"
+        return "long", F.unix_micros(value)
     if isinstance(kind, IntegralType):
-        return "whole", column
-    return ("real" if isinstance(kind, DoubleType | FloatType) else "text"), column
+        return "long", value.cast("long")
+    if isinstance(kind, DoubleType | FloatType):
+        # Adding zero turns -0.0 into 0.0, which it equals but does not print as.
+        return "double", value.cast("double") + 0.0
+    return "string", value.cast("string")
 
 
 def _quoted(column: str) -> Column:
@@ -46,15 +35,24 @@ def fill_counts(rows: DataFrame) -> DataFrame:
 
 def column_profile(rows: DataFrame) -> DataFrame:
     """For each column, its exact numbers of nulls and distinct values, and the rows of its commonest value."""
+    # One more column, the last, is filled in every row and so counts the table.
     names = rows.columns
-    # The constant is in every row, so its frequency is the size of the table.
-    frequencies = melt(rows, [*map(_quoted, names), F.lit(0)]).groupBy("position", *VALUE_TYPES).count()
+    families: dict[str, list[Column]] = {"long": [F.lit(0).cast("long").alias(str(len(names)))]}
+    for position, field in enumerate(rows.schema):
+        family, value = widened(_quoted(field.name), field.dataType)
+        families.setdefault(family, []).append(value.alias(str(position)))
+
     spread = F.struct(F.sum("count").alias("filled"), F.count("*").alias("distinct"), F.max("count").alias("top"))
-    spreads = (
-        frequencies.groupBy("position")
+    spreads = union_all(
+        rows.select(columns)
+        .unpivot([], None, "position", "value")
+        .where(F.isnotnull("value"))
+        .groupBy("position", "value")
+        .count()
+        .groupBy(F.col("position").cast("int"))
         .agg(spread.alias("spread"))
-        .agg(F.map_from_entries(F.collect_list(F.struct("position", "spread"))).alias("spreads"))
-    )
+        for columns in families.values()
+    ).agg(F.map_from_entries(F.collect_list(F.struct("position", "spread"))).alias("spreads"))
 
     def figure(position: Column, name: str) -> Column:
         return F.zeroifnull(F.try_element_at("spreads", position)[name])

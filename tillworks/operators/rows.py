@@ -27,9 +27,9 @@ def one_per_key(rows: DataFrame, key: str, *prefer: Column) -> DataFrame:
     thins out the copies of a key before the shuffle.
     """
     others = [column for column in rows.columns if column != key]
-    winner = F.min_by(F.struct(*others), nulls_last(*prefer, *others)).alias("winner")
-    chosen = rows.where(F.col(key).isNotNull()).groupBy(key).agg(winner)
-    return chosen.select(key, "winner.*").select(rows.columns)
+    winner = F.min(nulls_last(*prefer, *others))
+    chosen = rows.where(F.col(key).isNotNull()).groupBy(key).agg(*(winner[name].alias(name) for name in others))
+    return chosen.select(rows.columns)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

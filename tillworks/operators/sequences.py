@@ -9,7 +9,7 @@ Sequences in time can be sliced by the clock; ``even_slices`` cuts any other.
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillworks.operators.joins import lookup
@@ -21,31 +21,37 @@ SLICE = "slice"
 class Running(NamedTuple):
     """An aggregate of one column over the rows before each row or, with ``ahead``, after it."""
 
-    column: str
-    aggregate: Callable[[str], Column]
+    column: Column | str
+    aggregate: Callable[[Column | str], Column]
     combine: Callable[[Column, Column], Column]
     ahead: bool = False
 
 
-def sum_before(column: str) -> Running:
+def sum_before(column: Column | str) -> Running:
     """The total of the earlier rows, 0 for the first."""
     return Running(column, F.sum, lambda near, far: F.zeroifnull(near) + F.zeroifnull(far))
 
 
-def min_before(column: str) -> Running:
+def rows_before() -> Running:
+    return sum_before(F.lit(1))
+
+
+def min_before(column: Column | str) -> Running:
     return Running(column, F.min, F.least)
 
 
-def min_after(column: str) -> Running:
+def min_after(column: Column | str) -> Running:
     return Running(column, F.min, F.least, ahead=True)
 
 
 def even_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Cut rows into slices of about equal size along ``order``, however its values are distributed.
 
-    Spark picks new range bounds each time it evaluates a plan, so the slices are checkpointed.
+    Even rows that tie are divided, by the input split that they come from. Spark picks new range
+    bounds each time it evaluates a plan, so the slices are checkpointed.
     """
-    return checkpointed(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
+    ranged = rows.withColumn(SLICE, F.spark_partition_id()).repartitionByRange(*order, SLICE)
+    return checkpointed(ranged.withColumn(SLICE, F.spark_partition_id()))
 
 
 def with_running(
@@ -53,7 +59,7 @@ def with_running(
 ) -> DataFrame:
     """Add running aggregates to the rows of each non-null key, taken in ascending ``order``."""
 
-    def passed(partition: Sequence[str], columns: Sequence[str], ahead: bool):
+    def passed(partition: Sequence[str], columns: Sequence[str], ahead: bool) -> WindowSpec:
         direction = [F.desc(column) if ahead else F.asc(column) for column in columns]
         return Window.partitionBy(*partition).orderBy(*direction).rowsBetween(Window.unboundedPreceding, -1)
 
@@ -64,6 +70,7 @@ def with_running(
         near[name] = aggregate(column).over(passed([*key, SLICE], order, ahead))
         whole[name] = combine(F.col(name), F.col(f"far_{name}"))
 
+    sliced = sliced.repartition(*key, SLICE)
     other_slices = sliced.groupBy(*key, SLICE).agg(*totals).select(*key, SLICE, *carried)
     joined = lookup(sliced.withColumns(near), other_slices, [*key, SLICE])
     return joined.withColumns(whole).select(*sliced.columns, *wanted)
@@ -75,6 +82,7 @@ def steps(sliced: DataFrame, key: str, order: Sequence[str], value: str) -> Data
     Values must not be null. Rows that tie in ``order`` follow each other by value.
     """
     place = [*(column for column in order if column != value), value]
+    sliced = sliced.repartition(key, SLICE)
     in_slice = Window.partitionBy(key, SLICE).orderBy(*place)
     inner = sliced.select(F.lag(value).over(in_slice).alias("previous"), F.col(value).alias("current"))
 

@@ -33,22 +33,16 @@ def events_in_range(ranges: DataFrame, events: DataFrame, key: str) -> DataFrame
         .withColumn("role", F.explode(F.lit([OPENS, CLOSES])))
         .withColumn("at", F.when(F.col("role") == OPENS, F.col("range_start")).otherwise(F.col("range_end")))
     )
-    happenings = (
-        events.dropna(subset=[key, "at"])
-        .groupBy(key, "at", "value")
-        .count()
-        .select(
-            key,
-            "at",
-            "count",
-            F.lit(HAPPENS).alias("role"),
-            F.struct("at", "value").alias("earliest"),
-            F.struct(latest_first("at"), "value").alias("latest"),
-        )
-    )
-    timeline = union_all([ends, happenings]).withColumn(SLICE, time_slot("at", HOUR_SECONDS))
-    wanted = {"seen": sum_before("count"), "next": min_after("earliest"), "last": min_before("latest")}
-    readings = with_running(timeline, [key], ["at", "role"], wanted).where(F.col("role") != HAPPENS)
+    happenings = events.dropna(subset=[key, "at"]).groupBy(key, "at", "value").count()
+    timeline = union_all([ends, happenings.withColumn("role", F.lit(HAPPENS))])
+    timeline = timeline.withColumn(SLICE, time_slot("at", HOUR_SECONDS))
+    happens = F.col("role") == HAPPENS
+    wanted = {
+        "seen": sum_before("count"),
+        "last": min_before(F.when(happens, F.struct(latest_first("at"), "value"))),
+        "next": min_after(F.when(happens, F.struct("at", "value"))),
+    }
+    readings = with_running(timeline, [key], ["at", "role"], wanted).where(~happens)
 
     found = readings.groupBy(bounds).agg(
         F.sum(F.col("role") * F.col("seen")).alias("event_count"),

@@ -5,9 +5,10 @@ one, and return it as stored.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillworks.models.dimensions import with_center_name
-from tillworks.models.facts import FACT, attach_cost, attach_order, order_fact
+from tillworks.models.dimensions import customer_dimension, with_center_name
+from tillworks.models.facts import FACT, OUTCOME_TIMES, SALE, attach_cost, attach_order, order_fact
 from tillworks.models.metrics import summarise
 from tillworks.models.shop import open_shop, period_labels
 from tillworks.period import DEFAULT_PERIOD, Period
@@ -17,14 +18,24 @@ from tillworks.sources.warehouse import Warehouse
 def int_order_items_costed(spark: SparkSession, source: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Every staged order line with the cost of the unit sold. No line is lost for lack of a unit."""
     shop = open_shop(spark, source, period)
-    return attach_cost(shop.staged("order_items"), shop.staged("inventory_items"))
+    return attach_cost(shop.staged("order_items"), shop.staged("inventory_items")).select(
+        "order_item_id",
+        "order_id",
+        "product_id",
+        "inventory_item_id",
+        "status",
+        "sale_price",
+        "product_cost",
+        F.col("ordered_at").alias("item_created_at"),
+        *OUTCOME_TIMES,
+    )
 
 
 def attach_order_context(spark: SparkSession, source: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Costed lines with their order's customer and date, still with the timestamps that the fact drops."""
     shop = open_shop(spark, source, period)
-    costed = attach_cost(shop.staged("order_items"), shop.staged("inventory_items"))
-    return attach_order(costed, shop.staged("orders"))
+    costed = attach_cost(shop.lines, shop.staged("inventory_items"))
+    return attach_order(costed, shop.staged("orders")).select(*SALE, *OUTCOME_TIMES)
 
 
 def fct_order_items(
@@ -62,7 +73,8 @@ def fct_sessions(
 
 def dim_customers(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the customer dimension: one pseudonymised row for each customer."""
-    return Warehouse(spark, target).publish("dim_customers", open_shop(spark, source, DEFAULT_PERIOD).customers)
+    customers = customer_dimension(open_shop(spark, source, DEFAULT_PERIOD).staged("users"))
+    return Warehouse(spark, target).publish("dim_customers", customers)
 
 
 def dim_products(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from tillworks.models.metrics import kept_items, metric, summarise
 from tillworks.models.sessions import in_session
 from tillworks.models.shop import open_shop
 from tillworks.operators.graphs import connected_components, star_links
-from tillworks.operators.joins import lookup, with_parent
+from tillworks.operators.joins import lookup, narrowed, with_parent
 from tillworks.operators.sequences import even_slices, sum_before, with_running
 from tillworks.period import DEFAULT_PERIOD, Period
 from tillworks.sources.scratch import checkpointed, checkpointed_with
@@ -77,12 +77,18 @@ def customer_rfm_scores(spark: SparkSession, source: str, period: Period = DEFAU
     return with_quintile_scores(customers, measures)
 
 
+def _shared_sign_ins(events: DataFrame) -> DataFrame:
+    """The sessions and customers of the events, less most of the sessions that only one customer used."""
+    sign_ins = in_session(events).select("session_id", "customer_id", F.xxhash64("session_id").alias("digest")).dropna()
+    users = sign_ins.groupBy("digest").agg((F.min("customer_id") < F.max("customer_id")).alias("several"))
+    return narrowed(sign_ins, checkpointed(users.where("several")), "digest").drop("digest").distinct()
+
+
 def identity_groups(users: DataFrame, events: DataFrame) -> DataFrame:
     """Group the staged accounts that share an email hash or a session, directly or through other accounts."""
     users = users.where(F.isnotnull("customer_id"))
     emails = users.where(F.col("email_hash") != F.sha2(F.lit(""), 256)).select("email_hash", "customer_id")
-    sign_ins = in_session(events).select("session_id", "customer_id").distinct()
-    sign_ins = checkpointed(with_parent(sign_ins, users, "customer_id"))
+    sign_ins = checkpointed(with_parent(_shared_sign_ins(events), users, "customer_id"))
     links = star_links(emails, "email_hash", "customer_id").union(star_links(sign_ins, "session_id", "customer_id"))
 
     followers = connected_components(links).toDF("customer_id", "group_id")

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import HOUR_SECONDS, time_slot
@@ -31,7 +31,7 @@ def channel_metrics(fact: DataFrame, customers: DataFrame) -> DataFrame:
     )
     sign_ups = customers.groupBy("traffic_source").agg(F.count("*").alias("customer_count"))
 
-    def count(name: str):
+    def count(name: str) -> Column:
         return F.zeroifnull(F.sum(name)).alias(name)
 
     return (

@@ -10,7 +10,7 @@ from tillworks.models.sessions import in_session, product_views
 from tillworks.models.shop import open_shop
 from tillworks.operators.baskets import recurring_pairs
 from tillworks.operators.graphs import page_rank
-from tillworks.operators.sequences import even_slices, steps, sum_before, with_running
+from tillworks.operators.sequences import even_slices, rows_before, steps, sum_before, with_running
 from tillworks.period import DEFAULT_PERIOD, Period
 from tillworks.sources.scratch import checkpointed, checkpointed_with
 
@@ -71,8 +71,8 @@ def abc_classes(fact: DataFrame) -> DataFrame:
         total=F.zeroifnull(F.sum(revenue)),
     )
     order, total = ["best_first", "product_id"], figures["total"]
-    sliced = even_slices(products.withColumns({"best_first": -revenue, "one": F.lit(1)}), order)
-    ranked = with_running(sliced, [], order, {"ahead": sum_before("one"), "revenue_ahead": sum_before("revenue")})
+    sliced = even_slices(products.withColumn("best_first", -revenue), order)
+    ranked = with_running(sliced, [], order, {"ahead": rows_before(), "revenue_ahead": sum_before("revenue")})
     classes = (F.when(F.col("revenue_ahead") * 100 < total * limit, name) for name, limit in CLASS_LIMITS.items())
     return ranked.select(
         "product_id",

@@ -1,12 +1,14 @@
 """Sales over time and across categories and countries."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.models.dimensions import date_dimension, with_customer, with_product
 from tillworks.models.metrics import ERASED, metric, order_month, summarise
 from tillworks.models.shop import open_shop
+from tillworks.operators.rows import union_all
 from tillworks.period import DEFAULT_PERIOD, Period
+from tillworks.sources.scratch import checkpointed
 
 CUBE_DIMENSIONS = ("month", "category", "country")
 ACTIVE_DAYS = 28
@@ -36,24 +38,43 @@ def margin_eraser_share(spark: SparkSession, source: str, period: Period = DEFAU
     return erased_by_category(shop.fact, shop.products)
 
 
+def _in_every_subtotal(rows: DataFrame) -> DataFrame:
+    """Each row once for every subset of the dimensions. Unlike ``cube``, this keeps the rows' partitioning."""
+    subsets = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(2 ** len(CUBE_DIMENSIONS) - 1)))
+    shown = {
+        name: F.when(F.bit_get("rolled_up", F.lit(bit)) == 0, F.col(name))
+        for bit, name in enumerate(reversed(CUBE_DIMENSIONS))
+    }
+    return rows.withColumn("rolled_up", subsets).withColumns(shown)
+
+
 def sales_cube(fact: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Sales for every subset of month, category and country.
 
     ``rolled_up`` tells a subtotal from a real null: it adds 4 where all months are taken together,
     2 for all categories and 1 for all countries.
+
+    A plain ``cube`` with two distinct counts would shuffle each line up to 16 times. Here the sums
+    are rolled up from the finest cells, and an order or customer moves once with its distinct
+    cells, at most as many as the cube has, to be counted for all subtotals in one place.
     """
     lines = with_customer(with_product(fact, products, "category"), customers, "country")
+    amounts = ["items_sold", "gross_revenue", "net_revenue", "gross_profit"]
+    sales = checkpointed(summarise(lines, ["order_id", "customer_id", *CUBE_DIMENSIONS], amounts))
+    cell = ["rolled_up", *CUBE_DIMENSIONS]
+
+    def distinct(entity: str) -> DataFrame:
+        own_cells = sales.select(f"{entity}_id", *CUBE_DIMENSIONS).distinct().repartition(f"{entity}_id")
+        counted = F.count(f"{entity}_id").alias(f"{entity}_count")
+        return _in_every_subtotal(own_cells).distinct().groupBy(cell).agg(counted)
+
+    sums = sales.groupBy(*CUBE_DIMENSIONS).agg(*(F.sum(name).alias(name) for name in amounts))
+    figures = ["items_sold", "order_count", "customer_count", "gross_revenue", "net_revenue"]
+    margin = F.try_divide(F.sum("gross_profit"), F.sum("gross_revenue")).alias("gross_margin_pct")
     return (
-        lines.withColumn("month", order_month())
-        .cube(*CUBE_DIMENSIONS)
-        .agg(
-            F.grouping_id().alias("rolled_up"),
-            metric("items_sold"),
-            metric("order_count"),
-            F.count_distinct("customer_id").alias("customer_count"),
-            *map(metric, ["gross_revenue", "net_revenue", "gross_margin_pct"]),
-        )
-        .selectExpr("rolled_up", "* EXCEPT (rolled_up)")
+        union_all([_in_every_subtotal(sums), distinct("order"), distinct("customer")])
+        .groupBy(cell)
+        .agg(*(F.sum(name).alias(name) for name in figures), margin)
     )
 
 
@@ -84,7 +105,7 @@ def daily_sales(fact: DataFrame, calendar: DataFrame) -> DataFrame:
         )
     )
 
-    def revenue_within(span: str):
+    def revenue_within(span: str) -> Column:
         return F.sum("gross_revenue").over(Window.partitionBy(span).orderBy("calendar_date"))
 
     return (

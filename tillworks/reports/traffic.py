@@ -150,7 +150,8 @@ def approx_top_pages(
     sketches = views.groupBy("split_group").agg(
         F.count("*").alias("views"), F.expr(f"approx_top_k_accumulate(path, {TRACKED_PAGES})").alias("sketch")
     )
-    merged = sketches.agg(
+    # Grouping by a constant gives no row on empty input, where combining no sketches would fail.
+    merged = sketches.groupBy(F.lit(True)).agg(
         F.sum("views").alias("total_views"), F.expr(f"approx_top_k_combine(sketch, {TRACKED_PAGES})").alias("sketch")
     )
     pages = F.inline(F.expr(f"approx_top_k_estimate(sketch, {TRACKED_PAGES})")).alias("page_path", "approx_views")

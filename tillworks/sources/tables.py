@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillworks.sources.folders import Folder
+
 # The columns that the source is known to have. It enforces nothing: any value may be null or repeated.
 SCHEMAS = {
     "orders": """
@@ -48,6 +50,8 @@ def read_source(spark: SparkSession, source: str, table: str) -> DataFrame:
 def stream_source(spark: SparkSession, source: str, table: str) -> DataFrame:
     """Read one source table as a stream of arriving files, with its declared schema."""
     folder, name = source_path(source, table).rsplit("/", 1)
+    if not Folder(spark, folder).count(name):
+        raise FileNotFoundError(f"{folder} has no source table {name}")
     batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", batch_bytes)
     # A file stream refuses the path of a single file, but takes a pattern that matches only that file.

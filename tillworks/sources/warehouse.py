@@ -18,6 +18,9 @@ from tillworks.sources.scratch import scratch_path
 FINISHED_NOTE = "_finished.json"
 DAY_COLUMN = "partition_day"
 BYTES_PER_WRITER = 256 * 1024**2
+# On a mounted disk Hadoop would put a checksum file beside every day's file, although Parquet pages
+# carry their own checksums. Other file systems ignore these options.
+NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 
 @dataclass(frozen=True)
@@ -75,7 +78,7 @@ class Warehouse:
         writers = max(self.spark.sparkContext.defaultParallelism, expected_bytes // BYTES_PER_WRITER)
         arranged = layout.arrange(rows, writers)
         # A session set to dynamic overwrite would keep the days that the new rows no longer have.
-        writer = arranged.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer = arranged.write.mode("overwrite").options(partitionOverwriteMode="static", **NO_CHECKSUM_FILES)
         writer.parquet(folder.path, partitionBy=[DAY_COLUMN] if layout.dated_by else None)
         if layout.dated_by and not folder.count(f"{DAY_COLUMN}=*"):
             # No day means no file, and SQL readers take a table's columns from its files.

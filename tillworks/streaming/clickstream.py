@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import hour_start, utc_date, utc_month
+from tillworks.operators.joins import narrowed
 from tillworks.operators.time_ranges import merge_intervals
 from tillworks.period import DEFAULT_PERIOD, Period
-from tillworks.sources.increments import MergedTable
-from tillworks.sources.warehouse import DAY_COLUMN, Warehouse
-from tillworks.streaming.runner import catch_up, for_each_batch, staged_stream
+from tillworks.sources.increments import AppendedTable, MergedTable
+from tillworks.sources.warehouse import DAY_COLUMN, NO_CHECKSUM_FILES, Warehouse
+from tillworks.streaming.runner import Stream, staged_stream
 
-# Deliveries that agree in these columns are the same event.
-EVENT_IDENTITY = ("event_id", "event_at", "event_type", "traffic_source")
 VISIT_GAP = timedelta(minutes=30)
 
 
@@ -22,11 +21,11 @@ def stream_stage_events(
 ) -> DataFrame:
     """Stage the clickstream as it arrives, without IP addresses, storing each row once under its UTC day."""
     warehouse, name = Warehouse(spark, target), "live_events"
-    events = staged_stream(warehouse, source, "events", period).withColumn(DAY_COLUMN, utc_date("event_at"))
+    events = staged_stream(spark, source, "events", period).withColumn(DAY_COLUMN, utc_date("event_at"))
     # Ranges of time keep all cores busy on a batch of one day, and give a batch of many days few files.
     arranged = events.repartitionByRange(spark.sparkContext.defaultParallelism, "event_at", "event_id")
-    writer = arranged.writeStream.format("parquet").partitionBy(DAY_COLUMN).option("path", warehouse.path(name))
-    catch_up(writer, warehouse, name)
+    writer = arranged.writeStream.format("parquet").partitionBy(DAY_COLUMN)
+    Stream(warehouse, name, period).catch_up(writer.options(path=warehouse.path(name), **NO_CHECKSUM_FILES))
     return spark.read.schema(events.schema).parquet(warehouse.path(name)).drop(DAY_COLUMN)
 
 
@@ -35,10 +34,11 @@ def stream_hourly_traffic(
 ) -> DataFrame:
     """Keep hourly counts of events, carts and purchases for each channel, unmoved by redelivered events.
 
-    The state store remembers each event of the period, so a copy is known however late it comes.
+    Each event that was counted is remembered, so a copy is known however late it comes.
     """
     warehouse = Warehouse(spark, target)
     table = MergedTable(warehouse, "hourly_traffic", partition="month")
+    counted = AppendedTable(warehouse, "_arrived/events")
     key = ["month", "hour_start", "traffic_source"]
     counts = {
         "event_count": F.count("*"),
@@ -47,12 +47,18 @@ def stream_hourly_traffic(
     }
 
     def add(batch: DataFrame, run: int) -> None:
-        timed = batch.withColumns({"month": utc_month("event_at"), "hour_start": hour_start("event_at")})
+        fresh = batch.subtract(narrowed(counted.read(range(run)), batch, "microsecond")) if run else batch.distinct()
+        counted.append(run, fresh)
+        at = F.timestamp_micros("microsecond")
+        timed = counted.read(range(run, run + 1)).withColumns({"month": utc_month(at), "hour_start": hour_start(at)})
         changes = timed.groupBy(key).agg(*(count.alias(name) for name, count in counts.items()))
         table.upsert(run, changes, key, {name: F.sum(name) for name in counts})
 
-    events = staged_stream(warehouse, source, "events", period).select(*EVENT_IDENTITY).dropDuplicates()
-    for_each_batch(events, add, warehouse, table.name)
+    # Deliveries that agree in these four values are the same event.
+    events = staged_stream(spark, source, "events", period).select(
+        "event_id", F.unix_micros("event_at").alias("microsecond"), "event_type", "traffic_source"
+    )
+    Stream(warehouse, table.name, period).for_each_batch(events, add)
     return table.read().drop("month")
 
 
@@ -78,8 +84,11 @@ def merge_visits(table: MergedTable, events: DataFrame, run: int) -> None:
             (F.min("started_at") - VISIT_GAP).alias("earliest"), (F.max("ended_at") + VISIT_GAP).alias("latest")
         )
         within_reach = F.expr("customer_id = visitor AND ended_at >= earliest AND started_at <= latest")
-        months = table.partitions_of(arrived.unionByName(stored.join(reach, within_reach, "left_semi")))
-        return _as_visits(arrived.unionByName(stored.where(F.col("month").isin(months)))), months
+        recent = stored.where(F.col("ended_at") >= reach.agg(F.min("earliest")).scalar())
+        reopened = arrived.unionByName(recent.join(reach, within_reach, "left_semi"))
+        months = table.partitions_of(reopened)
+        untouched = stored.where(F.col("month").isin(months)).join(reach, within_reach, "left_anti")
+        return _as_visits(reopened).unionByName(untouched), months
 
     table.rewrite(run, arrived, merge)
 
@@ -93,11 +102,8 @@ def stream_customer_visits(
     """
     warehouse = Warehouse(spark, target)
     table = MergedTable(warehouse, "customer_visits", partition="month")
-    events = staged_stream(warehouse, source, "events", period).where(F.isnotnull("customer_id"))
-    for_each_batch(
-        events.select("customer_id", "event_at", "event_type"),
-        lambda batch, run: merge_visits(table, batch, run),
-        warehouse,
-        table.name,
+    events = staged_stream(spark, source, "events", period).where(F.isnotnull("customer_id"))
+    Stream(warehouse, table.name, period).for_each_batch(
+        events.select("customer_id", "event_at", "event_type"), lambda batch, run: merge_visits(table, batch, run)
     )
     return table.read().drop("month")

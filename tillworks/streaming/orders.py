@@ -15,13 +15,7 @@ from tillworks.sources.increments import AppendedTable, MergedTable
 from tillworks.sources.scratch import cached
 from tillworks.sources.tables import read_source, stream_source
 from tillworks.sources.warehouse import Warehouse
-from tillworks.streaming.runner import for_each_batch, staged_stream
-
-
-def _near(history: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Narrow earlier rows to the range of order ids in a batch, so that the scan skips files of other orders."""
-    lowest, highest = arrived.agg(F.min("order_id"), F.max("order_id")).first()
-    return history.where(F.col("order_id").between(lowest, highest))
+from tillworks.streaming.runner import Stream, staged_stream
 
 
 def stream_fct_order_items(
@@ -29,31 +23,29 @@ def stream_fct_order_items(
 ) -> DataFrame:
     """Build the revenue fact from arriving orders and order lines, whichever of the two comes first.
 
-    A partner may arrive at any later time, so nothing can be forgotten. What has arrived is kept in
-    two Parquet tables rather than in join state: there it costs the executors nothing to hold, and
-    each batch is an ordinary join, in which Spark can split an outsized order.
+    A partner may arrive at any later time, so all arrivals are kept. Each batch is then an ordinary
+    join with them, in which Spark can split an outsized order.
     """
     warehouse = Warehouse(spark, target)
     fact = AppendedTable(warehouse, "live_order_items")
-    seen_lines, seen_orders = (AppendedTable(warehouse, f"_arrived/{name}") for name in ("order_items", "orders"))
     streams = {
-        seen_lines: staged_stream(warehouse, source, "order_items", period),
-        seen_orders: staged_stream(warehouse, source, "orders", period).select("order_id", "customer_id", "ordered_at"),
+        "order_items": staged_stream(spark, source, "order_items", period),
+        "orders": staged_stream(spark, source, "orders", period).select("order_id", "customer_id", "ordered_at"),
     }
+    arrived = {name: AppendedTable(warehouse, f"_arrived/{name}") for name in streams}
 
     def add(batch: DataFrame, run: int) -> None:
-        with cached(batch):
-            for seen, rows in streams.items():
-                seen.append(run, batch.where(F.col("stream") == seen.name).select(rows.columns))
+        for name, rows in streams.items():
+            arrived[name].append(run, batch.where(F.col("stream") == name).select(rows.columns))
         units = Shop(spark, source, period).staged("inventory_items")
-        lines, orders = (seen.read(range(run, run + 1)) for seen in streams)
+        lines, orders = (table.read(range(run, run + 1)) for table in arrived.values())
         if run == 0:
             fact.append(run, revenue_fact(lines, units, orders))
         else:
-            old_lines, old_orders = _near(seen_lines.read(range(run)), orders), _near(seen_orders.read(range(run)), lines)
+            old_lines, old_orders = (table.read(range(run)) for table in arrived.values())
             fact.append(run, fact_of_new_rows(old_lines, lines, old_orders, orders, units))
 
-    for_each_batch(labelled("stream", {seen.name: rows for seen, rows in streams.items()}), add, warehouse, fact.name)
+    Stream(warehouse, fact.name, period).for_each_batch(labelled("stream", streams), add)
     return fact.read()
 
 
@@ -82,7 +74,7 @@ def stream_daily_revenue(
         )
         table.upsert(run, changes, key, {name: F.sum(name) for name in changes.columns if name not in key})
 
-    for_each_batch(staged_stream(warehouse, source, "order_items", period), add, warehouse, table.name)
+    Stream(warehouse, table.name, period).for_each_batch(staged_stream(spark, source, "order_items", period), add)
     return table.read().drop("month")
 
 
@@ -115,5 +107,5 @@ def stream_item_checks(spark: SparkSession, source: str, target: str | None = No
             quarantine.append(run, checked.where(F.isnotnull("reason")))
 
     lines = STAGING["order_items"].project(stream_source(spark, source, "order_items"))
-    for_each_batch(lines, sort_out, warehouse, "order_item_checks")
+    Stream(warehouse, "order_item_checks").for_each_batch(lines, sort_out)
     return quarantine.read().select("order_item_id", "order_id", "product_id", "customer_id", "status", "reason")

@@ -1,15 +1,17 @@
 """Running a stream until it has caught up with its source.
 
 A streaming job takes the files that arrived since its last run and then stops; run it again on the
-same ``target`` to go on. Its checkpoint lies in that warehouse, beside the tables it describes.
-No job sets a watermark, so no row is ever dropped for being late.
+same ``target`` to go on. No row is ever dropped for being late. That rules out a watermark, and
+without one Spark's state store could only grow, so the jobs remember the past in Parquet tables
+instead, which cost the executors nothing to hold.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillworks.models.shop import period_labels
 from tillworks.models.staging import STAGING
 from tillworks.operators.rows import since
 from tillworks.period import Period
@@ -17,24 +19,38 @@ from tillworks.sources.tables import stream_source
 from tillworks.sources.warehouse import Warehouse
 
 
-def staged_stream(warehouse: Warehouse, source: str, table: str, period: Period) -> DataFrame:
+def staged_stream(spark: SparkSession, source: str, table: str, period: Period) -> DataFrame:
     """The arriving rows of a fact table, staged. Order lines are left for their order to bring into scope."""
-    rows = stream_source(warehouse.spark, source, table)
+    rows = stream_source(spark, source, table)
     if table != "order_items":
         rows = since(rows, "created_at", period.cutoff)
     return STAGING[table].apply(rows, period.as_of)
 
 
-def catch_up(writer: DataStreamWriter, warehouse: Warehouse, name: str) -> None:
-    """Process everything that has arrived, continuing from the job's checkpoint, and stop."""
-    checkpoint = warehouse.path(f"_checkpoints/{name}")
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-
-
-def for_each_batch(rows: DataFrame, store: Callable[[DataFrame, int], None], warehouse: Warehouse, name: str) -> None:
-    """Catch up by handing each batch and its number to ``store``, which may see the last batch again after a stop."""
-    catch_up(rows.writeStream.foreachBatch(store), warehouse, name)
+class Stream:
+    """A named stream, whose checkpoint lies in the warehouse beside the tables that it fills.
+
+    It stays with the period of its first run, since it never rereads the rows that it passed over.
+    """
+
+    def __init__(self, warehouse: Warehouse, name: str, period: Period | None = None) -> None:
+        self._folder = warehouse.root / "_streams" / name
+        wanted = period_labels(period) if period else {}
+        started = self._folder.read_note("period.json")
+        if started is None:
+            self._folder.write_note("period.json", wanted)
+        elif started != wanted:
+            raise ValueError(f"stream {name} was started for {started}; another period needs a new target")
+
+    def catch_up(self, writer: DataStreamWriter) -> None:
+        """Process everything that has arrived since the checkpoint, and stop."""
+        checkpoint = f"{self._folder.path}/checkpoint"
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+    def for_each_batch(self, rows: DataFrame, store: Callable[[DataFrame, int], None]) -> None:
+        """Catch up by handing each batch and its number to ``store``, which after a stop may see a batch again."""
+        self.catch_up(rows.writeStream.foreachBatch(store))
