@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from tests.sample_shops import messy_tables, small_tables
 from tests.support import write_source
+from tillworks.session import STARTUP_DEFAULTS
 
 
 @pytest.fixture(scope="session")
@@ -14,7 +15,7 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
+        .config(map=STARTUP_DEFAULTS)
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", tmp_path_factory.mktemp("catalog"))
         # Far from UTC and not by whole hours, so that any use of the session's zone shows.

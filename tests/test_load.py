@@ -60,7 +60,8 @@ def test_reading_some_days_prunes_the_others(spark, small, target):
 
 def test_reload_leaves_no_stale_day_even_under_dynamic_overwrite(spark, settings, small, target):
     settings({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
-    load.reload_raw_later_cutoff(spark, small, ["2024-01-01", "2024-05-01", "2024-05-01"], target)
+    from_may = Period.of("2024-05-01", SMALL_PERIOD.as_of)
+    load.reload_raw_later_cutoff(spark, small, [SMALL_PERIOD, from_may, from_may], target)
 
     assert day_folders(target, "raw_orders") == ["2024-05-31", "2024-06-01"]
     assert Warehouse(spark, target).read("raw_orders").count() == 2
@@ -73,7 +74,14 @@ def test_missing_source_fails_the_load_before_anything_is_written(spark, tmp_pat
 
     with pytest.raises(AnalysisException, match="src_products"):
         load.ingest_raw_layer(spark, str(tmp_path), target=target)
-    assert not Path(target).exists()
+    assert not list(Path(target).glob("raw_*"))
+
+
+def test_folder_with_other_files_is_not_taken_over(spark, small, tmp_path):
+    (tmp_path / "raw_orders").mkdir()
+
+    with pytest.raises(FileExistsError, match="holds other files"):
+        load.ingest_orders(spark, small, target=str(tmp_path))
 
 
 def test_repair_replaces_the_lines_and_leaves_the_orders(spark, small, target):

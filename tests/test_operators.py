@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from datetime import timedelta
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -17,6 +18,8 @@ from tillworks.operators.graphs import connected_components, page_rank
 from tillworks.operators.markov import removal_effects
 from tillworks.operators.nearest import nearest_site
 from tillworks.operators.sequences import SLICE, even_slices, min_after, rows_before, steps, sum_before, with_running
+from tillworks.operators.time_ranges import events_in_range
+from tillworks.period import utc_instant
 from tillworks.reports.marketing import channel_removal_effects
 from tillworks.reports.products import product_browse_rank
 
@@ -41,6 +44,32 @@ def test_running_aggregates_and_steps_cross_slices(spark, many_partitions, rng):
     assert Counter(map(tuple, steps(sliced, "key", ["place"], "value").collect())) == moves
 
 
+@pytest.mark.parametrize("max_joined", [0, 20, 1000])
+def test_events_in_range_whichever_keys_count_as_busy(spark, rng, max_joined):
+    def some_key():
+        return rng.choice([1, 1, 1, 1, 2, 3, None])
+
+    def some_time():
+        return utc_instant("2024-01-01") + timedelta(minutes=20 * rng.randrange(30))
+
+    events = [{"key": some_key(), "at": some_time(), "value": rng.choice("abc")} for _ in range(90)]
+    ranges = [{"key": some_key(), "range_start": some_time(), "range_end": some_time()} for _ in range(120)]
+    wanted = []
+    for span in ranges:
+        own = (event for event in events if span["key"] is not None and event["key"] == span["key"])
+        inside = sorted((e["at"], e["value"]) for e in own if span["range_start"] <= e["at"] <= span["range_end"])
+        first, last = (inside[0][1], next(v for at, v in inside if at == inside[-1][0])) if inside else (None, None)
+        wanted.append(span | {"event_count": len(inside), "first_value": first, "last_value": last})
+
+    found = events_in_range(
+        spark.createDataFrame(ranges, "key long, range_start timestamp, range_end timestamp"),
+        spark.createDataFrame(events, "key long, at timestamp, value string"),
+        "key",
+        max_joined,
+    )
+    assert_same_rows(found, wanted)
+
+
 @pytest.mark.parametrize(("limit", "kept"), [(3, [40, 43]), (2, [40, 41, 42, 43])])
 def test_narrowing_keeps_every_match(spark, monkeypatch, limit, kept):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", limit)

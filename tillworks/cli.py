@@ -74,7 +74,7 @@ def _build(arguments: argparse.Namespace) -> int:
 
 
 def _period(spark: SparkSession, arguments: argparse.Namespace) -> Period:
-    built = Warehouse(spark, arguments.source).labels(FACT)
+    built = Warehouse.exists(spark, arguments.source) and Warehouse(spark, arguments.source).labels(FACT)
     default = Period.of(built["cutoff"], built["as_of"]) if built else DEFAULT_PERIOD
     return Period.of(arguments.cutoff or default.cutoff, arguments.as_of or default.as_of)
 
@@ -89,7 +89,7 @@ def _run(arguments: argparse.Namespace) -> int:
 
     spark = start_session()
     period = _period(spark, arguments)
-    offered = {"period": period, "periods": [period], "cutoffs": [period.cutoff], "target": arguments.target}
+    offered = {"period": period, "periods": [period], "target": arguments.target}
     result = job(spark, arguments.source, **{name: value for name, value in offered.items() if name in accepted})
     if arguments.output:
         result.write.parquet(arguments.output)

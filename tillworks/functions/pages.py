@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Eighteen digits always fit a long. ``\z``, unlike ``$``, does not match before a final line break.
-PRODUCT_PAGE = r"^/product/([0-9]{1,18})(?:[?#]|\z)"
+PRODUCT_PAGE = r"^/product/[0-9]{1,18}(?:[?#]|\z)"
 
 
 def page_path(uri: Column | str) -> Column:
@@ -17,6 +17,10 @@ def site_section(uri: Column | str) -> Column:
     return F.substring_index(page_path(uri), "/", 2)
 
 
+def is_product_page(uri: Column | str) -> Column:
+    return F.rlike(uri, F.lit(PRODUCT_PAGE))
+
+
 def page_product(uri: Column | str) -> Column:
-    """The id of the product that an address shows, or null if it is not a well-formed product page."""
-    return F.regexp_extract(uri, PRODUCT_PAGE, 1).try_cast("long")
+    """The id of the product that a product page shows."""
+    return F.substring_index(page_path(uri), "/", -1).try_cast("long")

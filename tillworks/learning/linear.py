@@ -1,80 +1,85 @@
-"""Regularised linear models over a few named features, trained with Spark's MLlib."""
+"""Regularised linear models over a few named features: fitted with MLlib, applied as column expressions."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.sources.scratch import checkpointed_with
 
-HASHED_FEATURES = 2**14
-MAX_PASSES = 100
+# The size of a model: this many of the commonest category values get a weight. The rest count as average.
+MAX_LEVELS = 1_000
+# Each weight is pulled towards zero as if by this many average rows, which keeps rare values modest.
+PRIOR_ROWS = 20
 
 
 @dataclass(frozen=True)
 class Features:
-    """What a model may know of a row.
-
-    Each value of a category, null included, gets a weight of its own. Values are hashed, so the
-    model has a fixed size and an unseen value adds nothing. Numbers must not be null.
-    """
+    """What a model may know of a row. Null is a value of a category like any other; numbers must not be null."""
 
     categories: Mapping[str, Column]
     numbers: Mapping[str, Column] = field(default_factory=dict)
 
-    def columns(self) -> dict[str, Column]:
-        levels = {name: F.ifnull(value.cast("string"), F.lit("\0")) for name, value in self.categories.items()}
-        amounts = {name: value.cast("double") for name, value in self.numbers.items()}
-        return {f"feature_{name}": value for name, value in (levels | amounts).items()}
-
-
-def with_probability(training: DataFrame, scored: DataFrame, features: Features, outcome: str) -> DataFrame:
-    """Learn a boolean column of ``training`` by logistic regression, and add its chance to ``scored`` as ``estimate``."""
-    return _with_estimate(training, scored, features, outcome, LogisticRegression(family="binomial"), prior=4.0)
-
-
-def with_expectation(training: DataFrame, scored: DataFrame, features: Features, outcome: str) -> DataFrame:
-    """Learn a numeric column of ``training`` by ridge regression, and add its mean to ``scored`` as ``estimate``."""
-    return _with_estimate(training, scored, features, outcome, LinearRegression(solver="l-bfgs"), prior=4.0)
-
-
-def _with_estimate(
-    training: DataFrame,
-    scored: DataFrame,
-    features: Features,
-    outcome: str,
-    learner: LogisticRegression | LinearRegression,
-    prior: float,
-) -> DataFrame:
-    """Train on one weighted row for each distinct example, so that the optimiser's passes stay short.
-
-    ``prior`` pulls the weights towards zero with a fixed force, which matters for rare values and
-    fades as the data grows.
-    """
-    columns = features.columns()
-    label, weight = F.col("label"), F.col("count")
-    examples, figures = checkpointed_with(
-        training.withColumns({**columns, "label": F.col(outcome).cast("double")})
-        .where(label.isNotNull())
-        .groupBy(*columns, "label")
-        .count()
-        .sortWithinPartitions(*columns, "label"),
-        rows=F.sum(weight),
-        lowest=F.min(label),
-        highest=F.max(label),
+    def levels(self) -> list[Column]:
+        """Each category as the text ``name=value``, or as its bare name where it is null."""
+        return [F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in self.categories.items()]
+
+
+@dataclass(frozen=True)
+class LinearModel:
+    """An intercept with ``weights`` by the name of a level or number. With ``logistic`` they are log odds."""
+
+    features: Features
+    intercept: float
+    weights: Mapping[str, float]
+    logistic: bool
+
+    def estimate(self) -> Column:
+        total = F.lit(self.intercept)
+        if self.weights:
+            table = F.map_from_arrays(F.lit(list(self.weights)), F.lit(list(self.weights.values())))
+            total += sum(F.zeroifnull(F.try_element_at(table, level)) for level in self.features.levels())
+            total += sum(self.weights[name] * value for name, value in self.features.numbers.items())
+        return 1 / (1 + F.exp(-total)) if self.logistic else total
+
+
+def fit_chance(training: DataFrame, features: Features, outcome: str) -> LinearModel:
+    """Learn the chance that a boolean column is true, by logistic regression."""
+    return _fit(training, features, outcome, GeneralizedLinearRegression(family="binomial"))
+
+
+def fit_mean(training: DataFrame, features: Features, outcome: str) -> LinearModel:
+    """Learn the mean of a numeric column, by ridge regression."""
+    return _fit(training, features, outcome, LinearRegression(solver="normal", standardization=False))
+
+
+def _fit(
+    training: DataFrame, features: Features, outcome: str, learner: GeneralizedLinearRegression | LinearRegression
+) -> LinearModel:
+    """Fit to one weighted row for each combination of features, which gives the same model from far fewer rows."""
+    numbers = F.array(*features.numbers.values()).cast("array<double>")
+    cells, figures = checkpointed_with(
+        training.where(F.isnotnull(outcome))
+        .groupBy(F.array(*features.levels()).alias("levels"), numbers.alias("numbers"))
+        .agg(F.count("*").alias("rows"), F.avg(F.col(outcome).cast("double")).alias("label")),
+        rows=F.sum("rows"),
+        lowest=F.min("label"),
+        highest=F.max("label"),
     )
     if figures["lowest"] == figures["highest"]:
-        # With one outcome, or no example at all, there is nothing to tell apart.
-        return scored.withColumn("estimate", F.lit(figures["lowest"] or 0.0))
-
-    hasher = FeatureHasher(numFeatures=HASHED_FEATURES, inputCols=list(columns), outputCol="features")
-    learner.setParams(weightCol="count", regParam=prior / figures["rows"], standardization=False, maxIter=MAX_PASSES)
-    model = learner.fit(hasher.transform(examples))
-    predicted = model.transform(hasher.transform(scored.withColumns(columns)))
-    estimate = vector_to_array("probability")[1] if isinstance(learner, LogisticRegression) else F.col("prediction")
-    return predicted.select(*scored.columns, estimate.alias("estimate"))
+        # With one outcome, or with no rows at all, there is nothing to tell apart.
+        return LinearModel(features, figures["lowest"] or 0.0, {}, logistic=False)
+
+    seen = cells.select(F.explode("levels").alias("level"), "rows").groupBy("level").agg(F.sum("rows").alias("rows"))
+    telling = seen.where(F.col("rows") < figures["rows"]).orderBy(F.desc("rows"), "level").limit(MAX_LEVELS)
+    levels = [row.level for row in telling.collect()]
+    known = F.lit(levels).cast("array<string>")
+    indicators = F.transform(known, lambda level: F.array_contains("levels", level).cast("double"))
+
+    learner.setParams(weightCol="rows", regParam=PRIOR_ROWS / figures["rows"])
+    fitted = learner.fit(cells.withColumn("features", array_to_vector(F.concat(indicators, "numbers"))))
+    weights = dict(zip([*levels, *features.numbers], fitted.coefficients.toArray().tolist(), strict=True))
+    return LinearModel(features, fitted.intercept, weights, isinstance(learner, GeneralizedLinearRegression))

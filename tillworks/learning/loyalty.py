@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.dates import days_between, utc_date
 from tillworks.functions.money import exact
-from tillworks.learning.linear import Features, with_probability
+from tillworks.learning.linear import Features, fit_chance
 from tillworks.models.dimensions import with_customer
 from tillworks.models.metrics import metric
 from tillworks.models.shop import open_shop
@@ -18,8 +18,8 @@ from tillworks.session import in_parallel
 from tillworks.sources.scratch import checkpointed, checkpointed_with
 
 HORIZON = timedelta(days=90)
-# K-means can settle in a poor local optimum, so the best of several starts is kept.
-KMEANS_SEEDS = (1, 2, 3, 4)
+# K-means can settle in a poor local optimum, so the better of two starts is kept.
+KMEANS_SEEDS = (1, 2)
 
 
 def _histories(orders: DataFrame, customers: DataFrame, day: date) -> DataFrame:
@@ -53,8 +53,8 @@ def score_repeat_purchase(fact: DataFrame, customers: DataFrame, scored_on: date
         numbers={"orders": coarse_log("orders"), "recency": coarse_log("recency_days")},
     )
     training, scored = (_histories(orders, customers, day) for day in (scored_on - HORIZON, scored_on))
-    scored = with_probability(training, scored, features, "ordered_again")
-    return scored.select("customer_id", "ordered_again", F.col("estimate").alias("repeat_probability"))
+    chance = fit_chance(training, features, "ordered_again").estimate()
+    return scored.select("customer_id", "ordered_again", chance.alias("repeat_probability"))
 
 
 def repeat_purchase_model(

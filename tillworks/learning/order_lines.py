@@ -5,13 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.learning.linear import Features, with_expectation, with_probability
+from tillworks.learning.linear import Features, fit_chance, fit_mean
 from tillworks.models.dimensions import with_customer, with_product
 from tillworks.models.shop import open_shop
 from tillworks.period import DEFAULT_PERIOD, Period
 from tillworks.sources.scratch import checkpointed
 
 SCORED_FROM = date(2025, 1, 1)
+ORDINARY_AGE = 40
 
 
 def _split(lines: DataFrame, scored_from: date) -> tuple[DataFrame, DataFrame]:
@@ -27,15 +28,15 @@ def score_return_risk(fact: DataFrame, products: DataFrame, customers: DataFrame
     lines = with_customer(lines, customers, "age").select(
         "order_item_id", "order_id", "order_date", "is_returned", "sale_price", "category", "age"
     )
+    # Coarse numbers keep the combinations to learn from few. An impossible age counts as an ordinary one.
+    age = F.when(F.col("age").between(10, 110), F.col("age")).otherwise(ORDINARY_AGE)
     features = Features(
-        categories={
-            "category": F.col("category"),
-            "age_decade": F.when(F.col("age").between(10, 109), F.floor(F.col("age") / 10)),
-            "price_octave": F.floor(F.log2("sale_price")),
-        }
+        categories={"category": F.col("category"), "priced": F.col("sale_price") > 0},
+        numbers={"age_decade": F.round(age / 10), "price_octave": F.zeroifnull(F.round(F.log2("sale_price")))},
     )
-    scored = with_probability(*_split(lines, scored_from), features, "is_returned")
-    return scored.select("order_item_id", "order_id", "is_returned", F.col("estimate").alias("return_probability"))
+    training, scored = _split(lines, scored_from)
+    chance = fit_chance(training, features, "is_returned").estimate()
+    return scored.select("order_item_id", "order_id", "is_returned", chance.alias("return_probability"))
 
 
 def return_risk_model(
@@ -51,12 +52,10 @@ def predict_delivery_days(fact: DataFrame, products: DataFrame, customers: DataF
     lines = with_customer(with_product(fact, products, "distribution_center_id"), customers, "country").select(
         "order_item_id", "order_id", "order_date", "days_to_deliver", "distribution_center_id", "country"
     )
-    features = Features(
-        categories={"center": F.col("distribution_center_id"), "country": F.lower(F.trim("country"))}
-    )
-    scored = with_expectation(*_split(lines, scored_from), features, "days_to_deliver")
-    predicted_days = F.greatest("estimate", F.lit(0.0)).alias("predicted_days")
-    return scored.select("order_item_id", "order_id", "days_to_deliver", predicted_days)
+    features = Features(categories={"center": F.col("distribution_center_id"), "country": F.lower(F.trim("country"))})
+    training, scored = _split(lines, scored_from)
+    days = F.greatest(fit_mean(training, features, "days_to_deliver").estimate(), F.lit(0.0))
+    return scored.select("order_item_id", "order_id", "days_to_deliver", days.alias("predicted_days"))
 
 
 def delivery_days_model(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.dates import HOUR_SECONDS, time_slot
 from tillworks.functions.pages import site_section
-from tillworks.learning.linear import Features, with_probability
+from tillworks.learning.linear import Features, fit_chance
 from tillworks.models.shop import open_shop
 from tillworks.period import DEFAULT_PERIOD, Instant, Period, utc_instant
 from tillworks.sources.scratch import checkpointed
@@ -32,12 +32,12 @@ def score_sessions(sessions: DataFrame, scored_from: Instant) -> DataFrame:
         }
     )
     earlier = F.col("started_at") < utc_instant(scored_from)
-    scored = with_probability(sessions.where(earlier), sessions.where(~earlier), features, "has_purchase")
-    return scored.select("session_id", "has_purchase", F.col("estimate").alias("purchase_probability"))
+    chance = fit_chance(sessions.where(earlier), features, "has_purchase").estimate()
+    return sessions.where(~earlier).select("session_id", "has_purchase", chance.alias("purchase_probability"))
 
 
 def session_purchase_model(
     spark: SparkSession, source: str, period: Period = DEFAULT_PERIOD, scored_from: Instant = "2025-01-01"
 ) -> DataFrame:
-    """Learn from a visit's channel, browser, landing page and hour whether it ends in a purchase; score later visits."""
+    """Learn from channel, browser, landing page and hour which visits end in a purchase, and score later ones."""
     return score_sessions(open_shop(spark, source, period).sessions, scored_from)

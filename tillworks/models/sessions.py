@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.ordering import latest_first, nulls_last
-from tillworks.functions.pages import page_product
+from tillworks.functions.pages import is_product_page, page_product
 
 ENTRY_COLUMNS = ("traffic_source", "browser", "uri")
 
@@ -16,8 +16,8 @@ def in_session(events: DataFrame) -> DataFrame:
 
 def product_views(events: DataFrame) -> DataFrame:
     """The events that show a well-formed product page, with its ``product_id``."""
-    views = events.where(F.col("event_type") == "product").withColumn("product_id", page_product("uri"))
-    return views.where(F.col("product_id").isNotNull())
+    views = events.where((F.col("event_type") == "product") & is_product_page("uri"))
+    return views.withColumn("product_id", page_product("uri"))
 
 
 def session_fact(events: DataFrame) -> DataFrame:
@@ -29,8 +29,7 @@ def session_fact(events: DataFrame) -> DataFrame:
     """
     kind = F.col("event_type")
     signed_in = F.when(F.col("customer_id").isNotNull(), F.struct(latest_first("event_at"), "customer_id"))
-    entry_order = nulls_last("sequence_number", "event_at", "event_id", *ENTRY_COLUMNS)
-    entry = F.min(entry_order)
+    entry = F.min(nulls_last("sequence_number", "event_at", "event_id", *ENTRY_COLUMNS))
     return (
         in_session(events)
         .groupBy("session_id")

@@ -11,7 +11,6 @@ from tillworks.models.sessions import session_fact
 from tillworks.models.staging import STAGING
 from tillworks.period import Period
 from tillworks.session import configure
-from tillworks.sources.folders import Folder
 from tillworks.sources.tables import read_source
 from tillworks.sources.warehouse import Warehouse
 
@@ -97,7 +96,6 @@ class StoredShop(Shop):
 
 def open_shop(spark: SparkSession, folder: str, period: Period) -> Shop:
     """The models over a built warehouse if the folder is one, else over the source tables in it."""
-    entries = Folder(spark, folder)
-    if entries.count("raw_*") and not entries.count("src_*"):
+    if Warehouse.exists(spark, folder):
         return StoredShop(Warehouse(spark, folder), period)
     return Shop(spark, folder, period)

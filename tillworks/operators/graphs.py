@@ -7,6 +7,8 @@ from tillworks.operators.joins import MAX_BROADCAST_ROWS, lookup
 from tillworks.operators.rows import union_all
 from tillworks.sources.scratch import cached, checkpointed, checkpointed_with
 
+EDGES_PER_TASK = 250_000
+
 
 def star_links(members: DataFrame, group: str, node: str) -> DataFrame:
     """Links that connect the members of each group: one from each member to the smallest, never all pairs."""
@@ -54,31 +56,44 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def page_rank(
     nodes: DataFrame, edges: DataFrame, passes: int, damping: float = 0.85, max_broadcast: int = MAX_BROADCAST_ROWS
 ) -> DataFrame:
-    """The ``score`` of each integer ``node`` after some passes along distinct edges (``origin``, ``node``, ``weight``).
+    """Add to each integer ``node`` its ``score`` after some passes along edges (``origin``, ``node``, ``weight``).
 
     Scores start even and always add up to 1. Whatever does not travel along an edge in a pass,
     through damping or from a node without edges, is spread evenly over all nodes. Each such even
     spread then travels just as the first one did. So a single wave is followed through the graph,
     without waiting for a total after each pass, and the scores are a weighted sum of its states.
     """
-    wave, figures = checkpointed_with(nodes.select("node", F.lit(1.0).alias("amount")), nodes=F.count("*"))
-    few_nodes = figures["nodes"] <= max_broadcast
+    nodes, figures = checkpointed_with(nodes, count=F.count("*"))
+    history = _follow_wave(nodes, edges, passes, damping, few_nodes=figures["count"] <= max_broadcast)
+    totals = dict(history.groupBy("age").sum("amount").collect())
+    # The amount given to every node in each pass, the latest first.
+    spreads: list[float] = []
+    for _ in range(passes + 1):
+        travelling = sum(spread * totals.get(age, 0.0) for age, spread in enumerate(spreads, start=1))
+        spreads.insert(0, (1 - travelling) / max(figures["count"], 1))
+    scores = history.groupBy("node").agg(F.sum(F.col("amount") * F.lit(spreads)[F.col("age")]).alias("score"))
+    return nodes.join(scores, "node")
+
+
+def _follow_wave(nodes: DataFrame, edges: DataFrame, passes: int, damping: float, few_nodes: bool) -> DataFrame:
+    """The ``amount`` at each node, by ``age`` in passes, of a wave that starts as 1 on every node.
+
+    With few nodes the wave is broadcast to edges that lie by destination, and a pass shuffles
+    nothing. Otherwise each pass is a plain join, in which Spark can split a hub's edges.
+    """
+
+    def hinted(per_node: DataFrame) -> DataFrame:
+        return F.broadcast(per_node) if few_nodes else per_node
+
     leaving = edges.groupBy("origin").agg(F.sum("weight").alias("leaving"))
-    routes = lookup(edges, F.broadcast(leaving) if few_nodes else leaving, "origin").select(
+    routes = lookup(edges, hinted(leaving), "origin").select(
         "origin", "node", (damping * F.col("weight") / F.col("leaving")).alias("share")
     )
-    # With few nodes the wave goes to the routes, which lie by destination, and a pass shuffles nothing.
-    states = [wave]
-    with cached(routes.repartition("node") if few_nodes else routes) as routes:
+    if few_nodes:
+        routes = routes.repartition(edges.count() // EDGES_PER_TASK + 1, "node")
+    states = [nodes.select("node", F.lit(1.0).alias("amount"))]
+    with cached(routes):
         for _ in range(passes):
-            sent = states[-1].toDF("origin", "amount")
-            arrived = routes.join(F.broadcast(sent) if few_nodes else sent, "origin").groupBy("node")
-            states.append(checkpointed(arrived.agg(F.expr("sum(amount * share) AS amount"))))
-
-    history = union_all(state.withColumn("age", F.lit(age)) for age, state in enumerate(states))
-    totals = dict(history.groupBy("age").sum("amount").collect())
-    spreads: list[float] = []
-    for _ in states:
-        travelling = sum(spread * totals.get(age, 0.0) for age, spread in enumerate(spreads, start=1))
-        spreads.insert(0, (1 - travelling) / max(figures["nodes"], 1))
-    return history.groupBy("node").agg(F.sum(F.col("amount") * F.lit(spreads)[F.col("age")]).alias("score"))
+            arrived = routes.join(hinted(states[-1].toDF("origin", "amount")), "origin")
+            states.append(checkpointed(arrived.groupBy("node").agg(F.expr("sum(amount * share) AS amount"))))
+    return union_all(state.withColumn("age", F.lit(age)) for age, state in enumerate(states))

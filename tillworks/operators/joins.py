@@ -10,7 +10,7 @@ MAX_BROADCAST_ROWS = 2_000_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows to a table that has one row for each key, in a form whose hot keys Spark can split.
+    """Join rows to a table that has one or few rows for each key, in a form whose hot keys Spark can split.
 
     Spark broadcasts the table if it measures it as small. Beyond that, adaptive execution divides
     oversized join partitions, but only if both sides come straight from a shuffle, and a table that

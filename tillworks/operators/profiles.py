@@ -66,3 +66,20 @@ def column_profile(rows: DataFrame) -> DataFrame:
         figure(own, "top").alias("top_count"),
         (figure(own, "distinct") == row_count).alias("is_key"),
     )
+
+
+def repeat_profile(rows: DataFrame, key: str) -> DataFrame:
+    """One row on the non-null keys that repeat: how many, how many with differing rows, and the exact copies."""
+    # A 128-bit digest stands for the row, so that no wide row is shuffled.
+    cells = (widened(_quoted(field.name), field.dataType)[1] for field in rows.schema)
+    digest = F.unhex(F.md5(F.to_json(F.struct(*cells))))
+    keys = (
+        rows.where(F.isnotnull(key))
+        .groupBy(key)
+        .agg(F.count("*").alias("rows"), F.count_distinct(digest).alias("versions"))
+    )
+    return keys.agg(
+        F.count_if(F.col("rows") > 1).alias("repeated_keys"),
+        F.count_if(F.col("versions") > 1).alias("conflicting_keys"),
+        F.zeroifnull(F.sum(F.col("rows") - F.col("versions"))).alias("exact_copies"),
+    )

@@ -1,55 +1,79 @@
-"""Relating stretches of time to events and to each other, without pairing them up."""
+"""Relating stretches of time to events and to each other."""
 
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import HOUR_SECONDS, time_slot
 from tillworks.functions.ordering import latest_first
-from tillworks.operators.joins import lookup
+from tillworks.operators.joins import lookup, narrowed
 from tillworks.operators.rows import union_all
 from tillworks.operators.sequences import SLICE, min_after, min_before, sum_before, with_running
+from tillworks.sources.scratch import checkpointed
 
+# A key with more ranges than this is not joined with its events. It shapes the work, never the result.
+MAX_JOINED_RANGES = 32
 # At one instant a range opens before the events and closes after them, so it includes both ends.
 OPENS, HAPPENS, CLOSES = -1, 0, 1
 
 
-def events_in_range(ranges: DataFrame, events: DataFrame, key: str) -> DataFrame:
-    """Add to each range the ``event_count``, ``first_value`` and ``last_value`` of its key's events in it.
+def events_in_range(ranges: DataFrame, events: DataFrame, key: str, max_joined: int = MAX_JOINED_RANGES) -> DataFrame:
+    """Add to each range the ``event_count``, ``first_value`` and ``last_value`` of its integer key's events in it.
 
     Ranges run from ``range_start`` through ``range_end``. Events have an instant ``at`` and a
     ``value``; among events of one instant, the smallest value is both the first and the last.
 
-    A range join would cost a busy key its ranges times its events. Here the ends of the ranges are
-    merged into the key's timeline and read off running aggregates, an hour of it to a group.
+    A range join costs a key its ranges times its events, which is cheapest for the many keys with
+    few ranges. The busy keys are read off their timelines instead, at the cost of the sum.
     """
     bounds = [key, "range_start", "range_end"]
-    ends = (
-        ranges.select(bounds)
-        .where(F.col(key).isNotNull() & (F.col("range_start") <= F.col("range_end")))
-        .distinct()
-        .withColumn("role", F.explode(F.lit([OPENS, CLOSES])))
-        .withColumn("at", F.when(F.col("role") == OPENS, F.col("range_start")).otherwise(F.col("range_end")))
+    ranges, events = checkpointed(ranges), events.select(key, "at", "value").dropna(subset=[key, "at"])
+    usable = ranges.select(bounds).where(F.isnotnull(key) & (F.col("range_start") <= F.col("range_end")))
+    busy = checkpointed(usable.groupBy(key).count().where(F.col("count") > max_joined).select(key))
+    joined = _by_join(lookup(usable, busy, key, "left_anti").distinct(), events, key)
+    read_off = _by_timeline(lookup(usable, busy, key, "left_semi").distinct(), narrowed(events, busy, key), key)
+    return lookup(ranges, joined.unionByName(read_off), bounds).fillna({"event_count": 0})
+
+
+def _earliest() -> Column:
+    return F.struct("at", "value")
+
+
+def _latest() -> Column:
+    return F.struct(latest_first("at"), "value")
+
+
+def _by_join(ranges: DataFrame, events: DataFrame, key: str) -> DataFrame:
+    inside = lookup(events, ranges, key, "inner").where(F.col("at").between(F.col("range_start"), F.col("range_end")))
+    return inside.groupBy(ranges.columns).agg(
+        F.count("*").alias("event_count"),
+        F.min(_earliest())["value"].alias("first_value"),
+        F.min(_latest())["value"].alias("last_value"),
     )
-    happenings = events.dropna(subset=[key, "at"]).groupBy(key, "at", "value").count()
-    timeline = union_all([ends, happenings.withColumn("role", F.lit(HAPPENS))])
-    timeline = timeline.withColumn(SLICE, time_slot("at", HOUR_SECONDS))
-    happens = F.col("role") == HAPPENS
+
+
+def _by_timeline(ranges: DataFrame, events: DataFrame, key: str) -> DataFrame:
+    """Merge the ends of the ranges into their key's events, and read running aggregates there, hour by hour."""
+    role = F.col("role")
+    ends = ranges.withColumn("role", F.explode(F.lit([OPENS, CLOSES]))).withColumn(
+        "at", F.when(role == OPENS, F.col("range_start")).otherwise(F.col("range_end"))
+    )
+    happenings = events.groupBy(key, "at", "value").count().withColumn("role", F.lit(HAPPENS))
+    timeline = union_all([ends, happenings]).withColumn(SLICE, time_slot("at", HOUR_SECONDS))
     wanted = {
         "seen": sum_before("count"),
-        "last": min_before(F.when(happens, F.struct(latest_first("at"), "value"))),
-        "next": min_after(F.when(happens, F.struct("at", "value"))),
+        "last": min_before(F.when(role == HAPPENS, _latest())),
+        "next": min_after(F.when(role == HAPPENS, _earliest())),
     }
-    readings = with_running(timeline, [key], ["at", "role"], wanted).where(~happens)
-
-    found = readings.groupBy(bounds).agg(
-        F.sum(F.col("role") * F.col("seen")).alias("event_count"),
-        F.min_by("next.value", "role").alias("first_value"),
-        F.max_by("last.value", "role").alias("last_value"),
+    readings = with_running(timeline, [key], ["at", "role"], wanted).where(role != HAPPENS)
+    found = readings.groupBy(ranges.columns).agg(
+        F.sum(role * F.col("seen")).alias("event_count"),
+        F.min_by("next.value", role).alias("first_value"),
+        F.max_by("last.value", role).alias("last_value"),
     )
-    return lookup(ranges, found.where(F.col("event_count") > 0), bounds).fillna({"event_count": 0})
+    return found.where(F.col("event_count") > 0)
 
 
 def merge_intervals(intervals: DataFrame, key: str, gap: timedelta, counts: Sequence[str]) -> DataFrame:

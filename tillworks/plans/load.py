@@ -16,7 +16,7 @@ from tillworks.models.raw import FACT_TABLES, LAYOUTS, raw_name
 from tillworks.models.shop import Shop, period_labels
 from tillworks.operators.joins import lookup
 from tillworks.operators.rows import labelled, union_all
-from tillworks.period import DEFAULT_PERIOD, Instant, Period
+from tillworks.period import DEFAULT_PERIOD, Period
 from tillworks.session import in_parallel
 from tillworks.sources.folders import Folder
 from tillworks.sources.scratch import checkpointed
@@ -121,13 +121,13 @@ def ingest_raw_layer(
 def reload_raw_later_cutoff(
     spark: SparkSession,
     source: str,
-    cutoffs: Sequence[Instant] = (DEFAULT_PERIOD.cutoff, "2025-01-01"),
+    periods: Sequence[Period] = (DEFAULT_PERIOD, Period.of("2025-01-01", DEFAULT_PERIOD.as_of)),
     target: str | None = None,
 ) -> DataFrame:
-    """Load the raw facts for each cutoff in turn, in place, and count the rows of each day that remains."""
+    """Load the raw facts for each period in turn, in place, and count the rows of each day that remains."""
     warehouse = Warehouse(spark, target)
-    for cutoff in cutoffs:
-        load_raw(Shop(spark, source, Period.of(cutoff)), warehouse, FACT_TABLES)
+    for period in periods:
+        load_raw(Shop(spark, source, period), warehouse, FACT_TABLES)
     day = utc_date("created_at").alias("created_date")
     days = {name: warehouse.read(name).select(day) for name in map(raw_name, FACT_TABLES)}
     return labelled("table_name", days).groupBy("table_name", "created_date").agg(F.count("*").alias("row_count"))

@@ -141,3 +141,31 @@ def audit_line_consistency(spark: SparkSession, source: str, period: Period = DE
     """The order lines whose status, times or customer contradict each other or their order."""
     shop = open_shop(spark, source, period)
     return line_contradictions(shop.staged("order_items"), shop.staged("orders"))
+
+
+def audit_declared_line_counts(spark: SparkSession, source: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """The order headers that declare more or fewer lines than the raw layer holds for them.
+
+    A line that the source never delivered breaks no check, so this is the only trace of its revenue.
+    Future lines count, because a header announces those too.
+    """
+    shop = open_shop(spark, source, period)
+    loaded = shop.raw("order_items").groupBy("order_id").agg(F.count("*").alias("loaded_lines"))
+    declared = shop.staged("orders").select("order_id", F.col("item_count").alias("declared_lines")).dropna()
+    return (
+        lookup(declared, loaded, "order_id")
+        .fillna({"loaded_lines": 0})
+        .where(F.col("declared_lines") != F.col("loaded_lines"))
+        .distinct()
+    )
+
+
+def audit_units_sold_twice(spark: SparkSession, source: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """The stock units that different order lines claim to have sold, so that the fact charges their cost twice."""
+    lines = open_shop(spark, source, period).staged("order_items").where(F.isnotnull("inventory_item_id"))
+    claims = lines.groupBy("inventory_item_id").agg(
+        F.count_distinct("order_item_id").alias("line_count"),
+        F.min("order_item_id").alias("first_order_item_id"),
+        F.max("order_item_id").alias("last_order_item_id"),
+    )
+    return claims.where(F.col("line_count") > 1)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillworks.models.raw import FACT_TABLES, raw_name
 from tillworks.models.shop import Shop, open_shop
 from tillworks.operators.joins import lookup
-from tillworks.operators.profiles import column_profile
+from tillworks.operators.profiles import column_profile, repeat_profile
 from tillworks.operators.rows import labelled, since
 from tillworks.period import DEFAULT_PERIOD, Period
 from tillworks.sources.tables import TABLES
@@ -21,6 +21,13 @@ def audit_source_columns(spark: SparkSession, source: str) -> DataFrame:
     return labelled("table_name", {f"src_{table}": column_profile(shop.source(table)) for table in TABLES})
 
 
+def audit_repeated_keys(spark: SparkSession, source: str) -> DataFrame:
+    """Whether each source table's repeated ids are exact copies, which could be dropped, or rival versions."""
+    shop = Shop(spark, source, DEFAULT_PERIOD)
+    tables = {f"src_{table}": shop.source(table) for table in TABLES}
+    return labelled("table_name", {name: repeat_profile(rows, rows.columns[0]) for name, rows in tables.items()})
+
+
 def audit_row_counts(spark: SparkSession, source: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """The rows of each raw table: those to expect on a source folder, those stored on a warehouse."""
     shop = open_shop(spark, source, period)

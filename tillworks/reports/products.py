@@ -127,8 +127,8 @@ def browse_rank(events: DataFrame, passes: int = 20) -> DataFrame:
         .groupBy("node")
         .agg(F.sum("arriving").alias("moves_in"), F.sum("leaving").alias("moves_out"))
     )
-    scores = page_rank(products, arrivals.where(F.isnotnull("origin")), passes)
-    return products.join(scores, "node").withColumnsRenamed({"node": "product_id", "score": "browse_rank"})
+    ranked = page_rank(products, arrivals.where(F.isnotnull("origin")), passes)
+    return ranked.withColumnsRenamed({"node": "product_id", "score": "browse_rank"})
 
 
 def product_browse_rank(spark: SparkSession, source: str, period: Period = DEFAULT_PERIOD) -> DataFrame:

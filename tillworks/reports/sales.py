@@ -4,11 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.models.dimensions import date_dimension, with_customer, with_product
-from tillworks.models.metrics import ERASED, metric, order_month, summarise
+from tillworks.models.metrics import ERASED, KEPT, metric, order_month, summarise
 from tillworks.models.shop import open_shop
-from tillworks.operators.rows import union_all
 from tillworks.period import DEFAULT_PERIOD, Period
-from tillworks.sources.scratch import checkpointed
 
 CUBE_DIMENSIONS = ("month", "category", "country")
 ACTIVE_DAYS = 28
@@ -54,27 +52,34 @@ def sales_cube(fact: DataFrame, products: DataFrame, customers: DataFrame) -> Da
     ``rolled_up`` tells a subtotal from a real null: it adds 4 where all months are taken together,
     2 for all categories and 1 for all countries.
 
-    A plain ``cube`` with two distinct counts would shuffle each line up to 16 times. Here the sums
-    are rolled up from the finest cells, and an order or customer moves once with its distinct
-    cells, at most as many as the cube has, to be counted for all subtotals in one place.
+    A plain ``cube`` with two distinct counts would shuffle each line up to 16 times. Here an order
+    or customer moves with its distinct cells, at most as many as the cube has, and is counted for
+    all subtotals in one place. The amounts ride along with the orders.
     """
     lines = with_customer(with_product(fact, products, "category"), customers, "country")
-    amounts = ["items_sold", "gross_revenue", "net_revenue", "gross_profit"]
-    sales = checkpointed(summarise(lines, ["order_id", "customer_id", *CUBE_DIMENSIONS], amounts))
+    twice = lines.withColumn("month", order_month()).withColumn("is_order", F.explode(F.lit([True, False])))
+    is_order, price = F.col("is_order"), F.col("sale_price")
+    amounts = {"lines": F.lit(1), "gross": price, "net": F.when(F.expr(KEPT), price), "profit": F.col("gross_profit")}
+    own_cells = (
+        twice.withColumn("id", F.when(is_order, F.col("order_id")).otherwise(F.col("customer_id")))
+        .groupBy("is_order", "id", *CUBE_DIMENSIONS)
+        .agg(*(F.sum(F.when(is_order, amount)).alias(name) for name, amount in amounts.items()))
+        .repartition("id")
+    )
     cell = ["rolled_up", *CUBE_DIMENSIONS]
-
-    def distinct(entity: str) -> DataFrame:
-        own_cells = sales.select(f"{entity}_id", *CUBE_DIMENSIONS).distinct().repartition(f"{entity}_id")
-        counted = F.count(f"{entity}_id").alias(f"{entity}_count")
-        return _in_every_subtotal(own_cells).distinct().groupBy(cell).agg(counted)
-
-    sums = sales.groupBy(*CUBE_DIMENSIONS).agg(*(F.sum(name).alias(name) for name in amounts))
-    figures = ["items_sold", "order_count", "customer_count", "gross_revenue", "net_revenue"]
-    margin = F.try_divide(F.sum("gross_profit"), F.sum("gross_revenue")).alias("gross_margin_pct")
     return (
-        union_all([_in_every_subtotal(sums), distinct("order"), distinct("customer")])
+        _in_every_subtotal(own_cells)
+        .groupBy("is_order", "id", *cell)
+        .agg(*(F.sum(name).alias(name) for name in amounts))
         .groupBy(cell)
-        .agg(*(F.sum(name).alias(name) for name in figures), margin)
+        .agg(
+            F.sum("lines").alias("items_sold"),
+            F.count_if(is_order).alias("order_count"),
+            F.count_if(~is_order & F.isnotnull("id")).alias("customer_count"),
+            F.sum("gross").alias("gross_revenue"),
+            F.sum("net").alias("net_revenue"),
+            F.try_divide(F.sum("profit"), F.sum("gross")).alias("gross_margin_pct"),
+        )
     )
 
 

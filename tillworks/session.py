@@ -10,6 +10,14 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# These can only be chosen when a session starts.
+STARTUP_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line behind each column expression takes longer than building the expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 SQL_DEFAULTS = {
     # The jobs take UTC dates in any session; this is for SQL written against the published views.
     "spark.sql.session.timeZone": "UTC",
@@ -35,11 +43,7 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def start_session() -> SparkSession:
     """The session of the command line. Its master and resources are those given to ``spark-submit``."""
-    builder = (
-        SparkSession.builder.appName("tillworks")
-        .config("spark.ui.enabled", "false")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-    )
+    builder = SparkSession.builder.appName("tillworks").config(map=STARTUP_DEFAULTS)
     return configure(SparkSession.getActiveSession() or builder.getOrCreate())
 
 

@@ -13,6 +13,7 @@ from tillworks.session import configure
 from tillworks.sources.folders import Folder, Note
 from tillworks.sources.scratch import scratch_path
 
+WAREHOUSE_NOTE = "_warehouse.json"
 # Written into a table's folder after its last row. Replacing the table takes the note away with the
 # old files, so a table that has one is always complete.
 FINISHED_NOTE = "_finished.json"
@@ -57,11 +58,23 @@ UNSORTED = Layout()
 
 
 class Warehouse:
-    """The tables under one root folder. Without a root it takes a new one in the shared scratch space."""
+    """The tables under one root folder. Without a root it takes a new one in the shared scratch space.
+
+    A warehouse starts only in a new or empty folder, which it marks as its own. Replacing a table
+    can therefore never overwrite files that somebody else put there.
+    """
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = configure(spark)
         self.root = Folder(spark, root or scratch_path(spark, "warehouse"))
+        if not self.exists(spark, self.root.path):
+            if self.root.count("*"):
+                raise FileExistsError(f"{self.root.path} holds other files; a warehouse needs a folder of its own")
+            self.root.write_note(WAREHOUSE_NOTE, {})
+
+    @staticmethod
+    def exists(spark: SparkSession, root: str) -> bool:
+        return Folder(spark, root).count(WAREHOUSE_NOTE) > 0
 
     def path(self, name: str) -> str:
         return f"{self.root.path}/{name}"
