@@ -89,7 +89,13 @@ def messy_tables(seed: int = 1) -> dict[str, list[dict]]:
     customers, products = [1] * 20 + list(range(1, 45)), range(1, 30)
     return {
         "orders": table(
-            120, order_id=range(1, 130), user_id=customers, status=STATUSES, gender="FM", num_of_item=[1, 2], **lifecycle
+            120,
+            order_id=range(1, 130),
+            user_id=customers,
+            status=STATUSES,
+            gender="FM",
+            num_of_item=[1, 2],
+            **lifecycle,
         ),
         "order_items": table(
             400,

@@ -45,6 +45,7 @@ def test_mistakes_are_explained(arguments, message):
 def test_period_is_in_utc_and_ends_before_as_of():
     period = Period.of("2024-01-01T01:00+02:00", date(2024, 3, 1))
 
-    assert (period.first_day, period.last_day, period.today) == (date(2023, 12, 31), date(2024, 2, 29), date(2024, 3, 1))
+    assert (period.first_day, period.last_day) == (date(2023, 12, 31), date(2024, 2, 29))
+    assert period.today == date(2024, 3, 1)
     with pytest.raises(ValueError, match="must lie after"):
         Period.of("2024-03-01", "2024-03-01")

@@ -6,9 +6,10 @@ from datetime import date
 
 import pytest
 
-from tests.support import expected, rows_of
+from tests.support import deliver, expected, rows_of
+from tillworks.period import DEFAULT_PERIOD
 from tillworks.reports.sales import approx_order_value_percentiles
-from tillworks.reports.traffic import approx_active_customers, approx_top_pages
+from tillworks.reports.traffic import TRACKED_PAGES, approx_active_customers, approx_top_pages
 
 
 @pytest.fixture(params=["messy", "large", "empty"])
@@ -65,6 +66,17 @@ def test_top_pages_hold_every_large_page_and_no_small_one(spark, source):
         assert row.approx_views == pytest.approx(views[row.page_path], abs=0.001 * total)
 
 
+def test_top_pages_stand_out_from_more_pages_than_the_sketch_tracks(spark, tmp_path):
+    for part in range(3):
+        addresses = [f"/rare/{part}/{n}" if n % 400 else "/popular?page=2" for n in range(2 * TRACKED_PAGES)]
+        deliver(tmp_path, "events", [{"uri": uri, "created_at": DEFAULT_PERIOD.cutoff} for uri in addresses])
+
+    [page] = approx_top_pages(spark, str(tmp_path)).collect()
+
+    assert (page.page_path, page.total_views) == ("/popular", 6 * TRACKED_PAGES)
+    assert page.approx_views == pytest.approx(page.total_views / 400, abs=0.00025 * page.total_views)
+
+
 def test_share_below_the_sketchs_error_is_refused(spark, small):
     with pytest.raises(ValueError, match="min_share"):
         approx_top_pages(spark, small, min_share=1e-6)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, expected
 from tillworks.period import Period
 from tillworks.plans.incremental import MONTHLY_ADVANCES, refresh_fact_incremental, upsert_order_totals
+from tillworks.reports.metrics import metrics_by_month
 from tillworks.sources.folders import Folder
 from tillworks.sources.increments import AppendedTable, MergedTable
 from tillworks.sources.warehouse import Warehouse
@@ -41,6 +42,7 @@ def test_rows_of_an_interrupted_advance_stay_unseen_and_are_replaced(spark, mess
 
     stored = refresh_fact_incremental(spark, messy, [JULY, JUNE], target)
     assert_same_rows(stored.drop("loaded_as_of"), expected("fct_order_items", messy, JULY))
+    assert_same_rows(metrics_by_month(spark, target, JULY), expected("metrics_by_month", messy, JULY))
 
 
 @pytest.mark.parametrize("note_name", ["0.json", "_finished.json", "1.json"])

@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -66,12 +67,12 @@ def test_return_risk_beats_the_category_rate(spark, large, sales):
 
 def test_delivery_days_beat_the_country_mean(spark, large, sales):
     training, held_out = sales[sales.order_date < NEW_YEAR], sales[sales.order_date >= NEW_YEAR]
-    rule = group_means(training, held_out, "country", "days_to_deliver")
+    rule_error = group_means(training, held_out, "country", "days_to_deliver") - held_out.days_to_deliver
 
     scored = order_lines.delivery_days_model(spark, large).toArrow().to_pandas()
 
     assert len(scored) == len(held_out)
-    assert (scored.predicted_days - scored.days_to_deliver).abs().mean() < (rule - held_out.days_to_deliver).abs().mean()
+    assert (scored.predicted_days - scored.days_to_deliver).abs().mean() < rule_error.abs().mean()
 
 
 def test_session_purchases_beat_the_channel_rate(spark, large):
@@ -155,6 +156,12 @@ def test_fewer_customers_than_segments(spark, small):
     assert sorted(row.segment for row in loyalty.customer_segments(spark, small).collect()) == [0, 1, 2]
 
 
+def test_one_customer_is_one_segment(shop):
+    segmented = loyalty.segment_customers(shop.fact.where("customer_id = 1"), DEFAULT_PERIOD.today)
+
+    assert [row.segment for row in segmented.collect()] == [0]
+
+
 def test_forecast_beats_the_eight_week_mean(spark, large, sales):
     def sold(category, first_day, weeks):
         days = sales.order_date[sales.category == category]
@@ -169,15 +176,16 @@ def test_forecast_beats_the_eight_week_mean(spark, large, sales):
 
 
 def test_recommendations_beat_the_best_sellers(spark, large, sales):
-    pairs = sales.dropna(subset=["customer_id", "product_id"])
-    earlier = pairs.order_date < NEW_YEAR
-    owned, later = (set(zip(part.customer_id, part.product_id, strict=True)) for part in (pairs[earlier], pairs[~earlier]))
+    def purchases(lines):
+        return set(lines[["customer_id", "product_id"]].dropna().itertuples(index=False, name=None))
+
+    owned, later = purchases(sales[sales.order_date < NEW_YEAR]), purchases(sales[sales.order_date >= NEW_YEAR])
     buyers = Counter(product for _, product in owned)
     chart = sorted(buyers, key=lambda product: (-buyers[product], product))
     rule = {
         (customer, product)
         for customer in {customer for customer, _ in owned}
-        for product, _ in zip((p for p in chart if (customer, p) not in owned), range(10), strict=False)
+        for product in islice((listed for listed in chart if (customer, listed) not in owned), 10)
     }
 
     picks = set(recommendations.product_recommendations(spark, large).select("customer_id", "product_id").collect())
@@ -195,10 +203,11 @@ def test_recommendations_equal_scoring_every_product(shop, messy, many_partition
             category[sale["product_id"]] = sale["category"]
     buyers = Counter(product for products in owned.values() for product in products)
     category_buyers = Counter(category[product] for product in buyers.elements())
+    shop_taste = recommendations.PRIOR_PURCHASES / buyers.total()
     wanted = []
     for customer, products in owned.items():
         tastes = Counter(category[product] for product in products)
-        weights = {c: tastes[c] / n + recommendations.PRIOR_PURCHASES / buyers.total() for c, n in category_buyers.items()}
+        weights = {name: tastes[name] / sold + shop_taste for name, sold in category_buyers.items()}
         best = sorted((-weights[category[product]] * buyers[product], product) for product in buyers.keys() - products)
         wanted += [
             {"customer_id": customer, "pick_rank": rank, "product_id": product, "score": -score}

@@ -23,6 +23,9 @@ from tillworks.period import utc_instant
 from tillworks.reports.marketing import channel_removal_effects
 from tillworks.reports.products import product_browse_rank
 
+STATES = "state string, visits long, starts long, successes long"
+MOVES = "origin string, state string, count long"
+
 
 @pytest.fixture
 def rng():
@@ -39,8 +42,10 @@ def test_running_aggregates_and_steps_cross_slices(spark, many_partitions, rng):
         running += [(at, n, sum(values[:n]), min(values[n + 1 :], default=None)) for n, at in enumerate(places)]
         moves.update(pairwise([None, *values]))
 
+    found = with_running(sliced, ["key"], ["place"], wanted).select("place", *wanted)
+
     assert sliced.groupBy(SLICE).count().agg(F.max("count")).first()[0] < 100
-    assert sorted(with_running(sliced, ["key"], ["place"], wanted).select("place", *wanted).collect()) == sorted(running)
+    assert sorted(found.collect()) == sorted(running)
     assert Counter(map(tuple, steps(sliced, "key", ["place"], "value").collect())) == moves
 
 
@@ -102,7 +107,8 @@ def power_iteration(nodes, moves, passes):
 
 def test_page_rank_of_a_graph_too_large_to_broadcast(spark, rng):
     moves = [(rng.randrange(12), rng.randrange(4, 18)) for _ in range(60)]
-    edges = spark.createDataFrame([(*move, n) for move, n in Counter(moves).items()], "origin long, node long, weight long")
+    weighted = [(*move, count) for move, count in Counter(moves).items()]
+    edges = spark.createDataFrame(weighted, "origin long, node long, weight long")
 
     scores = page_rank(spark.range(20).toDF("node"), edges, passes=3, max_broadcast=19)
 
@@ -205,15 +211,14 @@ def test_removal_effects_equal_solving_each_reduced_chain(spark, request, shop):
 
 
 def test_chain_too_large_to_collect_gives_the_same_effects(spark):
-    schema = "state string, visits long, starts long, successes long"
-    states = spark.createDataFrame([("a", 10, 7, 2), ("b", 6, 2, 3), ("c", 1, 1, 0)], schema)
-    moves = spark.createDataFrame([("a", "a", 1), ("a", "b", 4), ("b", "a", 2)], "origin string, state string, count long")
+    states = spark.createDataFrame([("a", 10, 7, 2), ("b", 6, 2, 3), ("c", 1, 1, 0)], STATES)
+    moves = spark.createDataFrame([("a", "a", 1), ("a", "b", 4), ("b", "a", 2)], MOVES)
 
     assert_same_rows(removal_effects(states, moves, max_dense=2), removal_effects(states, moves))
 
 
 def test_without_any_success_there_is_no_effect(spark):
-    states = spark.createDataFrame([("a", 3, 2, 0)], "state string, visits long, starts long, successes long")
-    moves = spark.createDataFrame([("a", "a", 1)], "origin string, state string, count long")
+    states = spark.createDataFrame([("a", 3, 2, 0)], STATES)
+    moves = spark.createDataFrame([("a", "a", 1)], MOVES)
 
     assert removal_effects(states, moves).first()[-3:] == (0.0, 0.0, None)

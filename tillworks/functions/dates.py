@@ -1,9 +1,10 @@
 """Calendar arithmetic in UTC, whatever the time zone of the session."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MINUTE_SECONDS = 60
 HOUR_SECONDS = 3_600
 DAY_SECONDS = 86_400
 
@@ -13,6 +14,11 @@ def time_slot(instant: Column | str, seconds: int) -> Column:
     return F.floor(F.unix_seconds(instant) / seconds)
 
 
+def shifted(instant: Column | str, by: timedelta) -> Column:
+    """An instant moved by an exact duration. Adding an interval would count its days in the session's zone."""
+    return F.timestamp_micros(F.unix_micros(instant) + by // timedelta(microseconds=1))
+
+
 def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(time_slot(instant, DAY_SECONDS).cast("int"))
 

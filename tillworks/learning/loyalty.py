@@ -80,11 +80,10 @@ def segment_customers(fact: DataFrame, today: date, segments: int = 5) -> DataFr
             F.zeroifnull(F.sum(exact(F.col("sale_price")))).cast("double").alias("gross_revenue"),
         )
         .sortWithinPartitions("customer_id"),
-        customers=F.count("*"),
         means=F.array(*map(F.avg, axes)),
         spreads=F.array(*map(F.stddev_pop, axes)),
     )
-    if not figures["customers"]:
+    if not any(figures["spreads"]):
         return customers.withColumn("segment", F.lit(0).cast("long"))
 
     scales = zip(axes, figures["means"], figures["spreads"], strict=True)

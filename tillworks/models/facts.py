@@ -13,6 +13,7 @@ from tillworks.operators.rows import one_per_key
 from tillworks.sources.scratch import checkpointed
 
 FACT = "fct_order_items"
+INCREMENTAL_FACT = "fct_order_items_incremental"
 SALE = ("order_item_id", "order_id", "customer_id", "product_id", "order_date", "status", "sale_price", "product_cost")
 OUTCOME_TIMES = ("shipped_at", "delivered_at", "returned_at")
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import month_start
@@ -47,7 +47,11 @@ def kept_items(fact: DataFrame) -> DataFrame:
     return fact.where(KEPT)
 
 
+def at_grain(fact: DataFrame, by: Sequence[str]) -> GroupedData:
+    """The fact grouped by any of its columns, where ``month`` stands for the month of the order."""
+    return fact.groupBy(*(order_month() if name == "month" else name for name in by))
+
+
 def summarise(fact: DataFrame, by: Sequence[str] = (), metrics: Iterable[str] = METRICS) -> DataFrame:
-    """Metrics for each group of ``by``: any columns of the fact, or ``month`` for the month of the order."""
-    grain = [order_month() if name == "month" else name for name in by]
-    return fact.groupBy(*grain).agg(*map(metric, metrics))
+    """Governed metrics for each group of a grain."""
+    return at_grain(fact, by).agg(*map(metric, metrics))

@@ -5,12 +5,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.models.dimensions import customer_dimension, product_dimension
-from tillworks.models.facts import FACT, revenue_fact
+from tillworks.models.facts import FACT, INCREMENTAL_FACT, revenue_fact
 from tillworks.models.raw import in_scope, raw_labels, raw_name
 from tillworks.models.sessions import session_fact
 from tillworks.models.staging import STAGING
 from tillworks.period import Period
 from tillworks.session import configure
+from tillworks.sources.increments import AppendedTable
 from tillworks.sources.tables import read_source
 from tillworks.sources.warehouse import Warehouse
 
@@ -83,7 +84,11 @@ class StoredShop(Shop):
 
     @cached_property
     def fact(self) -> DataFrame:
-        return self._stored(FACT, period_labels(self.period))
+        """The fact that was built for the period or, failing that, the one that was advanced to it."""
+        labels, advanced = period_labels(self.period), AppendedTable(self.warehouse, INCREMENTAL_FACT)
+        if not self.warehouse.holds(FACT, **labels) and advanced.labels() == labels:
+            return advanced.read().drop("loaded_as_of")
+        return self._stored(FACT, labels)
 
     def _stored(self, name: str, labels: dict[str, str]) -> DataFrame:
         if name not in self._opened:

@@ -45,6 +45,7 @@ class StagingModel:
 LIFECYCLE = ("created_at", "shipped_at", "delivered_at", "returned_at")
 COORDINATES = ("latitude", "longitude")
 
+# The source columns that each model lets through, in source order, and the business names of some.
 STAGING = {
     "orders": StagingModel(
         passed=("order_id", "user_id", "status", "gender", *LIFECYCLE, "num_of_item"),

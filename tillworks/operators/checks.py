@@ -145,7 +145,8 @@ def check_report(checks: Sequence[Check], model: Callable[[str], DataFrame]) ->
     }
 
     def cells_of(name: str) -> DataFrame:
-        return _cells(model(name), {place: member.counted() for member, place in places.items() if member.model == name})
+        values = {place: member.counted() for member, place in places.items() if member.model == name}
+        return _cells(model(name), values)
 
     def outcome(check: Check) -> Column:
         pool, side = places[check]

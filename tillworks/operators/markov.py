@@ -1,6 +1,8 @@
 """What each state of an absorbing Markov chain contributes to the chance of success."""
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,16 +50,14 @@ def removal_effects(states: DataFrame, moves: DataFrame, max_dense: int = MAX_DE
 
 def _solve_by_inversion(chances: DataFrame, steps: DataFrame) -> DataFrame:
     """Each state's chance of success ``through`` it, from a matrix small enough to invert in memory."""
-    vectors, cells = chances.toPandas().set_index("state").sort_index(), steps.toPandas()
+    vectors, cells = chances.toArrow().sort_by("state"), steps.toArrow()
+    origins, destinations = (pc.index_in(cells[end], vectors["state"]).to_numpy() for end in ("origin", "state"))
     matrix = np.zeros((len(vectors), len(vectors)))
-    matrix[vectors.index.get_indexer(cells["origin"]), vectors.index.get_indexer(cells["state"])] = cells["chance"]
+    matrix[origins, destinations] = cells["chance"].to_numpy()
     fundamental = np.linalg.inv(np.identity(len(vectors)) - matrix)
-    start, onwards = vectors["start"].to_numpy(float), fundamental @ vectors["success"].to_numpy(float)
+    start, onwards = vectors["start"].to_numpy(), fundamental @ vectors["success"].to_numpy()
     through = start @ fundamental / fundamental.diagonal() * onwards
-    solved = chances.sparkSession.createDataFrame(
-        zip(vectors.index.tolist(), through.tolist(), strict=True),
-        chances.select("state", F.col("success").alias("through")).schema,
-    )
+    solved = chances.sparkSession.createDataFrame(pa.table({"state": vectors["state"], "through": through}))
     return solved.withColumn("base_probability", F.lit(float(start @ onwards)))
 
 

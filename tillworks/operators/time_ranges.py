@@ -6,7 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.functions.dates import HOUR_SECONDS, time_slot
+from tillworks.functions.dates import HOUR_SECONDS, shifted, time_slot
 from tillworks.functions.ordering import latest_first
 from tillworks.operators.joins import lookup, narrowed
 from tillworks.operators.rows import union_all
@@ -92,7 +92,7 @@ def merge_intervals(intervals: DataFrame, key: str, gap: timedelta, counts: Sequ
     in_order = Window.partitionBy(key).orderBy("slot")
     reached = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        slots.withColumn("breaks", F.col("started_at") > reached + gap)
+        slots.withColumn("breaks", F.col("started_at") > shifted(reached, gap))
         .withColumn("stretch", F.count_if("breaks").over(in_order))
         .groupBy(key, "stretch")
         .agg(*united)

@@ -1,5 +1,6 @@
 """The whole build: load, stage, check, store the revenue fact and check that too."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -15,10 +16,12 @@ from tillworks.operators.rows import union_all
 from tillworks.period import DEFAULT_PERIOD, Instant, Period
 from tillworks.plans.load import load_raw, run_labels
 from tillworks.plans.stage import create_staging_views
-from tillworks.quality.declared import BLOCKING_CHECKS, MART_CHECKS, STAGING_CHECKS
+from tillworks.quality.declared import ALL_CHECKS, BLOCKING_CHECKS, MART_CHECKS, STAGING_CHECKS
 from tillworks.sources.tables import TABLES
 from tillworks.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 CHECK_RESULTS = "check_results"
 FACT_INPUTS = ("order_items", "inventory_items", "orders")
 HEADLINE_METRICS = ("items_sold", "gross_revenue", "gross_margin_pct", "return_rate_pct", "cancellation_rate_pct")
@@ -33,7 +36,7 @@ class BuildOutcome:
     published: bool
     failures: dict[Check, int]
 
-    def failed(self, checks: Sequence[Check] = STAGING_CHECKS + MART_CHECKS) -> list[Check]:
+    def failed(self, checks: Sequence[Check] = ALL_CHECKS) -> list[Check]:
         return [check for check in checks if self.failures.get(check)]
 
     def headline_figures(self) -> DataFrame:
@@ -66,7 +69,10 @@ class Build:
 
     def check(self, checks: Sequence[Check]) -> dict[Check, int]:
         results = check_report(checks, self.stored.model).collect()
-        return {check: result.failures for check, result in zip(checks, results, strict=True)}
+        failures = {check: result.failures for check, result in zip(checks, results, strict=True)}
+        if failed := [str(check) for check in checks if failures[check]]:
+            log.warning("%d of %d checks failed: %s", len(failed), len(checks), ", ".join(failed))
+        return failures
 
     def store_fact(self) -> None:
         """Build the fact from the raw tables, unless the one kept was built from these very loads."""
@@ -76,13 +82,14 @@ class Build:
             self.warehouse.replace(FACT, fact, **run_labels(self.shop), attempt=self.attempt, loads=loads)
 
     def run(self, gated: bool) -> BuildOutcome:
+        """Take all steps. Without a gate nothing waits for the staging checks, so all checks share one pass."""
         self.load()
         create_staging_views(self.warehouse, self.shop.period.as_of)
-        failures = self.check(STAGING_CHECKS)
-        published = not (gated and any(failures[check] for check in BLOCKING_CHECKS))
+        failures = self.check(STAGING_CHECKS) if gated else {}
+        published = not any(failures.get(check) for check in BLOCKING_CHECKS)
         if published:
             self.store_fact()
-            failures |= self.check(MART_CHECKS)
+            failures |= self.check(MART_CHECKS if gated else ALL_CHECKS)
         self._record(failures)
         return BuildOutcome(self.warehouse, self.shop.period, published, failures)
 
@@ -124,9 +131,9 @@ def build_warehouse_gated(
     periods: Sequence[Period] = (Period.of("2024-07-01", "2025-01-01"), DEFAULT_PERIOD),
     target: str | None = None,
 ) -> DataFrame:
-    """Run a gated build for each period in turn, and log what failed and which fact readers were left with."""
+    """Run a gated build for each period in turn, and list what failed and which fact readers were left with."""
     warehouse = Warehouse(spark, target)
-    log = []
+    runs = []
     for number, period in enumerate(periods, start=1):
         outcome = build_warehouse(spark, source, warehouse.root.path, period.cutoff, period.as_of)
         fact_rows = gross_revenue = None
@@ -142,5 +149,5 @@ def build_warehouse_gated(
             F.lit(fact_rows).cast("long").alias("fact_rows"),
             F.lit(gross_revenue).cast("double").alias("gross_revenue"),
         )
-        log.append(entry)
-    return union_all(log)
+        runs.append(entry)
+    return union_all(runs)

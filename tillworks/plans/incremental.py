@@ -12,20 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import month_start
-from tillworks.models.facts import fact_of_new_rows, revenue_fact
+from tillworks.models.facts import INCREMENTAL_FACT, fact_of_new_rows, revenue_fact
 from tillworks.models.metrics import metric
 from tillworks.models.shop import Shop, open_shop, period_labels
 from tillworks.period import DEFAULT_PERIOD, Period, utc_instant
 from tillworks.sources.increments import AppendedTable, IncrementalTable, MergedTable
 from tillworks.sources.warehouse import Warehouse
 
+# The default schedule. Its last advance comes twice, as it would when a scheduler retries.
 MONTHLY_ADVANCES = tuple(
     Period.of(DEFAULT_PERIOD.cutoff, as_of) for as_of in ("2025-05-01", "2025-06-01", "2025-07-01", "2025-07-01")
 )
 
 
 def incremental_fact(warehouse: Warehouse) -> AppendedTable:
-    return AppendedTable(warehouse, "fct_order_items_incremental")
+    return AppendedTable(warehouse, INCREMENTAL_FACT)
 
 
 def order_totals(warehouse: Warehouse) -> MergedTable:

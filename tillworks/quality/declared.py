@@ -62,6 +62,8 @@ MART_CHECKS = (
     *_points_at(FACT, "stg_users", "stg_products"),
 )
 
+ALL_CHECKS = STAGING_CHECKS + MART_CHECKS
+
 # Only a fault in the fact's own inputs can lose or multiply revenue, so only those hold it back.
 BLOCKING_CHECKS = tuple(
     check for check in STAGING_CHECKS if check.models <= {"stg_orders", "stg_order_items", "stg_inventory_items"}
@@ -70,7 +72,7 @@ BLOCKING_CHECKS = tuple(
 
 def declared(kind: type[Kind]) -> list[Kind]:
     """The declared checks of one kind, on staging and on the fact."""
-    return [check for check in STAGING_CHECKS + MART_CHECKS if isinstance(check, kind)]
+    return [check for check in ALL_CHECKS if isinstance(check, kind)]
 
 
 def staging_quality_report(spark: SparkSession, source: str, period: Period = DEFAULT_PERIOD) -> DataFrame:

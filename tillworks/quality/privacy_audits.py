@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.models.shop import open_shop
+from tillworks.operators.joins import narrowed
 from tillworks.operators.rows import not_future
 from tillworks.period import DEFAULT_PERIOD, Period
 
@@ -14,8 +15,8 @@ def leaking_events(events: DataFrame, users: DataFrame) -> DataFrame:
     """The raw events whose address holds their visitor's email or IP address, in any case.
 
     An account may be listed with several emails. A semi-join and its complement try them all
-    without multiplying an event or gathering an account's rows, and Spark can split both for a busy
-    account. The complement sees only the few events that leak their IP address.
+    without multiplying an event. Few events reach either: an address without an ``@`` can only hold
+    a malformed email, and the complement is needed only for events that leak their IP address.
     """
     address, ip_address = F.lower("uri"), F.lower("ip_address")
     visits = events.select(
@@ -26,9 +27,12 @@ def leaking_events(events: DataFrame, users: DataFrame) -> DataFrame:
         F.coalesce((ip_address != "") & address.contains(ip_address), F.lit(False)).alias("leaks_ip"),
     )
     emails = users.where(F.col("email") != "").select(F.col("id").alias("owner"), F.lower("email").alias("email"))
-    shows_email = (F.col("user_id") == F.col("owner")) & F.col("address").contains(F.col("email"))
+    malformed = emails.where(~F.col("email").contains("@")).select(F.col("owner").alias("user_id"))
+    has_at = F.col("address").contains("@")
+    suspects = visits.where(has_at).unionByName(narrowed(visits.where(~has_at), malformed, "user_id"))
 
-    with_email = visits.join(emails, shows_email, "left_semi").withColumn("leaks_email", F.lit(True))
+    shows_email = (F.col("user_id") == F.col("owner")) & F.col("address").contains(F.col("email"))
+    with_email = suspects.join(emails, shows_email, "left_semi").withColumn("leaks_email", F.lit(True))
     ip_only = visits.where("leaks_ip").join(emails, shows_email, "left_anti").withColumn("leaks_email", F.lit(False))
     return with_email.unionByName(ip_only).select("event_id", "event_at", "leaks_email", "leaks_ip")
 

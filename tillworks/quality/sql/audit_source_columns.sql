@@ -22,7 +22,10 @@ WITH cells AS (
         SELECT COLUMNS(*)::VARCHAR, 1 AS weight FROM src_distribution_centers UNION ALL BY NAME SELECT 0 AS weight
     ) UNPIVOT INCLUDE NULLS (content FOR column_name IN (COLUMNS(* EXCLUDE weight)))
 ), frequencies AS (
-    SELECT table_name, column_name, content, sum(weight) AS n FROM cells GROUP BY ALL
+    -- Negative zero is the only number that prints unlike one it equals.
+    SELECT table_name, column_name, if(content = '-0.0', '0.0', content) AS content, sum(weight) AS n
+    FROM cells
+    GROUP BY ALL
 )
 SELECT
     table_name,

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.functions.dates import HOUR_SECONDS, time_slot
+from tillworks.functions.dates import HOUR_SECONDS, shifted, time_slot
 from tillworks.models.dimensions import with_customer
 from tillworks.models.metrics import metric, summarise
 from tillworks.models.shop import open_shop
@@ -55,7 +55,7 @@ def acquisition_channel_metrics(spark: SparkSession, source: str, period: Period
 
 def attribute_orders(orders: DataFrame, events: DataFrame, lookback: timedelta = LOOKBACK) -> DataFrame:
     """Each staged order with its customer's touches in the ``lookback`` before it, both ends included."""
-    ranges = orders.withColumns({"range_start": F.col("ordered_at") - lookback, "range_end": F.col("ordered_at")})
+    ranges = orders.withColumns({"range_start": shifted("ordered_at", -lookback), "range_end": F.col("ordered_at")})
     touches = events.where(F.isnotnull("traffic_source")).select(
         "customer_id", F.col("event_at").alias("at"), F.col("traffic_source").alias("value")
     )

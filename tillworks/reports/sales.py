@@ -1,10 +1,12 @@
 """Sales over time and across categories and countries."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.models.dimensions import date_dimension, with_customer, with_product
-from tillworks.models.metrics import ERASED, KEPT, metric, order_month, summarise
+from tillworks.models.metrics import ERASED, KEPT, at_grain, metric, order_month, summarise
 from tillworks.models.shop import open_shop
 from tillworks.period import DEFAULT_PERIOD, Period
 
@@ -14,26 +16,22 @@ ACTIVE_DAYS = 28
 PERCENTILE_ACCURACY = 2_000
 
 
-def erased_by_category(fact: DataFrame, products: DataFrame) -> DataFrame:
-    """Returned or cancelled lines against all lines, by month and category. A line that is both counts once."""
+def erased_sales(fact: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Returned or cancelled lines against all lines, at any grain. A line that is both counts once."""
     erased = F.expr(ERASED)
-    return (
-        with_product(fact, products, "category")
-        .groupBy(order_month(), "category")
-        .agg(
-            metric("items_sold"),
-            F.count_if(erased).alias("erased_items"),
-            (F.count_if(erased) / F.count("*")).alias("erased_share"),
-            F.sum(F.when(erased, F.col("sale_price"))).alias("erased_revenue"),
-            F.sum(F.when(erased, F.col("gross_profit"))).alias("erased_profit"),
-        )
+    return at_grain(fact, by).agg(
+        metric("items_sold"),
+        F.count_if(erased).alias("erased_items"),
+        F.try_divide(F.count_if(erased), F.count("*")).alias("erased_share"),
+        F.sum(F.when(erased, F.col("sale_price"))).alias("erased_revenue"),
+        F.sum(F.when(erased, F.col("gross_profit"))).alias("erased_profit"),
     )
 
 
 def margin_eraser_share(spark: SparkSession, source: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """How much of each category's monthly sales and profit returns and cancellations erase."""
     shop = open_shop(spark, source, period)
-    return erased_by_category(shop.fact, shop.products)
+    return erased_sales(with_product(shop.fact, shop.products, "category"), ["month", "category"])
 
 
 def _in_every_subtotal(rows: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.functions.dates import month_start, utc_date, utc_month
+from tillworks.functions.dates import month_start, shifted, utc_date, utc_month
 from tillworks.functions.pages import page_path
 from tillworks.models.sessions import in_session
 from tillworks.models.shop import open_shop
@@ -82,8 +82,8 @@ def carts_left_behind(sessions: DataFrame, orders: DataFrame, window: timedelta
         "session_id",
         "customer_id",
         ended,
-        (ended + timedelta(microseconds=1)).alias("range_start"),
-        (ended + window).alias("range_end"),
+        shifted(ended, timedelta(microseconds=1)).alias("range_start"),
+        shifted(ended, window).alias("range_end"),
     )
     placed = orders.where(F.isnotnull("order_id")).select(
         "customer_id", F.col("ordered_at").alias("at"), F.struct("order_id", "ordered_at").alias("value")

@@ -4,6 +4,7 @@ A run is an incremental refresh or a batch of a stream. It counts once its note
 ``_runs`` folder; until then it can be repeated without harm. A table has one writer at a time.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 from typing import Any
@@ -12,10 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillworks.operators.joins import narrowed
 from tillworks.sources.folders import Note
 from tillworks.sources.scratch import cached
 from tillworks.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 class IncrementalTable:
     """The record of runs that appended and merged tables have in common."""
@@ -45,6 +49,7 @@ class IncrementalTable:
 
     def _record(self, run: int, rows: DataFrame, labels: Note) -> None:
         self._runs.write_note(f"{run}.json", {"schema": rows.schema.jsonValue(), "labels": labels})
+        log.info("finished run %d of %s", run, self.path)
 
     def _latest_note(self) -> Note:
         note = self._runs.read_note(f"{self.next_run - 1}.json")
@@ -94,13 +99,15 @@ class MergedTable(IncrementalTable):
         """Insert the rows of ``changes`` whose key is new and fold the others into their stored row.
 
         ``changes`` has one row for each key. ``combine`` gives, for every other column, the aggregate
-        that makes one value of the stored and the new one.
+        that makes one value of the stored and the new one. A key that does not include the partition
+        must begin with an integer column, by which the partitions of the stored rows are looked up.
         """
 
         def merge(stored: DataFrame) -> tuple[DataFrame, list[date]]:
             touched = changes.select(self.partition)
             if self.partition not in key:
-                touched = touched.union(stored.join(changes, list(key), "left_semi").select(self.partition))
+                matches = narrowed(stored, changes, key[0]).join(changes, list(key), "left_semi")
+                touched = touched.union(matches.select(self.partition))
             partitions = self.partitions_of(touched)
             both = stored.where(F.col(self.partition).isin(partitions)).unionByName(changes)
             merged = both.groupBy(*key).agg(*(rule.alias(name) for name, rule in combine.items()))

@@ -1,6 +1,7 @@
 """The shop's seven source tables, found by logical name in a source folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
 from tillworks.sources.folders import Folder
 
@@ -43,8 +44,14 @@ def source_path(source: str, table: str) -> str:
 
 
 def read_source(spark: SparkSession, source: str, table: str) -> DataFrame:
-    """Scan one source table with the schema of its files, so that added and lost columns both show."""
-    return spark.read.parquet(source_path(source, table))
+    """Scan one source table with the schema of its files, so that added and lost columns both show.
+
+    Timestamps that were exported without a zone are read as UTC instants.
+    """
+    path = source_path(source, table)
+    rows = spark.read.parquet(path)
+    fields = [StructField(f.name, TimestampType()) if f.dataType == TimestampNTZType() else f for f in rows.schema]
+    return rows if fields == rows.schema.fields else spark.read.schema(StructType(fields)).parquet(path)
 
 
 def stream_source(spark: SparkSession, source: str, table: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """A folder of named Parquet tables that are replaced whole."""
 
+import logging
 from dataclasses import dataclass
 from datetime import date
 from typing import Any
@@ -13,6 +14,8 @@ from tillworks.session import configure
 from tillworks.sources.folders import Folder, Note
 from tillworks.sources.scratch import scratch_path
 
+log = logging.getLogger(__name__)
+
 WAREHOUSE_NOTE = "_warehouse.json"
 # Written into a table's folder after its last row. Replacing the table takes the note away with the
 # old files, so a table that has one is always complete.
@@ -68,7 +71,7 @@ class Warehouse:
         self.spark = configure(spark)
         self.root = Folder(spark, root or scratch_path(spark, "warehouse"))
         if not self.exists(spark, self.root.path):
-            if self.root.count("*"):
+            if self.root.count("[^_]*"):
                 raise FileExistsError(f"{self.root.path} holds other files; a warehouse needs a folder of its own")
             self.root.write_note(WAREHOUSE_NOTE, {})
 
@@ -97,6 +100,7 @@ class Warehouse:
             # No day means no file, and SQL readers take a table's columns from its files.
             rows.limit(0).write.parquet(f"{folder.path}/{DAY_COLUMN}=__HIVE_DEFAULT_PARTITION__")
         folder.write_note(FINISHED_NOTE, {"schema": arranged.schema.jsonValue(), "labels": labels})
+        log.info("replaced %s", folder.path)
 
     def publish(self, name: str, rows: DataFrame, **labels: Any) -> DataFrame:
         """Replace a table and return it as its readers will find it."""

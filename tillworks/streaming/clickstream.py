@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.functions.dates import hour_start, utc_date, utc_month
+from tillworks.functions.dates import hour_start, shifted, utc_date, utc_month
 from tillworks.operators.joins import narrowed
 from tillworks.operators.time_ranges import merge_intervals
 from tillworks.period import DEFAULT_PERIOD, Period
@@ -81,7 +81,8 @@ def merge_visits(table: MergedTable, events: DataFrame, run: int) -> None:
 
     def merge(stored: DataFrame) -> tuple[DataFrame, list[date]]:
         reach = arrived.groupBy(F.col("customer_id").alias("visitor")).agg(
-            (F.min("started_at") - VISIT_GAP).alias("earliest"), (F.max("ended_at") + VISIT_GAP).alias("latest")
+            shifted(F.min("started_at"), -VISIT_GAP).alias("earliest"),
+            shifted(F.max("ended_at"), VISIT_GAP).alias("latest"),
         )
         within_reach = F.expr("customer_id = visitor AND ended_at >= earliest AND started_at <= latest")
         recent = stored.where(F.col("ended_at") >= reach.agg(F.min("earliest")).scalar())

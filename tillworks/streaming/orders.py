@@ -6,16 +6,16 @@ from pyspark.sql import functions as F
 from tillworks.models.facts import fact_of_new_rows, revenue_fact
 from tillworks.models.metrics import metric, order_month
 from tillworks.models.shop import Shop
-from tillworks.models.staging import STAGING
+from tillworks.models.staging import STAGING, staged_name
 from tillworks.operators.joins import lookup
 from tillworks.operators.rows import labelled
 from tillworks.period import DEFAULT_PERIOD, Period
-from tillworks.quality.declared import LINE_STATUSES
+from tillworks.quality.declared import KEYS, LINE_STATUSES
 from tillworks.sources.increments import AppendedTable, MergedTable
 from tillworks.sources.scratch import cached
 from tillworks.sources.tables import read_source, stream_source
 from tillworks.sources.warehouse import Warehouse
-from tillworks.streaming.runner import Stream, staged_stream
+from tillworks.streaming.runner import Stream, needed_by, staged_stream
 
 
 def stream_fct_order_items(
@@ -62,8 +62,9 @@ def stream_daily_revenue(
 
     def add(lines: DataFrame, run: int) -> None:
         shop = Shop(spark, source, period)
+        units = needed_by(lines, run, shop.staged("inventory_items"), "inventory_item_id")
         changes = (
-            revenue_fact(lines, shop.staged("inventory_items"), shop.staged("orders"))
+            revenue_fact(lines, units, needed_by(lines, run, shop.staged("orders"), "order_id"))
             .groupBy(order_month(), "order_date")
             .agg(
                 metric("items_sold"),
@@ -101,7 +102,10 @@ def stream_item_checks(spark: SparkSession, source: str, target: str | None = No
     quarantine = AppendedTable(warehouse, "quarantined_order_items")
 
     def sort_out(lines: DataFrame, run: int) -> None:
-        parents = (STAGING[name].project(read_source(spark, source, name)) for name in ("orders", "products", "users"))
+        parents = [
+            needed_by(lines, run, STAGING[table].project(read_source(spark, source, table)), KEYS[staged_name(table)])
+            for table in ("orders", "products", "users")
+        ]
         with cached(with_rejection_reason(lines, *parents)) as checked:
             accepted.append(run, checked.where(F.isnull("reason")).drop("reason"))
             quarantine.append(run, checked.where(F.isnotnull("reason")))

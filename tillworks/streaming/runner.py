@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillworks.models.shop import period_labels
 from tillworks.models.staging import STAGING
+from tillworks.operators.joins import narrowed
 from tillworks.operators.rows import since
 from tillworks.period import Period
 from tillworks.sources.tables import stream_source
@@ -27,6 +28,11 @@ def staged_stream(spark: SparkSession, source: str, table: str, period: Period)
     return STAGING[table].apply(rows, period.as_of)
 
 
+def needed_by(batch: DataFrame, run: int, table: DataFrame, key: str) -> DataFrame:
+    """The part of a large table that a batch may join. The first batch brings the history, and needs most of it."""
+    return narrowed(table, batch, key) if run else table
+
+
 class Stream:
     """A named stream, whose checkpoint lies in the warehouse beside the tables that it fills.
 
