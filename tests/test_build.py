@@ -1,15 +1,19 @@
 """Whole builds: the gate, the record of checks, resuming, and reports on the built warehouse."""
 
+import re
 from datetime import UTC, datetime
+from pathlib import Path
 
 import pytest
 
 from tests.sample_shops import SMALL_PERIOD
-from tests.support import assert_same_rows, expected
+from tests.support import assert_same_rows, expected, physical_plan
 from tillworks.models.facts import FACT
 from tillworks.models.raw import raw_name
 from tillworks.period import DEFAULT_PERIOD, Period
 from tillworks.plans.build import CHECK_RESULTS, Build, build_warehouse, build_warehouse_gated
+from tillworks.plans.load import ingest_raw_layer
+from tillworks.plans.stage import stg_events, stg_order_items
 from tillworks.quality.source_audits import audit_row_counts
 from tillworks.reports.sales import margin_eraser_share
 from tillworks.sources.folders import Folder
@@ -54,6 +58,19 @@ def test_ungated_build_records_all_checks_and_serves_reports(spark, messy, targe
         margin_eraser_share(spark, target, SMALL_PERIOD)
 
 
+def test_shorter_period_reads_only_its_days_of_the_raw_layer(spark, settings, messy, target):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    ingest_raw_layer(spark, messy, target=target)
+    spring = Period.of("2025-04-02 00:20", "2025-06-01")
+    events = stg_events(spark, target, spring)
+
+    assert_same_rows(events, expected("stg_events", messy, spring))
+    assert_same_rows(stg_order_items(spark, target, spring), expected("stg_order_items", messy, spring))
+    assert re.search(r"PartitionFilters: [^]]*>= 2025-04-02[^]]*<= 2025-05-31", physical_plan(events))
+    with pytest.raises(ValueError, match="raw_events starts at 2024-01-01"):
+        stg_events(spark, target, Period.of("2023-01-01", spring.as_of))
+
+
 def test_as_of_defaults_to_now(spark, small, target):
     started = datetime.now(UTC)
     outcome = build_warehouse(spark, small, target, "2024-01-01")
@@ -92,6 +109,13 @@ def test_resume_keeps_nothing_built_for_another_period(spark, small, target):
     assert not Build(spark, small, target, SMALL_PERIOD, resume=True).kept
 
 
+def test_resume_keeps_no_table_that_has_lost_a_file(spark, small, target):
+    Build(spark, small, target, CLEAN_PERIOD).load(["orders", "users"])
+    next(Path(target, "raw_orders").rglob("*.parquet")).unlink()
+
+    assert list(Build(spark, small, target, CLEAN_PERIOD, resume=True).kept) == ["raw_users"]
+
+
 def test_resume_keeps_the_fact_only_while_its_inputs_stand(spark, small, target):
     first = Build(spark, small, target, CLEAN_PERIOD)
     first.load()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, expected, rows_of
 from tillworks.jobs import all_jobs
 from tillworks.learning import demand, loyalty, order_lines, recommendations, visits
-from tillworks.models.shop import Shop
+from tillworks.models.shop import SourceShop
 from tillworks.period import DEFAULT_PERIOD, utc_instant
 
 NEW_YEAR, APRIL, JUNE = date(2025, 1, 1), date(2025, 4, 1), date(2025, 6, 2)
@@ -26,7 +26,7 @@ def sales(large):
 
 @pytest.fixture(scope="module")
 def shop(spark, messy):
-    return Shop(spark, messy, DEFAULT_PERIOD)
+    return SourceShop(spark, messy, DEFAULT_PERIOD)
 
 
 def auc(outcomes, scores):

@@ -94,6 +94,13 @@ def test_stream_keeps_its_period(spark, small, target):
         clickstream.stream_stage_events(spark, small, target=target)
 
 
+def test_table_without_its_checkpoint_is_not_continued(spark, small, target):
+    AppendedTable(Warehouse(spark, target), "live_order_items").append(0, spark.range(1))
+
+    with pytest.raises(ValueError, match="without the checkpoint"):
+        orders.stream_fct_order_items(spark, small, target=target)
+
+
 def test_missing_source_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="src_events"):
         clickstream.stream_stage_events(spark, str(tmp_path))

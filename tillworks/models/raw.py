@@ -29,11 +29,6 @@ def raw_name(table: str) -> str:
     return f"raw_{table}"
 
 
-def raw_labels(table: str, cutoff: datetime) -> dict[str, str]:
-    """The parameters on which a raw table's rows depend."""
-    return {"cutoff": cutoff.isoformat()} if table in FACT_TABLES else {}
-
-
 def in_scope(table: str, read: Callable[[str], DataFrame], cutoff: datetime) -> DataFrame:
     """The rows of a source table that belong in the raw layer. ``read`` finds source tables by name.
 

@@ -1,15 +1,17 @@
 """The models of one period, bound to the folder that their rows come from."""
 
+from abc import ABC, abstractmethod
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.models.dimensions import customer_dimension, product_dimension
 from tillworks.models.facts import FACT, INCREMENTAL_FACT, revenue_fact
-from tillworks.models.raw import in_scope, raw_labels, raw_name
+from tillworks.models.raw import FACT_TABLES, in_scope, raw_name
 from tillworks.models.sessions import session_fact
 from tillworks.models.staging import STAGING
-from tillworks.period import Period
+from tillworks.period import Period, utc_instant
 from tillworks.session import configure
 from tillworks.sources.increments import AppendedTable
 from tillworks.sources.tables import read_source
@@ -21,22 +23,16 @@ def period_labels(period: Period) -> dict[str, str]:
     return {"cutoff": period.cutoff.isoformat(), "as_of": period.as_of.isoformat()}
 
 
-class Shop:
-    """Every layer as a lazy DataFrame straight over the source tables. Nothing is stored or cached."""
+class Shop(ABC):
+    """Every layer of the shop's data as a lazy DataFrame, given a way to get the raw tables."""
 
-    def __init__(self, spark: SparkSession, folder: str, period: Period) -> None:
+    def __init__(self, spark: SparkSession, period: Period) -> None:
         self.spark = configure(spark)
-        self.folder = str(folder)
         self.period = period
-        self._opened: dict[str, DataFrame] = {}
-
-    def source(self, table: str) -> DataFrame:
-        if table not in self._opened:
-            self._opened[table] = read_source(self.spark, self.folder, table)
-        return self._opened[table]
 
+    @abstractmethod
     def raw(self, table: str) -> DataFrame:
-        return in_scope(table, self.source, self.period.cutoff)
+        """The rows of a source table that are in scope from the cutoff on."""
 
     def staged(self, table: str) -> DataFrame:
         return STAGING[table].apply(self.raw(table), self.period.as_of)
@@ -47,8 +43,8 @@ class Shop:
 
     @cached_property
     def lines(self) -> DataFrame:
-        """Staged lines for an inner join to the orders, which makes the load's semi-join unnecessary."""
-        return STAGING["order_items"].apply(self.source("order_items"), self.period.as_of)
+        """Order lines for an inner join to the staged orders: the staged ones, and maybe more that it will drop."""
+        return self.staged("order_items")
 
     @cached_property
     def fact(self) -> DataFrame:
@@ -68,39 +64,74 @@ class Shop:
         return session_fact(self.staged("events"))
 
 
-class StoredShop(Shop):
-    """The same models over a warehouse, whose raw tables and fact are read instead of derived."""
+class SourceShop(Shop):
+    """The models straight over a folder of source tables. Nothing is stored or cached."""
 
-    def __init__(self, warehouse: Warehouse, period: Period) -> None:
-        super().__init__(warehouse.spark, warehouse.root.path, period)
-        self.warehouse = warehouse
+    def __init__(self, spark: SparkSession, folder: str, period: Period) -> None:
+        super().__init__(spark, period)
+        self.folder = str(folder)
+        self._opened: dict[str, DataFrame] = {}
+
+    def source(self, table: str) -> DataFrame:
+        if table not in self._opened:
+            self._opened[table] = read_source(self.spark, self.folder, table)
+        return self._opened[table]
 
     def raw(self, table: str) -> DataFrame:
-        return self._stored(raw_name(table), raw_labels(table, self.period.cutoff))
+        return in_scope(table, self.source, self.period.cutoff)
 
     @cached_property
     def lines(self) -> DataFrame:
-        return self.staged("order_items")
+        # The join that follows keeps only lines of orders in scope, so the load's semi-join is spared.
+        return STAGING["order_items"].apply(self.source("order_items"), self.period.as_of)
+
+
+class StoredShop(Shop):
+    """The models over a warehouse, whose raw tables and fact are read instead of derived.
+
+    The raw tables serve any period from their cutoff on, and only its days are scanned. The fact
+    serves only the period that it was built for.
+    """
+
+    def __init__(self, warehouse: Warehouse, period: Period) -> None:
+        super().__init__(warehouse.spark, period)
+        self.warehouse = warehouse
+        self._staged: dict[str, DataFrame] = {}
+
+    def raw(self, table: str, last_day: date | None = None) -> DataFrame:
+        name, cutoff = raw_name(table), self.period.cutoff
+        if table not in FACT_TABLES:
+            return self.warehouse.read(name)
+        # A line can be older than its order, and so than the cutoff.
+        rows = self.warehouse.read(name, None if table == "order_items" else self.period.first_day, last_day)
+        loaded_from = utc_instant(self.warehouse.labels(name)["cutoff"])
+        if loaded_from > cutoff:
+            raise ValueError(f"{name} starts at {loaded_from}, after the cutoff {cutoff}")
+        if loaded_from == cutoff:
+            return rows
+        return in_scope(table, lambda wanted: rows if wanted == table else self.raw(wanted), cutoff)
+
+    def staged(self, table: str) -> DataFrame:
+        if table not in self._staged:
+            model = STAGING[table]
+            rows = self.raw(table, self.period.last_day if model.past_only else None)
+            self._staged[table] = model.apply(rows, self.period.as_of)
+        return self._staged[table]
 
     @cached_property
     def fact(self) -> DataFrame:
         """The fact that was built for the period or, failing that, the one that was advanced to it."""
         labels, advanced = period_labels(self.period), AppendedTable(self.warehouse, INCREMENTAL_FACT)
-        if not self.warehouse.holds(FACT, **labels) and advanced.labels() == labels:
+        if self.warehouse.holds(FACT, **labels):
+            return self.warehouse.read(FACT)
+        if advanced.labels() == labels:
             return advanced.read().drop("loaded_as_of")
-        return self._stored(FACT, labels)
-
-    def _stored(self, name: str, labels: dict[str, str]) -> DataFrame:
-        if name not in self._opened:
-            rows = self.warehouse.read(name)
-            if not self.warehouse.holds(name, **labels):
-                raise ValueError(f"{name} was built for {self.warehouse.labels(name)}, not for {labels}")
-            self._opened[name] = rows
-        return self._opened[name]
+        built = self.warehouse.labels(FACT)
+        raise ValueError(f"{FACT} was built for {built}, not for {labels}" if built else f"{FACT} has not been built")
 
 
 def open_shop(spark: SparkSession, folder: str, period: Period) -> Shop:
     """The models over a built warehouse if the folder is one, else over the source tables in it."""
     if Warehouse.exists(spark, folder):
         return StoredShop(Warehouse(spark, folder), period)
-    return Shop(spark, folder, period)
+    return SourceShop(spark, folder, period)

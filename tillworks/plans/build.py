@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillworks.models.facts import FACT, revenue_fact
 from tillworks.models.metrics import summarise
 from tillworks.models.raw import raw_name
-from tillworks.models.shop import Shop, StoredShop
+from tillworks.models.shop import SourceShop, StoredShop
 from tillworks.operators.checks import Check, check_report, result_row
 from tillworks.operators.rows import union_all
 from tillworks.period import DEFAULT_PERIOD, Instant, Period
@@ -54,15 +54,20 @@ class Build:
     def __init__(
         self, spark: SparkSession, source: str, target: str | None, period: Period, resume: bool = False
     ) -> None:
-        self.shop = Shop(spark, source, period)
+        self.shop = SourceShop(spark, source, period)
         self.warehouse = Warehouse(spark, target)
         self.stored = StoredShop(self.warehouse, period)
-        self.kept: dict[str, int] = {}
-        for name in [*map(raw_name, TABLES), FACT] if resume else []:
-            if self.warehouse.holds(name, **run_labels(self.shop)):
-                self.kept[name] = self.warehouse.labels(name).get("attempt", 1)
+        self.kept = self._finished_tables() if resume else {}
         self.attempt = max(self.kept.values(), default=0) + 1
 
+    def _finished_tables(self) -> dict[str, int]:
+        """The tables that need no second try, each with the attempt that wrote it."""
+        return {
+            name: self.warehouse.labels(name).get("attempt", 1)
+            for name in [*map(raw_name, TABLES), FACT]
+            if self.warehouse.holds(name, **run_labels(self.shop)) and self.warehouse.intact(name)
+        }
+
     def load(self, tables: Sequence[str] = TABLES) -> None:
         due = [table for table in tables if raw_name(table) not in self.kept]
         load_raw(self.shop, self.warehouse, due, attempt=self.attempt)

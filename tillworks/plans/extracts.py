@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.models.shop import Shop
+from tillworks.models.shop import SourceShop
 from tillworks.models.staging import StagingModel
 from tillworks.operators.rows import not_future, since
 from tillworks.period import DEFAULT_PERIOD, Period
@@ -34,7 +34,7 @@ def filter_not_future(
 
 def scope_by_parent(spark: SparkSession, source: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """The source lines whose order was placed from the cutoff on: a dry run of their load."""
-    return Shop(spark, source, period).raw("order_items")
+    return SourceShop(spark, source, period).raw("order_items")
 
 
 def minimise_pii(

@@ -64,7 +64,7 @@ def advance_fact(shop: Shop, warehouse: Warehouse) -> None:
 def advance_order_totals(shop: Shop, warehouse: Warehouse) -> None:
     """Insert the totals of new orders, and add late lines to the totals of old ones."""
     table = order_totals(warehouse)
-    table.finish_interrupted_run()
+    table.finish_saved_run()
     reached = _reached(table, shop.period)
     if reached is None or reached < shop.period.as_of:
         totals = ("items_sold", "gross_revenue", "net_revenue")

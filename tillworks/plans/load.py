@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.dates import utc_date
 from tillworks.models.raw import FACT_TABLES, LAYOUTS, raw_name
-from tillworks.models.shop import Shop, period_labels
+from tillworks.models.shop import SourceShop, period_labels
 from tillworks.operators.joins import lookup
 from tillworks.operators.rows import labelled, union_all
 from tillworks.period import DEFAULT_PERIOD, Period
@@ -24,12 +24,12 @@ from tillworks.sources.tables import TABLES, source_path
 from tillworks.sources.warehouse import Warehouse
 
 
-def run_labels(shop: Shop) -> dict[str, str]:
+def run_labels(shop: SourceShop) -> dict[str, str]:
     """The parameters of a run, as they are recorded on each table that it writes."""
     return {"source": shop.folder, **period_labels(shop.period)}
 
 
-def load_raw(shop: Shop, warehouse: Warehouse, tables: Sequence[str] = TABLES, **labels: Any) -> None:
+def load_raw(shop: SourceShop, warehouse: Warehouse, tables: Sequence[str] = TABLES, **labels: Any) -> None:
     """Replace raw tables by the part of their source that is in scope.
 
     Every source is opened before anything is written, so a missing one fails the load while the
@@ -50,7 +50,7 @@ def ingest_table(
 ) -> DataFrame:
     """Load one raw table and return it as stored."""
     warehouse = Warehouse(spark, target)
-    load_raw(Shop(spark, source, period), warehouse, [table])
+    load_raw(SourceShop(spark, source, period), warehouse, [table])
     return warehouse.read(raw_name(table))
 
 
@@ -101,7 +101,7 @@ def ingest_raw_layer(
     spark: SparkSession, source: str, period: Period = DEFAULT_PERIOD, target: str | None = None
 ) -> DataFrame:
     """Load all seven raw tables, then set the rows and days stored beside the rows of the source."""
-    shop, warehouse = Shop(spark, source, period), Warehouse(spark, target)
+    shop, warehouse = SourceShop(spark, source, period), Warehouse(spark, target)
     load_raw(shop, warehouse)
 
     def stored_days(table: str) -> DataFrame:
@@ -127,7 +127,7 @@ def reload_raw_later_cutoff(
     """Load the raw facts for each period in turn, in place, and count the rows of each day that remains."""
     warehouse = Warehouse(spark, target)
     for period in periods:
-        load_raw(Shop(spark, source, period), warehouse, FACT_TABLES)
+        load_raw(SourceShop(spark, source, period), warehouse, FACT_TABLES)
     day = utc_date("created_at").alias("created_date")
     days = {name: warehouse.read(name).select(day) for name in map(raw_name, FACT_TABLES)}
     return labelled("table_name", days).groupBy("table_name", "created_date").agg(F.count("*").alias("row_count"))
@@ -150,5 +150,5 @@ def repair_order_items(spark: SparkSession, source: str, target: str, period: Pe
         )
 
     before = checkpointed(link_to_orders())
-    load_raw(Shop(spark, source, period), warehouse, ["order_items"])
+    load_raw(SourceShop(spark, source, period), warehouse, ["order_items"])
     return labelled("load_rule", {"own_time": before, "parent_time": link_to_orders()})

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.models.raw import raw_name
-from tillworks.models.shop import Shop, open_shop
+from tillworks.models.shop import SourceShop, open_shop
 from tillworks.models.staging import STAGING, staged_name
 from tillworks.operators.profiles import fill_counts
 from tillworks.operators.rows import labelled
@@ -75,7 +75,7 @@ def publish_staging_views(
 ) -> DataFrame:
     """Load the raw layer, publish the seven staging views, and list each column that SQL readers can see."""
     warehouse = Warehouse(spark, target)
-    load_raw(Shop(spark, source, period), warehouse)
+    load_raw(SourceShop(spark, source, period), warehouse)
     names = create_staging_views(warehouse, period.as_of)
     views = in_parallel(spark, spark.table, names)
     return labelled("view_name", dict(zip(names, map(fill_counts, views), strict=True)))

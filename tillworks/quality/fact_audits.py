@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import utc_month
-from tillworks.models.shop import Shop, open_shop
+from tillworks.models.shop import SourceShop, open_shop
 from tillworks.operators.joins import lookup
 from tillworks.period import DEFAULT_PERIOD, Period
 
@@ -54,7 +54,7 @@ def reconcile_source_to_fact(spark: SparkSession, source: str, period: Period =
 
     All outcomes but ``extra_copy`` add up to the source; ``in_fact`` and ``extra_copy`` add up to the fact.
     """
-    shop = Shop(spark, source, period)
+    shop = SourceShop(spark, source, period)
     created = F.col("created_at")
     loaded, past = created >= period.cutoff, created < period.as_of
     headers = (
@@ -88,7 +88,7 @@ def reconcile_source_to_fact(spark: SparkSession, source: str, period: Period =
 
 def audit_cost_coverage(spark: SparkSession, source: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """How much of each month's revenue has no unit cost, and why. Such revenue understates the margin."""
-    shop = Shop(spark, source, period)
+    shop = SourceShop(spark, source, period)
     loaded = F.col("created_at") >= period.cutoff
     units = (
         shop.source("inventory_items")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.models.raw import FACT_TABLES, raw_name
-from tillworks.models.shop import Shop, open_shop
+from tillworks.models.shop import SourceShop, open_shop
 from tillworks.operators.joins import lookup
 from tillworks.operators.profiles import column_profile, repeat_profile
 from tillworks.operators.rows import labelled, since
@@ -17,13 +17,13 @@ def audit_source_columns(spark: SparkSession, source: str) -> DataFrame:
 
     The result holds counts only, so it can be shared with people who may not see the data.
     """
-    shop = Shop(spark, source, DEFAULT_PERIOD)
+    shop = SourceShop(spark, source, DEFAULT_PERIOD)
     return labelled("table_name", {f"src_{table}": column_profile(shop.source(table)) for table in TABLES})
 
 
 def audit_repeated_keys(spark: SparkSession, source: str) -> DataFrame:
     """Whether each source table's repeated ids are exact copies, which could be dropped, or rival versions."""
-    shop = Shop(spark, source, DEFAULT_PERIOD)
+    shop = SourceShop(spark, source, DEFAULT_PERIOD)
     tables = {f"src_{table}": shop.source(table) for table in TABLES}
     return labelled("table_name", {name: repeat_profile(rows, rows.columns[0]) for name, rows in tables.items()})
 
@@ -51,7 +51,7 @@ def audit_future_rows(spark: SparkSession, source: str, period: Period = DEFAULT
 
 def audit_boundary_orphans(spark: SparkSession, source: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """The order lines that would lose their order if both were cut on their own timestamps, and why."""
-    shop = Shop(spark, source, period)
+    shop = SourceShop(spark, source, period)
     placed = F.col("order_created_at")
     orders = shop.source("orders").groupBy("order_id").agg(F.max("created_at").alias("order_created_at"))
     lines = since(shop.source("order_items"), "created_at", period.cutoff)

@@ -31,6 +31,10 @@ class Folder:
     def size_bytes(self) -> int:
         return self._files.getContentSummary(self._hadoop_path(self.path)).getLength()
 
+    def file_count(self) -> int:
+        """How many files lie in the folder and below it."""
+        return self._files.getContentSummary(self._hadoop_path(self.path)).getFileCount()
+
     def read_note(self, name: str) -> Note | None:
         path = self._hadoop_path(self.path, name)
         if not self._files.exists(path):

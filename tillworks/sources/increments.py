@@ -127,7 +127,7 @@ class MergedTable(IncrementalTable):
         In later runs ``merge`` is given the stored table. It returns the new rows of the partitions
         that ``changes`` touch, and those partitions.
         """
-        self.finish_interrupted_run()
+        self.finish_saved_run()
         if not self._is_due(run):
             return
         if run == 0:
@@ -138,9 +138,9 @@ class MergedTable(IncrementalTable):
             rows, partitions = merge(self.read())
             replaced = [day.isoformat() for day in partitions]
             self.warehouse.replace(self._saved, rows, run=run, replaced=replaced, run_labels=labels)
-        self.finish_interrupted_run()
+        self.finish_saved_run()
 
-    def finish_interrupted_run(self) -> None:
+    def finish_saved_run(self) -> None:
         """Copy in the saved partitions of the next run, if that run got as far as saving them."""
         saved = self.warehouse.labels(self._saved)
         if saved is None or saved["run"] != self.next_run:

@@ -17,11 +17,12 @@ from tillworks.sources.scratch import scratch_path
 log = logging.getLogger(__name__)
 
 WAREHOUSE_NOTE = "_warehouse.json"
-# Written into a table's folder after its last row. Replacing the table takes the note away with the
-# old files, so a table that has one is always complete.
+# Written into a table's folder after its last row, and taken away with the old files when it is replaced.
 FINISHED_NOTE = "_finished.json"
 DAY_COLUMN = "partition_day"
 BYTES_PER_WRITER = 256 * 1024**2
+# Spark draws its range bounds from about a million rows, too few to balance more ranges than this.
+MAX_WRITERS = 50_000
 # On a mounted disk Hadoop would put a checksum file beside every day's file, although Parquet pages
 # carry their own checksums. Other file systems ignore these options.
 NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
@@ -92,14 +93,15 @@ class Warehouse:
         """
         folder = self.root / name
         writers = max(self.spark.sparkContext.defaultParallelism, expected_bytes // BYTES_PER_WRITER)
-        arranged = layout.arrange(rows, writers)
+        arranged = layout.arrange(rows, min(writers, MAX_WRITERS))
         # A session set to dynamic overwrite would keep the days that the new rows no longer have.
         writer = arranged.write.mode("overwrite").options(partitionOverwriteMode="static", **NO_CHECKSUM_FILES)
         writer.parquet(folder.path, partitionBy=[DAY_COLUMN] if layout.dated_by else None)
         if layout.dated_by and not folder.count(f"{DAY_COLUMN}=*"):
             # No day means no file, and SQL readers take a table's columns from its files.
             rows.limit(0).write.parquet(f"{folder.path}/{DAY_COLUMN}=__HIVE_DEFAULT_PARTITION__")
-        folder.write_note(FINISHED_NOTE, {"schema": arranged.schema.jsonValue(), "labels": labels})
+        note = {"schema": arranged.schema.jsonValue(), "labels": labels, "files": folder.file_count()}
+        folder.write_note(FINISHED_NOTE, note)
         log.info("replaced %s", folder.path)
 
     def publish(self, name: str, rows: DataFrame, **labels: Any) -> DataFrame:
@@ -137,3 +139,9 @@ class Warehouse:
         """Whether a table is finished and carries these labels."""
         found = self.labels(name)
         return found is not None and all(found.get(label) == value for label, value in labels.items())
+
+    def intact(self, name: str) -> bool:
+        """Whether a finished table still has all its files. A stop while it was being cleared can spare the note."""
+        folder = self.root / name
+        note = folder.read_note(FINISHED_NOTE)
+        return note is not None and folder.file_count() == note["files"] + 1

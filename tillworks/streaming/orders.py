@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 
 from tillworks.models.facts import fact_of_new_rows, revenue_fact
 from tillworks.models.metrics import metric, order_month
-from tillworks.models.shop import Shop
+from tillworks.models.shop import SourceShop
 from tillworks.models.staging import STAGING, staged_name
 from tillworks.operators.joins import lookup
 from tillworks.operators.rows import labelled
 from tillworks.period import DEFAULT_PERIOD, Period
 from tillworks.quality.declared import KEYS, LINE_STATUSES
 from tillworks.sources.increments import AppendedTable, MergedTable
-from tillworks.sources.scratch import cached
 from tillworks.sources.tables import read_source, stream_source
 from tillworks.sources.warehouse import Warehouse
 from tillworks.streaming.runner import Stream, needed_by, staged_stream
@@ -37,7 +36,7 @@ def stream_fct_order_items(
     def add(batch: DataFrame, run: int) -> None:
         for name, rows in streams.items():
             arrived[name].append(run, batch.where(F.col("stream") == name).select(rows.columns))
-        units = Shop(spark, source, period).staged("inventory_items")
+        units = SourceShop(spark, source, period).staged("inventory_items")
         lines, orders = (table.read(range(run, run + 1)) for table in arrived.values())
         if run == 0:
             fact.append(run, revenue_fact(lines, units, orders))
@@ -61,7 +60,7 @@ def stream_daily_revenue(
     key = ["month", "order_date"]
 
     def add(lines: DataFrame, run: int) -> None:
-        shop = Shop(spark, source, period)
+        shop = SourceShop(spark, source, period)
         units = needed_by(lines, run, shop.staged("inventory_items"), "inventory_item_id")
         changes = (
             revenue_fact(lines, units, needed_by(lines, run, shop.staged("orders"), "order_id"))
@@ -100,16 +99,21 @@ def stream_item_checks(spark: SparkSession, source: str, target: str | None = No
     warehouse = Warehouse(spark, target)
     accepted = AppendedTable(warehouse, "accepted_order_items")
     quarantine = AppendedTable(warehouse, "quarantined_order_items")
+    verdicts = "_judged/order_items"
 
     def sort_out(lines: DataFrame, run: int) -> None:
-        parents = [
-            needed_by(lines, run, STAGING[table].project(read_source(spark, source, table)), KEYS[staged_name(table)])
-            for table in ("orders", "products", "users")
-        ]
-        with cached(with_rejection_reason(lines, *parents)) as checked:
-            accepted.append(run, checked.where(F.isnull("reason")).drop("reason"))
-            quarantine.append(run, checked.where(F.isnotnull("reason")))
+        # A batch is judged only once. Judged again after a stop, against parents that have since
+        # changed, a line could end up in both tables or in neither.
+        if not warehouse.holds(verdicts, run=run):
+            parents = [
+                needed_by(lines, run, STAGING[name].project(read_source(spark, source, name)), KEYS[staged_name(name)])
+                for name in ("orders", "products", "users")
+            ]
+            warehouse.replace(verdicts, with_rejection_reason(lines, *parents), run=run)
+        judged = warehouse.read(verdicts)
+        accepted.append(run, judged.where(F.isnull("reason")).drop("reason"))
+        quarantine.append(run, judged.where(F.isnotnull("reason")))
 
     lines = STAGING["order_items"].project(stream_source(spark, source, "order_items"))
-    Stream(warehouse, "order_item_checks").for_each_batch(lines, sort_out)
+    Stream(warehouse, quarantine.name).for_each_batch(lines, sort_out)
     return quarantine.read().select("order_item_id", "order_id", "product_id", "customer_id", "status", "reason")

@@ -34,7 +34,7 @@ def needed_by(batch: DataFrame, run: int, table: DataFrame, key: str) -> DataFra
 
 
 class Stream:
-    """A named stream, whose checkpoint lies in the warehouse beside the tables that it fills.
+    """The stream that fills the table ``name``. Its checkpoint lies in the same warehouse.
 
     It stays with the period of its first run, since it never rereads the rows that it passed over.
     """
@@ -44,6 +44,8 @@ class Stream:
         wanted = period_labels(period) if period else {}
         started = self._folder.read_note("period.json")
         if started is None:
+            if warehouse.root.count(name):
+                raise ValueError(f"{warehouse.path(name)} exists without the checkpoint that says what it holds")
             self._folder.write_note("period.json", wanted)
         elif started != wanted:
             raise ValueError(f"stream {name} was started for {started}; another period needs a new target")
