@@ -10,13 +10,15 @@ from tillworks.period import Period
 
 
 def test_build_then_report_on_the_warehouse(spark, small, target, tmp_path, capsys):
-    output = str(tmp_path / "report")
+    output, built_for = str(tmp_path / "report"), Period.of("2024-01-01", "2024-05-01")
+    spark.sql("CREATE SCHEMA shop")
 
-    assert main(["build", "--source", small, "--target", target, "--as-of", "2024-05-01"]) == 0
+    assert main(["build", "--source", small, "--target", target, "--as-of", "2024-05-01", "--schema", "shop"]) == 0
     assert "0 of 29 checks failed" in capsys.readouterr().out
     assert main(["run", "metrics_by_month", "--source", target, "--output", output]) == 0
-    built_for = Period.of("2024-01-01", "2024-05-01")
     assert_same_rows(spark.read.parquet(output), expected("metrics_by_month", small, built_for))
+    for view in ("stg_orders", "fct_order_items"):
+        assert_same_rows(spark.newSession().table(f"shop.{view}"), expected(view, small, built_for))
 
 
 def test_blocked_build_names_the_check_and_fails(spark, small, target, capsys):

@@ -33,6 +33,7 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--as-of", type=utc_instant, help="the moment taken as now, UTC (default: now)")
     build.add_argument("--no-gate", action="store_true", help="publish the fact even if checks on its inputs fail")
     build.add_argument("--resume", action="store_true", help="keep the tables finished for this source and period")
+    build.add_argument("--schema", help="existing catalog schema in which to publish the views and the fact")
     build.set_defaults(command=_build)
 
     run = commands.add_parser("run", help="run one job and show or save its result")
@@ -61,6 +62,7 @@ def _build(arguments: argparse.Namespace) -> int:
         period.as_of,
         gated=not arguments.no_gate,
         resume=arguments.resume,
+        schema=arguments.schema,
     )
     print(f"{len(outcome.failed())} of {len(outcome.failures)} checks failed")
     for check in outcome.failed():

@@ -15,6 +15,7 @@ from tillworks.operators.checks import Check, check_report, result_row
 from tillworks.operators.rows import union_all
 from tillworks.period import DEFAULT_PERIOD, Instant, Period
 from tillworks.plans.load import load_raw, run_labels
+from tillworks.plans.marts import create_fact_view
 from tillworks.plans.stage import create_staging_views
 from tillworks.quality.declared import ALL_CHECKS, BLOCKING_CHECKS, MART_CHECKS, STAGING_CHECKS
 from tillworks.sources.tables import TABLES
@@ -86,14 +87,15 @@ class Build:
             fact = revenue_fact(*map(self.stored.staged, FACT_INPUTS))
             self.warehouse.replace(FACT, fact, **run_labels(self.shop), attempt=self.attempt, loads=loads)
 
-    def run(self, gated: bool) -> BuildOutcome:
+    def run(self, gated: bool, schema: str | None = None) -> BuildOutcome:
         """Take all steps. Without a gate nothing waits for the staging checks, so all checks share one pass."""
         self.load()
-        create_staging_views(self.warehouse, self.shop.period.as_of)
+        create_staging_views(self.warehouse, self.shop.period.as_of, schema)
         failures = self.check(STAGING_CHECKS) if gated else {}
         published = not any(failures.get(check) for check in BLOCKING_CHECKS)
         if published:
             self.store_fact()
+            create_fact_view(self.warehouse, schema)
             failures |= self.check(MART_CHECKS if gated else ALL_CHECKS)
         self._record(failures)
         return BuildOutcome(self.warehouse, self.shop.period, published, failures)
@@ -113,14 +115,17 @@ def build_warehouse(
     *,
     gated: bool = True,
     resume: bool = False,
+    schema: str | None = None,
 ) -> BuildOutcome:
     """Build the warehouse at ``target`` from the source tables. ``as_of`` defaults to now.
 
     The results of all checks that ran are stored in ``check_results``. In a gated build, a failed
     check on the fact's inputs keeps the new fact from being written, and readers go on seeing the
     last good one. Checks on the fact itself come after its publication and undo nothing.
+
+    SQL finds the staging views and the fact in the catalog ``schema``, or else in this session only.
     """
-    return Build(spark, source, target, Period.of(cutoff, as_of), resume).run(gated)
+    return Build(spark, source, target, Period.of(cutoff, as_of), resume).run(gated, schema)
 
 
 def source_to_kpis(

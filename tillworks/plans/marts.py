@@ -12,6 +12,7 @@ from tillworks.models.facts import FACT, OUTCOME_TIMES, SALE, attach_cost, attac
 from tillworks.models.metrics import summarise
 from tillworks.models.shop import open_shop, period_labels
 from tillworks.period import DEFAULT_PERIOD, Period
+from tillworks.sources.views import create_view
 from tillworks.sources.warehouse import Warehouse
 
 
@@ -45,13 +46,18 @@ def fct_order_items(
     return Warehouse(spark, target).publish(FACT, open_shop(spark, source, period).fact, **period_labels(period))
 
 
+def create_fact_view(warehouse: Warehouse, schema: str | None = None) -> str:
+    """Let SQL find the stored revenue fact by name, in a catalog ``schema`` or else in the session."""
+    return create_view(warehouse.spark, FACT, f"SELECT * FROM {warehouse.sql_relation(FACT)}", schema)
+
+
 def publish_mart_table(
     spark: SparkSession, source: str, period: Period = DEFAULT_PERIOD, target: str | None = None
 ) -> DataFrame:
     """Store the revenue fact and let SQL readers query it by name, now and after each rebuild."""
     warehouse = Warehouse(spark, target)
     fct_order_items(spark, source, period, warehouse.root.path)
-    return warehouse.expose(FACT)
+    return spark.table(create_fact_view(warehouse))
 
 
 def fct_orders(

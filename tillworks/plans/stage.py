@@ -12,6 +12,7 @@ from tillworks.operators.rows import labelled
 from tillworks.period import DEFAULT_PERIOD, Period
 from tillworks.plans.load import ingest_distribution_centers, ingest_products, load_raw
 from tillworks.session import in_parallel
+from tillworks.sources.views import create_view
 from tillworks.sources.warehouse import Warehouse
 
 
@@ -55,17 +56,15 @@ def stg_distribution_centers(spark: SparkSession, source: str, target: str | Non
     return STAGING["distribution_centers"].project(ingest_distribution_centers(spark, source, target))
 
 
-def create_staging_views(warehouse: Warehouse, as_of: datetime | None = None) -> list[str]:
-    """Give the session a view of each staging model over the raw tables, and return the views' names.
+def create_staging_views(warehouse: Warehouse, as_of: datetime | None = None, schema: str | None = None) -> list[str]:
+    """Publish each staging model as a view over its raw table, in a catalog ``schema`` or else in the session.
 
-    The views are made from SQL text, which Spark resolves anew for each query, so they follow a
-    reload. A view made from a DataFrame would go on looking for the replaced files.
+    Without ``as_of`` the views hide the rows that are future at the time of each query.
     """
 
     def create(table: str) -> str:
         query = STAGING[table].view_query(warehouse.sql_relation(raw_name(table)), as_of)
-        warehouse.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {staged_name(table)} AS {query}")
-        return staged_name(table)
+        return create_view(warehouse.spark, staged_name(table), query, schema)
 
     return in_parallel(warehouse.spark, create, STAGING)
 

@@ -125,11 +125,6 @@ class Warehouse:
         """A table's files as a relation for the FROM clause of a SQL query."""
         return "parquet.`{}`".format(self.path(name).replace("`", "``"))
 
-    def expose(self, name: str) -> DataFrame:
-        """Let the session's SQL find a table by its name, through a view that follows replacements."""
-        self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT * FROM {self.sql_relation(name)}")
-        return self.spark.table(name)
-
     def labels(self, name: str) -> Note | None:
         """The labels of a finished table; None if it is missing or its write never ended."""
         note = (self.root / name).read_note(FINISHED_NOTE)
