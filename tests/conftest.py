@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "4g")
         .config(map=STARTUP_DEFAULTS)
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "10000")
         .config("spark.sql.warehouse.dir", tmp_path_factory.mktemp("catalog"))
         # Far from UTC and not by whole hours, so that any use of the session's zone shows.
         .config("spark.sql.session.timeZone", "Pacific/Chatham")

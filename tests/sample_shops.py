@@ -71,6 +71,7 @@ def messy_tables(seed: int = 1) -> dict[str, list[dict]]:
     """Random rows from tiny domains: nulls in every column, copies, repeated keys and keys that point nowhere."""
     rng = random.Random(seed)
     times = [utc_instant(day) + nudge for day in ANCHOR_DAYS for nudge in NUDGES]
+    times += map(utc_instant, ["1899-12-30", "1969-12-31 23:59:59.999999", "9999-12-30 23:59:59.999999"] * 4)
     later = times + [None] * (len(times) // 2)
     lifecycle = {"created_at": times, "shipped_at": later, "delivered_at": later, "returned_at": later + [None] * 2000}
     place = {"city": ["Ås", "as", ""], "state": ["North", "north "], "postal_code": ["007", "7"]}
@@ -86,7 +87,7 @@ def messy_tables(seed: int = 1) -> dict[str, list[dict]]:
         rng.shuffle(rows)
         return rows
 
-    customers, products = [1] * 20 + list(range(1, 45)), range(1, 30)
+    customers, products = [1] * 20 + [*range(1, 45), -(2**63)], [*range(1, 30), 2**63 - 1]
     return {
         "orders": table(
             120,

@@ -1,5 +1,7 @@
 """Each job gives what its plain SQL statement gives, on ordinary, messy and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_same_rows, expected, physical_plan
@@ -46,26 +48,39 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize(("name", "shop"), CASES)
-def test_job_matches_its_statement(spark, request, name, shop):
-    source = request.getfixturevalue(shop)
-    result = JOBS[name](spark, source)
-    wanted = expected(STATEMENT_OF[name], source)
+@pytest.fixture(scope="module")
+def outcomes(spark, request):
+    """The future rows and plan of each selected case.
 
-    assert result.columns == wanted.column_names
-    assert_same_rows(result, wanted)
-    for unscalable in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
-        assert unscalable not in physical_plan(result)
+    A small job spends most of its time being planned, so several run at once. Each has a session of
+    its own, which keeps their views apart.
+    """
+
+    def run(name, source):
+        result = JOBS[name](spark.newSession(), source)
+        return result.toArrow(), physical_plan(result)
 
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {(c["name"], c["shop"]): pool.submit(run, c["name"], request.getfixturevalue(c["shop"])) for c in cases}
+    pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize("name", PART_OF)
-def test_job_matches_its_columns_of_a_statement(spark, messy, name):
-    result = JOBS[name](spark, messy)
 
-    assert result.columns[-1] == name.removeprefix("item_")
-    assert_same_rows(result, expected(PART_OF[name], messy).select(result.columns))
+@pytest.mark.parametrize(("name", "shop"), CASES)
+def test_job_matches_its_statement(outcomes, request, name, shop):
+    rows, plan = outcomes[name, shop].result()
+    wanted = expected(STATEMENT_OF[name], request.getfixturevalue(shop))
+
+    assert wanted.num_rows > 0 or shop == "empty"
+    assert rows.column_names == wanted.column_names
+    assert_same_rows(rows, wanted)
+    for unscalable in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
+        assert unscalable not in plan
+
 
+@pytest.mark.parametrize(("name", "shop"), [(name, "messy") for name in PART_OF])
+def test_job_matches_its_columns_of_a_statement(outcomes, request, name, shop):
+    rows, _ = outcomes[name, shop].result()
 
-@pytest.mark.parametrize("statement", sorted(set(STATEMENT_OF.values())))
-def test_messy_tables_give_each_statement_something_to_find(messy, statement):
-    assert expected(statement, messy).num_rows > 0
+    assert rows.column_names[-1] == name.removeprefix("item_")
+    assert_same_rows(rows, expected(PART_OF[name], request.getfixturevalue(shop)).select(rows.column_names))

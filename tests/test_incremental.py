@@ -67,13 +67,13 @@ def test_merge_rewrites_only_the_partitions_that_change(spark, target):
     table = MergedTable(Warehouse(spark, target), "totals", partition="month")
     combine = {"total": F.sum("total"), "month": F.max("month")}
     table.upsert(0, rows((1, 10, january), (2, 20, february)), ["id"], combine)
-    january_files = set(Path(table.path, "month=2024-01-01").iterdir())
+    january_files = set(Path(target, "totals", "month=2024-01-01").iterdir())
 
     for _ in range(2):
         table.upsert(1, rows((2, 5, march), (3, 7, march)), ["id"], combine)
 
     assert sorted(table.read().collect()) == [(1, 10, january), (2, 25, march), (3, 7, march)]
-    assert set(Path(table.path, "month=2024-01-01").iterdir()) == january_files
+    assert set(Path(target, "totals", "month=2024-01-01").iterdir()) == january_files
 
 
 def test_runs_must_follow_each_other_in_a_table_of_their_own(spark, target):

@@ -131,54 +131,58 @@ class Relationship(Check):
 def check_report(checks: Sequence[Check], model: Callable[[str], DataFrame]) -> DataFrame:
     """One row for each check, in their order, with its ``failures``. ``model`` finds a model by name.
 
-    All checks share one scan of each model and one shuffle. A key and the foreign keys that point
-    at it form a pool whose values are counted side by side, so relationships need no join, and a
-    hot value has shrunk to a count before it leaves its task.
+    Each model is scanned once, and its values are shuffled once. A key and the foreign keys that
+    point at it form a pool whose values are counted side by side, so relationships need no join,
+    and a hot value has shrunk to a count before it leaves its task.
     """
-    pools: dict[Check, list[Check]] = {}
-    for check in checks:
-        members = pools.setdefault(check.anchor, [check.anchor])
-        if check not in members:
-            members.append(check)
-    places = {
-        member: (pool, side) for pool, members in enumerate(pools.values()) for side, member in enumerate(members)
-    }
+    places = _places(checks)
+    sides = {side for _, side in places.values()}
 
     def cells_of(name: str) -> DataFrame:
         values = {place: member.counted() for member, place in places.items() if member.model == name}
         return _cells(model(name), values)
 
+    def counts_of(names: set[str]) -> DataFrame:
+        cells = union_all(map(cells_of, sorted(names))).fillna("")
+        per_side = (F.count_if(F.col("side") == side).alias(f"side_{side}") for side in sides)
+        return cells.groupBy(cells.drop("side").columns).agg(*per_side)
+
     def outcome(check: Check) -> Column:
         pool, side = places[check]
-        failures = F.when(F.col("pool") == pool, check.failures(F.col(f"side_{side}"), F.col("side_0")))
-        return result_row(check, F.zeroifnull(F.sum(failures)))
-
-    sides = range(max(map(len, pools.values())))
-    counts = (
-        union_all(map(cells_of, dict.fromkeys(member.model for member in places)))
-        .groupBy("pool", "number", "text")
-        .agg(*(F.count_if(F.col("side") == side).alias(f"side_{side}") for side in sides))
+        per_value = check.failures(F.col(f"side_{side}"), F.col("side_0"))
+        failures = F.zeroifnull(F.sum(F.when(F.col("pool") == pool, per_value)))
+        return F.struct(F.lit(check.model), F.lit(check.column), F.lit(check.name), failures)
+
+    # Models outside all relationships are counted apart, so that the others' text does not slow their numeric keys.
+    related = {name for check in checks if len(check.models) > 1 for name in check.models}
+    counts = union_all(counts_of(names) for names in (related, {check.model for check in checks} - related) if names)
+    return (
+        counts.agg(F.array(*map(outcome, checks)).alias("outcomes"))
+        .select(F.inline("outcomes").alias("model", "column_name", "check_name", "failures"))
+        .withColumn("passed", F.col("failures") == 0)
     )
-    return counts.agg(F.array(*map(outcome, checks)).alias("outcomes")).select(F.inline("outcomes"))
+
+
+def _places(checks: Sequence[Check]) -> dict[Check, tuple[int, int]]:
+    """The numbers of each check's pool and of its side in that pool. The pool's anchor is side 0."""
+    pools: dict[Check, list[Check]] = {}
+    for check in checks:
+        members = pools.setdefault(check.anchor, [check.anchor])
+        if check not in members:
+            members.append(check)
+    return {check: (pool, side) for pool, members in enumerate(pools.values()) for side, check in enumerate(members)}
 
 
 def _cells(rows: DataFrame, values: Mapping[tuple[int, int], Column]) -> DataFrame:
-    """One row for each non-null value of each row, with its ``pool`` and ``side``, as a ``number`` or as ``text``."""
+    """One row for each non-null value of each row, with its ``pool`` and ``side``.
+
+    Whole numbers go into ``number``. Anything else goes into ``text``, which exists only if needed.
+    """
     chosen = rows.select(*(value.alias(f"value_{pool}_{side}") for (pool, side), value in values.items()))
+    typed = [widened(F.col(field.name), field.dataType) for field in chosen.schema]
     cells = []
-    for (pool, side), field in zip(values, chosen.schema, strict=True):
-        family, value = widened(F.col(field.name), field.dataType)
+    for (pool, side), (family, value) in zip(values, typed, strict=True):
         number, text = (value, F.lit("")) if family == "long" else (F.lit(0).cast("long"), value.cast("string"))
         cells += [F.lit(pool), F.lit(side), number, text]
-    return chosen.select(F.stack(F.lit(len(values)), *cells).alias("pool", "side", "number", "text")).dropna()
-
-
-def result_row(check: Check, failures: Column) -> Column:
-    """A check's line in a report, as a struct."""
-    return F.struct(
-        F.lit(check.model).alias("model"),
-        F.lit(check.column).alias("column_name"),
-        F.lit(check.name).alias("check_name"),
-        failures.cast("long").alias("failures"),
-        (failures == 0).alias("passed"),
-    )
+    stacked = chosen.select(F.stack(F.lit(len(values)), *cells).alias("pool", "side", "number", "text")).dropna()
+    return stacked.drop("text") if all(family == "long" for family, _ in typed) else stacked

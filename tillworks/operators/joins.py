@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Frames of one or two numeric columns are broadcast up to this many counted rows, some tens of megabytes.
-MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "left") -> DataFrame:

@@ -70,9 +70,8 @@ def column_profile(rows: DataFrame) -> DataFrame:
 
 def repeat_profile(rows: DataFrame, key: str) -> DataFrame:
     """One row on the non-null keys that repeat: how many, how many with differing rows, and the exact copies."""
-    # A 128-bit digest stands for the row, so that no wide row is shuffled.
-    cells = (widened(_quoted(field.name), field.dataType)[1] for field in rows.schema)
-    digest = F.unhex(F.md5(F.to_json(F.struct(*cells))))
+    # A digest stands for the row, so that no wide row is shuffled. Hashing skips nulls, hence the flags.
+    digest = F.xxhash64(*(part for column in map(_quoted, rows.columns) for part in (column.isNull(), column)))
     keys = (
         rows.where(F.isnotnull(key))
         .groupBy(key)

@@ -3,9 +3,12 @@
 from collections.abc import Iterable, Mapping
 from datetime import datetime
 from functools import reduce
+from typing import Any
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillworks.functions.ordering import nulls_last
 
@@ -40,3 +43,10 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     """Stack frames, with each one's name in a first column called ``label``."""
     return union_all(frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())
+
+
+def literal_rows(spark: SparkSession, rows: Iterable[tuple[Any, ...]], schema: str) -> DataFrame:
+    """A few known rows as a frame. Going through Arrow spares the executors from starting Python for them."""
+    fields = StructType.fromDDL(schema)
+    table = pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows])
+    return spark.createDataFrame(table, fields).coalesce(1)

@@ -5,14 +5,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillworks.models.facts import FACT, revenue_fact
 from tillworks.models.metrics import summarise
 from tillworks.models.raw import raw_name
 from tillworks.models.shop import SourceShop, StoredShop
-from tillworks.operators.checks import Check, check_report, result_row
-from tillworks.operators.rows import union_all
+from tillworks.operators.checks import Check, check_report
+from tillworks.operators.rows import literal_rows
 from tillworks.period import DEFAULT_PERIOD, Instant, Period
 from tillworks.plans.load import load_raw, run_labels
 from tillworks.plans.marts import create_fact_view
@@ -101,8 +100,9 @@ class Build:
         return BuildOutcome(self.warehouse, self.shop.period, published, failures)
 
     def _record(self, failures: dict[Check, int]) -> None:
-        results = F.array(*(result_row(check, F.lit(count)) for check, count in failures.items()))
-        rows = self.shop.spark.range(0, 1, numPartitions=1).select(F.inline(results))
+        results = [(check.model, check.column, check.name, count, count == 0) for check, count in failures.items()]
+        columns = "model STRING, column_name STRING, check_name STRING, failures BIGINT, passed BOOLEAN"
+        rows = literal_rows(self.shop.spark, results, columns)
         self.warehouse.replace(CHECK_RESULTS, rows, **run_labels(self.shop))
 
 
@@ -146,18 +146,12 @@ def build_warehouse_gated(
     runs = []
     for number, period in enumerate(periods, start=1):
         outcome = build_warehouse(spark, source, warehouse.root.path, period.cutoff, period.as_of)
-        fact_rows = gross_revenue = None
+        staging, blocking, mart = (len(outcome.failed(c)) for c in (STAGING_CHECKS, BLOCKING_CHECKS, MART_CHECKS))
+        stored = (None, None)
         if warehouse.holds(FACT):
-            fact_rows, gross_revenue = summarise(warehouse.read(FACT), [], ["items_sold", "gross_revenue"]).first()
-        mart_checks_failed = len(outcome.failed(MART_CHECKS)) if outcome.published else None
-        entry = spark.range(0, 1, numPartitions=1).select(
-            F.lit(number).cast("long").alias("run_number"),
-            F.lit(len(outcome.failed(STAGING_CHECKS))).cast("long").alias("staging_checks_failed"),
-            F.lit(len(outcome.failed(BLOCKING_CHECKS))).cast("long").alias("blocking_checks_failed"),
-            F.lit(outcome.published).alias("published"),
-            F.lit(mart_checks_failed).cast("long").alias("mart_checks_failed"),
-            F.lit(fact_rows).cast("long").alias("fact_rows"),
-            F.lit(gross_revenue).cast("double").alias("gross_revenue"),
-        )
-        runs.append(entry)
-    return union_all(runs)
+            stored = summarise(warehouse.read(FACT), [], ["items_sold", "gross_revenue"]).first()
+        runs.append((number, staging, blocking, outcome.published, mart if outcome.published else None, *stored))
+    columns = """
+        run_number BIGINT, staging_checks_failed BIGINT, blocking_checks_failed BIGINT, published BOOLEAN,
+        mart_checks_failed BIGINT, fact_rows BIGINT, gross_revenue DOUBLE"""
+    return literal_rows(spark, runs, columns)
