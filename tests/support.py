@@ -27,12 +27,14 @@ def arrow_table(table: str, rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(rows, pa.schema([(name, ARROW_TYPES[kind]) for name, kind in columns]))
 
 
-def deliver(source: Path | str, table: str, rows: list[dict] | pa.Table) -> None:
+def deliver(source: Path | str, table: str, rows: list[dict] | pa.Table) -> Path:
     """Add one file to a source table."""
     folder = Path(source_path(str(source), table))
     folder.mkdir(parents=True, exist_ok=True)
     content = rows if isinstance(rows, pa.Table) else arrow_table(table, rows)
-    pq.write_table(content, folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    file = folder / f"part-{len(list(folder.iterdir()))}.parquet"
+    pq.write_table(content, file)
+    return file
 
 
 def write_source(folder: Path, tables: dict) -> str:

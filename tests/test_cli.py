@@ -1,6 +1,6 @@
 """The command line, and the periods that it reads."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -51,3 +51,5 @@ def test_period_is_in_utc_and_ends_before_as_of():
     assert period.today == date(2024, 3, 1)
     with pytest.raises(ValueError, match="must lie after"):
         Period.of("2024-03-01", "2024-03-01")
+    with pytest.raises(TypeError, match="in UTC"):
+        Period(datetime(2024, 1, 1), datetime(2024, 3, 1))

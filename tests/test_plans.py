@@ -1,12 +1,13 @@
 """What the jobs need of their physical plans and of the cluster to hold up on large data."""
 
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import physical_plan
-from tillworks.operators.joins import lookup
+from tillworks.operators.joins import left_join, lookup
 from tillworks.reports.metrics import gross_profit
 from tillworks.reports.products import top_products_per_category
 from tillworks.session import configure
@@ -22,7 +23,9 @@ def test_bounds_and_columns_reach_the_scans(spark, settings, messy):
     assert not any("status" in scan or "shipped_at" in scan for scan in scans)
 
 
-def test_lookup_lets_spark_split_a_hot_key(spark, settings):
+@pytest.fixture
+def tiny_cluster(settings):
+    """Make Spark treat a few kilobytes as too much to broadcast or to leave in one task."""
     settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -31,6 +34,9 @@ def test_lookup_lets_spark_split_a_hot_key(spark, settings):
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
+
+
+def test_lookup_lets_spark_split_a_hot_key(spark, tiny_cluster):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000).alias("key")
     rows = configure(spark).range(0, 60_000, numPartitions=8).select(key, F.xxhash64("id").alias("payload"))
     table = rows.groupBy("key").count()
@@ -43,6 +49,18 @@ def test_lookup_lets_spark_split_a_hot_key(spark, settings):
     assert ["skew=true" in plan for plan in plans] == [False, True]
 
 
+def test_left_join_lets_spark_split_a_key_repeated_on_the_right(spark, tiny_cluster, monkeypatch):
+    monkeypatch.setattr("tillworks.operators.joins.ONE_TASK_BYTES", 1000)
+    monkeypatch.setattr("tillworks.operators.joins.ONE_TASK_ROWS", 1000)
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
+    table = configure(spark).range(0, 60_000, numPartitions=8).select(key, F.xxhash64("id").alias("payload"))
+    rows = spark.createDataFrame([(0,), (1,), (-1,), (None,)], "key long")
+    plain, split = rows.join(table, "key", "left"), left_join(rows, table, "key")
+
+    assert Counter(split.collect()) == Counter(plain.collect())
+    assert ["skew=true" in physical_plan(joined) for joined in (plain, split)] == [False, True]
+
+
 def test_top_products_are_limited_before_the_shuffle(spark, messy):
     assert "row_number(), 5, Partial" in physical_plan(top_products_per_category(spark, messy))
 

@@ -1,5 +1,6 @@
 """Streams end with the batch result, however their rows arrive and wherever they are stopped."""
 
+import os
 from datetime import timedelta
 
 import pytest
@@ -9,7 +10,7 @@ from tests.sample_shops import SMALL_PERIOD, messy_tables
 from tests.support import arrow_table, assert_same_rows, deliver, expected, rows_of
 from tillworks.period import utc_instant
 from tillworks.sources.folders import Folder
-from tillworks.sources.increments import AppendedTable
+from tillworks.sources.increments import AppendedTable, MergedTable
 from tillworks.sources.warehouse import Warehouse
 from tillworks.streaming import clickstream, orders
 
@@ -64,6 +65,20 @@ def test_late_event_unites_two_visits_across_a_month_end(spark, tmp_path, target
     assert (visit["event_count"], visit["ended_at"] - visit["started_at"]) == (3, timedelta(hours=1))
 
 
+def test_backlog_comes_in_batches_and_an_old_file_is_not_skipped(spark, tmp_path, target, monkeypatch):
+    def deliver_event(event_id):
+        return deliver(tmp_path, "events", [{"id": event_id, "created_at": utc_instant("2024-03-01")}])
+
+    monkeypatch.setattr("tillworks.sources.tables.BATCH_BYTES_PER_CORE", 1)
+    for event_id in (1, 1, 2):
+        deliver_event(event_id)
+    assert clickstream.stream_hourly_traffic(spark, str(tmp_path), target=target).first().event_count == 2
+    assert MergedTable(Warehouse(spark, target), "hourly_traffic", "month").next_run == 3
+
+    os.utime(deliver_event(3), (1, 1))
+    assert clickstream.stream_hourly_traffic(spark, str(tmp_path), target=target).first().event_count == 3
+
+
 def test_line_waits_for_an_order_that_arrives_on_its_own(spark, tmp_path, target):
     placed = utc_instant("2024-03-01")
     deliver(tmp_path, "inventory_items", [])

@@ -35,12 +35,12 @@ def _chart_pages(purchases: DataFrame) -> DataFrame:
     entries = _also_in_shop_chart(products).withColumn("rarity", -F.col("buyers"))
     order = ["rarity", "product_id"]
     entries = even_slices(entries, ["chart", *order])
-    totals = entries.groupBy("chart").agg(F.sum("buyers").alias("chart_buyers"))
-    return (
-        lookup(with_running(entries, ["chart"], order, {"place": rows_before()}), totals, "chart")
-        .groupBy("chart", F.floor(F.col("place") / PAGE_SIZE).alias("page"), "chart_buyers")
+    pages = (
+        with_running(entries, ["chart"], order, {"place": rows_before()})
+        .groupBy("chart", F.floor(F.col("place") / PAGE_SIZE).alias("page"))
         .agg(F.collect_list(F.struct("place", "product_id", "buyers")).alias("entries"))
     )
+    return lookup(pages, entries.groupBy("chart").agg(F.sum("buyers").alias("chart_buyers")), "chart")
 
 
 def recommend(fact: DataFrame, products: DataFrame, picks: int = 10) -> DataFrame:

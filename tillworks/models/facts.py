@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.dates import days_between, utc_date
 from tillworks.models.metrics import summarise
-from tillworks.operators.joins import narrowed
+from tillworks.operators.joins import left_join, narrowed
 from tillworks.operators.rows import one_per_key
 from tillworks.sources.scratch import checkpointed
 
@@ -25,7 +25,7 @@ def attach_cost(lines: DataFrame, units: DataFrame) -> DataFrame:
     catalogue cost stands in, so that the gap stays visible.
     """
     costs = units.select("inventory_item_id", F.col("cost").alias("product_cost"))
-    return lines.join(costs, "inventory_item_id", "left")
+    return left_join(lines, costs, "inventory_item_id")
 
 
 def attach_order(lines: DataFrame, orders: DataFrame) -> DataFrame:

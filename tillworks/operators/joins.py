@@ -1,12 +1,20 @@
-"""Joins from many rows to one, where a single key may hold a large part of the many."""
+"""Joins in which a single key may hold a large part of the rows."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Frames of one or two numeric columns are broadcast up to this many counted rows, some tens of megabytes.
 MAX_BROADCAST_ROWS = 1_000_000
+# A table of at most this size, or a key with at most this many rows, is no burden for one task.
+ONE_TASK_BYTES = 256 * 1024**2
+ONE_TASK_ROWS = 10_000_000
+
+
+def unpartitioned(key: str) -> Column:
+    """A key's value in a form that the planner does not recognise, so that it shuffles anew instead of staying put."""
+    return F.greatest(key, key)
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -14,11 +22,33 @@ def lookup(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str
 
     Spark broadcasts the table if it measures it as small. Beyond that, adaptive execution divides
     oversized join partitions, but only if both sides come straight from a shuffle, and a table that
-    was just grouped by its key needs none. ``greatest(key, key)`` has the key's value but hides that
-    partitioning, which buys the split for one more shuffle of the lesser side.
+    was just grouped by its key needs none. One more shuffle of that lesser side buys the split.
     """
     names = [key] if isinstance(key, str) else list(key)
-    return rows.join(table.withColumns({name: F.greatest(name, name) for name in names}), names, how)
+    return rows.join(table.withColumns({name: unpartitioned(name) for name in names}), names, how)
+
+
+def left_join(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """A left join that stays balanced even if a key is repeated through much of the right-hand table.
+
+    Adaptive execution splits a hot key on either side of an inner join, but only on the left of a
+    left join. So a sketch of a large table's keys finds its hot ones. These are sure to match, and
+    can go through an inner join.
+    """
+    hot = []
+    if _estimated_bytes(table) > ONE_TASK_BYTES:
+        commonest = table.where(F.isnotnull(key)).agg(F.expr(f"approx_top_k(`{key}`, 1000, 1000)")).first()[0]
+        hot = [value for value, count in commonest if count > ONE_TASK_ROWS]
+    if not hot:
+        return rows.join(table, key, "left")
+    is_hot = F.col(key).isin(hot)
+    others = rows.where(F.isnull(key) | ~is_hot).join(table.where(~is_hot), key, "left")
+    return others.unionByName(rows.where(is_hot).join(table.where(is_hot), key))
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate from the sizes of the files, which costs no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def with_parent(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:

@@ -30,10 +30,10 @@ def events_in_range(ranges: DataFrame, events: DataFrame, key: str, max_joined:
     """
     bounds = [key, "range_start", "range_end"]
     ranges, events = checkpointed(ranges), events.select(key, "at", "value").dropna(subset=[key, "at"])
-    usable = ranges.select(bounds).where(F.isnotnull(key) & (F.col("range_start") <= F.col("range_end")))
+    usable = ranges.select(bounds).where(F.isnotnull(key) & (F.col("range_start") <= F.col("range_end"))).distinct()
     busy = checkpointed(usable.groupBy(key).count().where(F.col("count") > max_joined).select(key))
-    joined = _by_join(lookup(usable, busy, key, "left_anti").distinct(), events, key)
-    read_off = _by_timeline(lookup(usable, busy, key, "left_semi").distinct(), narrowed(events, busy, key), key)
+    joined = _by_join(lookup(usable, busy, key, "left_anti"), events, key)
+    read_off = _by_timeline(lookup(usable, busy, key, "left_semi"), narrowed(events, busy, key), key)
     return lookup(ranges, joined.unionByName(read_off), bounds).fillna({"event_count": 0})
 
 

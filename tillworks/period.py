@@ -22,6 +22,8 @@ class Period:
     as_of: datetime
 
     def __post_init__(self) -> None:
+        if any(getattr(bound, "tzinfo", None) != UTC for bound in (self.cutoff, self.as_of)):
+            raise TypeError("a period's bounds are datetimes in UTC; Period.of converts other values")
         if self.as_of <= self.cutoff:
             raise ValueError(f"as_of ({self.as_of}) must lie after the cutoff ({self.cutoff})")
 

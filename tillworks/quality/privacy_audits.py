@@ -26,7 +26,7 @@ def leaking_events(events: DataFrame, users: DataFrame) -> DataFrame:
         address.alias("address"),
         F.coalesce((ip_address != "") & address.contains(ip_address), F.lit(False)).alias("leaks_ip"),
     )
-    emails = users.where(F.col("email") != "").select(F.col("id").alias("owner"), F.lower("email").alias("email"))
+    emails = users.where(F.col("email") != "").select("id", F.lower("email")).toDF("owner", "email").distinct()
     malformed = emails.where(~F.col("email").contains("@")).select(F.col("owner").alias("user_id"))
     has_at = F.col("address").contains("@")
     suspects = visits.where(has_at).unionByName(narrowed(visits.where(~has_at), malformed, "user_id"))

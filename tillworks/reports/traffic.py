@@ -9,7 +9,7 @@ from tillworks.functions.dates import month_start, shifted, utc_date, utc_month
 from tillworks.functions.pages import page_path
 from tillworks.models.sessions import in_session
 from tillworks.models.shop import open_shop
-from tillworks.operators.joins import lookup
+from tillworks.operators.joins import lookup, unpartitioned
 from tillworks.operators.rows import union_all
 from tillworks.operators.time_ranges import events_in_range
 from tillworks.period import DEFAULT_PERIOD, Period
@@ -65,7 +65,7 @@ def funnel_by_month(events: DataFrame) -> DataFrame:
         lookup(events.where(F.col("event_type") == "cart"), unsettled, "session_id", "inner")
         .where(on_the_way("sequence_number"))
         .groupBy("month")
-        .agg(F.count_distinct("session_id").alias("purchased"))
+        .agg(F.count_distinct(unpartitioned("session_id")).alias("purchased"))
     )
     return union_all([evident, looked_up]).groupBy("month").agg(*(F.sum(n).alias(n) for n in evident.columns[1:]))
 

@@ -34,6 +34,8 @@ TABLES = tuple(SCHEMAS)
 
 # A stream that has fallen behind catches up in batches of about this much input for each core.
 BATCH_BYTES_PER_CORE = 256 * 1024**2
+# By default a file stream skips any file that is a week older than the newest it has seen.
+ANY_FILE_AGE = "36500d"
 
 
 def source_path(source: str, table: str) -> str:
@@ -60,6 +62,6 @@ def stream_source(spark: SparkSession, source: str, table: str) -> DataFrame:
     if not Folder(spark, folder).count(name):
         raise FileNotFoundError(f"{folder} has no source table {name}")
     batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", batch_bytes)
+    reader = spark.readStream.schema(SCHEMAS[table]).options(maxBytesPerTrigger=batch_bytes, maxFileAge=ANY_FILE_AGE)
     # A file stream refuses the path of a single file, but takes a pattern that matches only that file.
     return reader.parquet(f"{folder}/{{{name}}}")

@@ -39,23 +39,24 @@ class Layout:
     dated_by: str | None = None
     clustered_by: str | None = None
 
-    def arrange(self, rows: DataFrame, writers: int) -> DataFrame:
-        """Give each writing task one sorted range of days and keys.
+    @property
+    def order(self) -> list[str]:
+        return [column for column in (self.dated_by and DAY_COLUMN, self.clustered_by) if column]
+
+    def spread(self, rows: DataFrame, writers: int) -> DataFrame:
+        """Give each writing task one range of days and keys. The rows may be a stream.
 
         A busy day spreads over many tasks, whose files cover separate key ranges, while quiet days
         share a task and get one file each. The input split is the last part of the range key, so
         even the rows of one key on one day can be divided.
         """
-        order = []
         if self.dated_by:
             rows = rows.select("*", utc_date(self.dated_by).alias(DAY_COLUMN))
-            order.append(DAY_COLUMN)
-        if self.clustered_by:
-            order.append(self.clustered_by)
-        if not order:
-            return rows
-        ranged = rows.withColumn("_split", F.spark_partition_id()).repartitionByRange(writers, *order, "_split")
-        return ranged.drop("_split").sortWithinPartitions(*order)
+        numbered = rows.withColumn("_split", F.spark_partition_id())
+        return numbered.repartitionByRange(writers, *self.order, "_split").drop("_split")
+
+    def arrange(self, rows: DataFrame, writers: int) -> DataFrame:
+        return self.spread(rows, writers).sortWithinPartitions(*self.order) if self.order else rows
 
 
 UNSORTED = Layout()

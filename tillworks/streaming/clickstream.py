@@ -5,12 +5,12 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.functions.dates import hour_start, shifted, utc_date, utc_month
+from tillworks.functions.dates import hour_start, shifted, utc_month
 from tillworks.operators.joins import narrowed
 from tillworks.operators.time_ranges import merge_intervals
 from tillworks.period import DEFAULT_PERIOD, Period
 from tillworks.sources.increments import AppendedTable, MergedTable
-from tillworks.sources.warehouse import DAY_COLUMN, NO_CHECKSUM_FILES, Warehouse
+from tillworks.sources.warehouse import DAY_COLUMN, NO_CHECKSUM_FILES, Layout, Warehouse
 from tillworks.streaming.runner import Stream, staged_stream
 
 VISIT_GAP = timedelta(minutes=30)
@@ -21,10 +21,9 @@ def stream_stage_events(
 ) -> DataFrame:
     """Stage the clickstream as it arrives, without IP addresses, storing each row once under its UTC day."""
     warehouse, name = Warehouse(spark, target), "live_events"
-    events = staged_stream(spark, source, "events", period).withColumn(DAY_COLUMN, utc_date("event_at"))
-    # Ranges of time keep all cores busy on a batch of one day, and give a batch of many days few files.
-    arranged = events.repartitionByRange(spark.sparkContext.defaultParallelism, "event_at", "event_id")
-    writer = arranged.writeStream.format("parquet").partitionBy(DAY_COLUMN)
+    staged = staged_stream(spark, source, "events", period)
+    events = Layout(dated_by="event_at").spread(staged, spark.sparkContext.defaultParallelism)
+    writer = events.writeStream.format("parquet").partitionBy(DAY_COLUMN)
     Stream(warehouse, name, period).catch_up(writer.options(path=warehouse.path(name), **NO_CHECKSUM_FILES))
     return spark.read.schema(events.schema).parquet(warehouse.path(name)).drop(DAY_COLUMN)
 
