@@ -8,6 +8,7 @@ from typing import Any
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillworks.functions.ordering import nulls_last
@@ -48,5 +49,5 @@ def labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
 def literal_rows(spark: SparkSession, rows: Iterable[tuple[Any, ...]], schema: str) -> DataFrame:
     """A few known rows as a frame. Going through Arrow spares the executors from starting Python for them."""
     fields = StructType.fromDDL(schema)
-    table = pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows])
+    table = pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], to_arrow_schema(fields))
     return spark.createDataFrame(table, fields).coalesce(1)

@@ -48,11 +48,14 @@ class Folder:
             stream.close()
 
     def write_note(self, name: str, note: Note) -> None:
-        """Add a note. It appears by a rename, so a reader finds all of it or none."""
+        self.write_bytes(name, json.dumps(note).encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Add a small file. It appears by a rename, so a reader finds all of it or none."""
         draft = self._hadoop_path(self.path, f"_draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft)
         try:
-            stream.write(json.dumps(note).encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self._files.rename(draft, self._hadoop_path(self.path, name)):
