@@ -1,85 +1,120 @@
-"""Regularised linear models over a few named features: fitted with MLlib, applied as column expressions."""
+"""Models over a few named features, whose categories may have any number of values.
+
+What is learned of each value stays in a DataFrame and is joined to the rows. MLlib then only has
+to weigh one number for each feature.
+"""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.sources.scratch import checkpointed_with
+from tillworks.operators.joins import lookup
+from tillworks.sources.scratch import checkpointed, checkpointed_with
 
-# The size of a model: this many of the commonest category values get a weight. The rest count as average.
-MAX_LEVELS = 1_000
-# Each weight is pulled towards zero as if by this many average rows, which keeps rare values modest.
+# Each weight is pulled towards zero as if by this many average rows, and a leading category's values by no more.
 PRIOR_ROWS = 20
+# A further category counts only as far as its values differ by more than this many standard errors of mere chance.
+STANDARD_ERRORS = 3
 
 
 @dataclass(frozen=True)
 class Features:
-    """What a model may know of a row. Null is a value of a category like any other; numbers must not be null."""
+    """What a model may know of a row. Null is a value of a category like any other; numbers must not be null.
+
+    The first category leads: it always counts, whereas the others have to prove that they matter.
+    """
 
     categories: Mapping[str, Column]
     numbers: Mapping[str, Column] = field(default_factory=dict)
 
-    def levels(self) -> list[Column]:
-        """Each category as the text ``name=value``, or as its bare name where it is null."""
-        return [F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in self.categories.items()]
-
-
-@dataclass(frozen=True)
-class LinearModel:
-    """An intercept with ``weights`` by the name of a level or number. With ``logistic`` they are log odds."""
-
-    features: Features
-    intercept: float
-    weights: Mapping[str, float]
-    logistic: bool
 
-    def estimate(self) -> Column:
-        total = F.lit(self.intercept)
-        if self.weights:
-            table = F.map_from_arrays(F.lit(list(self.weights)), F.lit(list(self.weights.values())))
-            total += sum(F.zeroifnull(F.try_element_at(table, level)) for level in self.features.levels())
-            total += sum(self.weights[name] * value for name, value in self.features.numbers.items())
-        return 1 / (1 + F.exp(-total)) if self.logistic else total
+def with_chance(scored: DataFrame, training: DataFrame, features: Features, outcome: str, name: str) -> DataFrame:
+    """Add the chance that a boolean column is true, by logistic regression on smoothed log odds and the numbers."""
+    levels = {f"{category}_level": _level(value) for category, value in features.categories.items()}
+    inputs = levels | {f"{number}_input": value for number, value in features.numbers.items()}
+    cells, mean, variance, rows = _cells(training, inputs, outcome)
+    if mean in (0, 1):
+        # With one outcome, or with no rows at all, there is nothing to tell apart.
+        return scored.withColumn(name, F.lit(mean))
+
+    stacked = cells.withColumn("excess", F.col("label") - mean).unpivot(["rows", "excess"], [*levels], "of", "level")
+    effects = _shrunk_effects(stacked, variance, leading=next(iter(levels)))
+    log_odds_ratio = F.log((mean + F.col("effect")) / (1 - mean - F.col("effect")) * ((1 - mean) / mean))
+
+    def with_terms(frame: DataFrame) -> DataFrame:
+        for level in levels:
+            own = effects.where(F.col("of") == level).select(F.col("level"), log_odds_ratio)
+            frame = lookup(frame, own.toDF(level, f"{level}_odds"), level)
+        return frame
+
+    terms = [F.zeroifnull(f"{column}_odds" if column in levels else column).cast("double") for column in inputs]
+    examples = with_terms(cells).select("rows", "label", array_to_vector(F.array(*terms)).alias("features"))
+    learner = GeneralizedLinearRegression(family="binomial", weightCol="rows", regParam=PRIOR_ROWS / rows, tol=1e-4)
+    fitted = learner.fit(checkpointed(examples))
+    total = sum((weight * term for weight, term in zip(fitted.coefficients.tolist(), terms)), F.lit(fitted.intercept))
+    return with_terms(scored.withColumns(inputs)).select(*scored.columns, (1 / (1 + F.exp(-total))).alias(name))
+
+
+def with_mean(
+    scored: DataFrame, training: DataFrame, group: str, adjusted_by: str, outcome: str, name: str
+) -> DataFrame:
+    """Add the exact mean outcome of each row's ``group`` (if unseen, of all), corrected by a second category.
+
+    The correction is what that category's values add to their groups' means, as far as it is proven.
+    """
+    inputs = {"group_level": _level(F.col(group)), "level": _level(F.col(adjusted_by))}
+    cells, mean, variance, rows = _cells(training, inputs, outcome)
+    groups, figures = checkpointed_with(
+        cells.groupBy("group_level").agg(F.sum("rows").alias("size"), _weighted_mean("label").alias("group_mean")),
+        explained=F.zeroifnull(F.sum(F.col("size") * (F.col("group_mean") - mean) ** 2)),
+    )
+    residuals = lookup(cells, groups, "group_level").select(
+        F.lit(adjusted_by).alias("of"), "level", "rows", (F.col("label") - F.col("group_mean")).alias("excess")
+    )
+    effects = _shrunk_effects(residuals, max(variance - figures["explained"] / max(rows, 1), 0.0))
+    known = lookup(lookup(scored.withColumns(inputs), groups, "group_level"), effects, "level")
+    return known.select(*scored.columns, (F.coalesce("group_mean", F.lit(mean)) + F.zeroifnull("effect")).alias(name))
 
 
-def fit_chance(training: DataFrame, features: Features, outcome: str) -> LinearModel:
-    """Learn the chance that a boolean column is true, by logistic regression."""
-    return _fit(training, features, outcome, GeneralizedLinearRegression(family="binomial"))
+def _level(value: Column) -> Column:
+    """A category's value as a key that is never null."""
+    return F.concat_ws("=", F.lit(""), value.cast("string"))
 
 
-def fit_mean(training: DataFrame, features: Features, outcome: str) -> LinearModel:
-    """Learn the mean of a numeric column, by ridge regression."""
-    return _fit(training, features, outcome, LinearRegression(solver="normal", standardization=False))
+def _weighted_mean(column: str) -> Column:
+    return F.sum(F.col("rows") * F.col(column)) / F.sum("rows")
 
 
-def _fit(
-    training: DataFrame, features: Features, outcome: str, learner: GeneralizedLinearRegression | LinearRegression
-) -> LinearModel:
-    """Fit to one weighted row for each combination of features, which gives the same model from far fewer rows."""
-    numbers = F.array(*features.numbers.values()).cast("array<double>")
+def _cells(training: DataFrame, inputs: Mapping[str, Column], outcome: str) -> tuple[DataFrame, float, float, int]:
+    """The ``rows`` and mean ``label`` of each combination of inputs, and the outcome's mean, variance and count."""
+    label = F.col(outcome).cast("double")
     cells, figures = checkpointed_with(
         training.where(F.isnotnull(outcome))
-        .groupBy(F.array(*features.levels()).alias("levels"), numbers.alias("numbers"))
-        .agg(F.count("*").alias("rows"), F.avg(F.col(outcome).cast("double")).alias("label")),
-        rows=F.sum("rows"),
-        lowest=F.min("label"),
-        highest=F.max("label"),
+        .groupBy(*(value.alias(column) for column, value in inputs.items()))
+        .agg(F.count("*").alias("rows"), F.avg(label).alias("label"), F.avg(label * label).alias("square")),
+        rows=F.zeroifnull(F.sum("rows")),
+        mean=F.zeroifnull(_weighted_mean("label")),
+        square=F.zeroifnull(_weighted_mean("square")),
     )
-    if figures["lowest"] == figures["highest"]:
-        # With one outcome, or with no rows at all, there is nothing to tell apart.
-        return LinearModel(features, figures["lowest"] or 0.0, {}, logistic=False)
-
-    seen = cells.select(F.explode("levels").alias("level"), "rows").groupBy("level").agg(F.sum("rows").alias("rows"))
-    telling = seen.where(F.col("rows") < figures["rows"]).orderBy(F.desc("rows"), "level").limit(MAX_LEVELS)
-    levels = [row.level for row in telling.collect()]
-    known = F.lit(levels).cast("array<string>")
-    indicators = F.transform(known, lambda level: F.array_contains("levels", level).cast("double"))
-
-    learner.setParams(weightCol="rows", regParam=PRIOR_ROWS / figures["rows"])
-    fitted = learner.fit(cells.withColumn("features", array_to_vector(F.concat(indicators, "numbers"))))
-    weights = dict(zip([*levels, *features.numbers], fitted.coefficients.toArray().tolist(), strict=True))
-    return LinearModel(features, fitted.intercept, weights, isinstance(learner, GeneralizedLinearRegression))
+    return cells, figures["mean"], figures["square"] - figures["mean"] ** 2, figures["rows"]
+
+
+def _shrunk_effects(cells: DataFrame, variance: float, leading: str | None = None) -> DataFrame:
+    """The ``effect`` of each ``level`` ``of`` each category: its mean ``excess``, shrunk by empirical Bayes.
+
+    The more a category's values differ beyond what the outcome's variance explains, the less they are shrunk.
+    """
+    levels = cells.groupBy("of", "level").agg(F.sum("rows").alias("size"), _weighted_mean("excess").alias("mean"))
+    levels = checkpointed(levels)
+    squares = F.sum(F.col("size") * F.col("mean") ** 2)
+    prior = F.lit(float("inf"))
+    for category, count, rows, spread in levels.groupBy("of").agg(F.count("*"), F.sum("size"), squares).collect():
+        proven = spread - variance * (count + STANDARD_ERRORS * (2 * count) ** 0.5)
+        prior_rows = variance * rows / proven if proven > 0 else float("inf")
+        bounded = max(1.0, min(prior_rows, PRIOR_ROWS) if category == leading else prior_rows)
+        prior = F.when(F.col("of") == category, float(bounded)).otherwise(prior)
+    return levels.select("of", "level", (F.col("mean") * F.col("size") / (F.col("size") + prior)).alias("effect"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.dates import days_between, utc_date
 from tillworks.functions.money import exact
-from tillworks.learning.linear import Features, fit_chance
+from tillworks.learning.linear import Features, with_chance
 from tillworks.models.dimensions import with_customer
 from tillworks.models.metrics import metric
 from tillworks.models.shop import open_shop
@@ -53,8 +53,8 @@ def score_repeat_purchase(fact: DataFrame, customers: DataFrame, scored_on: date
         numbers={"orders": coarse_log("orders"), "recency": coarse_log("recency_days")},
     )
     training, scored = (_histories(orders, customers, day) for day in (scored_on - HORIZON, scored_on))
-    chance = fit_chance(training, features, "ordered_again").estimate()
-    return scored.select("customer_id", "ordered_again", chance.alias("repeat_probability"))
+    scored = with_chance(scored, training, features, "ordered_again", "repeat_probability")
+    return scored.select("customer_id", "ordered_again", "repeat_probability")
 
 
 def repeat_purchase_model(

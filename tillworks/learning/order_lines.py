@@ -5,19 +5,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.learning.linear import Features, fit_chance, fit_mean
+from tillworks.learning.linear import Features, with_chance, with_mean
 from tillworks.models.dimensions import with_customer, with_product
 from tillworks.models.shop import open_shop
 from tillworks.period import DEFAULT_PERIOD, Period
-from tillworks.sources.scratch import checkpointed
 
 SCORED_FROM = date(2025, 1, 1)
 ORDINARY_AGE = 40
 
 
 def _split(lines: DataFrame, scored_from: date) -> tuple[DataFrame, DataFrame]:
-    """The lines to learn from and the lines to score, computed once for both."""
-    lines = checkpointed(lines)
+    """The lines to learn from and the lines to score."""
     earlier = F.col("order_date") < scored_from
     return lines.where(earlier), lines.where(~earlier)
 
@@ -35,8 +33,8 @@ def score_return_risk(fact: DataFrame, products: DataFrame, customers: DataFrame
         numbers={"age_decade": F.round(age / 10), "price_octave": F.zeroifnull(F.round(F.log2("sale_price")))},
     )
     training, scored = _split(lines, scored_from)
-    chance = fit_chance(training, features, "is_returned").estimate()
-    return scored.select("order_item_id", "order_id", "is_returned", chance.alias("return_probability"))
+    scored = with_chance(scored, training, features, "is_returned", "return_probability")
+    return scored.select("order_item_id", "order_id", "is_returned", "return_probability")
 
 
 def return_risk_model(
@@ -52,15 +50,15 @@ def predict_delivery_days(fact: DataFrame, products: DataFrame, customers: DataF
     lines = with_customer(with_product(fact, products, "distribution_center_id"), customers, "country").select(
         "order_item_id", "order_id", "order_date", "days_to_deliver", "distribution_center_id", "country"
     )
-    features = Features(categories={"center": F.col("distribution_center_id"), "country": F.lower(F.trim("country"))})
     training, scored = _split(lines, scored_from)
-    days = F.greatest(fit_mean(training, features, "days_to_deliver").estimate(), F.lit(0.0))
+    scored = with_mean(scored, training, "country", "distribution_center_id", "days_to_deliver", "expected_days")
+    days = F.greatest("expected_days", F.lit(0.0))
     return scored.select("order_item_id", "order_id", "days_to_deliver", days.alias("predicted_days"))
 
 
 def delivery_days_model(
     spark: SparkSession, source: str, period: Period = DEFAULT_PERIOD, scored_from: date = SCORED_FROM
 ) -> DataFrame:
-    """Learn delivery time as a warehouse's handling plus a country's transit, for a promise at checkout."""
+    """Learn delivery time as a country's mean plus a warehouse's handling, for a promise at checkout."""
     shop = open_shop(spark, source, period)
     return predict_delivery_days(shop.fact, shop.products, shop.customers, scored_from)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.dates import HOUR_SECONDS, time_slot
 from tillworks.functions.pages import site_section
-from tillworks.learning.linear import Features, fit_chance
+from tillworks.learning.linear import Features, with_chance
 from tillworks.models.shop import open_shop
 from tillworks.period import DEFAULT_PERIOD, Instant, Period, utc_instant
 from tillworks.sources.scratch import checkpointed
@@ -32,8 +32,9 @@ def score_sessions(sessions: DataFrame, scored_from: Instant) -> DataFrame:
         }
     )
     earlier = F.col("started_at") < utc_instant(scored_from)
-    chance = fit_chance(sessions.where(earlier), features, "has_purchase").estimate()
-    return sessions.where(~earlier).select("session_id", "has_purchase", chance.alias("purchase_probability"))
+    training, scored = sessions.where(earlier), sessions.where(~earlier)
+    scored = with_chance(scored, training, features, "has_purchase", "purchase_probability")
+    return scored.select("session_id", "has_purchase", "purchase_probability")
 
 
 def session_purchase_model(
