@@ -7,6 +7,7 @@ from datetime import timedelta
 from itertools import combinations, pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -210,11 +211,45 @@ def test_removal_effects_equal_solving_each_reduced_chain(spark, request, shop):
     assert_same_rows(channel_removal_effects(spark, source), wanted)
 
 
-def test_chain_too_large_to_collect_gives_the_same_effects(spark):
-    states = spark.createDataFrame([("a", 10, 7, 2), ("b", 6, 2, 3), ("c", 1, 1, 0)], STATES)
-    moves = spark.createDataFrame([("a", "a", 1), ("a", "b", 4), ("b", "a", 2)], MOVES)
+def assert_effects_match_a_direct_solve(spark, counts, starts, successes, visits):
+    """Hold the chain with this matrix of counted moves to one linear system for each of some removed states."""
 
-    assert_same_rows(removal_effects(states, moves, max_dense=2), removal_effects(states, moves))
+    def chance(kept):
+        steps = (counts / visits[:, None])[np.ix_(kept, kept)]
+        return starts[kept] / starts.sum() @ np.linalg.solve(np.identity(len(kept)) - steps, (successes / visits)[kept])
+
+    numbers, (origins, destinations) = np.arange(len(visits)), np.nonzero(counts)
+    states = pa.table({"state": numbers, "visits": visits, "starts": starts, "successes": successes})
+    moves = pa.table({"origin": origins, "state": destinations, "count": counts[origins, destinations]})
+
+    effects = sorted(removal_effects(spark.createDataFrame(states), spark.createDataFrame(moves)).collect())
+
+    assert len(effects) == len(visits)
+    assert effects[0].base_probability == pytest.approx(chance(numbers), rel=1e-7)
+    for row in effects[:: len(visits) // 4 + 1]:
+        assert row.probability_without == pytest.approx(chance(np.delete(numbers, row.state)), rel=1e-7, abs=1e-9)
+
+
+def test_chain_of_many_states(spark):
+    rng, size = random.Random(0), 1200
+    onwards = [rng.sample(range(size), 5) for _ in range(size)]
+    counts, (starts, successes, visits) = np.zeros((size, size), int), np.zeros((3, size), int)
+    for first in [*range(size)] * 3:
+        walk = [first]
+        while rng.random() < 0.9:
+            walk.append(rng.choice(onwards[walk[-1]]))
+        np.add.at(counts, (walk[:-1], walk[1:]), 1)
+        np.add.at(visits, walk, 1)
+        starts[first] += 1
+        successes[walk[-1]] += rng.random() < 0.3
+
+    assert_effects_match_a_direct_solve(spark, counts, starts, successes, visits)
+
+
+def test_chain_with_a_walk_of_a_million_steps(spark):
+    counts, starts = np.array([[0, 500_000, 1], [499_999, 0, 0], [0, 0, 4]]), np.array([2, 0, 3])
+
+    assert_effects_match_a_direct_solve(spark, counts, starts, np.array([0, 1, 2]), counts.sum(axis=0) + starts)
 
 
 def test_without_any_success_there_is_no_effect(spark):

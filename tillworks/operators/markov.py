@@ -1,20 +1,26 @@
 """What each state of an absorbing Markov chain contributes to the chance of success."""
 
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple, Self
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillworks.operators.joins import lookup
-from tillworks.sources.scratch import checkpointed, checkpointed_with
+from tillworks.sources.scratch import checkpointed_with
+from tillworks.sources.shipping import ship_code
 
-# Up to this many states the transition matrix is collected and inverted; beyond, Spark sums its powers.
-MAX_DENSE_STATES = 1_000
-NEGLIGIBLE_CHANCE = 1e-15
+# Every task holds the distinct moves, at 16 bytes each. The work grows with states times moves, so
+# a chain beyond this size is out of reach anyway, and is refused.
+MAX_CHAIN_SIZE = 20_000_000
+TOLERANCE = 1e-13
+FIRST_BASIS_SIZE = 24
 
 
-def removal_effects(states: DataFrame, moves: DataFrame, max_dense: int = MAX_DENSE_STATES) -> DataFrame:
+def removal_effects(states: DataFrame, moves: DataFrame) -> DataFrame:
     """Add to each state the chance of success overall, and the chance if entering that state meant failure.
 
     The chain is estimated from observed walks. ``states`` tells of each non-null ``state`` how many
@@ -23,70 +29,86 @@ def removal_effects(states: DataFrame, moves: DataFrame, max_dense: int = MAX_DE
     ended in failure.
 
     With N the chain's fundamental matrix, a walk reaches a state with the chance (start N) / N[s, s]
-    and succeeds from there with (N success). Removing the state loses their product, so one matrix
-    answers for every removal.
+    and succeeds from there with (N success). Removing the state loses their product. For a chain
+    counted from whole walks, (start N) is just the visits for each walk. The rest takes one row of
+    N, which the executors solve for their share of the states against the sparse moves.
     """
-    states, figures = checkpointed_with(states, states=F.count("*"), walks=F.sum("starts"))
-    chances = states.select(
-        "state",
-        F.try_divide("starts", F.lit(figures["walks"] or 0)).alias("start"),
-        (F.col("successes") / F.col("visits")).alias("success"),
-    )
-    steps = lookup(moves, states.select(F.col("state").alias("origin"), "visits"), "origin").select(
-        "origin", "state", (F.col("count") / F.col("visits")).alias("chance")
-    )
-    solve = _solve_by_inversion if figures["states"] <= max_dense else _solve_by_doubling
-    solved = solve(chances, steps)
-
-    base = F.col("base_probability")
-    without = F.greatest(base - F.col("through"), F.lit(0.0))
-    return states.join(solved, "state").select(
+    spark = states.sparkSession
+    states, totals = checkpointed_with(states, states=F.count("*"), walks=F.sum("starts"), won=F.sum("successes"))
+    if totals["states"] + moves.count() > MAX_CHAIN_SIZE:
+        raise ValueError(f"the chain has over {MAX_CHAIN_SIZE} states and distinct moves; group its states first")
+    walks = totals["walks"] or 1
+    ship_code(spark)
+    shared = spark.sparkContext.broadcast(Chain.of(states.toArrow(), moves.toArrow()))
+
+    def add_successes_through(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbers = pc.index_in(batch["state"], shared.value.states).to_pylist()
+            yield batch.append_column("through", pa.array(map(shared.value.successes_through, numbers), pa.float64()))
+
+    spread = states.repartition(spark.sparkContext.defaultParallelism, "state")
+    solved = spread.mapInArrow(add_successes_through, StructType([*states.schema]).add("through", "double"))
+    base = F.lit((totals["won"] or 0) / walks)
+    without = F.greatest(base - F.col("through") / walks, F.lit(0.0))
+    return solved.select(
         *states.columns,
-        base,
+        base.alias("base_probability"),
         without.alias("probability_without"),
         (1 - F.try_divide(without, base)).alias("removal_effect"),
     )
 
 
-def _solve_by_inversion(chances: DataFrame, steps: DataFrame) -> DataFrame:
-    """Each state's chance of success ``through`` it, from a matrix small enough to invert in memory."""
-    vectors, cells = chances.toArrow().sort_by("state"), steps.toArrow()
-    origins, destinations = (pc.index_in(cells[end], vectors["state"]).to_numpy() for end in ("origin", "state"))
-    matrix = np.zeros((len(vectors), len(vectors)))
-    matrix[origins, destinations] = cells["chance"].to_numpy()
-    fundamental = np.linalg.inv(np.identity(len(vectors)) - matrix)
-    start, onwards = vectors["start"].to_numpy(), fundamental @ vectors["success"].to_numpy()
-    through = start @ fundamental / fundamental.diagonal() * onwards
-    solved = chances.sparkSession.createDataFrame(pa.table({"state": vectors["state"], "through": through}))
-    return solved.withColumn("base_probability", F.lit(float(start @ onwards)))
-
-
-def _solve_by_doubling(chances: DataFrame, steps: DataFrame) -> DataFrame:
-    """The same from sparse products in Spark, doubling the length of the walks covered in each pass."""
-
-    def times(left: DataFrame, right: DataFrame) -> DataFrame:
-        joined = left.toDF("origin", "via", "first").join(right.toDF("via", "state", "second"), "via")
-        return joined.select("origin", "state", (F.col("first") * F.col("second")).alias("chance"))
-
-    def summed(cells: DataFrame) -> DataFrame:
-        return cells.groupBy("origin", "state").agg(F.sum("chance").alias("chance"))
-
-    fundamental = chances.select(F.col("state").alias("origin"), "state", F.lit(1.0).alias("chance"))
-    while True:
-        steps, figures = checkpointed_with(steps, still_walking=F.zeroifnull(F.sum("chance")))
-        if figures["still_walking"] < NEGLIGIBLE_CHANCE:
-            break
-        fundamental = checkpointed(summed(fundamental.union(times(fundamental, steps))))
-        steps = summed(times(steps, steps))
-
-    weighted = lookup(fundamental, chances.select(F.col("state").alias("origin"), "start"), "origin")
-    weighted = lookup(weighted, chances.select("state", "success"), "state")
-    arrivals, endings = F.col("start") * F.col("chance"), F.col("chance") * F.col("success")
-    returns = F.sum(F.when(F.col("origin") == F.col("state"), F.col("chance")))
-    reach = weighted.groupBy("state").agg((F.sum(arrivals) / returns).alias("reach"))
-    onwards = weighted.groupBy(F.col("origin").alias("state")).agg(F.sum(endings).alias("onwards"))
-    return reach.join(onwards, "state").select(
-        "state",
-        (F.col("reach") * F.col("onwards")).alias("through"),
-        weighted.agg(F.sum(arrivals * F.col("success"))).scalar().alias("base_probability"),
-    )
+class Chain(NamedTuple):
+    """The states with their counts, and each move as the numbers of its two states and its chance."""
+
+    states: pa.Array
+    visits: np.ndarray
+    successes: np.ndarray
+    origins: np.ndarray
+    destinations: np.ndarray
+    chances: np.ndarray
+
+    @classmethod
+    def of(cls, states: pa.Table, moves: pa.Table) -> Self:
+        names, visits = states["state"].combine_chunks(), states["visits"].to_numpy()
+        origins, destinations = (pc.index_in(moves[end], names).to_numpy() for end in ("origin", "state"))
+        chances = moves["count"].to_numpy() / visits[origins]
+        return cls(names, visits, states["successes"].to_numpy(), origins, destinations, chances)
+
+    def successes_through(self, state: int) -> float:
+        """How many of the walks are expected to enter a state and then succeed."""
+        expected = self._visits_from(state)
+        return self.visits[state] / expected[state] * (expected @ (self.successes / self.visits))
+
+    def _visits_from(self, state: int) -> np.ndarray:
+        """A row of the fundamental matrix, by restarted GMRES (Saad and Schultz, 1986).
+
+        Unlike following the walks step by step, this does not slow down with the length of the walks.
+        """
+        start, expected, basis_size = np.zeros(len(self.visits)), np.zeros(len(self.visits)), FIRST_BASIS_SIZE
+        start[state] = 1
+        residual = start
+        while (error := np.linalg.norm(residual)) > TOLERANCE * np.linalg.norm(expected):
+            expected += self._correction(residual / error, basis_size) * error
+            residual = start - self._less_arrivals(expected)
+            if np.linalg.norm(residual) > error / 2:
+                basis_size *= 2
+        return expected
+
+    def _less_arrivals(self, amounts: np.ndarray) -> np.ndarray:
+        return amounts - np.bincount(self.destinations, amounts.take(self.origins) * self.chances, len(amounts))
+
+    def _correction(self, direction: np.ndarray, basis_size: int) -> np.ndarray:
+        """The best answer to a residual of length 1 within its Krylov space."""
+        steps = min(basis_size, len(direction))
+        basis, overlaps = np.zeros((steps + 1, len(direction))), np.zeros((steps + 1, steps))
+        basis[0] = direction
+        for step in range(1, steps + 1):
+            image = self._less_arrivals(basis[step - 1])
+            overlaps[:step, step - 1] = basis[:step] @ image
+            image -= overlaps[:step, step - 1] @ basis[:step]
+            overlaps[step, step - 1] = length = np.linalg.norm(image)
+            if length < TOLERANCE:
+                break
+            basis[step] = image / length
+        return np.linalg.lstsq(overlaps, np.eye(1, steps + 1)[0])[0] @ basis[:steps]
