@@ -9,7 +9,7 @@ from tillworks.models.metrics import kept_items, metric, summarise
 from tillworks.models.sessions import in_session
 from tillworks.models.shop import open_shop
 from tillworks.operators.graphs import connected_components, star_links
-from tillworks.operators.joins import lookup, narrowed, with_parent
+from tillworks.operators.joins import lookup, with_parent
 from tillworks.operators.sequences import even_slices, sum_before, with_running
 from tillworks.period import DEFAULT_PERIOD, Period
 from tillworks.sources.scratch import checkpointed, checkpointed_with
@@ -78,10 +78,10 @@ def customer_rfm_scores(spark: SparkSession, source: str, period: Period = DEFAU
 
 
 def _shared_sign_ins(events: DataFrame) -> DataFrame:
-    """The sessions and customers of the events, less most of the sessions that only one customer used."""
-    sign_ins = in_session(events).select("session_id", "customer_id", F.xxhash64("session_id").alias("digest")).dropna()
-    users = sign_ins.groupBy("digest").agg((F.min("customer_id") < F.max("customer_id")).alias("several"))
-    return narrowed(sign_ins, checkpointed(users.where("several")), "digest").drop("digest").distinct()
+    """The sessions that several customers used, with each of them. The events are read once."""
+    sign_ins = checkpointed(in_session(events).select("session_id", "customer_id").dropna().distinct())
+    users = sign_ins.groupBy("session_id").count()
+    return lookup(sign_ins, users.where(F.col("count") > 1), "session_id", "left_semi")
 
 
 def identity_groups(users: DataFrame, events: DataFrame) -> DataFrame:

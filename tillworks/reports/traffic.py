@@ -13,6 +13,7 @@ from tillworks.operators.joins import lookup, unpartitioned
 from tillworks.operators.rows import union_all
 from tillworks.operators.time_ranges import events_in_range
 from tillworks.period import DEFAULT_PERIOD, Period
+from tillworks.sources.scratch import checkpointed_with
 
 RECOVERY_WINDOW = timedelta(days=7)
 # Sketches of 2**14 registers have a standard error of 0.8%.
@@ -54,20 +55,29 @@ def funnel_by_month(events: DataFrame) -> DataFrame:
         F.max(step_of("cart")).alias("last_cart"),
         F.max(step_of("purchase")).alias("last_purchase"),
     )
-    evident = sessions.groupBy("month").agg(
-        F.count("*").alias("session_count"),
-        F.count("first_view").alias("viewed"),
-        F.count_if(F.col("first_view") < F.col("last_cart")).alias("carted"),
-        F.count_if(on_the_way("first_cart") | on_the_way("last_cart")).alias("purchased"),
-    )
-    unsettled = sessions.where("first_cart <= first_view AND first_view < last_purchase AND last_purchase <= last_cart")
-    looked_up = (
-        lookup(events.where(F.col("event_type") == "cart"), unsettled, "session_id", "inner")
-        .where(on_the_way("sequence_number"))
-        .groupBy("month")
-        .agg(F.count_distinct(unpartitioned("session_id")).alias("purchased"))
+    is_unsettled = F.expr("first_cart <= first_view AND first_view < last_purchase AND last_purchase <= last_cart")
+    unsettled = F.when(is_unsettled, F.struct("session_id", "first_view", "last_purchase")).alias("unsettled")
+    counts = {
+        "session_count": F.count("*"),
+        "viewed": F.count("first_view"),
+        "carted": F.count_if(F.col("first_view") < F.col("last_cart")),
+        "purchased": F.count_if(on_the_way("first_cart") | on_the_way("last_cart")),
+    }
+    # The settled sessions shrink to a row for each month, so little is kept.
+    tallies, figures = checkpointed_with(
+        sessions.groupBy("month", unsettled).agg(*(count.alias(name) for name, count in counts.items())),
+        unsettled=F.count("unsettled"),
     )
-    return union_all([evident, looked_up]).groupBy("month").agg(*(F.sum(n).alias(n) for n in evident.columns[1:]))
+    if figures["unsettled"]:
+        open_sessions = tallies.where(F.isnotnull("unsettled")).select("month", "unsettled.*")
+        looked_up = (
+            lookup(events.where(F.col("event_type") == "cart"), open_sessions, "session_id", "inner")
+            .where(on_the_way("sequence_number"))
+            .groupBy("month")
+            .agg(F.count_distinct(unpartitioned("session_id")).alias("purchased"))
+        )
+        tallies = union_all([tallies, looked_up])
+    return tallies.groupBy("month").agg(*(F.sum(name).alias(name) for name in counts))
 
 
 def purchase_funnel(spark: SparkSession, source: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
