@@ -14,6 +14,7 @@ CUBE_DIMENSIONS = ("month", "category", "country")
 ACTIVE_DAYS = 28
 # An estimated percentile is off by at most one part in this many of the orders.
 PERCENTILE_ACCURACY = 2_000
+ROUNDING_NOISE = 1e-6
 
 
 def erased_sales(fact: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -145,3 +146,49 @@ def approx_order_value_percentiles(spark: SparkSession, source: str, period: Per
             *(values[place].alias(f"p{percent}_value") for place, percent in enumerate(percents)),
         )
     )
+
+
+def revenue_bridge(fact: DataFrame, months: DataFrame) -> DataFrame:
+    """Split the change in gross revenue from the month before to each ``month`` into five effects that add up to it.
+
+    Products that sell in only one of the two months are new or lost. For the others, volume is the
+    change in lines at the old mean price, price is each product's change in mean price at its new
+    volume, and mix is what remains: the shift between dearer and cheaper products.
+    """
+    sold = summarise(fact.where(F.isnotnull("sale_price")), ["month", "product_id"], ["items_sold", "gross_revenue"])
+    sold = sold.toDF("month", "product_id", "lines", "revenue")
+    # Each month's sales count once for that month and once as the past of the next.
+    both = sold.withColumn("lag", F.explode(F.lit([0, 1]))).withColumn("month", F.add_months("month", F.col("lag")))
+    products = both.groupBy("month", "product_id").agg(
+        *(
+            F.sum(F.when(F.col("lag") == lag, F.col(figure))).alias(f"{figure}_{period}")
+            for lag, period in enumerate(("now", "before"))
+            for figure in ("lines", "revenue")
+        )
+    )
+    lines_now, now, lines_before, before = map(F.col, products.columns[2:])
+    continues = F.isnotnull(lines_now) & F.isnotnull(lines_before)
+
+    def of_continuing(amount: Column) -> Column:
+        return F.sum(F.when(continues, amount))
+
+    volume = of_continuing(lines_now - lines_before) * of_continuing(before) / of_continuing(lines_before)
+    price = of_continuing(now - lines_now * before / lines_before)
+    amounts = {
+        "previous_revenue": F.sum(before),
+        "gross_revenue": F.sum(now),
+        "volume_effect": volume,
+        "mix_effect": of_continuing(now - before) - volume - price,
+        "price_effect": price,
+        "new_effect": F.sum(F.when(~continues, now)),
+        "lost_effect": -F.sum(F.when(~continues, before)),
+    }
+    bridge = products.groupBy("month").agg(*(amount.alias(name) for name, amount in amounts.items()))
+    settled = {name: F.when(F.abs(name) > ROUNDING_NOISE, F.col(name)).otherwise(0.0) for name in amounts}
+    return months.join(bridge, "month", "left").withColumns(settled)
+
+
+def revenue_bridge_by_month(spark: SparkSession, source: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Explain each month's change in gross revenue by volume, mix, price, and products that came or went."""
+    months = date_dimension(spark, period).select("month").where(F.col("month") > period.first_day).distinct()
+    return revenue_bridge(open_shop(spark, source, period).fact, months)
