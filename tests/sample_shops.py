@@ -88,7 +88,7 @@ def messy_tables(seed: int = 1) -> dict[str, list[dict]]:
         return rows
 
     customers, products = [1] * 20 + [*range(1, 45), -(2**63)], [*range(1, 30), 2**63 - 1]
-    return {
+    tables = {
         "orders": table(
             120,
             order_id=range(1, 130),
@@ -162,3 +162,13 @@ def messy_tables(seed: int = 1) -> dict[str, list[dict]]:
         ),
         "distribution_centers": table(8, id=range(1, 5), name=["North", "South"], **coordinates),
     }
+    summer = [utc_instant(day) + nudge for day in ("2025-07-01", "2025-07-16", "2025-08-01") for nudge in NUDGES[:6]]
+    change = {"changed_at": summer, "arrived_at": summer, "operation": ["upsert"] * 5 + ["delete", "delete", "Delete"]}
+    change |= {**lifecycle, "created_at": times[::40] + summer, "user_id": customers, "status": STATUSES}
+    line = {"product_id": products, "inventory_item_id": range(1, 260), "sale_price": prices[:4]}
+    logs = {
+        "order_changes": table(60, order_id=range(95, 140), **change),
+        "order_item_changes": table(300, id=range(1, 110), order_id=range(60, 135), **line, **change),
+    }
+    tables |= {name: [row | {"change_id": number} for number, row in enumerate(log)] for name, log in logs.items()}
+    return tables | {"erasure_requests": table(8, user_id=[2, 3, 5, 7, 99, 1000], request_id=[1], requested_at=summer)}

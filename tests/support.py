@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from tillworks.period import DEFAULT_PERIOD
 from tillworks.plain_sql import plain_sql
-from tillworks.sources.tables import SCHEMAS, TABLES, source_path
+from tillworks.sources.tables import LOG_SCHEMAS, SCHEMAS, source_path
 
 ARROW_TYPES = {
     "BIGINT": pa.int64(),
@@ -23,7 +23,7 @@ ARROW_TYPES = {
 
 def arrow_table(table: str, rows: list[dict]) -> pa.Table:
     """Rows in the shape of a source table. Columns that a row leaves out are null."""
-    columns = (column.split() for column in SCHEMAS[table].split(","))
+    columns = (column.split() for column in (SCHEMAS | LOG_SCHEMAS)[table].split(","))
     return pa.Table.from_pylist(rows, pa.schema([(name, ARROW_TYPES[kind]) for name, kind in columns]))
 
 
@@ -38,8 +38,8 @@ def deliver(source: Path | str, table: str, rows: list[dict] | pa.Table) -> Path
 
 
 def write_source(folder: Path, tables: dict) -> str:
-    """Write all seven source tables; those not given are empty."""
-    for table in TABLES:
+    """Write all source tables and logs; those not given are empty."""
+    for table in SCHEMAS | LOG_SCHEMAS:
         deliver(folder, table, tables.get(table, []))
     return str(folder)
 
@@ -47,8 +47,9 @@ def write_source(folder: Path, tables: dict) -> str:
 def run_sql(query: str, source: str) -> pa.Table:
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
-    for table in TABLES:
-        connection.register(f"src_{table}", pq.read_table(source_path(source, table)))
+    for table in SCHEMAS | LOG_SCHEMAS:
+        if f"src_{table}" in query:
+            connection.register(f"src_{table}", pq.read_table(source_path(source, table)))
     return connection.sql(query).to_arrow_table()
 
 

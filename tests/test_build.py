@@ -5,19 +5,23 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.sample_shops import SMALL_PERIOD
-from tests.support import assert_same_rows, expected, physical_plan
+from tests.support import assert_same_rows, expected, physical_plan, rows_of
 from tillworks.models.facts import FACT
 from tillworks.models.raw import raw_name
+from tillworks.models.shop import open_shop
 from tillworks.period import DEFAULT_PERIOD, Period
-from tillworks.plans.build import CHECK_RESULTS, Build, build_warehouse, build_warehouse_gated
+from tillworks.plans import marts
+from tillworks.plans.build import CHECK_RESULTS, Build, build_in_catalog, build_warehouse, build_warehouse_gated
 from tillworks.plans.load import ingest_raw_layer
 from tillworks.plans.stage import stg_events, stg_order_items
 from tillworks.quality.source_audits import audit_row_counts
 from tillworks.reports.sales import margin_eraser_share
+from tillworks.reports.traffic import session_conversion_rate
 from tillworks.sources.folders import Folder
-from tillworks.sources.tables import TABLES
+from tillworks.sources.tables import TABLES, read_source
 
 # Line 19 is not yet due in this period, so the small shop has no fault in it.
 CLEAN_PERIOD = Period.of("2024-01-01", "2024-05-01")
@@ -80,6 +84,75 @@ def test_as_of_defaults_to_now(spark, small, target):
     assert outcome.warehouse.read(FACT).count() == 8
 
 
+def test_views_follow_the_clock_unless_the_build_is_given_a_time(spark, small, target):
+    def counts():
+        return [session.table(name).count() for name in ("stg_orders", FACT)]
+
+    session = spark.newSession()
+    session.sql("DECLARE VARIABLE moment = TIMESTAMP_LTZ '2024-05-01 00:00:00Z'")
+    outcome = build_warehouse(session, small, target, "2024-01-01", clock="moment")
+    assert (outcome.period, counts()) == (CLEAN_PERIOD, [2, 5])
+
+    session.sql("SET VARIABLE moment = TIMESTAMP_LTZ '2024-06-01 00:00:00Z'")
+    assert counts() == [3, 5]
+
+    build_warehouse(session, small, target, "2024-01-01", "2024-05-01", resume=True, clock="moment")
+    assert counts() == [2, 5]
+
+
+def test_a_new_session_finds_the_last_good_fact_after_a_blocked_build(spark, small, target):
+    marts.fct_order_items(spark, small, CLEAN_PERIOD, target)
+    session = spark.newSession()
+
+    assert not build_warehouse(session, small, target, SMALL_PERIOD.cutoff, SMALL_PERIOD.as_of).published
+    assert session.table(FACT).count() == 5
+
+
+def test_a_build_from_catalog_tables_of_any_format_equals_one_from_files(spark, messy, target):
+    spark.sql("CREATE SCHEMA shop_source")
+    for table in TABLES:
+        file_format = "orc" if table == "products" else "parquet"
+        read_source(spark, messy, table).write.saveAsTable(f"shop_source.{table}", file_format)
+
+    build_in_catalog(spark, "shop_source", "shop_built", SMALL_PERIOD, target)
+    published = build_in_catalog(spark, "shop_source", "shop_built", target=target).collect()
+
+    assert len(published) == 15
+    for name, layer, is_view, row_count, _ in published:
+        assert_same_rows(spark.table(f"shop_built.{name}"), wanted := expected(name, messy))
+        assert (is_view, row_count) == (layer == "staging", len(wanted))
+    with pytest.raises(AnalysisException, match="TABLE_OR_VIEW_NOT_FOUND"):
+        build_in_catalog(spark, "shop_built", "default")
+
+
+def test_zoneless_times_in_a_catalog_are_taken_as_utc(spark):
+    spark.sql("CREATE SCHEMA zoneless")
+    spark.sql("CREATE VIEW zoneless.orders AS SELECT TIMESTAMP_NTZ '2024-07-01 00:00:00.000001' AS created_at")
+
+    [order] = rows_of(read_source(spark, "catalog:zoneless", "orders"))
+
+    assert order["created_at"] == datetime(2024, 7, 1, microsecond=1, tzinfo=UTC)
+
+
+def test_reports_read_stored_marts_until_their_raw_tables_are_reloaded(spark, messy, target):
+    def tables_read():
+        shop = open_shop(spark, target, DEFAULT_PERIOD)
+        frames = session_conversion_rate(spark, target), shop.customers, shop.products
+        return [{file.split("/warehouse/")[1].split("/")[0] for file in rows.inputFiles()} for rows in frames]
+
+    ingest_raw_layer(spark, messy, target=target)
+    for store in (marts.fct_sessions, marts.dim_customers, marts.dim_products):
+        store(spark, target, target=target)
+
+    assert tables_read() == [{"fct_sessions"}, {"dim_customers"}, {"dim_products"}]
+    assert_same_rows(session_conversion_rate(spark, target), expected("session_conversion_rate", messy))
+    for model in ("customers", "products"):
+        assert_same_rows(*(getattr(open_shop(spark, folder, DEFAULT_PERIOD), model) for folder in (target, messy)))
+
+    ingest_raw_layer(spark, messy, target=target)
+    assert tables_read() == [{"raw_events"}, {"raw_users"}, {"raw_products"}]
+
+
 def test_resumed_build_keeps_only_finished_tables(spark, messy, target, monkeypatch):
     def stop(*_):
         raise InterruptedError

@@ -10,31 +10,12 @@ from tests.support import assert_same_rows, expected
 from tillworks.period import Period
 from tillworks.plans.incremental import MONTHLY_ADVANCES, refresh_fact_incremental, upsert_order_totals
 from tillworks.reports.metrics import metrics_by_month
-from tillworks.sources.folders import Folder
 from tillworks.sources.increments import AppendedTable, MergedTable
 from tillworks.sources.warehouse import Warehouse
 
 MAY, JUNE, JULY = MONTHLY_ADVANCES[:3]
 
 
-@pytest.fixture
-def stopped_before_note(monkeypatch):
-    """Run a job, and stop it just before it would write a note of this name."""
-    write_note = Folder.write_note
-
-    def run(note_name, job):
-        def write_or_stop(folder, name, note):
-            if name == note_name:
-                raise InterruptedError
-            write_note(folder, name, note)
-
-        with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-            patched.setattr(Folder, "write_note", write_or_stop)
-            job()
-
-    return run
-
-
 def test_rows_of_an_interrupted_advance_stay_unseen_and_are_replaced(spark, messy, target, stopped_before_note):
     stopped_before_note("1.json", lambda: refresh_fact_incremental(spark, messy, [MAY, JUNE], target))
     stored = refresh_fact_incremental(spark, messy, [], target)

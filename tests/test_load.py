@@ -2,19 +2,20 @@
 
 import hashlib
 from datetime import date, timedelta
-from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from tests.sample_shops import SMALL_PERIOD, messy_tables, small_tables
 from tests.support import arrow_table, assert_same_rows, deliver, expected, physical_plan, rows_of, write_source
 from tillworks.models.raw import LAYOUTS
 from tillworks.period import DEFAULT_PERIOD, Period, utc_instant
 from tillworks.plans import extracts, load, marts, stage
+from tillworks.sources.folders import Folder
 from tillworks.sources.warehouse import Warehouse
 
 
@@ -31,23 +32,121 @@ def test_lines_lie_under_their_own_utc_day_undated_ones_too(spark, tmp_path, tar
     assert day_folders(target, "raw_order_items") == days
 
 
-def test_busy_day_is_split_into_files_of_separate_key_ranges(spark, tmp_path, target):
+def stored_keys(target, table, key):
+    return [pq.read_table(file)[key].to_pylist() for file in Path(target, table).rglob("*.parquet")]
+
+
+@pytest.fixture
+def tiny_files(monkeypatch, many_partitions):
+    monkeypatch.setattr("tillworks.sources.warehouse.BYTES_PER_FILE", 20)
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "stored", "key"),
+    [
+        (load.ingest_events, "events", "raw_events", "user_id"),
+        (load.ingest_orders, "orders", "raw_orders", "user_id"),
+        (load.ingest_users, "users", "raw_users", "id"),
+        (extracts.sink_clustered, "order_items", "extract_order_items", "order_id"),
+    ],
+)
+def test_a_large_table_or_day_is_split_into_sorted_files_that_share_no_key(
+    spark, tmp_path, target, tiny_files, job, table, stored, key
+):
     noon = utc_instant("2024-03-01 12:00")
-    events = [{"id": n, "user_id": n * 7919 % 500, "created_at": noon + timedelta(seconds=n)} for n in range(4000)]
-    load.ingest_events(spark, write_source(tmp_path, {"events": events}), target=target)
+    rows = [{key: n * 7919 % 500, "created_at": noon + timedelta(seconds=n)} for n in range(4000)]
+    job(spark, write_source(tmp_path, {table: rows}), target=target)
 
-    files = sorted(pq.read_table(file)["user_id"].to_pylist() for file in Path(target).rglob("*.parquet"))
+    files = stored_keys(target, stored, key)
     assert len(files) > 1
     assert all(keys == sorted(keys) for keys in files)
-    assert all(lower[-1] < higher[0] for lower, higher in pairwise(files))
+    assert sum(len(set(keys)) for keys in files) == 500
 
 
-def test_one_customer_on_one_day_is_not_left_to_one_task(spark, tmp_path, target):
+def test_one_customer_on_one_day_is_not_left_to_one_task(spark, settings, tmp_path, target):
+    settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"})
     for _ in range(8):
-        deliver(tmp_path, "events", [{"user_id": 1, "created_at": utc_instant("2024-03-01")}] * 500)
+        events = [{"id": n, "user_id": 1, "created_at": utc_instant("2024-03-01")} for n in range(500)]
+        deliver(tmp_path, "events", events)
     load.ingest_events(spark, str(tmp_path), target=target)
 
-    assert len(list(Path(target).rglob("*.parquet"))) > 1
+    assert len(stored_keys(target, "raw_events", "user_id")) > 1
+
+
+def test_a_laid_out_write_reads_its_rows_once(spark, target):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda value: reads.add(1) or value, "long").asNondeterministic()
+    rows = spark.range(100).select(counted("id").alias("user_id"), F.timestamp_seconds("id").alias("created_at"))
+
+    Warehouse(spark, target).replace("events", rows, LAYOUTS["events"])
+
+    assert reads.value == 100
+
+
+def test_sinks_store_and_replace_their_tables(spark, small, empty, target):
+    extracts.sink_date_partitioned(spark, small, target=target)
+    days = {order["created_at"].date().isoformat() for order in small_tables()["orders"]}
+    assert day_folders(target, "extract_orders") == sorted(days)
+
+    extracts.sink_replace(spark, empty, target=target)
+    assert day_folders(target, "extract_orders") == []
+    assert Warehouse(spark, target).read("extract_orders").count() == 0
+
+
+@pytest.mark.parametrize("name", ["dim_customers", "dim_products", "fct_orders", "fct_sessions", "kpi_summary"])
+def test_marts_are_stored_and_replaced(spark, small, messy, target, name):
+    for source in (messy, small):
+        getattr(marts, name)(spark, source, target=target)
+
+        assert_same_rows(Warehouse(spark, target).read(name), expected(name, source))
+
+
+def test_the_fact_lies_by_month(spark, small, target):
+    months = {row.order_date.replace(day=1) for row in marts.fct_order_items(spark, small, target=target).collect()}
+
+    assert {path.name for path in Path(target).glob("fct_order_items/*=*")} == {f"partition_month={m}" for m in months}
+    february = Warehouse(spark, target).read("fct_order_items", date(2024, 2, 10), date(2024, 2, 29))
+    assert {row.order_date.month for row in february.collect()} == {2}
+
+
+def test_a_write_that_fails_midway_leaves_readers_the_old_table(spark, small, target):
+    warehouse, fact = Warehouse(spark, target), marts.publish_mart_table(spark, small, target=target)
+    failing = spark.range(0, 4000, numPartitions=4).where(F.isnull(F.assert_true(F.col("id") < 3999, "disk full")))
+
+    with pytest.raises(Exception, match="disk full"):
+        warehouse.replace("fct_order_items", failing)
+
+    for rows in (fact, warehouse.read("fct_order_items"), spark.table("fct_order_items")):
+        assert_same_rows(rows, expected("fct_order_items", small))
+    assert warehouse.leftovers() == []
+
+
+def test_a_stop_between_the_two_renames_loses_no_table(spark, target, monkeypatch):
+    warehouse, move_to = Warehouse(spark, target), Folder.move_to
+    warehouse.replace("numbers", spark.range(1))
+
+    def stop_before_moving_in(folder, place):
+        if "/_incoming/" in folder.path:
+            raise InterruptedError
+        move_to(folder, place)
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(Folder, "move_to", stop_before_moving_in)
+        warehouse.replace("numbers", spark.range(2))
+
+    assert warehouse.read("numbers").count() == 2
+    assert warehouse.publish("numbers", spark.range(3)).count() == 3
+
+
+def test_a_table_from_an_earlier_run_is_retired_but_not_deleted(spark, target, monkeypatch):
+    warehouse = Warehouse(spark, target)
+    warehouse.replace("numbers", spark.range(1))
+    monkeypatch.setattr("tillworks.sources.warehouse._own_versions", set())
+
+    for size in (2, 3):
+        warehouse.replace("numbers", spark.range(size))
+
+    assert [spark.read.parquet(folder.path).count() for folder in warehouse.leftovers()] == [1]
 
 
 def test_reading_some_days_prunes_the_others(spark, small, target):

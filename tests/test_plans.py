@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import physical_plan
-from tillworks.operators.joins import left_join, lookup
+from tillworks.operators.joins import hot_keys, left_join, lookup
 from tillworks.reports.metrics import gross_profit
 from tillworks.reports.products import top_products_per_category
 from tillworks.session import configure
@@ -55,7 +55,7 @@ def test_left_join_lets_spark_split_a_key_repeated_on_the_right(spark, tiny_clus
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
     table = configure(spark).range(0, 60_000, numPartitions=8).select(key, F.xxhash64("id").alias("payload"))
     rows = spark.createDataFrame([(0,), (1,), (-1,), (None,)], "key long")
-    plain, split = rows.join(table, "key", "left"), left_join(rows, table, "key")
+    plain, split = rows.join(table, "key", "left"), left_join(rows, table, "key", [*hot_keys(table, "key"), -1])
 
     assert Counter(split.collect()) == Counter(plain.collect())
     assert ["skew=true" in physical_plan(joined) for joined in (plain, split)] == [False, True]

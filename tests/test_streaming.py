@@ -2,15 +2,16 @@
 
 import os
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.sample_shops import SMALL_PERIOD, messy_tables
-from tests.support import arrow_table, assert_same_rows, deliver, expected, rows_of
+from tests.support import arrow_table, assert_same_rows, deliver, expected, rows_of, write_source
 from tillworks.period import utc_instant
 from tillworks.sources.folders import Folder
-from tillworks.sources.increments import AppendedTable, MergedTable
+from tillworks.sources.increments import AppendedTable, IncrementalTable, MergedTable
 from tillworks.sources.warehouse import Warehouse
 from tillworks.streaming import clickstream, orders
 
@@ -51,6 +52,64 @@ def test_three_deliveries_in_no_order_with_a_crash(
     assert_same_rows(job(spark, source, target=target), expected(statement, source))
 
 
+def test_staged_events_are_not_doubled_by_a_crash_before_a_batch_is_committed(spark, tmp_path, target):
+    source, events = str(tmp_path), messy_tables()["events"]
+    for delivery in range(2):
+        deliver(source, "events", events[delivery::2])
+        clickstream.stream_stage_events(spark, source, target=target)
+    # What a crash leaves: the batch's files, but no record of it in the sink or the checkpoint.
+    for record in ("live_events/_spark_metadata", "_streams/live_events/checkpoint/commits"):
+        for name in ("1", ".1.crc"):
+            Path(target, record, name).unlink(missing_ok=name != "1")
+
+    assert_same_rows(clickstream.stream_stage_events(spark, source, target=target), expected("stg_events", source))
+
+
+@pytest.mark.parametrize(
+    ("job", "statement", "history"),
+    [
+        (clickstream.stream_hourly_traffic, "hourly_traffic", "_arrived/events"),
+        (clickstream.stream_customer_visits, "customer_visits", "customer_visits"),
+        (orders.stream_fct_order_items, "fct_order_items", "_arrived/orders"),
+    ],
+)
+def test_a_late_batch_reads_and_writes_only_its_own_partition(
+    spark, tmp_path, target, monkeypatch, job, statement, history
+):
+    source, scan, opened = write_source(tmp_path, {}), IncrementalTable._scan, set()
+
+    def deliver_months(*months):
+        rows = [{"user_id": 1, "order_id": m << 20, "created_at": utc_instant(f"2024-{m:02}-15")} for m in months]
+        for table in ("events", "orders", "order_items"):
+            deliver(source, table, [row | {"id": len(months)} for row in rows])
+
+    def spied_scan(table, schema, partitions):
+        rows = scan(table, schema, partitions)
+        if table.name == history and partitions is not None:
+            opened.update(file.split(f"/{history}/")[1].split("/")[0] for file in rows.inputFiles())
+        return rows
+
+    deliver_months(*range(1, 11))
+    job(spark, source, target=target)
+    files = set(Path(target, history).rglob("*.parquet"))
+    deliver_months(3)
+    monkeypatch.setattr(IncrementalTable, "_scan", spied_scan)
+
+    assert_same_rows(job(spark, source, target=target), expected(statement, source))
+    changed = files ^ set(Path(target, history).rglob("*.parquet"))
+    assert len(opened) == 1
+    assert {file.relative_to(Path(target, history)).parts[0] for file in changed} == opened
+
+
+def test_late_event_finds_a_visit_that_began_days_before(spark, tmp_path, target):
+    start = utc_instant("2024-03-01")
+    for minutes in (range(0, 6000, 30), [5000, 6000]):
+        deliver(tmp_path, "events", [{"user_id": 1, "created_at": start + timedelta(minutes=m)} for m in minutes])
+        [visit] = rows_of(clickstream.stream_customer_visits(spark, str(tmp_path), target=target))
+
+    assert (visit["event_count"], visit["ended_at"] - start) == (202, timedelta(minutes=6000))
+
+
 def test_late_event_unites_two_visits_across_a_month_end(spark, tmp_path, target):
     def visits_after(*minutes):
         times = [midnight + timedelta(minutes=minute) for minute in minutes]

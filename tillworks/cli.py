@@ -8,10 +8,12 @@ from pyspark.sql import SparkSession
 
 from tillworks.jobs import all_jobs
 from tillworks.models.facts import FACT
+from tillworks.models.staging import REAL_CLOCK
 from tillworks.period import DEFAULT_PERIOD, Period, utc_instant
-from tillworks.plans.build import build_warehouse
+from tillworks.plans.build import Build
 from tillworks.quality.declared import BLOCKING_CHECKS
 from tillworks.session import start_session
+from tillworks.sources.tables import in_catalog
 from tillworks.sources.warehouse import Warehouse
 
 BLOCKED_EXIT_CODE = 3
@@ -27,10 +29,10 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
 
     build = commands.add_parser("build", help="load, stage, check and store the revenue fact")
-    build.add_argument("--source", required=True, help="folder of the src_*.parquet tables")
+    build.add_argument("--source", required=True, help="folder of the src_*.parquet tables, or catalog:<schema>")
     build.add_argument("--target", required=True, help="folder of the warehouse")
     build.add_argument("--cutoff", type=utc_instant, default=DEFAULT_PERIOD.cutoff, help="start of the history, UTC")
-    build.add_argument("--as-of", type=utc_instant, help="the moment taken as now, UTC (default: now)")
+    build.add_argument("--as-of", type=utc_instant, help="the moment taken as now, UTC (default: the clock)")
     build.add_argument("--no-gate", action="store_true", help="publish the fact even if checks on its inputs fail")
     build.add_argument("--resume", action="store_true", help="keep the tables finished for this source and period")
     build.add_argument("--schema", help="existing catalog schema in which to publish the views and the fact")
@@ -45,6 +47,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help="new folder for the whole result as Parquet (default: show its first rows)")
     run.set_defaults(command=_run)
 
+    leftovers = commands.add_parser("leftovers", help="list the old table versions that may be deleted")
+    leftovers.add_argument("--target", required=True, help="folder of the warehouse")
+    leftovers.set_defaults(command=_list_leftovers)
+
     commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)
     return parser
 
@@ -54,16 +60,8 @@ def _build(arguments: argparse.Namespace) -> int:
         raise SystemExit("--resume needs the --as-of that the stopped build printed")
     period = Period.of(arguments.cutoff, arguments.as_of)
     print(f"Building from {period.cutoff.isoformat()} as of {period.as_of.isoformat()}", flush=True)
-    outcome = build_warehouse(
-        start_session(),
-        arguments.source,
-        arguments.target,
-        period.cutoff,
-        period.as_of,
-        gated=not arguments.no_gate,
-        resume=arguments.resume,
-        schema=arguments.schema,
-    )
+    build = Build(start_session(), arguments.source, arguments.target, period, arguments.resume)
+    outcome = build.run(not arguments.no_gate, arguments.schema, clock=None if arguments.as_of else REAL_CLOCK)
     print(f"{len(outcome.failed())} of {len(outcome.failures)} checks failed")
     for check in outcome.failed():
         print(f"  {check}: {outcome.failures[check]}{' (blocking)' if check in BLOCKING_CHECKS else ''}")
@@ -76,7 +74,8 @@ def _build(arguments: argparse.Namespace) -> int:
 
 
 def _period(spark: SparkSession, arguments: argparse.Namespace) -> Period:
-    built = Warehouse.exists(spark, arguments.source) and Warehouse(spark, arguments.source).labels(FACT)
+    is_warehouse = not in_catalog(arguments.source) and Warehouse.exists(spark, arguments.source)
+    built = is_warehouse and Warehouse(spark, arguments.source).labels(FACT)
     default = Period.of(built["cutoff"], built["as_of"]) if built else DEFAULT_PERIOD
     return Period.of(arguments.cutoff or default.cutoff, arguments.as_of or default.as_of)
 
@@ -100,6 +99,15 @@ def _run(arguments: argparse.Namespace) -> int:
     return 0
 
 
+def _list_leftovers(arguments: argparse.Namespace) -> int:
+    spark = start_session()
+    if not Warehouse.exists(spark, arguments.target):
+        raise SystemExit(f"{arguments.target} is no warehouse")
+    for folder in Warehouse(spark, arguments.target).leftovers():
+        print(folder.path)
+    return 0
+
+
 def _list_jobs(arguments: argparse.Namespace) -> int:
     module = None
     for name, job in all_jobs().items():

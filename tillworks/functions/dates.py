@@ -19,6 +19,11 @@ def shifted(instant: Column | str, by: timedelta) -> Column:
     return F.timestamp_micros(F.unix_micros(instant) + by // timedelta(microseconds=1))
 
 
+def taken_as_utc(zoneless: Column | str) -> Column:
+    """The instant of a timestamp that has no zone. A cast would read it in the session's zone."""
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ '1970-01-01'"), zoneless))
+
+
 def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(time_slot(instant, DAY_SECONDS).cast("int"))
 

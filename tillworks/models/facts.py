@@ -3,6 +3,8 @@
 Repeated ids are not repaired here. They multiply rows, which the checks and audits then report.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,21 +13,24 @@ from tillworks.models.metrics import summarise
 from tillworks.operators.joins import left_join, narrowed
 from tillworks.operators.rows import one_per_key
 from tillworks.sources.scratch import checkpointed
+from tillworks.sources.warehouse import Layout
 
 FACT = "fct_order_items"
+FACT_LAYOUT = Layout(monthly_by="order_date")
 INCREMENTAL_FACT = "fct_order_items_incremental"
 SALE = ("order_item_id", "order_id", "customer_id", "product_id", "order_date", "status", "sale_price", "product_cost")
 OUTCOME_TIMES = ("shipped_at", "delivered_at", "returned_at")
 
 
-def attach_cost(lines: DataFrame, units: DataFrame) -> DataFrame:
+def attach_cost(lines: DataFrame, units: DataFrame, hot_units: Sequence[int] = ()) -> DataFrame:
     """Give each staged line the cost of the physical unit that was sold.
 
     A line whose unit is missing keeps its revenue and gets a null cost. Neither zero nor the
-    catalogue cost stands in, so that the gap stays visible.
+    catalogue cost stands in, so that the gap stays visible. ``hot_units`` are ids that much of the
+    stock shares; naming them changes the plan, never the result.
     """
     costs = units.select("inventory_item_id", F.col("cost").alias("product_cost"))
-    return left_join(lines, costs, "inventory_item_id")
+    return left_join(lines, costs, "inventory_item_id", hot_units)
 
 
 def attach_order(lines: DataFrame, orders: DataFrame) -> DataFrame:
@@ -52,17 +57,22 @@ def add_measures(sales: DataFrame) -> DataFrame:
     )
 
 
-def revenue_fact(lines: DataFrame, units: DataFrame, orders: DataFrame) -> DataFrame:
+def revenue_fact(lines: DataFrame, units: DataFrame, orders: DataFrame, hot_units: Sequence[int] = ()) -> DataFrame:
     """Build the fact from staged lines, stock units and orders.
 
     All three grow with trade, so none is hinted for broadcast. Orders are joined last, which leaves
     the fact partitioned by order for the many reports that count or total orders.
     """
-    return add_measures(attach_order(attach_cost(lines, units), orders))
+    return add_measures(attach_order(attach_cost(lines, units, hot_units), orders))
 
 
 def fact_of_new_rows(
-    old_lines: DataFrame, new_lines: DataFrame, old_orders: DataFrame, new_orders: DataFrame, units: DataFrame
+    old_lines: DataFrame,
+    new_lines: DataFrame,
+    old_orders: DataFrame,
+    new_orders: DataFrame,
+    units: DataFrame,
+    hot_units: Sequence[int] = (),
 ) -> DataFrame:
     """The rows that new lines and new orders add to the fact of the old ones.
 
@@ -71,8 +81,13 @@ def fact_of_new_rows(
     """
     arrived = attach_order(new_lines, narrowed(old_orders, new_lines, "order_id").unionByName(new_orders))
     waited = attach_order(narrowed(old_lines, new_orders, "order_id"), new_orders)
-    sales = checkpointed(arrived.unionByName(waited))
-    return add_measures(attach_cost(sales, narrowed(units, sales, "inventory_item_id")))
+    return fact_of_few(arrived.unionByName(waited), units, hot_units)
+
+
+def fact_of_few(sales: DataFrame, units: DataFrame, hot_units: Sequence[int] = ()) -> DataFrame:
+    """The fact rows of some lines that have their order attached, reading only the stock that they name."""
+    sales = checkpointed(sales)
+    return add_measures(attach_cost(sales, narrowed(units, sales, "inventory_item_id"), hot_units))
 
 
 def order_fact(orders: DataFrame, fact: DataFrame) -> DataFrame:

@@ -11,12 +11,15 @@ from tillworks.models.facts import FACT, INCREMENTAL_FACT, revenue_fact
 from tillworks.models.raw import FACT_TABLES, in_scope, raw_name
 from tillworks.models.sessions import session_fact
 from tillworks.models.staging import STAGING
+from tillworks.operators.joins import hot_keys
 from tillworks.period import Period, utc_instant
 from tillworks.session import configure
 from tillworks.sources.increments import AppendedTable
-from tillworks.sources.tables import read_source
+from tillworks.sources.tables import in_catalog, read_source
 from tillworks.sources.warehouse import Warehouse
 
+CUSTOMERS, PRODUCTS, SESSIONS = "dim_customers", "dim_products", "fct_sessions"
+
 
 def period_labels(period: Period) -> dict[str, str]:
     """The parameters on which the rows of a stored mart depend."""
@@ -48,7 +51,16 @@ class Shop(ABC):
 
     @cached_property
     def fact(self) -> DataFrame:
-        return revenue_fact(self.lines, self.staged("inventory_items"), self.staged("orders"))
+        return revenue_fact(self.lines, self.staged("inventory_items"), self.staged("orders"), self.hot_units)
+
+    @cached_property
+    def hot_units(self) -> list[int]:
+        """The ids that so many stock units share that their join has to be split."""
+        return hot_keys(self.raw("inventory_items"), "id")
+
+    def load_of(self, table: str) -> str | None:
+        """For a stored raw table, an id that changes whenever its rows may have."""
+        return None
 
     @cached_property
     def customers(self) -> DataFrame:
@@ -65,7 +77,7 @@ class Shop(ABC):
 
 
 class SourceShop(Shop):
-    """The models straight over a folder of source tables. Nothing is stored or cached."""
+    """The models straight over the source tables of a folder or a catalog schema. Nothing is stored or cached."""
 
     def __init__(self, spark: SparkSession, folder: str, period: Period) -> None:
         super().__init__(spark, period)
@@ -90,7 +102,8 @@ class StoredShop(Shop):
     """The models over a warehouse, whose raw tables and fact are read instead of derived.
 
     The raw tables serve any period from their cutoff on, and only its days are scanned. The fact
-    serves only the period that it was built for.
+    serves only the period that it was built for. Sessions and dimensions are read too, if they
+    were stored from the raw tables as they now stand.
     """
 
     def __init__(self, warehouse: Warehouse, period: Period) -> None:
@@ -118,6 +131,31 @@ class StoredShop(Shop):
             self._staged[table] = model.apply(rows, self.period.as_of)
         return self._staged[table]
 
+    def load_of(self, table: str) -> str | None:
+        load_id = (self.warehouse.labels(raw_name(table)) or {}).get("load_id")
+        return load_id and f"{load_id}.{self.warehouse.rewrites(raw_name(table))}"
+
+    def _mart(self, name: str, table: str, **labels: str) -> DataFrame | None:
+        """A stored mart, unless the raw table that it was made from has changed since."""
+        load = self.load_of(table)
+        return self.warehouse.read(name) if load and self.warehouse.holds(name, load_id=load, **labels) else None
+
+    @cached_property
+    def hot_units(self) -> list[int]:
+        return (self.warehouse.labels(raw_name("inventory_items")) or {}).get("hot_ids", [])
+
+    @cached_property
+    def customers(self) -> DataFrame:
+        return (self._mart(CUSTOMERS, "users") or super().customers).drop("email_hash")
+
+    @cached_property
+    def products(self) -> DataFrame:
+        return (self._mart(PRODUCTS, "products") or super().products).drop("distribution_center_name")
+
+    @cached_property
+    def sessions(self) -> DataFrame:
+        return self._mart(SESSIONS, "events", **period_labels(self.period)) or super().sessions
+
     @cached_property
     def fact(self) -> DataFrame:
         """The fact that was built for the period or, failing that, the one that was advanced to it."""
@@ -132,6 +170,6 @@ class StoredShop(Shop):
 
 def open_shop(spark: SparkSession, folder: str, period: Period) -> Shop:
     """The models over a built warehouse if the folder is one, else over the source tables in it."""
-    if Warehouse.exists(spark, folder):
+    if not in_catalog(folder) and Warehouse.exists(spark, folder):
         return StoredShop(Warehouse(spark, folder), period)
     return SourceShop(spark, folder, period)

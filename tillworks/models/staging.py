@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 
 from tillworks.operators.rows import not_future
 
+REAL_CLOCK = "current_timestamp()"
+
 
 @dataclass(frozen=True)
 class StagingModel:
@@ -35,9 +37,9 @@ class StagingModel:
         """Stage a raw table or a stream of its rows."""
         return self.project(not_future(raw, "created_at", as_of) if self.past_only else raw)
 
-    def view_query(self, raw: str, as_of: datetime | None) -> str:
-        """The model as SQL over the relation ``raw``. Without ``as_of``, each query reads the clock."""
-        now = "current_timestamp()" if as_of is None else f"TIMESTAMP_LTZ '{as_of.isoformat()}'"
+    def view_query(self, raw: str, as_of: datetime | None, clock: str = REAL_CLOCK) -> str:
+        """The model as SQL over the relation ``raw``. Without ``as_of``, each query evaluates ``clock``."""
+        now = clock if as_of is None else f"TIMESTAMP_LTZ '{as_of.isoformat()}'"
         query = f"SELECT {', '.join(self.select_list())} FROM {raw}"
         return f"{query} WHERE created_at < {now}" if self.past_only else query
 

@@ -5,11 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.operators.rows import union_all
+
 # Frames of one or two numeric columns are broadcast up to this many counted rows, some tens of megabytes.
 MAX_BROADCAST_ROWS = 1_000_000
 # A table of at most this size, or a key with at most this many rows, is no burden for one task.
 ONE_TASK_BYTES = 256 * 1024**2
 ONE_TASK_ROWS = 10_000_000
+# A key with that many rows has about this many in the sample that looks for it.
+SAMPLED_ROWS = 100
+
+_known_hot_keys: dict[tuple[int, int], list[int]] = {}
 
 
 def unpartitioned(key: str) -> Column:
@@ -28,25 +34,39 @@ def lookup(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str
     return rows.join(table.withColumns({name: unpartitioned(name) for name in names}), names, how)
 
 
-def left_join(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """A left join that stays balanced even if a key is repeated through much of the right-hand table.
+def hot_keys(table: DataFrame, key: str) -> list[int]:
+    """The values of an integer key that have too many rows for one task.
+
+    They are counted in a sample, which is enough, since they only steer a plan. So the answer for
+    a table of the same definition and size is remembered, too.
+    """
+    size = estimated_bytes(table)
+    if size <= ONE_TASK_BYTES:
+        return []
+    keys = table.select(key).dropna()
+    identity = keys.semanticHash(), size
+    if identity not in _known_hot_keys:
+        counts = keys.sample(SAMPLED_ROWS / ONE_TASK_ROWS, seed=0).groupBy(key).count()
+        _known_hot_keys[identity] = [row[0] for row in counts.where(F.col("count") > SAMPLED_ROWS).collect()]
+    return _known_hot_keys[identity]
+
+
+def left_join(rows: DataFrame, table: DataFrame, key: str, hot: Sequence[int]) -> DataFrame:
+    """A left join that stays balanced even if the ``hot`` keys are repeated through much of the right-hand table.
 
     Adaptive execution splits a hot key on either side of an inner join, but only on the left of a
-    left join. So a sketch of a large table's keys finds its hot ones. These are sure to match, and
-    can go through an inner join.
+    left join. So the hot keys go through an inner join, and an anti join keeps their rows if they
+    turn out to have no match.
     """
-    hot = []
-    if _estimated_bytes(table) > ONE_TASK_BYTES:
-        commonest = table.where(F.isnotnull(key)).agg(F.expr(f"approx_top_k(`{key}`, 1000, 1000)")).first()[0]
-        hot = [value for value, count in commonest if count > ONE_TASK_ROWS]
     if not hot:
         return rows.join(table, key, "left")
-    is_hot = F.col(key).isin(hot)
+    is_hot = F.col(key).isin(*hot)
     others = rows.where(F.isnull(key) | ~is_hot).join(table.where(~is_hot), key, "left")
-    return others.unionByName(rows.where(is_hot).join(table.where(is_hot), key))
+    unmatched = lookup(rows.where(is_hot), table.where(is_hot).select(key).distinct(), key, "left_anti")
+    return union_all([others, rows.where(is_hot).join(table.where(is_hot), key), unmatched])
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
+def estimated_bytes(rows: DataFrame) -> int:
     """The planner's estimate from the sizes of the files, which costs no job."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
@@ -59,12 +79,13 @@ def with_parent(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
 def narrowed(history: DataFrame, arrivals: DataFrame, key: str) -> DataFrame:
     """Thin out a long history ahead of its join with a few arrivals on an integer key. No match is lost.
 
-    The range of the arriving keys reaches the scan, where it skips the files of older ids. If the
-    arrivals are counted to be few, their keys are broadcast too, and only matches get shuffled.
+    The range of the arriving keys reaches the scan, where it skips the files of older ids. The
+    keys are broadcast too, so that only matches get shuffled. If they are counted to be too many,
+    their range is cut into about a million stretches, and those that they touch stand in for them.
     """
     count, lowest, highest = arrivals.agg(F.count(key), F.min(key), F.max(key)).first()
     in_range = history.where(F.col(key).between(lowest, highest))
-    if count > MAX_BROADCAST_ROWS:
-        return in_range
-    wanted = F.broadcast(arrivals.select(F.col(key).alias("wanted_key")))
-    return in_range.join(wanted, F.col(key) == F.col("wanted_key"), "left_semi")
+    coarseness = 0 if count <= MAX_BROADCAST_ROWS else ((highest - lowest) // MAX_BROADCAST_ROWS).bit_length()
+    stretch = F.shiftright(key, coarseness)
+    wanted = arrivals.select(stretch.alias("wanted"))
+    return in_range.join(F.broadcast(wanted.distinct() if coarseness else wanted), stretch == wanted["wanted"], "semi")

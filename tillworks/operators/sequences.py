@@ -40,6 +40,10 @@ def min_before(column: Column | str) -> Running:
     return Running(column, F.min, F.least)
 
 
+def max_before(column: Column | str) -> Running:
+    return Running(column, F.max, F.greatest)
+
+
 def min_after(column: Column | str) -> Running:
     return Running(column, F.min, F.least, ahead=True)
 

@@ -5,19 +5,22 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillworks.models.facts import FACT, revenue_fact
+from tillworks.models.facts import FACT, FACT_LAYOUT, revenue_fact
 from tillworks.models.metrics import summarise
 from tillworks.models.raw import raw_name
 from tillworks.models.shop import SourceShop, StoredShop
+from tillworks.models.staging import REAL_CLOCK
 from tillworks.operators.checks import Check, check_report
-from tillworks.operators.rows import literal_rows
+from tillworks.operators.rows import literal_rows, union_all
 from tillworks.period import DEFAULT_PERIOD, Instant, Period
 from tillworks.plans.load import load_raw, run_labels
 from tillworks.plans.marts import create_fact_view
 from tillworks.plans.stage import create_staging_views
-from tillworks.quality.declared import ALL_CHECKS, BLOCKING_CHECKS, MART_CHECKS, STAGING_CHECKS
-from tillworks.sources.tables import TABLES
+from tillworks.quality.declared import ALL_CHECKS, BLOCKING_CHECKS, KEYS, MART_CHECKS, STAGING_CHECKS
+from tillworks.sources.tables import IN_CATALOG, SOURCE_KEYS, TABLES
+from tillworks.sources.views import register_table
 from tillworks.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -81,20 +84,25 @@ class Build:
 
     def store_fact(self) -> None:
         """Build the fact from the raw tables, unless the one kept was built from these very loads."""
-        loads = [self.warehouse.labels(raw_name(table))["load_id"] for table in FACT_INPUTS]
+        loads = list(map(self.stored.load_of, FACT_INPUTS))
         if FACT not in self.kept or not self.warehouse.holds(FACT, loads=loads):
-            fact = revenue_fact(*map(self.stored.staged, FACT_INPUTS))
-            self.warehouse.replace(FACT, fact, **run_labels(self.shop), attempt=self.attempt, loads=loads)
+            fact = revenue_fact(*map(self.stored.staged, FACT_INPUTS), self.stored.hot_units)
+            self.warehouse.replace(FACT, fact, FACT_LAYOUT, **run_labels(self.shop), attempt=self.attempt, loads=loads)
 
-    def run(self, gated: bool, schema: str | None = None) -> BuildOutcome:
-        """Take all steps. Without a gate nothing waits for the staging checks, so all checks share one pass."""
+    def run(self, gated: bool, schema: str | None = None, clock: str | None = None) -> BuildOutcome:
+        """Take all steps. Without a gate nothing waits for the staging checks, so all checks share one pass.
+
+        The views stay at the build's ``as_of`` unless they are given a ``clock`` to follow.
+        """
         self.load()
-        create_staging_views(self.warehouse, self.shop.period.as_of, schema)
+        create_staging_views(self.warehouse, None if clock else self.shop.period.as_of, schema, clock or REAL_CLOCK)
         failures = self.check(STAGING_CHECKS) if gated else {}
         published = not any(failures.get(check) for check in BLOCKING_CHECKS)
         if published:
             self.store_fact()
+        if self.warehouse.holds(FACT):
             create_fact_view(self.warehouse, schema)
+        if published:
             failures |= self.check(MART_CHECKS if gated else ALL_CHECKS)
         self._record(failures)
         return BuildOutcome(self.warehouse, self.shop.period, published, failures)
@@ -116,8 +124,13 @@ def build_warehouse(
     gated: bool = True,
     resume: bool = False,
     schema: str | None = None,
+    clock: str = REAL_CLOCK,
 ) -> BuildOutcome:
-    """Build the warehouse at ``target`` from the source tables. ``as_of`` defaults to now.
+    """Build the warehouse at ``target`` from the source tables of a folder, or of ``catalog:<schema>``.
+
+    Without ``as_of`` the build reads the SQL expression ``clock`` once and uses that instant
+    throughout, but leaves views that read it at every query. Future-dated rows then appear in
+    them as their time passes, while the stored fact stays as it was built.
 
     The results of all checks that ran are stored in ``check_results``. In a gated build, a failed
     check on the fact's inputs keeps the new fact from being written, and readers go on seeing the
@@ -125,7 +138,41 @@ def build_warehouse(
 
     SQL finds the staging views and the fact in the catalog ``schema``, or else in this session only.
     """
-    return Build(spark, source, target, Period.of(cutoff, as_of), resume).run(gated, schema)
+    period = Period.of(cutoff, as_of or spark.sql(f"SELECT {clock}").toArrow()[0][0].as_py())
+    return Build(spark, source, target, period, resume).run(gated, schema, None if as_of else clock)
+
+
+def build_in_catalog(
+    spark: SparkSession,
+    source_schema: str,
+    target_schema: str,
+    period: Period = DEFAULT_PERIOD,
+    target: str | None = None,
+) -> DataFrame:
+    """Build from the tables of one catalog schema and publish every layer in another, with no check blocking.
+
+    The raw tables and the fact become tables there, whose files lie in the warehouse at ``target``.
+    Returns the rows and distinct keys that SQL readers find under each of the fifteen names.
+    """
+    build = Build(spark, IN_CATALOG + source_schema, target, period)
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {target_schema}")
+    build.run(gated=False, schema=target_schema)
+    raw_keys = {raw_name(table): key for table, key in SOURCE_KEYS.items()}
+
+    def published(name: str) -> DataFrame:
+        layer = "raw" if name in raw_keys else "mart" if name == FACT else "staging"
+        if layer != "staging":
+            register_table(build.warehouse, name, target_schema)
+        is_view = spark.catalog.getTable(f"{target_schema}.{name}").tableType == "VIEW"
+        return spark.table(f"{target_schema}.{name}").agg(
+            F.lit(name).alias("relation_name"),
+            F.lit(layer).alias("layer"),
+            F.lit(is_view).alias("is_view"),
+            F.count("*").alias("row_count"),
+            F.count_distinct((raw_keys | KEYS)[name]).alias("key_count"),
+        )
+
+    return union_all(in_parallel(spark, published, raw_keys | KEYS))
 
 
 def source_to_kpis(

@@ -8,9 +8,8 @@ from tillworks.models.shop import SourceShop
 from tillworks.models.staging import StagingModel
 from tillworks.operators.rows import not_future, since
 from tillworks.period import DEFAULT_PERIOD, Period
-from tillworks.sources.folders import Folder
-from tillworks.sources.tables import read_source, source_path
-from tillworks.sources.warehouse import UNSORTED, Layout, Warehouse
+from tillworks.sources.tables import read_source, source_bytes
+from tillworks.sources.warehouse import UNSORTED, Layout, Warehouse, on_all_cores
 
 
 def source_scan(spark: SparkSession, source: str, table: str = "order_items") -> DataFrame:
@@ -51,7 +50,8 @@ def minimise_pii(
 def _copy(spark: SparkSession, source: str, table: str, layout: Layout, target: str | None) -> DataFrame:
     warehouse, name = Warehouse(spark, target), f"extract_{table}"
     rows = read_source(spark, source, table)
-    warehouse.replace(name, rows, layout, Folder(spark, source_path(source, table)).size_bytes())
+    with on_all_cores(spark):
+        warehouse.replace(name, rows, layout, source_bytes(rows))
     return warehouse.read(name)
 
 
@@ -70,5 +70,5 @@ def sink_date_partitioned(
 def sink_clustered(
     spark: SparkSession, source: str, table: str = "order_items", key: str = "order_id", target: str | None = None
 ) -> DataFrame:
-    """Store a whole source table in sorted ranges of a key, so that a search for one key skips most files."""
+    """Store a whole source table with each key's rows together in sorted files, so that a search skips most pages."""
     return _copy(spark, source, table, Layout(clustered_by=key), target)

@@ -34,7 +34,8 @@ def order_totals(warehouse: Warehouse) -> MergedTable:
     return MergedTable(warehouse, "order_totals", partition="order_month")
 
 
-def _reached(table: IncrementalTable, period: Period) -> datetime | None:
+def as_of_reached(table: IncrementalTable, period: Period) -> datetime | None:
+    """How far a table has come; None before its first run."""
     labels = table.labels()
     if not labels:
         return None
@@ -47,15 +48,16 @@ def newly_due(shop: Shop, reached: datetime | None) -> DataFrame:
     """The rows of the shop's fact that a fact built at ``reached`` did not yet hold."""
     lines, units, orders = shop.lines, shop.staged("inventory_items"), shop.staged("orders")
     if reached is None:
-        return revenue_fact(lines, units, orders)
+        return revenue_fact(lines, units, orders, shop.hot_units)
     new = F.col("ordered_at") >= reached
-    return fact_of_new_rows(lines.where(~new), lines.where(new), orders.where(~new), orders.where(new), units)
+    old_and_new = lines.where(~new), lines.where(new), orders.where(~new), orders.where(new)
+    return fact_of_new_rows(*old_and_new, units, shop.hot_units)
 
 
 def advance_fact(shop: Shop, warehouse: Warehouse) -> None:
     """Add the newly due rows to the incremental fact, marked with the ``loaded_as_of`` that brought them."""
     table = incremental_fact(warehouse)
-    reached = _reached(table, shop.period)
+    reached = as_of_reached(table, shop.period)
     if reached is None or reached < shop.period.as_of:
         rows = newly_due(shop, reached).withColumn("loaded_as_of", F.lit(shop.period.today))
         table.append(table.next_run, rows, **period_labels(shop.period))
@@ -65,7 +67,7 @@ def advance_order_totals(shop: Shop, warehouse: Warehouse) -> None:
     """Insert the totals of new orders, and add late lines to the totals of old ones."""
     table = order_totals(warehouse)
     table.finish_saved_run()
-    reached = _reached(table, shop.period)
+    reached = as_of_reached(table, shop.period)
     if reached is None or reached < shop.period.as_of:
         totals = ("items_sold", "gross_revenue", "net_revenue")
         changes = (

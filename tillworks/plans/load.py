@@ -14,14 +14,13 @@ from pyspark.sql import functions as F
 from tillworks.functions.dates import utc_date
 from tillworks.models.raw import FACT_TABLES, LAYOUTS, raw_name
 from tillworks.models.shop import SourceShop, period_labels
-from tillworks.operators.joins import lookup
+from tillworks.operators.joins import hot_keys, lookup
 from tillworks.operators.rows import labelled, union_all
 from tillworks.period import DEFAULT_PERIOD, Period
 from tillworks.session import in_parallel
-from tillworks.sources.folders import Folder
 from tillworks.sources.scratch import checkpointed
-from tillworks.sources.tables import TABLES, source_path
-from tillworks.sources.warehouse import Warehouse
+from tillworks.sources.tables import TABLES, source_bytes
+from tillworks.sources.warehouse import Warehouse, on_all_cores
 
 
 def run_labels(shop: SourceShop) -> dict[str, str]:
@@ -39,10 +38,17 @@ def load_raw(shop: SourceShop, warehouse: Warehouse, tables: Sequence[str] = TAB
     labels = {**run_labels(shop), "load_id": uuid.uuid4().hex, **labels}
 
     def load(table: str) -> None:
-        source_bytes = Folder(shop.spark, source_path(shop.folder, table)).size_bytes()
-        warehouse.replace(raw_name(table), rows[table], LAYOUTS[table], source_bytes, **labels)
+        size = source_bytes(shop.source(table))
+        # Repeated stock ids are looked for once, here, for all the joins that will attach costs.
+        measure = _hot_ids if table == "inventory_items" else None
+        warehouse.replace(raw_name(table), rows[table], LAYOUTS[table], size, measure, **labels)
 
-    in_parallel(shop.spark, load, tables)
+    with on_all_cores(shop.spark):
+        in_parallel(shop.spark, load, tables)
+
+
+def _hot_ids(stored: DataFrame) -> dict[str, list[int]]:
+    return {"hot_ids": hot_keys(stored, "id")}
 
 
 def ingest_table(

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.models.dimensions import customer_dimension, with_center_name
-from tillworks.models.facts import FACT, OUTCOME_TIMES, SALE, attach_cost, attach_order, order_fact
+from tillworks.models.facts import FACT, FACT_LAYOUT, OUTCOME_TIMES, SALE, attach_cost, attach_order, order_fact
 from tillworks.models.metrics import summarise
-from tillworks.models.shop import open_shop, period_labels
+from tillworks.models.shop import CUSTOMERS, PRODUCTS, SESSIONS, open_shop, period_labels
 from tillworks.period import DEFAULT_PERIOD, Period
 from tillworks.sources.views import create_view
 from tillworks.sources.warehouse import Warehouse
@@ -19,7 +19,7 @@ from tillworks.sources.warehouse import Warehouse
 def int_order_items_costed(spark: SparkSession, source: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Every staged order line with the cost of the unit sold. No line is lost for lack of a unit."""
     shop = open_shop(spark, source, period)
-    return attach_cost(shop.staged("order_items"), shop.staged("inventory_items")).select(
+    return attach_cost(shop.staged("order_items"), shop.staged("inventory_items"), shop.hot_units).select(
         "order_item_id",
         "order_id",
         "product_id",
@@ -35,7 +35,7 @@ def int_order_items_costed(spark: SparkSession, source: str, period: Period = DE
 def attach_order_context(spark: SparkSession, source: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Costed lines with their order's customer and date, still with the timestamps that the fact drops."""
     shop = open_shop(spark, source, period)
-    costed = attach_cost(shop.lines, shop.staged("inventory_items"))
+    costed = attach_cost(shop.lines, shop.staged("inventory_items"), shop.hot_units)
     return attach_order(costed, shop.staged("orders")).select(*SALE, *OUTCOME_TIMES)
 
 
@@ -43,12 +43,14 @@ def fct_order_items(
     spark: SparkSession, source: str, period: Period = DEFAULT_PERIOD, target: str | None = None
 ) -> DataFrame:
     """Store the revenue fact: each order line with customer, date, cost, profit, outcome and durations."""
-    return Warehouse(spark, target).publish(FACT, open_shop(spark, source, period).fact, **period_labels(period))
+    fact = open_shop(spark, source, period).fact
+    return Warehouse(spark, target).publish(FACT, fact, FACT_LAYOUT, **period_labels(period))
 
 
 def create_fact_view(warehouse: Warehouse, schema: str | None = None) -> str:
     """Let SQL find the stored revenue fact by name, in a catalog ``schema`` or else in the session."""
-    return create_view(warehouse.spark, FACT, f"SELECT * FROM {warehouse.sql_relation(FACT)}", schema)
+    columns = ", ".join(warehouse.schema(FACT).names)
+    return create_view(warehouse.spark, FACT, f"SELECT {columns} FROM {warehouse.sql_relation(FACT)}", schema)
 
 
 def publish_mart_table(
@@ -73,21 +75,23 @@ def fct_sessions(
     spark: SparkSession, source: str, period: Period = DEFAULT_PERIOD, target: str | None = None
 ) -> DataFrame:
     """Store one row for each visit, with its customer, entry point, length and outcome."""
-    sessions = open_shop(spark, source, period).sessions
-    return Warehouse(spark, target).publish("fct_sessions", sessions, **period_labels(period))
+    shop = open_shop(spark, source, period)
+    labels = {"load_id": shop.load_of("events"), **period_labels(period)}
+    return Warehouse(spark, target).publish(SESSIONS, shop.sessions, **labels)
 
 
 def dim_customers(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the customer dimension: one pseudonymised row for each customer."""
-    customers = customer_dimension(open_shop(spark, source, DEFAULT_PERIOD).staged("users"))
-    return Warehouse(spark, target).publish("dim_customers", customers)
+    shop = open_shop(spark, source, DEFAULT_PERIOD)
+    customers = customer_dimension(shop.staged("users"))
+    return Warehouse(spark, target).publish(CUSTOMERS, customers, load_id=shop.load_of("users"))
 
 
 def dim_products(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the product dimension: one row for each product, with the name of its warehouse."""
     shop = open_shop(spark, source, DEFAULT_PERIOD)
     products = with_center_name(shop.products, shop.staged("distribution_centers"))
-    return Warehouse(spark, target).publish("dim_products", products)
+    return Warehouse(spark, target).publish(PRODUCTS, products, load_id=shop.load_of("products"))
 
 
 def kpi_summary(

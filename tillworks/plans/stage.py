@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.models.raw import raw_name
 from tillworks.models.shop import SourceShop, open_shop
-from tillworks.models.staging import STAGING, staged_name
+from tillworks.models.staging import REAL_CLOCK, STAGING, staged_name
 from tillworks.operators.profiles import fill_counts
 from tillworks.operators.rows import labelled
 from tillworks.period import DEFAULT_PERIOD, Period
@@ -56,14 +56,16 @@ def stg_distribution_centers(spark: SparkSession, source: str, target: str | Non
     return STAGING["distribution_centers"].project(ingest_distribution_centers(spark, source, target))
 
 
-def create_staging_views(warehouse: Warehouse, as_of: datetime | None = None, schema: str | None = None) -> list[str]:
+def create_staging_views(
+    warehouse: Warehouse, as_of: datetime | None = None, schema: str | None = None, clock: str = REAL_CLOCK
+) -> list[str]:
     """Publish each staging model as a view over its raw table, in a catalog ``schema`` or else in the session.
 
-    Without ``as_of`` the views hide the rows that are future at the time of each query.
+    Without ``as_of`` the views hide the rows that are future at each query, by the SQL expression ``clock``.
     """
 
     def create(table: str) -> str:
-        query = STAGING[table].view_query(warehouse.sql_relation(raw_name(table)), as_of)
+        query = STAGING[table].view_query(warehouse.sql_relation(raw_name(table)), as_of, clock)
         return create_view(warehouse.spark, staged_name(table), query, schema)
 
     return in_parallel(warehouse.spark, create, STAGING)

@@ -1,13 +1,20 @@
 """Audits of the way from order lines to the revenue fact: what is lost, multiplied, uncosted or contradictory."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import utc_month
+from tillworks.models.changes import ChangedShop
+from tillworks.models.metrics import KEPT, order_month
 from tillworks.models.shop import SourceShop, open_shop
-from tillworks.operators.joins import lookup
+from tillworks.operators.joins import lookup, with_parent
+from tillworks.operators.rows import labelled
 from tillworks.period import DEFAULT_PERIOD, Period
 
+SIDES = ("before", "after")
+
 
 def _with_costed_rows(lines: DataFrame, units: DataFrame) -> DataFrame:
     """Add the number of rows that attaching costs makes of each line, without making them."""
@@ -147,25 +154,65 @@ def audit_declared_line_counts(spark: SparkSession, source: str, period: Period
     """The order headers that declare more or fewer lines than the raw layer holds for them.
 
     A line that the source never delivered breaks no check, so this is the only trace of its revenue.
-    Future lines count, because a header announces those too.
+    Future lines count, because a header announces those too. Exact copies of a line are among the
+    ``loaded_lines``, but the header is compared with the ``distinct_lines``.
     """
     shop = open_shop(spark, source, period)
-    loaded = shop.raw("order_items").groupBy("order_id").agg(F.count("*").alias("loaded_lines"))
+    lines = shop.raw("order_items")
+    loaded = (
+        lines.groupBy(lines.columns)
+        .agg(F.count("*").alias("copies"))
+        .groupBy("order_id")
+        .agg(F.sum("copies").alias("loaded_lines"), F.count("*").alias("distinct_lines"))
+    )
     declared = shop.staged("orders").select("order_id", F.col("item_count").alias("declared_lines")).dropna()
     return (
         lookup(declared, loaded, "order_id")
-        .fillna({"loaded_lines": 0})
-        .where(F.col("declared_lines") != F.col("loaded_lines"))
+        .fillna({"loaded_lines": 0, "distinct_lines": 0})
+        .where(F.col("declared_lines") != F.col("distinct_lines"))
         .distinct()
     )
 
 
 def audit_units_sold_twice(spark: SparkSession, source: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """The stock units that different order lines claim to have sold, so that the fact charges their cost twice."""
-    lines = open_shop(spark, source, period).staged("order_items").where(F.isnotnull("inventory_item_id"))
-    claims = lines.groupBy("inventory_item_id").agg(
-        F.count_distinct("order_item_id").alias("line_count"),
+    """The stock units whose cost the fact charges to more than one order line.
+
+    Only lines that reach the fact and units that have a cost count. Lines differ if their id or
+    their order does, and a null id is an id like any other.
+    """
+    shop = open_shop(spark, source, period)
+    sold = with_parent(shop.lines.where(F.isnotnull("inventory_item_id")), shop.staged("orders"), "order_id")
+    claims = sold.groupBy("inventory_item_id").agg(
+        F.count_distinct(F.struct("order_item_id", "order_id")).alias("line_count"),
         F.min("order_item_id").alias("first_order_item_id"),
         F.max("order_item_id").alias("last_order_item_id"),
     )
-    return claims.where(F.col("line_count") > 1)
+    costed_units = shop.staged("inventory_items").where(F.isnotnull("cost"))
+    return with_parent(claims.where(F.col("line_count") > 1), costed_units, "inventory_item_id")
+
+
+def restated_months(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Compare any two builds of the fact by month. A row that was altered counts as removed and as added."""
+    sides = labelled("side", {"before": before, "after": after.select(before.columns)})
+    copies = sides.groupBy(before.columns).agg(*(F.count_if(F.col("side") == side).alias(side) for side in SIDES))
+    unchanged = F.least(*SIDES)
+    net_figures = [
+        F.sum(F.when(F.expr(KEPT) & (F.col(side) > 0), F.col(amount) * F.col(side))).alias(f"{name}_{side}")
+        for name, amount in {"net_revenue": "sale_price", "net_profit": "gross_profit"}.items()
+        for side in SIDES
+    ]
+    return copies.groupBy(order_month()).agg(
+        F.sum(unchanged).alias("unchanged_rows"),
+        F.sum(F.col("before") - unchanged).alias("removed_rows"),
+        F.sum(F.col("after") - unchanged).alias("added_rows"),
+        *net_figures,
+        ((F.sum("before") > 0) & F.bool_or(F.col("before") != F.col("after"))).alias("is_restated"),
+    )
+
+
+def audit_restated_months(
+    spark: SparkSession, source: str, period: Period = DEFAULT_PERIOD, later_by: timedelta = timedelta(days=31)
+) -> DataFrame:
+    """Show which months of a period's fact are restated by the changes that arrive in the month after it."""
+    later = ChangedShop(spark, source, Period(period.cutoff, period.as_of + later_by))
+    return restated_months(SourceShop(spark, source, period).fact, later.fact)

@@ -9,7 +9,7 @@ from tillworks.operators.joins import lookup
 from tillworks.operators.profiles import column_profile, repeat_profile
 from tillworks.operators.rows import labelled, since
 from tillworks.period import DEFAULT_PERIOD, Period
-from tillworks.sources.tables import TABLES
+from tillworks.sources.tables import SOURCE_KEYS, TABLES
 
 
 def audit_source_columns(spark: SparkSession, source: str) -> DataFrame:
@@ -24,8 +24,8 @@ def audit_source_columns(spark: SparkSession, source: str) -> DataFrame:
 def audit_repeated_keys(spark: SparkSession, source: str) -> DataFrame:
     """Whether each source table's repeated ids are exact copies, which could be dropped, or rival versions."""
     shop = SourceShop(spark, source, DEFAULT_PERIOD)
-    tables = {f"src_{table}": shop.source(table) for table in TABLES}
-    return labelled("table_name", {name: repeat_profile(rows, rows.columns[0]) for name, rows in tables.items()})
+    profiles = {f"src_{table}": repeat_profile(shop.source(table), key) for table, key in SOURCE_KEYS.items()}
+    return labelled("table_name", profiles)
 
 
 def audit_row_counts(spark: SparkSession, source: str, period: Period = DEFAULT_PERIOD) -> DataFrame:

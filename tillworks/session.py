@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -30,6 +31,10 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
 }
 
+# For each setting that is changed for a while: how many blocks need it so, and what it was before.
+_changed: dict[tuple[SparkSession, str], tuple[int, str | None]] = {}
+_changing = Lock()
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Give a session the library's defaults. A setting that its owner has chosen is left alone."""
@@ -44,16 +49,22 @@ def configure(spark: SparkSession) -> SparkSession:
 
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change a session setting for the length of a block."""
-    earlier = spark.conf.get(name, None)
-    spark.conf.set(name, value)
+    """Change a session setting for the length of a block. Where blocks overlap, the last to end restores it."""
+    with _changing:
+        blocks, earlier = _changed.get((spark, name)) or (0, spark.conf.get(name, None))
+        _changed[spark, name] = blocks + 1, earlier
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        if earlier is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, earlier)
+        with _changing:
+            blocks, _ = _changed.pop((spark, name))
+            if blocks > 1:
+                _changed[spark, name] = blocks - 1, earlier
+            elif earlier is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, earlier)
 
 
 def start_session() -> SparkSession:

@@ -30,6 +30,39 @@ class Folder:
         matches = self._files.globStatus(self._hadoop_path(self.path, pattern))
         return 0 if matches is None else len(matches)
 
+    def names(self, pattern: str = "*") -> list[str]:
+        """The names of the entries that match a glob pattern."""
+        matches = self._files.globStatus(self._hadoop_path(self.path, pattern))
+        return [match.getPath().getName() for match in matches or ()]
+
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._hadoop_path(self.path, name))
+
+    def exists(self) -> bool:
+        return self._files.exists(self._hadoop_path(self.path))
+
+    def move_to(self, place: Folder) -> None:
+        """Rename the folder to a path that is still free."""
+        destination = self._hadoop_path(place.path)
+        self._files.mkdirs(destination.getParent())
+        if place.exists() or not self._files.rename(self._hadoop_path(self.path), destination):
+            raise OSError(f"could not move {self.path} to {place.path}")
+
+    def move_over(self, name: str, path: str) -> None:
+        """Let a file of this folder take the place of the file at ``path``."""
+        source, destination = self._hadoop_path(self.path, name), self._hadoop_path(path)
+        # A mounted disk replaces the file at once. HDFS does so only when it is told to.
+        if not self._files.rename(source, destination):
+            hadoop = self.spark._jvm.org.apache.hadoop.fs
+            overwrite = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+            overwrite[0] = hadoop.Options.Rename.OVERWRITE
+            context = hadoop.FileContext.getFileContext(source.toUri(), self._files.getConf())
+            context.rename(source, destination, overwrite)
+
+    def remove(self) -> None:
+        """Delete the folder. This is only for folders that the running process made."""
+        self._files.delete(self._hadoop_path(self.path), True)
+
     def size_bytes(self) -> int:
         return self._files.getContentSummary(self._hadoop_path(self.path)).getLength()
 

@@ -5,28 +5,38 @@ A run is an incremental refresh or a batch of a stream. It counts once its note
 """
 
 import logging
-from collections.abc import Callable, Sequence
-from datetime import date
+from collections.abc import Callable, Collection, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillworks.operators.joins import narrowed
+from tillworks.operators.joins import lookup, narrowed
 from tillworks.sources.folders import Note
 from tillworks.sources.scratch import cached
-from tillworks.sources.warehouse import Warehouse
+from tillworks.sources.warehouse import NO_CHECKSUM_FILES, Warehouse, on_all_cores
 
 log = logging.getLogger(__name__)
 
+IDS_PER_BUCKET_BITS = 20
+
+
+def id_bucket(key: str, buckets: int = 4096) -> Column:
+    """A partition for an integer id. About a million consecutive ids share one, so recent ids touch few."""
+    return F.zeroifnull(F.pmod(F.shiftright(key, IDS_PER_BUCKET_BITS), F.lit(buckets))).cast("int")
+
 
 class IncrementalTable:
-    """The record of runs that appended and merged tables have in common."""
+    """The record of runs that appended and merged tables have in common.
+
+    ``partition`` names a column without nulls that has a bounded number of values, such as a day or an ``id_bucket``.
+    """
 
-    def __init__(self, warehouse: Warehouse, name: str) -> None:
+    def __init__(self, warehouse: Warehouse, name: str, partition: str | None = None) -> None:
         self.warehouse = warehouse
         self.name = name
+        self.partition = partition
         self.path = warehouse.path(name)
         self._runs = warehouse.root / name / "_runs"
 
@@ -35,9 +45,10 @@ class IncrementalTable:
         """Runs are numbered from 0 without gaps."""
         return self._runs.count("*.json")
 
-    def labels(self) -> Note:
-        """What the latest run recorded about itself; empty before the first."""
-        return self._latest_note()["labels"] if self.next_run else {}
+    def labels(self, run: int | None = None) -> Note:
+        """What a run, by default the latest, recorded about itself; empty before the first."""
+        note = self._runs.read_note(f"{self.next_run - 1 if run is None else run}.json")
+        return note["labels"] if note else {}
 
     def _is_due(self, run: int) -> bool:
         expected = self.next_run
@@ -60,38 +71,77 @@ class IncrementalTable:
     def _schema(self) -> StructType:
         return StructType.fromJson(self._latest_note()["schema"])
 
+    def _scan(self, schema: StructType, partitions: Collection[str] | None) -> DataFrame:
+        """The table's files. If partitions are named, no other folder is even listed."""
+        reader = self.warehouse.spark.read.schema(schema).option("basePath", self.path)
+        if partitions is None:
+            return reader.parquet(self.path)
+        folder = self.warehouse.root / self.name
+        names = filter(folder.has, (f"{self.partition}={value}" for value in partitions))
+        return reader.parquet(*(f"{self.path}/{name}" for name in names)).select(schema.names)
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions in which some rows belong, as they are spelled in the folders' names."""
+        return [row[0] for row in rows.select(F.col(self.partition).cast("string")).distinct().collect()]
+
+    def _write_partitions(self, rows: DataFrame, overwrite_mode: str, *below: str) -> None:
+        writer = rows.hint("rebalance", self.partition).write.partitionBy(self.partition, *below).mode("overwrite")
+        with on_all_cores(rows.sparkSession):
+            writer.options(partitionOverwriteMode=overwrite_mode, **NO_CHECKSUM_FILES).parquet(self.path)
+
 
 class AppendedTable(IncrementalTable):
-    """A table to which each run adds a folder of rows."""
+    """A table to which each run adds a folder of rows, or one within each partition that it has rows for."""
 
     def append(self, run: int, rows: DataFrame, **labels: Any) -> None:
-        """Add the rows of a run, replacing what an interrupted try left. A finished run is skipped."""
-        if self._is_due(run):
+        """Add the rows of a run, replacing what an interrupted try left. A finished run is skipped.
+
+        In a table with partitions, a repeated run must bring the same rows, as a stream's batch does.
+        """
+        if not self._is_due(run):
+            return
+        if self.partition:
+            self._write_partitions(rows.withColumn("run", F.lit(run)), "dynamic" if run else "static", "run")
+        else:
             rows.write.mode("overwrite").parquet(f"{self.path}/run={run}")
-            self._record(run, rows, labels)
+        self._record(run, rows, labels)
 
-    def read(self, runs: range | None = None) -> DataFrame:
-        """The rows of some consecutive runs, by default of all that have finished."""
+    def read(self, runs: range | None = None, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows of some consecutive runs, by default of all that have finished, in some or all partitions."""
         runs = range(self.next_run) if runs is None else runs
-        stored = self.warehouse.spark.read.schema(self._schema().add("run", "long")).parquet(self.path)
+        stored = self._scan(self._schema().add("run", "long"), partitions)
         return stored.where(F.col("run").between(runs.start, runs.stop - 1)).drop("run")
 
 
 class MergedTable(IncrementalTable):
     """A table of which each run rewrites only the partitions that it changes.
 
-    ``partition`` names a date column, so the calendar bounds the partitions. The new rows of the
-    changed ones are saved beside the table before they are copied in. A run that stops while
-    copying therefore resumes from the saved rows and never merges into its own half-done work.
+    The new rows of the changed partitions are saved beside the table before they are copied in. A
+    run that stops while copying therefore resumes from the saved rows and never merges into its
+    own half-done work.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, partition: str) -> None:
-        super().__init__(warehouse, name)
-        self.partition = partition
-        self._saved = f"_merging/{name}"
+        super().__init__(warehouse, name, partition)
+        self._saved = f"_merging_{name}"
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        return self._scan(self._schema(), partitions)
 
-    def read(self) -> DataFrame:
-        return self.warehouse.spark.read.schema(self._schema()).parquet(self.path)
+    def create(self, rows: DataFrame, **labels: Any) -> None:
+        """Store the first rows, unless that has been done."""
+        if self._is_due(0):
+            self._write_partitions(rows, "static")
+            self._record(0, rows, labels)
+
+    def replace_keys(self, run: int, keys: DataFrame, rows: DataFrame, **labels: Any) -> None:
+        """Put ``rows`` in place of all stored rows of some keys. ``keys`` has the key and then its partition."""
+
+        def merge() -> tuple[DataFrame, list[str]]:
+            partitions = self.partitions_of(keys)
+            return rows.unionByName(lookup(self.read(partitions), keys, keys.columns[0], "left_anti")), partitions
+
+        self.rewrite(run, rows, merge, **labels)
 
     def upsert(
         self, run: int, changes: DataFrame, key: Sequence[str], combine: dict[str, Column], **labels: Any
@@ -103,13 +153,13 @@ class MergedTable(IncrementalTable):
         must begin with an integer column, by which the partitions of the stored rows are looked up.
         """
 
-        def merge(stored: DataFrame) -> tuple[DataFrame, list[date]]:
+        def merge() -> tuple[DataFrame, list[str]]:
             touched = changes.select(self.partition)
             if self.partition not in key:
-                matches = narrowed(stored, changes, key[0]).join(changes, list(key), "left_semi")
+                matches = narrowed(self.read(), changes, key[0]).join(changes, list(key), "left_semi")
                 touched = touched.union(matches.select(self.partition))
             partitions = self.partitions_of(touched)
-            both = stored.where(F.col(self.partition).isin(partitions)).unionByName(changes)
+            both = self.read(partitions).unionByName(changes)
             merged = both.groupBy(*key).agg(*(rule.alias(name) for name, rule in combine.items()))
             return merged.select(changes.columns), partitions
 
@@ -119,24 +169,21 @@ class MergedTable(IncrementalTable):
         self,
         run: int,
         changes: DataFrame,
-        merge: Callable[[DataFrame], tuple[DataFrame, list[date]]],
+        merge: Callable[[], tuple[DataFrame, list[str]]],
         **labels: Any,
     ) -> None:
         """Apply a run. The first stores ``changes`` as they are, and a finished run is skipped.
 
-        In later runs ``merge`` is given the stored table. It returns the new rows of the partitions
-        that ``changes`` touch, and those partitions.
+        In later runs ``merge`` returns the new rows of the partitions that ``changes`` touch, and those partitions.
         """
         self.finish_saved_run()
         if not self._is_due(run):
             return
         if run == 0:
-            self._write_partitions(changes, "static")
-            self._record(run, changes, labels)
+            self.create(changes, **labels)
             return
         with cached(changes):
-            rows, partitions = merge(self.read())
-            replaced = [day.isoformat() for day in partitions]
+            rows, replaced = merge()
             self.warehouse.replace(self._saved, rows, run=run, replaced=replaced, run_labels=labels)
         self.finish_saved_run()
 
@@ -147,15 +194,7 @@ class MergedTable(IncrementalTable):
             return
         rows = self.warehouse.read(self._saved)
         self._write_partitions(rows, "dynamic")
-        filled = {day.isoformat() for day in self.partitions_of(rows)}
-        for emptied in set(saved["replaced"]) - filled:
+        for emptied in set(saved["replaced"]) - set(self.partitions_of(rows)):
             nothing = rows.drop(self.partition).limit(0)
             nothing.write.mode("overwrite").parquet(f"{self.path}/{self.partition}={emptied}")
         self._record(saved["run"], rows, saved["run_labels"])
-
-    def partitions_of(self, rows: DataFrame) -> list[date]:
-        return [row[0] for row in rows.select(self.partition).distinct().collect()]
-
-    def _write_partitions(self, rows: DataFrame, overwrite_mode: str) -> None:
-        writer = rows.hint("rebalance", self.partition).write.partitionBy(self.partition)
-        writer.mode("overwrite").option("partitionOverwriteMode", overwrite_mode).parquet(self.path)

@@ -1,8 +1,10 @@
-"""The shop's seven source tables, found by logical name in a source folder."""
+"""The shop's seven source tables, found by logical name in a source folder or in a catalog schema."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
+from tillworks.functions.dates import taken_as_utc
+from tillworks.operators.joins import estimated_bytes
 from tillworks.sources.folders import Folder
 
 # The columns that the source is known to have. It enforces nothing: any value may be null or repeated.
@@ -31,31 +33,56 @@ SCHEMAS = {
     "distribution_centers": "id BIGINT, name STRING, latitude DOUBLE, longitude DOUBLE",
 }
 TABLES = tuple(SCHEMAS)
+SOURCE_KEYS = dict.fromkeys(TABLES, "id") | {"orders": "order_id"}
+# Logs that lie beside the seven tables. Only the jobs that apply them need them.
+CHANGE = "change_id BIGINT, changed_at TIMESTAMP, arrived_at TIMESTAMP, operation STRING"
+LOG_SCHEMAS = {
+    "order_changes": f"{CHANGE}, {SCHEMAS['orders']}",
+    "order_item_changes": f"{CHANGE}, {SCHEMAS['order_items']}",
+    "erasure_requests": "request_id BIGINT, user_id BIGINT, requested_at TIMESTAMP",
+}
+# A source that begins with this names a catalog schema, whose tables go by their logical names.
+IN_CATALOG = "catalog:"
 
 # A stream that has fallen behind catches up in batches of about this much input for each core.
 BATCH_BYTES_PER_CORE = 256 * 1024**2
 # By default a file stream skips any file that is a week older than the newest it has seen.
 ANY_FILE_AGE = "36500d"
+# Spark takes a table without statistics to have exabytes.
+UNKNOWN_SIZE = 2**60
+
+
+def in_catalog(source: str) -> bool:
+    return str(source).startswith(IN_CATALOG)
 
 
 def source_path(source: str, table: str) -> str:
     """Where a table lies: a Parquet file, or a folder of them."""
-    if table not in SCHEMAS:
+    if table not in SCHEMAS | LOG_SCHEMAS:
         raise ValueError(f"unknown source table {table!r}; the tables are {', '.join(TABLES)}")
     return f"{source}/src_{table}.parquet"
 
 
 def read_source(spark: SparkSession, source: str, table: str) -> DataFrame:
-    """Scan one source table with the schema of its files, so that added and lost columns both show.
+    """Scan one source table with the columns that it has, so that added and lost columns both show.
 
     Timestamps that were exported without a zone are read as UTC instants.
     """
+    if in_catalog(source):
+        rows = spark.table(f"{source.removeprefix(IN_CATALOG)}.{table}")
+        return rows.withColumns({name: taken_as_utc(name) for name, kind in rows.dtypes if kind == "timestamp_ntz"})
     path = source_path(source, table)
     rows = spark.read.parquet(path)
     fields = [StructField(f.name, TimestampType()) if f.dataType == TimestampNTZType() else f for f in rows.schema]
     return rows if fields == rows.schema.fields else spark.read.schema(StructType(fields)).parquet(path)
 
 
+def source_bytes(rows: DataFrame) -> int:
+    """The size of a source table, or 0 if its format does not tell."""
+    size = estimated_bytes(rows)
+    return size if size < UNKNOWN_SIZE else 0
+
+
 def stream_source(spark: SparkSession, source: str, table: str) -> DataFrame:
     """Read one source table as a stream of arriving files, with its declared schema."""
     folder, name = source_path(source, table).rsplit("/", 1)

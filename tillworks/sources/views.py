@@ -1,7 +1,9 @@
-"""Named views for SQL readers."""
+"""Names by which SQL readers find views and stored tables."""
 
 from pyspark.sql import SparkSession
 
+from tillworks.sources.warehouse import Warehouse
+
 
 def create_view(spark: SparkSession, name: str, query: str, schema: str | None = None) -> str:
     """Create or replace a view, and return the name by which SQL finds it.
@@ -11,5 +13,25 @@ def create_view(spark: SparkSession, name: str, query: str, schema: str | None =
     view made from a DataFrame would go on looking for the old files.
     """
     qualified = f"{schema}.{name}" if schema else name
+    if schema and _kind(spark, qualified) == "EXTERNAL":
+        spark.sql(f"DROP TABLE {qualified}")
     spark.sql(f"CREATE OR REPLACE {'VIEW' if schema else 'TEMPORARY VIEW'} {qualified} AS {query}")
     return qualified
+
+
+def register_table(warehouse: Warehouse, name: str, schema: str) -> str:
+    """Enter a stored table in a catalog schema, and return its name there.
+
+    The entry replaces a view or an external table. A managed table of that name makes it fail,
+    because dropping one would delete its files.
+    """
+    spark, qualified = warehouse.spark, f"{schema}.{name}"
+    if dropped := {"VIEW": "VIEW", "EXTERNAL": "TABLE"}.get(_kind(spark, qualified)):
+        spark.sql(f"DROP {dropped} {qualified}")
+    columns = warehouse.schema(name)
+    spark.catalog.createTable(qualified, warehouse.path(name), "parquet", columns, recursiveFileLookup="true")
+    return qualified
+
+
+def _kind(spark: SparkSession, qualified: str) -> str | None:
+    return spark.catalog.getTable(qualified).tableType if spark.catalog.tableExists(qualified) else None

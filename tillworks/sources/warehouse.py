@@ -1,6 +1,13 @@
-"""A folder of named Parquet tables that are replaced whole."""
+"""A folder of named Parquet tables that are replaced whole.
+
+A table is written beside its predecessor and takes its place by a rename, so readers keep the old
+rows until the new ones are complete. Its path never changes, and SQL views follow by themselves.
+"""
 
 import logging
+import uuid
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import date
 from typing import Any
@@ -9,64 +16,79 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillworks.functions.dates import utc_date
-from tillworks.session import configure
+from tillworks.functions.dates import month_start, utc_date
+from tillworks.session import configure, setting
 from tillworks.sources.folders import Folder, Note
 from tillworks.sources.scratch import scratch_path
 
 log = logging.getLogger(__name__)
 
 WAREHOUSE_NOTE = "_warehouse.json"
-# Written into a table's folder after its last row, and taken away with the old files when it is replaced.
+# Written into a table's folder after its last row.
 FINISHED_NOTE = "_finished.json"
-DAY_COLUMN = "partition_day"
-BYTES_PER_WRITER = 256 * 1024**2
-# Spark draws its range bounds from about a million rows, too few to balance more ranges than this.
-MAX_WRITERS = 50_000
+INCOMING, RETIRED, REWRITES = "_incoming", "_retired", "_rewrites"
+DAY_COLUMN, MONTH_COLUMN = "partition_day", "partition_month"
+BYTES_PER_FILE = 256 * 1024**2
+# A dated table's size is taken to be spread over this many days. Spark splits the days that prove larger.
+USUAL_DAYS = 365
 # On a mounted disk Hadoop would put a checksum file beside every day's file, although Parquet pages
 # carry their own checksums. Other file systems ignore these options.
 NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
+# The table versions that this process wrote. It removes no others.
+_own_versions: set[str] = set()
+
 
 @dataclass(frozen=True)
 class Layout:
     """How a table's rows are spread over folders and files.
 
-    ``dated_by`` names a timestamp whose UTC day picks the folder, and ``clustered_by`` a key whose
-    rows lie together inside it.
+    The folder is picked by the UTC day of the timestamp ``dated_by``, or by the month of the date
+    ``monthly_by``. Inside it, the rows of each value of ``clustered_by`` lie together.
     """
 
     dated_by: str | None = None
     clustered_by: str | None = None
+    monthly_by: str | None = None
 
     @property
-    def order(self) -> list[str]:
-        return [column for column in (self.dated_by and DAY_COLUMN, self.clustered_by) if column]
-
-    def spread(self, rows: DataFrame, writers: int) -> DataFrame:
-        """Give each writing task one range of days and keys. The rows may be a stream.
+    def folder_column(self) -> str | None:
+        return (self.dated_by and DAY_COLUMN) or (self.monthly_by and MONTH_COLUMN)
 
-        A busy day spreads over many tasks, whose files cover separate key ranges, while quiet days
-        share a task and get one file each. The input split is the last part of the range key, so
-        even the rows of one key on one day can be divided.
-        """
+    def with_folder(self, rows: DataFrame) -> DataFrame:
         if self.dated_by:
-            rows = rows.select("*", utc_date(self.dated_by).alias(DAY_COLUMN))
-        numbered = rows.withColumn("_split", F.spark_partition_id())
-        return numbered.repartitionByRange(writers, *self.order, "_split").drop("_split")
+            return rows.select("*", utc_date(self.dated_by).alias(DAY_COLUMN))
+        return rows.select("*", month_start(self.monthly_by).alias(MONTH_COLUMN)) if self.monthly_by else rows
+
+    def arrange(self, rows: DataFrame, expected_bytes: int) -> DataFrame:
+        """Deal rows to the writing tasks by folder and by a hash bucket of their key, reading them once.
 
-    def arrange(self, rows: DataFrame, writers: int) -> DataFrame:
-        return self.spread(rows, writers).sortWithinPartitions(*self.order) if self.order else rows
+        Quiet days share a task and get one file each. Spark splits a bucket that proves too large,
+        so even the rows of one key on one day can be divided.
+        """
+        folders = [self.folder_column] if self.folder_column else []
+        rows = self.with_folder(rows)
+        if not self.clustered_by:
+            return rows.hint("rebalance", *folders) if folders else rows
+        buckets = expected_bytes // (BYTES_PER_FILE * (USUAL_DAYS if self.dated_by else 1)) + 1
+        bucketed = rows.withColumn("_bucket", F.pmod(F.xxhash64(self.clustered_by), F.lit(buckets)))
+        dealt = bucketed.hint("rebalance", *folders, "_bucket").drop("_bucket")
+        return dealt.sortWithinPartitions(*folders, self.clustered_by)
 
 
 UNSORTED = Layout()
 
 
+def on_all_cores(spark: SparkSession) -> AbstractContextManager:
+    """Keep a small write spread over the cores. With a folder for each day, it pays for files, not rows."""
+    return setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k")
+
+
 class Warehouse:
     """The tables under one root folder. Without a root it takes a new one in the shared scratch space.
 
     A warehouse starts only in a new or empty folder, which it marks as its own. Replacing a table
-    can therefore never overwrite files that somebody else put there.
+    can therefore never displace files that somebody else put there.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
@@ -85,50 +107,103 @@ class Warehouse:
         return f"{self.root.path}/{name}"
 
     def replace(
-        self, name: str, rows: DataFrame, layout: Layout = UNSORTED, expected_bytes: int = 0, **labels: Any
+        self,
+        name: str,
+        rows: DataFrame,
+        layout: Layout = UNSORTED,
+        expected_bytes: int = 0,
+        measure: Callable[[DataFrame], Note] | None = None,
+        **labels: Any,
     ) -> None:
-        """Create a table or replace all of it.
+        """Create a table or replace all of it. If the write fails, readers keep what they had.
 
-        ``expected_bytes`` sizes the files of a sorted layout. ``labels`` record what the table was
-        built from, so that a later run can tell whether it may keep it.
+        ``expected_bytes`` sizes the files of a clustered layout. ``labels`` record what the table
+        was built from, so that a later run can tell whether it may keep it. ``measure`` is given the
+        written rows and returns further labels.
         """
+        version = uuid.uuid4().hex
+        draft = self.root / INCOMING / name / version
+        arranged = layout.arrange(rows, expected_bytes)
+        try:
+            arranged.write.options(**NO_CHECKSUM_FILES).parquet(draft.path, partitionBy=layout.folder_column)
+            if layout.folder_column and not draft.count(f"{layout.folder_column}=*"):
+                # No folder means no file, and SQL readers take a table's columns from its files.
+                rows.limit(0).write.parquet(f"{draft.path}/{layout.folder_column}=__HIVE_DEFAULT_PARTITION__")
+            if measure:
+                labels |= measure(self.spark.read.schema(arranged.schema).parquet(draft.path))
+            note = {"schema": arranged.schema.jsonValue(), "labels": labels, "files": draft.file_count()}
+            draft.write_note(FINISHED_NOTE, note | {"version": version})
+        except Exception:
+            draft.remove()
+            raise
+        _own_versions.add(version)
+        self._switch(name, version)
+        log.info("replaced %s", self.path(name))
+
+    def _switch(self, name: str, version: str) -> None:
+        """Retire a table under the version that succeeds it, and move that version in."""
+        table, retired = self.root / name, self.root / RETIRED / name / version
+        earlier = table.read_note(FINISHED_NOTE) or {}
+        if table.exists():
+            table.move_to(retired)
+        (self.root / INCOMING / name / version).move_to(table)
+        if earlier.get("version") in _own_versions:
+            retired.remove()
+
+    def _current(self, name: str) -> tuple[Folder, Note | None]:
+        """A table's folder and note. Between the two renames of a switch, that is still the incoming one."""
         folder = self.root / name
-        writers = max(self.spark.sparkContext.defaultParallelism, expected_bytes // BYTES_PER_WRITER)
-        arranged = layout.arrange(rows, min(writers, MAX_WRITERS))
-        # A session set to dynamic overwrite would keep the days that the new rows no longer have.
-        writer = arranged.write.mode("overwrite").options(partitionOverwriteMode="static", **NO_CHECKSUM_FILES)
-        writer.parquet(folder.path, partitionBy=[DAY_COLUMN] if layout.dated_by else None)
-        if layout.dated_by and not folder.count(f"{DAY_COLUMN}=*"):
-            # No day means no file, and SQL readers take a table's columns from its files.
-            rows.limit(0).write.parquet(f"{folder.path}/{DAY_COLUMN}=__HIVE_DEFAULT_PARTITION__")
-        note = {"schema": arranged.schema.jsonValue(), "labels": labels, "files": folder.file_count()}
-        folder.write_note(FINISHED_NOTE, note)
-        log.info("replaced %s", folder.path)
-
-    def publish(self, name: str, rows: DataFrame, **labels: Any) -> DataFrame:
+        if note := folder.read_note(FINISHED_NOTE):
+            return folder, note
+        for version in (self.root / INCOMING / name).names():
+            if (self.root / RETIRED / name / version).exists():
+                folder = self.root / INCOMING / name / version
+        return folder, folder.read_note(FINISHED_NOTE)
+
+    def folder(self, name: str) -> Folder:
+        """Where the rows of a table lie."""
+        return self._current(name)[0]
+
+    def leftovers(self, name: str = "*") -> list[Folder]:
+        """Retired and unfinished versions from earlier runs, which the warehouse's owner may delete."""
+        found = []
+        for area in (self.root / RETIRED, self.root / INCOMING):
+            for table in area.names(name):
+                versions = (area / table / version for version in (area / table).names())
+                found += [version for version in versions if version.path != self._current(table)[0].path]
+        return found
+
+    def publish(self, name: str, rows: DataFrame, layout: Layout = UNSORTED, **labels: Any) -> DataFrame:
         """Replace a table and return it as its readers will find it."""
-        self.replace(name, rows, **labels)
+        self.replace(name, rows, layout, **labels)
         return self.read(name)
 
     def read(self, name: str, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
-        """Read a finished table. Of a dated table, only the folders of the days asked for are scanned."""
-        note = (self.root / name).read_note(FINISHED_NOTE)
+        """Read a finished table. Only the folders that hold the days asked for are scanned."""
+        folder, note = self._current(name)
         if note is None:
             raise FileNotFoundError(f"{self.root.path} has no finished table {name!r}")
-        rows = self.spark.read.schema(StructType.fromJson(note["schema"])).parquet(self.path(name))
+        rows = self.spark.read.schema(StructType.fromJson(note["schema"])).parquet(folder.path)
+        is_monthly = MONTH_COLUMN in rows.columns
+        column = MONTH_COLUMN if is_monthly else DAY_COLUMN
         if first_day:
-            rows = rows.where(F.col(DAY_COLUMN) >= first_day)
+            rows = rows.where(F.col(column) >= (first_day.replace(day=1) if is_monthly else first_day))
         if last_day:
-            rows = rows.where(F.col(DAY_COLUMN) <= last_day)
-        return rows.drop(DAY_COLUMN)
+            rows = rows.where(F.col(column) <= last_day)
+        return rows.drop(column)
+
+    def schema(self, name: str) -> StructType:
+        """The columns of a finished table, found without listing its files."""
+        fields = StructType.fromJson(self._current(name)[1]["schema"])
+        return StructType([field for field in fields if field.name not in (DAY_COLUMN, MONTH_COLUMN)]).toNullable()
 
     def sql_relation(self, name: str) -> str:
         """A table's files as a relation for the FROM clause of a SQL query."""
         return "parquet.`{}`".format(self.path(name).replace("`", "``"))
 
     def labels(self, name: str) -> Note | None:
-        """The labels of a finished table; None if it is missing or its write never ended."""
-        note = (self.root / name).read_note(FINISHED_NOTE)
+        """The labels of a finished table; None if there is none."""
+        _, note = self._current(name)
         return None if note is None else note["labels"]
 
     def holds(self, name: str, **labels: Any) -> bool:
@@ -136,8 +211,15 @@ class Warehouse:
         found = self.labels(name)
         return found is not None and all(found.get(label) == value for label, value in labels.items())
 
+    def note_rewrite(self, name: str) -> None:
+        """Record that a table is about to change in place, which outdates what was made from it."""
+        (self.root / REWRITES / name).write_note(f"{uuid.uuid4().hex}.json", {})
+
+    def rewrites(self, name: str) -> int:
+        return (self.root / REWRITES / name).count("*.json")
+
     def intact(self, name: str) -> bool:
-        """Whether a finished table still has all its files. A stop while it was being cleared can spare the note."""
+        """Whether a finished table is in its place and still has all its files."""
         folder = self.root / name
         note = folder.read_note(FINISHED_NOTE)
         return note is not None and folder.file_count() == note["files"] + 1

@@ -1,19 +1,21 @@
 """Tables kept current from the arriving clickstream."""
 
-from datetime import date, timedelta
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.functions.dates import hour_start, shifted, utc_month
+from tillworks.functions.dates import hour_start, shifted, utc_date, utc_month
 from tillworks.operators.joins import narrowed
 from tillworks.operators.time_ranges import merge_intervals
 from tillworks.period import DEFAULT_PERIOD, Period
-from tillworks.sources.increments import AppendedTable, MergedTable
+from tillworks.sources.increments import AppendedTable, MergedTable, id_bucket
+from tillworks.sources.scratch import checkpointed, checkpointed_with
 from tillworks.sources.warehouse import DAY_COLUMN, NO_CHECKSUM_FILES, Layout, Warehouse
 from tillworks.streaming.runner import Stream, staged_stream
 
 VISIT_GAP = timedelta(minutes=30)
+CUSTOMER_BUCKETS = 16
 
 
 def stream_stage_events(
@@ -22,7 +24,9 @@ def stream_stage_events(
     """Stage the clickstream as it arrives, without IP addresses, storing each row once under its UTC day."""
     warehouse, name = Warehouse(spark, target), "live_events"
     staged = staged_stream(spark, source, "events", period)
-    events = Layout(dated_by="event_at").spread(staged, spark.sparkContext.defaultParallelism)
+    # A stream has no adaptive execution to divide a busy day, so the input split does.
+    dated = Layout(dated_by="event_at").with_folder(staged).withColumn("split", F.spark_partition_id())
+    events = dated.repartition(spark.sparkContext.defaultParallelism, DAY_COLUMN, "split").drop("split")
     writer = events.writeStream.format("parquet").partitionBy(DAY_COLUMN)
     Stream(warehouse, name, period).catch_up(writer.options(path=warehouse.path(name), **NO_CHECKSUM_FILES))
     return spark.read.schema(events.schema).parquet(warehouse.path(name)).drop(DAY_COLUMN)
@@ -33,11 +37,12 @@ def stream_hourly_traffic(
 ) -> DataFrame:
     """Keep hourly counts of events, carts and purchases for each channel, unmoved by redelivered events.
 
-    Each event that was counted is remembered, so a copy is known however late it comes.
+    Each event that was counted is remembered under its day, so a copy is known however late it
+    comes. Only events no newer than the newest one counted can be copies, and only their days are read.
     """
     warehouse = Warehouse(spark, target)
     table = MergedTable(warehouse, "hourly_traffic", partition="month")
-    counted = AppendedTable(warehouse, "_arrived/events")
+    counted = AppendedTable(warehouse, "_arrived/events", partition="day")
     key = ["month", "hour_start", "traffic_source"]
     counts = {
         "event_count": F.count("*"),
@@ -46,16 +51,25 @@ def stream_hourly_traffic(
     }
 
     def add(batch: DataFrame, run: int) -> None:
-        fresh = batch.subtract(narrowed(counted.read(range(run)), batch, "microsecond")) if run else batch.distinct()
-        counted.append(run, fresh)
+        fresh, newest = batch.distinct(), counted.labels(run - 1).get("newest")
+        if newest is not None:
+            late = checkpointed(batch.where(F.col("microsecond") <= newest))
+            seen = narrowed(counted.read(range(run), counted.partitions_of(late)), late, "microsecond")
+            fresh = fresh.where(F.col("microsecond") > newest).union(late.subtract(seen))
+        fresh, figures = checkpointed_with(fresh, newest=F.greatest(F.max("microsecond"), F.lit(newest)))
+        counted.append(run, fresh, **figures)
         at = F.timestamp_micros("microsecond")
-        timed = counted.read(range(run, run + 1)).withColumns({"month": utc_month(at), "hour_start": hour_start(at)})
+        timed = fresh.withColumns({"month": utc_month(at), "hour_start": hour_start(at)})
         changes = timed.groupBy(key).agg(*(count.alias(name) for name, count in counts.items()))
         table.upsert(run, changes, key, {name: F.sum(name) for name in counts})
 
-    # Deliveries that agree in these four values are the same event.
+    # Deliveries that agree in these values are the same event.
     events = staged_stream(spark, source, "events", period).select(
-        "event_id", F.unix_micros("event_at").alias("microsecond"), "event_type", "traffic_source"
+        "event_id",
+        F.unix_micros("event_at").alias("microsecond"),
+        "event_type",
+        "traffic_source",
+        utc_date("event_at").alias("day"),
     )
     Stream(warehouse, table.name, period).for_each_batch(events, add)
     return table.read().drop("month")
@@ -63,12 +77,24 @@ def stream_hourly_traffic(
 
 def _as_visits(intervals: DataFrame) -> DataFrame:
     visits = merge_intervals(intervals, "customer_id", VISIT_GAP, ["event_count", "purchase_events"])
-    return visits.withColumn("month", utc_month("started_at"))
+    return checkpointed(visits.withColumn("part", _part(utc_date("started_at"))))
+
+
+def _part(day: Column) -> Column:
+    """The partition of a customer's visits that start on a day."""
+    return F.concat_ws("_", F.unix_date(day), id_bucket("customer_id", CUSTOMER_BUCKETS))
 
 
 def merge_visits(table: MergedTable, events: DataFrame, run: int) -> None:
-    """Fold a batch of staged events into the stored visits, where it may extend one or unite several."""
-    arrived = _as_visits(
+    """Fold a batch of staged events into the stored visits, where it may extend one or unite several.
+
+    A visit lies under the day of its start, so a batch reads its own days and the ones just before.
+    The few partitions with a visit that lasts longer are listed in the table's labels with its last day.
+    """
+    table.finish_saved_run()
+    if run < table.next_run:
+        return
+    visits = _as_visits(
         events.select(
             "customer_id",
             F.col("event_at").alias("started_at"),
@@ -77,20 +103,35 @@ def merge_visits(table: MergedTable, events: DataFrame, run: int) -> None:
             F.col("event_type").eqNullSafe("purchase").cast("int").alias("purchase_events"),
         )
     )
-
-    def merge(stored: DataFrame) -> tuple[DataFrame, list[date]]:
-        reach = arrived.groupBy(F.col("customer_id").alias("visitor")).agg(
+    last_days, rows, parts = table.labels().get("last_days", {}), visits, []
+    if run:
+        reach = visits.groupBy(F.col("customer_id").alias("visitor")).agg(
             shifted(F.min("started_at"), -VISIT_GAP).alias("earliest"),
             shifted(F.max("ended_at"), VISIT_GAP).alias("latest"),
         )
         within_reach = F.expr("customer_id = visitor AND ended_at >= earliest AND started_at <= latest")
-        recent = stored.where(F.col("ended_at") >= reach.agg(F.min("earliest")).scalar())
-        reopened = arrived.unionByName(recent.join(reach, within_reach, "left_semi"))
-        months = table.partitions_of(reopened)
-        untouched = stored.where(F.col("month").isin(months)).join(reach, within_reach, "left_anti")
-        return _as_visits(reopened).unionByName(untouched), months
+        nearby = table.read(_parts_near(table, visits, last_days))
+        reopened = checkpointed(visits.unionByName(nearby.join(reach, within_reach, "left_semi")))
+        visits, parts = _as_visits(reopened), table.partitions_of(reopened)
+        rows = visits.unionByName(table.read(parts).join(reach, within_reach, "left_anti"))
 
-    table.rewrite(run, arrived, merge)
+    long_visits = visits.where(F.datediff(utc_date("ended_at"), utc_date("started_at")) > 1)
+    for part, last_day in long_visits.groupBy("part").agg(F.max(F.unix_date(utc_date("ended_at")))).collect():
+        last_days[part] = max(last_day, last_days.get(part, last_day))
+    table.rewrite(run, visits, lambda: (rows, parts), last_days=last_days)
+
+
+def _parts_near(table: MergedTable, visits: DataFrame, last_days: dict[str, int]) -> set[str]:
+    """The partitions that can hold a visit which comes close to one of these."""
+    first_day, last_day = utc_date(shifted("started_at", -VISIT_GAP)), utc_date(shifted("ended_at", VISIT_GAP))
+    parts = F.transform(F.sequence(F.date_sub(first_day, 1), last_day), _part)
+    near = set(table.partitions_of(visits.select(F.explode(parts).alias("part"))))
+
+    def reaches(part: str) -> bool:
+        start, bucket = part.split("_")
+        return any(f"{day}_{bucket}" in near for day in range(int(start), last_days[part] + 1))
+
+    return near | set(filter(reaches, last_days))
 
 
 def stream_customer_visits(
@@ -101,9 +142,9 @@ def stream_customer_visits(
     The stored table is the job's only state. No visit is ever closed, so a late event still finds it.
     """
     warehouse = Warehouse(spark, target)
-    table = MergedTable(warehouse, "customer_visits", partition="month")
+    table = MergedTable(warehouse, "customer_visits", partition="part")
     events = staged_stream(spark, source, "events", period).where(F.isnotnull("customer_id"))
     Stream(warehouse, table.name, period).for_each_batch(
         events.select("customer_id", "event_at", "event_type"), lambda batch, run: merge_visits(table, batch, run)
     )
-    return table.read().drop("month")
+    return table.read().drop("part")

@@ -11,7 +11,8 @@ from tillworks.operators.joins import lookup
 from tillworks.operators.rows import labelled
 from tillworks.period import DEFAULT_PERIOD, Period
 from tillworks.quality.declared import KEYS, LINE_STATUSES
-from tillworks.sources.increments import AppendedTable, MergedTable
+from tillworks.sources.increments import AppendedTable, MergedTable, id_bucket
+from tillworks.sources.scratch import checkpointed
 from tillworks.sources.tables import read_source, stream_source
 from tillworks.sources.warehouse import Warehouse
 from tillworks.streaming.runner import Stream, needed_by, staged_stream
@@ -22,8 +23,9 @@ def stream_fct_order_items(
 ) -> DataFrame:
     """Build the revenue fact from arriving orders and order lines, whichever of the two comes first.
 
-    A partner may arrive at any later time, so all arrivals are kept. Each batch is then an ordinary
-    join with them, in which Spark can split an outsized order.
+    A partner may arrive at any later time, so all arrivals are kept, in buckets of their order.
+    Each batch is then an ordinary join with the buckets that it touches, in which Spark can split
+    an outsized order.
     """
     warehouse = Warehouse(spark, target)
     fact = AppendedTable(warehouse, "live_order_items")
@@ -31,18 +33,23 @@ def stream_fct_order_items(
         "order_items": staged_stream(spark, source, "order_items", period),
         "orders": staged_stream(spark, source, "orders", period).select("order_id", "customer_id", "ordered_at"),
     }
-    arrived = {name: AppendedTable(warehouse, f"_arrived/{name}") for name in streams}
+    arrived = {name: AppendedTable(warehouse, f"_arrived/{name}", partition="bucket") for name in streams}
 
     def add(batch: DataFrame, run: int) -> None:
-        for name, rows in streams.items():
-            arrived[name].append(run, batch.where(F.col("stream") == name).select(rows.columns))
-        units = SourceShop(spark, source, period).staged("inventory_items")
-        lines, orders = (table.read(range(run, run + 1)) for table in arrived.values())
+        shop, batch = SourceShop(spark, source, period), batch.withColumn("bucket", id_bucket("order_id"))
+        units = shop.staged("inventory_items")
+        lines, orders = (
+            checkpointed(batch.where(F.col("stream") == name).select(*rows.columns, "bucket"))
+            for name, rows in streams.items()
+        )
+        arrived["order_items"].append(run, lines)
+        arrived["orders"].append(run, orders)
         if run == 0:
-            fact.append(run, revenue_fact(lines, units, orders))
+            fact.append(run, revenue_fact(lines, units, orders, shop.hot_units))
         else:
-            old_lines, old_orders = (table.read(range(run)) for table in arrived.values())
-            fact.append(run, fact_of_new_rows(old_lines, lines, old_orders, orders, units))
+            old_lines = arrived["order_items"].read(range(run), arrived["orders"].partitions_of(orders))
+            old_orders = arrived["orders"].read(range(run), arrived["order_items"].partitions_of(lines))
+            fact.append(run, fact_of_new_rows(old_lines, lines, old_orders, orders, units, shop.hot_units))
 
     Stream(warehouse, fact.name, period).for_each_batch(labelled("stream", streams), add)
     return fact.read()
@@ -63,7 +70,7 @@ def stream_daily_revenue(
         shop = SourceShop(spark, source, period)
         units = needed_by(lines, run, shop.staged("inventory_items"), "inventory_item_id")
         changes = (
-            revenue_fact(lines, units, needed_by(lines, run, shop.staged("orders"), "order_id"))
+            revenue_fact(lines, units, needed_by(lines, run, shop.staged("orders"), "order_id"), shop.hot_units)
             .groupBy(order_month(), "order_date")
             .agg(
                 metric("items_sold"),
