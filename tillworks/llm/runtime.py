@@ -1,50 +1,28 @@
 """What the operators need from a session: their code on the executors, small batches and durable intermediates."""
 
-import io
-import zipfile
 from collections.abc import Callable
-from functools import cache
-from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NullType
 
 from tillworks.session import configure, setting
-from tillworks.sources.folders import Folder
-from tillworks.sources.scratch import checkpoint_folder, scratch_path
+from tillworks.sources.scratch import scratch_path
+from tillworks.sources.shipping import ship_code
 
 # Tasks hold several arrays for each byte of a batch, so batches are kept well below Spark's 64 MB.
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"
-ARCHIVE = "tillworks-code.zip"
 
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Ready a session for tasks that run Python. The package need not be installed on the executors."""
     if configure(spark).conf.get(BATCH_BYTES[0], None) is None:
         spark.conf.set(*BATCH_BYTES)
-    if not any(path.endswith(ARCHIVE) for path in spark.sparkContext.listFiles):
-        folder = Folder(spark, checkpoint_folder(spark))
-        folder.write_bytes(ARCHIVE, _zipped_package())
-        spark.sparkContext.addPyFile((folder / ARCHIVE).path)
+    ship_code(spark)
     return spark
 
 
-@cache
-def _zipped_package() -> bytes:
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        waiting = [("tillworks", resources.files("tillworks"))]
-        while waiting:
-            name, entry = waiting.pop()
-            if entry.is_dir():
-                waiting += [(f"{name}/{child.name}", child) for child in entry.iterdir()]
-            elif name.endswith(".py"):
-                archive.writestr(name, entry.read_bytes())
-    return content.getvalue()
-
-
 def batched(spark: SparkSession, function: Callable, returns: str) -> Callable[..., Column]:
     """A function of Arrow arrays as a column function that runs once, however often its result is used."""
     prepare(spark)
