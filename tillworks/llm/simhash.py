@@ -22,6 +22,7 @@ from tillworks.operators.joins import lookup
 BITS = 64
 HASH_SEED = 42
 MAX_BUCKET = 32
+VOTES_AT_ONCE = 2**15
 VARIANT = ["variant", "signature"]
 
 
@@ -85,7 +86,9 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
     shingles = map(b" ".join, zip(*(words[skip:] for skip in range(min(shingle_words, len(words)))), strict=False))
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(0, np.uint32)
+    votes = np.zeros(BITS, np.uint32)
+    for start in range(0, len(hashes), VOTES_AT_ONCE):
+        votes += np.unpackbits(hashes[start : start + VOTES_AT_ONCE].view(np.uint8)).reshape(-1, BITS).sum(0, np.uint16)
     return int.from_bytes(np.packbits(votes > len(hashes) // 2), "little", signed=True)
 
 
