@@ -11,7 +11,7 @@ from tillworks.sources.scratch import scratch_path
 from tillworks.sources.shipping import ship_code
 
 # Tasks hold several arrays for each byte of a batch, so batches are kept well below Spark's 64 MB.
-BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"
 
 
@@ -19,6 +19,8 @@ def prepare(spark: SparkSession) -> SparkSession:
     """Ready a session for tasks that run Python. The package need not be installed on the executors."""
     if configure(spark).conf.get(BATCH_BYTES[0], None) is None:
         spark.conf.set(*BATCH_BYTES)
+    # Arrow's own allocator would keep freed memory from numpy, and hold on to it in idle workers.
+    spark.sparkContext.environment.setdefault("ARROW_DEFAULT_MEMORY_POOL", "system")
     ship_code(spark)
     return spark
 
