@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -12,7 +13,7 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
 from tests.llm import brute_force, samples
-from tillworks.llm import superkmers
+from tillworks.llm import arrays, superkmers
 from tillworks.llm.documents import Corpus
 from tillworks.llm.runtime import prepare
 from tillworks.llm.substring_dedup import remove_repeated_words
@@ -94,6 +95,19 @@ def test_a_crowded_minimiser_is_spread_over_buckets(spark):
     assert fullest_route(superkmers._crowded_minimisers(texts, windows, crowded_bytes=2000)) <= 40
 
 
+def test_a_periodic_text_is_judged_in_little_memory():
+    batch = pa.record_batch({"doc_id": [1, 2], "text_key": [0, 0], "text": [b"ab" * 30, b"ab" * 2_000_000]})
+    runs = superkmers.Runs.together(list(superkmers._cut([batch], ByteWindows(50, 16), np.zeros(0, np.uint64))))
+
+    tracemalloc.start()
+    spans = superkmers._repeats_in(runs, ByteWindows(50, 16))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+
+    assert list(zip(*arrays.merged_spans(spans["doc_id"], spans["start"], spans["end"]))) == [(2, 0, 4_000_000)]
+    assert peak < 50 * 1024**2
+
+
 @hypothesis_settings(deadline=None)
 @given(st.text("ab\x00", min_size=1, max_size=60), st.integers(1, 5))
 def test_suffix_array_and_longest_previous_factors(text, at_least):

@@ -142,17 +142,18 @@ def repeated_spans(
 
 
 def _crowded_minimisers(texts: DataFrame, windows: Windows, crowded_bytes: int) -> np.ndarray:
-    """The sorted minimisers whose runs are estimated to exceed some bytes."""
+    """The sorted minimisers whose runs are estimated to exceed some bytes. One long text alone crowds none."""
     one_in = max(1, crowded_bytes // CROWDED_SAMPLE_BYTES)
 
     def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for places, _ in _cut(batches, windows, np.zeros(0, np.uint64)):
-            yield pa.record_batch({"minimiser": places["route"].astype(np.int64), "bytes": places["bytes"].copy()})
+            yield pa.record_batch({name: places[name].astype(np.int64) for name in ("route", "doc_id", "bytes")})
 
-    weighed = texts.sample(1 / one_in, seed=0).mapInArrow(weigh, "minimiser long, bytes int")
-    totals = weighed.groupBy("minimiser").agg((F.sum("bytes") * one_in).alias("bytes"))
+    weighed = texts.sample(1 / one_in, seed=0).mapInArrow(weigh, "route long, doc_id long, bytes long")
+    share = F.least(F.sum("bytes") * one_in, F.lit(crowded_bytes // 8)).alias("bytes")
+    totals = weighed.groupBy("route", "doc_id").agg(share).groupBy("route").agg(F.sum("bytes").alias("bytes"))
     heaviest = totals.where(F.col("bytes") > crowded_bytes).orderBy(F.desc("bytes")).limit(MAX_CROWDED)
-    return np.sort(heaviest.select("minimiser").toArrow()["minimiser"].to_numpy().astype(np.uint64))
+    return np.sort(heaviest.select("route").toArrow()["route"].to_numpy().astype(np.uint64))
 
 
 def _cut(batches: Iterable[pa.RecordBatch], windows: Windows, crowded: np.ndarray) -> Iterator[Runs]:
@@ -278,8 +279,18 @@ def _judged(bucket: pa.Table, windows: Windows) -> pa.Table:
     cells = cells[arrays.changes(arrays.offsets_of(runs.places["bytes"])[cells] // CELL_BYTES)]
     found = [settled]
     for start, end in pairwise([*cells, len(runs.places)]):
-        repeats = windows.repeats(runs.texts[start:end], runs.places["doc_id"][start:end])
-        numbers, starts, ends = arrays.merged_spans(*repeats)
-        found.append(runs.spans(start + numbers, starts, ends))
+        found.append(_repeats_in(Runs(runs.places[start:end], runs.texts[start:end]), windows))
     spans = np.concatenate(found)
     return pa.table({name: spans[name].copy() for name in SPAN.names})
+
+
+def _repeats_in(runs: Runs, windows: Windows) -> np.ndarray:
+    """A text that repeats itself has the same run over and over. It is judged once for all its places."""
+    doc_ids, texts = runs.places["doc_id"], runs.texts.dictionary_encode().indices.to_numpy()
+    order = np.lexsort([doc_ids, texts])
+    is_first = arrays.changes(texts[order], doc_ids[order])
+    judged, kinds = order[is_first], np.cumsum(is_first) - 1
+    numbers, starts, ends = arrays.merged_spans(*windows.repeats(runs.texts.take(judged), doc_ids[judged]))
+    firsts, counts = np.searchsorted(numbers, kinds), np.bincount(numbers, minlength=len(judged))[kinds]
+    chosen = arrays.ranges(firsts, counts)
+    return runs.spans(np.repeat(order, counts), starts[chosen], ends[chosen])
