@@ -26,7 +26,7 @@ def test_odd_rows_match_brute_force(spark, min_documents):
 def test_lines_are_counted_across_batches_and_partitions(spark, settings, many_partitions, keep_first):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "13"})
     lines = {"Footer ": 90, "\tfooter": 5, "in ten": 10, "in nine": 9, "Été": 6, "été": 6}
-    docs = [(at, "\n".join(2 * [line for line, count in lines.items() if at < count] + [f"own {at}"])) for at in range(90)]
+    docs = [(at, "\n".join(2 * [line for line, n in lines.items() if at < n] + [f"own {at}"])) for at in range(90)]
 
     assert_lines_removed(spark, docs, 10, keep_first)
 

@@ -37,7 +37,7 @@ def test_limits_adapt_to_each_source_and_small_sources_follow_their_language(spa
         made = (re.sub(r"\w", "#", samples.prose(rng, 90), count=symbols) for _ in range(count))
         return [{"lang": lang, "source": source, "text": text} for text in made]
 
-    rows = [*texts(300, "en", "news", 0), *texts(3, "en", "news", 2), *texts(4, "en", "news", 40)]
+    rows = [*texts(300, "en", "news", 1), *texts(3, "en", "news", 3), *texts(4, "en", "news", 40)]
     rows += [*texts(60, "en", "code", 40), *texts(2, "en", "code", 80), *texts(5, "en", "tiny", 40)]
     rows += [*texts(5, None, None, 40)]
 

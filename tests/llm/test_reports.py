@@ -122,8 +122,8 @@ def test_token_round_trip(spark, source, docs):
 
 
 def write_corpus(spark, folder, docs, items):
-    table = samples.frame(spark, docs).selectExpr("*", "'en' AS lang", "'web' AS source", "bigint(len(text)) AS n_chars")
-    table.write.parquet(f"{folder}/documents.parquet")
+    described = "'en' AS lang", "'web' AS source", "bigint(len(text)) AS n_chars"
+    samples.frame(spark, docs).selectExpr("*", *described).write.parquet(f"{folder}/documents.parquet")
     samples.frame(spark, items).toDF("item_id", "text").write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
