@@ -106,7 +106,7 @@ def stream_item_checks(spark: SparkSession, source: str, target: str | None = No
     warehouse = Warehouse(spark, target)
     accepted = AppendedTable(warehouse, "accepted_order_items")
     quarantine = AppendedTable(warehouse, "quarantined_order_items")
-    verdicts = "_judged/order_items"
+    verdicts = "_judged_order_items"
 
     def sort_out(lines: DataFrame, run: int) -> None:
         # A batch is judged only once. Judged again after a stop, against parents that have since
