@@ -86,4 +86,6 @@ class Corpus:
         """Every row with a column of its verdict (null without one), and the name that column was given."""
         name = unused_name(self.docs, f"{column}_found")
         same = (self.docs["doc_id"] == verdicts["doc_id"]) & (self.text_key == verdicts["text_key"])
-        return self.docs.join(verdicts, same, "left").select(self.docs["*"], verdicts[column].alias(name)), name
+        # Verdicts grow with the corpus, yet their files compress so well that Spark would broadcast far too many.
+        joined = self.docs.join(verdicts.hint("shuffle_hash"), same, "left")
+        return joined.select(self.docs["*"], verdicts[column].alias(name)), name
