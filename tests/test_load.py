@@ -38,7 +38,7 @@ def stored_keys(target, table, key):
 
 @pytest.fixture
 def tiny_files(monkeypatch, many_partitions):
-    monkeypatch.setattr("tillworks.sources.warehouse.BYTES_PER_FILE", 20)
+    monkeypatch.setattr("tillworks.sources.warehouse.BYTES_PER_BUCKET", 20)
 
 
 @pytest.mark.parametrize(

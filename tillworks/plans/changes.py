@@ -60,17 +60,21 @@ def _affected_orders(shop: SourceShop, reached: datetime, changes_from: datetime
     as_of, lines, line_log = shop.period.as_of, shop.source("order_items"), shop.source("order_item_changes")
     every_line = union_all([lines, arrived_between(line_log, None, as_of)])
     every_order = union_all([shop.source("orders"), arrived_between(shop.source("order_changes"), None, as_of)])
-    changed_lines = arrived_between(line_log, changes_from, as_of).select("id")
+    changed_lines = checkpointed(arrived_between(line_log, changes_from, as_of).select("id"))
     fell_due = (F.col("created_at") >= reached) & (F.col("created_at") < as_of)
     touched = [
         arrived_between(shop.source("order_changes"), changes_from, as_of),
-        narrowed(every_line, checkpointed(changed_lines), "id"),
+        _named_by(every_line, changed_lines),
         every_order.where(fell_due),
         every_line.where(fell_due),
     ]
     return union_all(rows.select("order_id") for rows in touched).dropna().distinct()
 
 
+def _named_by(lines: DataFrame, ids: DataFrame) -> DataFrame:
+    return with_parent(narrowed(lines, ids, "id"), ids, "id")
+
+
 def refresh_fact_changed_rows(
     spark: SparkSession, source: str, periods: Sequence[Period] = REFRESHES, target: str | None = None
 ) -> DataFrame:
@@ -127,7 +131,7 @@ def update_line_history(shop: SourceShop, warehouse: Warehouse, arrived_before:
         return
     touched = checkpointed(arrived_between(log, reached, arrived_before).select("id").dropna().distinct())
     known = lines, arrived_between(log, None, arrived_before)
-    versions = line_versions(*(with_parent(narrowed(rows, touched, "id"), touched, "id") for rows in known))
+    versions = line_versions(*(_named_by(rows, touched) for rows in known))
     keys = touched.toDF("order_item_id").withColumns(bucket)
     table.replace_keys(table.next_run, keys, versions.withColumns(bucket), reached=arrived_before.isoformat())
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import uuid
 from typing import Any
 
@@ -51,13 +52,14 @@ class Folder:
     def move_over(self, name: str, path: str) -> None:
         """Let a file of this folder take the place of the file at ``path``."""
         source, destination = self._hadoop_path(self.path, name), self._hadoop_path(path)
-        # A mounted disk replaces the file at once. HDFS does so only when it is told to.
-        if not self._files.rename(source, destination):
-            hadoop = self.spark._jvm.org.apache.hadoop.fs
-            overwrite = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-            overwrite[0] = hadoop.Options.Rename.OVERWRITE
-            context = hadoop.FileContext.getFileContext(source.toUri(), self._files.getConf())
-            context.rename(source, destination, overwrite)
+        if source.toUri().getScheme() == "file":
+            # On a mounted disk Hadoop would take two steps, and a stop between them would lose the file.
+            os.replace(source.toUri().getPath(), destination.toUri().getPath())
+            return
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        overwrite = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        overwrite[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileContext.getFileContext(source.toUri(), self._files.getConf()).rename(source, destination, overwrite)
 
     def remove(self) -> None:
         """Delete the folder. This is only for folders that the running process made."""

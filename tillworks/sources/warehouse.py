@@ -28,7 +28,8 @@ WAREHOUSE_NOTE = "_warehouse.json"
 FINISHED_NOTE = "_finished.json"
 INCOMING, RETIRED, REWRITES = "_incoming", "_retired", "_rewrites"
 DAY_COLUMN, MONTH_COLUMN = "partition_day", "partition_month"
-BYTES_PER_FILE = 256 * 1024**2
+# Of source files. Once shuffled, an ordinary bucket stays below the 64 MB at which Spark would split it.
+BYTES_PER_BUCKET = 16 * 1024**2
 # A dated table's size is taken to be spread over this many days. Spark splits the days that prove larger.
 USUAL_DAYS = 365
 # On a mounted disk Hadoop would put a checksum file beside every day's file, although Parquet pages
@@ -70,7 +71,7 @@ class Layout:
         rows = self.with_folder(rows)
         if not self.clustered_by:
             return rows.hint("rebalance", *folders) if folders else rows
-        buckets = expected_bytes // (BYTES_PER_FILE * (USUAL_DAYS if self.dated_by else 1)) + 1
+        buckets = expected_bytes // (BYTES_PER_BUCKET * (USUAL_DAYS if self.dated_by else 1)) + 1
         bucketed = rows.withColumn("_bucket", F.pmod(F.xxhash64(self.clustered_by), F.lit(buckets)))
         dealt = bucketed.hint("rebalance", *folders, "_bucket").drop("_bucket")
         return dealt.sortWithinPartitions(*folders, self.clustered_by)

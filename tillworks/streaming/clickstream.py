@@ -24,9 +24,9 @@ def stream_stage_events(
     """Stage the clickstream as it arrives, without IP addresses, storing each row once under its UTC day."""
     warehouse, name = Warehouse(spark, target), "live_events"
     staged = staged_stream(spark, source, "events", period)
-    # A stream has no adaptive execution to divide a busy day, so the input split does.
+    # A stream has no adaptive execution to divide a busy day, so ranges of input splits do.
     dated = Layout(dated_by="event_at").with_folder(staged).withColumn("split", F.spark_partition_id())
-    events = dated.repartition(spark.sparkContext.defaultParallelism, DAY_COLUMN, "split").drop("split")
+    events = dated.repartitionByRange(spark.sparkContext.defaultParallelism, DAY_COLUMN, "split").drop("split")
     writer = events.writeStream.format("parquet").partitionBy(DAY_COLUMN)
     Stream(warehouse, name, period).catch_up(writer.options(path=warehouse.path(name), **NO_CHECKSUM_FILES))
     return spark.read.schema(events.schema).parquet(warehouse.path(name)).drop(DAY_COLUMN)
