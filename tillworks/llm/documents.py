@@ -10,6 +10,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.llm.runtime import shuffled
 from tillworks.session import configure
 
 SPANS = "array<struct<start: int, end: int>>"
@@ -86,6 +87,5 @@ class Corpus:
         """Every row with a column of its verdict (null without one), and the name that column was given."""
         name = unused_name(self.docs, f"{column}_found")
         same = (self.docs["doc_id"] == verdicts["doc_id"]) & (self.text_key == verdicts["text_key"])
-        # Verdicts grow with the corpus, yet their files compress so well that Spark would broadcast far too many.
-        joined = self.docs.join(verdicts.hint("shuffle_hash"), same, "left")
+        joined = self.docs.join(shuffled(verdicts), same, "left")
         return joined.select(self.docs["*"], verdicts[column].alias(name)), name

@@ -41,3 +41,11 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     with setting(spark, *RELEASE_SHUFFLES):
         typed.write.parquet(path, compression="zstd")
     return spark.read.schema(typed.schema).parquet(path)
+
+
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Mark the lesser side of a join in which both sides grow with the corpus, so that neither is broadcast.
+
+    Spark would judge them by their files, which are many times smaller than the rows made from them.
+    """
+    return rows.hint("shuffle_hash")

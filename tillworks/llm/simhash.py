@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.documents import Corpus, text_bytes
-from tillworks.llm.runtime import batched, stored
+from tillworks.llm.runtime import batched, shuffled, stored
 from tillworks.operators.graphs import connected_components
 from tillworks.operators.joins import lookup
 
@@ -75,10 +75,11 @@ def _grouped(docs: DataFrame, text_key: Column, shingle_words: int, max_distance
     distinct = stored(named.agg(F.min(F.struct("doc_id", "text_key")).alias("first")), "distinct-fingerprints")
 
     components = connected_components(close_links(distinct, max_distance, max_bucket))
-    members = distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    members = distinct.join(shuffled(components.withColumnRenamed("node", "fingerprint")), "fingerprint", "left")
     members = members.withColumn("component", F.coalesce("component", "fingerprint"))
     firsts = members.groupBy("component").agg(F.min("first").alias("first"))
-    return lookup(rows, lookup(members.drop("first"), firsts, "component").drop("component"), "fingerprint")
+    members = lookup(members.drop("first"), shuffled(firsts), "component").drop("component")
+    return lookup(rows, shuffled(members), "fingerprint")
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -105,12 +106,12 @@ def close_links(distinct: DataFrame, max_distance: int, max_bucket: int = MAX_BU
         "fingerprint", "variant", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("signature")
     )
     sizes = variants.groupBy(VARIANT).agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    shared = stored(lookup(variants, sizes, VARIANT, "inner"), "shared-variants")
+    shared = stored(lookup(variants, shuffled(sizes), VARIANT, "inner"), "shared-variants")
 
     few = shared.where(F.col("size") <= max_bucket)
     one, other = (few.select(*VARIANT, F.col("fingerprint").alias(name)) for name in ("one", "other"))
     is_close = F.bit_count(F.col("one").bitwiseXOR(F.col("other"))) <= max_distance
-    pairs = one.join(other, VARIANT).where((F.col("one") < F.col("other")) & is_close).select("one", "other")
+    pairs = one.join(shuffled(other), VARIANT).where((F.col("one") < F.col("other")) & is_close).select("one", "other")
     crowded = shared.where(F.col("size") > max_bucket).select("fingerprint").distinct()
     return pairs.union(_midpoint_links(crowded, max_distance))
 
@@ -142,7 +143,7 @@ def _midpoint_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     hubs = around.groupBy("midpoint").agg(
         F.min(F.when(F.bit_count("flip") <= near, F.col("fingerprint"))).alias("hub"), F.count("*").alias("size")
     )
-    linked = lookup(around, hubs.where(F.col("size") > 1), "midpoint", "inner")
+    linked = lookup(around, shuffled(hubs.where(F.col("size") > 1)), "midpoint", "inner")
     return linked.where(F.col("fingerprint") != F.col("hub")).select("fingerprint", "hub")
 
 
