@@ -125,6 +125,14 @@ def test_return_risk_knows_each_of_many_categories(spark):
     assert scored.return_probability.mean() == pytest.approx(training.is_returned.mean(), abs=0.02)
 
 
+def test_lines_that_are_all_alike_get_the_training_rate(spark):
+    training, _, arguments = made_up_shop(spark, 1, 40, lambda _, group: {"is_returned": np.arange(len(group)) % 4 < 1})
+
+    chances = [row.return_probability for row in order_lines.score_return_risk(*arguments).collect()]
+
+    assert chances == pytest.approx([training.is_returned.mean()] * 40, abs=1e-4)
+
+
 def test_session_purchases_know_each_of_many_channels_and_ignore_noise(spark):
     training, held_out, (lines, *_) = made_up_shop(spark, 2000, 12, chances_by_group)
     rule = auc(held_out.is_returned, group_means(training, held_out, "group", "is_returned"))
