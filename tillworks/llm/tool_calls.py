@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from tillworks.llm.json_values import Schema, canonical, conforms, parsed, require_supported
-from tillworks.llm.runtime import batched, stored
+from tillworks.llm.runtime import batched, shuffled, stored
 from tillworks.operators.joins import lookup
 from tillworks.operators.rows import union_all
 from tillworks.operators.sequences import SLICE, rows_before, with_running
@@ -50,7 +50,9 @@ def format_conversations(messages: DataFrame, tools: Mapping[str, Schema], part_
     ``conv_id`` form one conversation, and a null call id matches nothing. An empty table gives an
     empty result, and further columns are ignored.
     """
-    log = _numbered(_formatted(messages, tools))
+    formatted = _formatted(messages, tools)
+    # The texts stay behind until each message's place is known.
+    log = _numbered(formatted.drop("json"))
     calls = log.select("conversation", "number", F.posexplode("calls").alias("step", "call")).select(
         "conversation", F.col("call.id").alias("call_id"), F.struct("number", "step").alias("place"), "call"
     )
@@ -58,7 +60,7 @@ def format_conversations(messages: DataFrame, tools: Mapping[str, Schema], part_
     # Each side is down to one row for each id, so a repeated id multiplies nothing.
     first_calls = calls.groupBy(CALL).agg(F.min("place").alias("first_call"))
     first_results = results.groupBy(CALL).agg(F.min("number").alias("first_result"))
-    links = stored(first_calls.join(first_results.hint("shuffle_hash"), CALL, "left"), "call-links")
+    links = shuffled(stored(first_calls.join(shuffled(first_results), CALL, "left"), "call-links"))
 
     own_place = F.struct("number", F.lit(-1).alias("step"))
     is_linked = F.col("number") == F.col("first_result")
@@ -67,13 +69,15 @@ def format_conversations(messages: DataFrame, tools: Mapping[str, Schema], part_
         {"place": F.when(is_linked, F.col("first_call")).otherwise(own_place), "faults": F.array(stray)}
     )
     others = log.where(~F.col("is_result")).withColumn("place", own_place)
-    entries = union_all([others, placed_results, _call_faults(calls, links), _reference_faults(calls, links)])
+    places = union_all([others, placed_results]).select("message_id", "place", "faults")
+    placed = formatted.withColumn("n_calls", F.array_size("calls")).join(shuffled(places), "message_id")
+    entries = union_all([placed, _call_faults(calls, links), _reference_faults(calls, links)])
 
     in_order = F.sort_array(F.collect_list(F.when(F.isnotnull("json"), F.struct("place", "json"))))["json"]
     part = F.floor(F.col("place.number") / part_messages).alias("part")
     return entries.groupBy(F.col("conversation.conv_id").alias("conv_id"), part).agg(
         F.count("json").alias("n_messages"),
-        F.coalesce(F.sum(F.array_size("calls")), F.lit(0)).alias("n_calls"),
+        F.sum("n_calls").alias("n_calls"),
         F.sort_array(F.array_distinct(F.array_compact(F.flatten(F.collect_set("faults"))))).alias("faults"),
         F.concat(F.lit('{"messages":['), F.array_join(in_order, ","), F.lit("]}")).alias("json"),
     )
@@ -119,7 +123,8 @@ def _formatted(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
         call_id.alias("call_id"),
         batched(spark, format_all, FORMATTED)(role, text, optional("tool_calls", TOOL_CALLS), call_id).alias("message"),
     )
-    return stored(formatted.select("conversation", "turn", "is_result", "call_id", "message.*"), "messages")
+    identified = formatted.select("*", "message.*", F.monotonically_increasing_id().alias("message_id"))
+    return stored(identified.drop("message"), "messages")
 
 
 def _numbered(formatted: DataFrame) -> DataFrame:
