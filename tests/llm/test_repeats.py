@@ -16,7 +16,7 @@ from tests.llm import brute_force, samples
 from tillworks.llm import arrays, superkmers
 from tillworks.llm.documents import Corpus
 from tillworks.llm.runtime import prepare
-from tillworks.llm.substring_dedup import remove_repeated_words
+from tillworks.llm.substring_dedup import WordWindows, remove_repeated_words
 from tillworks.llm.suffix_dedup import ByteWindows, longest_previous_factors, remove_repeated_bytes, suffix_array
 
 # So small that these corpora take three hops and have crowded minimisers, as a very large one would.
@@ -80,6 +80,38 @@ def test_further_columns_pass_through(spark, operator):
     samples.assert_clashing_columns_kept(operator(samples.with_clashing_columns(docs), 2))
 
 
+def sent_by_one_task(batches, windows, crowded):
+    loads = superkmers._outgoing(superkmers._runs_of(batches, windows), windows, crowded, superkmers.BUCKET_BYTES)
+    runs, settled = zip(*loads, strict=True)
+    return superkmers.Runs.together(runs), np.concatenate(settled)
+
+
+@pytest.mark.parametrize("is_crowded", [False, True])
+@pytest.mark.parametrize("windows", [ByteWindows(50, 16), WordWindows(50, 4)], ids=["bytes", "words"])
+def test_each_later_copy_of_a_text_travels_as_one_span(windows, is_crowded):
+    text = samples.prose(random.Random(4), 400).encode()
+    batch = pa.record_batch({"doc_id": range(300), "text_key": [0] * 300, "text": [text] * 300})
+    minimisers = np.unique(next(superkmers._runs_of([batch], windows)).places["route"])
+
+    travelling, settled = sent_by_one_task([batch], windows, minimisers if is_crowded else minimisers[:0])
+
+    length = windows.symbols(batch["text"]).text_offsets[1]
+    assert set(travelling.places["doc_id"]) == {0}
+    assert settled.tolist() == [(doc_id, 0, 0, length) for doc_id in range(1, 300)]
+
+
+def test_the_spans_of_one_text_s_copies_are_spread_over_buckets():
+    def address_of_spans(task):
+        batch = pa.record_batch({"doc_id": [2 * task, 2 * task + 1], "text_key": [0, 0], "text": [b"=" * 50] * 2})
+        sent = sent_by_one_task([batch], ByteWindows(50, 16), np.zeros(0, np.uint64))
+        parcels = superkmers._parcels(*sent, base=0, fan_out=100, stride=1, lane=0)
+        return parcels.filter(parcels["settled"].is_valid())["address"][0].as_py()
+
+    addresses = Counter(map(address_of_spans, range(300)))
+
+    assert addresses.keys() <= set(range(100)) and max(addresses.values()) <= 15
+
+
 def test_a_crowded_minimiser_is_spread_over_buckets(spark):
     rng, windows = random.Random(2), ByteWindows(50, 16)
     phrase = samples.prose(rng, 7)
@@ -87,8 +119,7 @@ def test_a_crowded_minimiser_is_spread_over_buckets(spark):
     texts = Corpus.of(samples.frame(prepare(spark), docs)).texts()
 
     def fullest_route(crowded):
-        runs = superkmers.Runs.together(list(superkmers._cut(texts.toArrow().to_batches(), windows, crowded)))
-        travelling, _ = superkmers._settle_copies(runs, windows)
+        travelling, _ = sent_by_one_task(texts.toArrow().to_batches(), windows, crowded)
         return max(Counter(travelling.places["route"].tolist()).values())
 
     assert fullest_route(np.zeros(0, np.uint64)) > 400
@@ -97,7 +128,7 @@ def test_a_crowded_minimiser_is_spread_over_buckets(spark):
 
 def test_a_periodic_text_is_judged_in_little_memory():
     batch = pa.record_batch({"doc_id": [1, 2], "text_key": [0, 0], "text": [b"ab" * 30, b"ab" * 2_000_000]})
-    runs = superkmers.Runs.together(list(superkmers._cut([batch], ByteWindows(50, 16), np.zeros(0, np.uint64))))
+    runs = superkmers.Runs.together(list(superkmers._runs_of([batch], ByteWindows(50, 16))))
 
     tracemalloc.start()
     spans = superkmers._repeats_in(runs, ByteWindows(50, 16))
@@ -128,7 +159,7 @@ def test_runs_are_far_smaller_than_their_windows():
     text = samples.prose(random.Random(3), 5000).encode()
     batch = pa.record_batch({"doc_id": [1], "text_key": [0], "text": [text]})
 
-    places, _ = superkmers.Runs.together(list(superkmers._cut([batch], ByteWindows(50, 16), np.zeros(0, np.uint64))))
+    places, _ = superkmers.Runs.together(list(superkmers._runs_of([batch], ByteWindows(50, 16))))
 
     assert (places["bytes"] - 49).sum() == len(text) - 49
     assert places["bytes"].sum() < 4 * len(text)

@@ -8,14 +8,15 @@ then judge its windows alone. See Deorowicz et al., "KMC 2" (2015).
 * The number of buckets follows the size of the corpus, so that each fits in a task.
 * A task sends its runs for one bucket as one compressed *parcel*. Where there are so many buckets
   that parcels would be tiny, runs get there in two or three hops, each fixing part of the address.
-* Of identical runs, only the earliest document's leave a task or a hop. The rest are settled there.
-* A sample finds minimisers that would crowd a bucket. Their windows are routed by the hash of the
-  whole window instead. The sample steers the routes only and cannot change a result.
+* Of identical runs, only the earliest document's leave a task or a hop. The rest are settled there
+  and merged, so a copy of a whole text travels as one span.
+* A sample finds minimisers that would crowd a bucket. What is left of their runs is cut into windows,
+  each routed by its own hash. The sample steers the routes only and cannot change a result.
 """
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple, Self
@@ -91,6 +92,13 @@ class Runs(NamedTuple):
     places: np.ndarray
     texts: pa.Array
 
+    @classmethod
+    def of_documents(cls, batch: pa.RecordBatch) -> Self:
+        """Whole texts, yet to be cut."""
+        places = np.zeros(len(batch), PLACE)
+        places["doc_id"], places["text_key"] = batch["doc_id"].to_numpy(), batch["text_key"].to_numpy()
+        return cls(places, batch["text"])
+
     @classmethod
     def together(cls, parts: list[Self]) -> Self:
         return cls(np.concatenate([part.places for part in parts]), pa.concat_arrays([part.texts for part in parts]))
@@ -123,11 +131,10 @@ def repeated_spans(
     crowded = spark.sparkContext.broadcast(_crowded_minimisers(texts, windows, bucket_bytes // 4))
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lanes = np.random.default_rng(TaskContext.get().partitionId())
-        for runs in _gathered(_cut(batches, windows, crowded.value), bucket_bytes):
+        lanes, stride = np.random.default_rng(TaskContext.get().partitionId()), fan_out ** (hops - 1)
+        for runs, settled in _outgoing(_runs_of(batches, windows), windows, crowded.value, bucket_bytes):
             runs.places["route"] = (arrays.scrambled(runs.places["route"]) >> 16) % (fan_out**hops * CELLS_PER_BUCKET)
-            stride = fan_out ** (hops - 1)
-            yield _parcels(*_settle_copies(runs, windows), 0, stride, int(lanes.integers(stride)))
+            yield _parcels(runs, settled, 0, fan_out, stride, int(lanes.integers(stride)))
 
     # The sort makes a repeated task form the very same parcels, in whatever order its rows arrive.
     parcels = texts.sortWithinPartitions("doc_id", "text_key").mapInArrow(send, PARCEL_COLUMNS)
@@ -136,7 +143,7 @@ def repeated_spans(
     spans = parcels.groupBy("address").applyInArrow(
         lambda bucket: _judged(bucket, windows), "doc_id long, text_key long, start int, end int"
     )
-    # A bucket has about one span of a document, so there is nothing to combine before this shuffle.
+    # The buckets have merged what they could, so there is nothing more to combine before this shuffle.
     by_document = spans.repartition("doc_id", "text_key").groupBy("doc_id", "text_key")
     return stored(by_document.agg(F.collect_list(F.struct("start", "end")).alias("spans")), "repeated-spans")
 
@@ -146,7 +153,7 @@ def _crowded_minimisers(texts: DataFrame, windows: Windows, crowded_bytes: int)
     one_in = max(1, crowded_bytes // CROWDED_SAMPLE_BYTES)
 
     def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for places, _ in _cut(batches, windows, np.zeros(0, np.uint64)):
+        for places, _ in _runs_of(batches, windows):
             yield pa.record_batch({name: places[name].astype(np.int64) for name in ("route", "doc_id", "bytes")})
 
     weighed = texts.sample(1 / one_in, seed=0).mapInArrow(weigh, "route long, doc_id long, bytes long")
@@ -156,17 +163,26 @@ def _crowded_minimisers(texts: DataFrame, windows: Windows, crowded_bytes: int)
     return np.sort(heaviest.select("route").toArrow()["route"].to_numpy().astype(np.uint64))
 
 
-def _cut(batches: Iterable[pa.RecordBatch], windows: Windows, crowded: np.ndarray) -> Iterator[Runs]:
-    """The runs of documents, a block at a time. Each window lies in exactly one run."""
-    for batch in batches:
-        symbols = windows.symbols(batch["text"])
+def _runs_of(batches: Iterable[pa.RecordBatch], windows: Windows) -> Iterator[Runs]:
+    """The runs of documents, each with its minimiser as its route."""
+    return _cut(map(Runs.of_documents, batches), windows, arrays.window_minima)
+
+
+def _cut(parts: Iterable[Runs], windows: Windows, route_of: Callable[[np.ndarray, int], np.ndarray]) -> Iterator[Runs]:
+    """Cut texts, a block at a time, wherever the route of a window's seeds changes. Each window lies in one piece."""
+    for origins, texts in parts:
+        symbols = windows.symbols(texts)
         offsets, n_windows = symbols.text_offsets, symbols.text_offsets[-1] - windows.length + 1
-        for low in range(0, n_windows, BLOCK_SYMBOLS):
-            high = min(low + BLOCK_SYMBOLS, n_windows)
-            routes = _routes(windows.seed_hashes(symbols, low, high + windows.length - 1), windows, crowded)
+        high = 0
+        while high < n_windows:
+            low, high = high, min(high + BLOCK_SYMBOLS, n_windows)
+            routes = route_of(windows.seed_hashes(symbols, low, high + windows.length - 1), windows.seeds_per_window)
             opens = arrays.changes(routes)
             opens[offsets[slice(*np.searchsorted(offsets, [low, high]))] - low] = True
             starts = low + np.flatnonzero(opens)
+            if high < n_windows and len(starts) > 1:
+                # The next block takes the last piece whole, so that equal texts are cut alike.
+                starts, high = starts[:-1], starts[-1]
             rows = np.searchsorted(offsets, starts, "right") - 1
             ends = np.minimum(np.append(starts[1:], high) + windows.length - 1, offsets[rows + 1])
             whole = ends - starts >= windows.length
@@ -174,20 +190,27 @@ def _cut(batches: Iterable[pa.RecordBatch], windows: Windows, crowded: np.ndarra
 
             first_bytes = symbols.byte_offsets(starts)
             sizes = symbols.byte_offsets(ends) - first_bytes
-            places = np.empty(len(starts), PLACE)
-            places["doc_id"], places["text_key"] = batch["doc_id"].to_numpy()[rows], batch["text_key"].to_numpy()[rows]
-            places["start"], places["bytes"], places["route"] = starts - offsets[rows], sizes, routes[starts - low]
+            places = origins.take(rows)
+            places["start"] += starts - offsets[rows]
+            places["bytes"], places["route"] = sizes, routes[starts - low]
             content = symbols.data.take(arrays.ranges(first_bytes, sizes))
             yield Runs(places, arrays.strings_of(content, arrays.offsets_of(sizes)))
 
 
-def _routes(seeds: np.ndarray, windows: Windows, crowded: np.ndarray) -> np.ndarray:
-    """Each window's minimiser, or its own hash if that is crowded. Either depends on its symbols alone."""
-    minimisers = arrays.window_minima(seeds, windows.seeds_per_window)
-    if not len(crowded):
-        return minimisers
-    is_crowded = crowded.take(np.searchsorted(crowded, minimisers), mode="clip") == minimisers
-    return np.where(is_crowded, arrays.window_hashes(seeds, windows.seeds_per_window), minimisers)
+def _outgoing(
+    parts: Iterable[Runs], windows: Windows, crowded: np.ndarray, load_bytes: int
+) -> Iterator[tuple[Runs, np.ndarray]]:
+    """What a task sends, a load at a time: runs, and the spans that it has settled itself.
+
+    Single windows take many times the room of their run, so copies are settled before a crowded run is cut up.
+    """
+    for load in _gathered(parts, load_bytes):
+        load, settled = _settle_copies(load, windows)
+        low, high = (np.searchsorted(crowded, load.places["route"], side) for side in ("left", "right"))
+        to_cut, load = load.take(np.flatnonzero(low < high)), load.take(np.flatnonzero(low == high))
+        yield load, settled
+        for singles in _gathered(_cut([to_cut], windows, arrays.window_hashes), load_bytes):
+            yield _settle_copies(singles, windows)
 
 
 def _gathered(parts: Iterable[Runs], at_least_bytes: int) -> Iterator[Runs]:
@@ -210,13 +233,23 @@ def _settle_copies(runs: Runs, windows: Windows) -> tuple[Runs, np.ndarray]:
     is_copy = runs.places["doc_id"] > earliest[kinds]
     copies = np.flatnonzero(is_copy)
     lengths = np.diff(windows.symbols(runs.texts.take(copies)).text_offsets)
-    return runs.take(np.flatnonzero(~is_copy)), runs.spans(copies, 0, lengths)
+    return runs.take(np.flatnonzero(~is_copy)), _merged(runs.spans(copies, 0, lengths))
+
+
+def _merged(spans: np.ndarray) -> np.ndarray:
+    """Join the spans of each document that overlap or touch."""
+    spans = spans.take(np.lexsort([spans["text_key"], spans["doc_id"]]))
+    is_first = arrays.changes(spans["doc_id"], spans["text_key"])
+    documents, starts, ends = arrays.merged_spans(np.cumsum(is_first) - 1, spans["start"], spans["end"])
+    merged = spans[is_first].take(documents)
+    merged["start"], merged["end"] = starts, ends
+    return merged
 
 
-def _parcels(runs: Runs, settled: np.ndarray, base: int, stride: int, lane: int) -> pa.RecordBatch:
+def _parcels(runs: Runs, settled: np.ndarray, base: int, fan_out: int, stride: int, lane: int) -> pa.RecordBatch:
     """Pack runs whose routes count from the address ``base``.
 
-    This hop takes each run to its group of ``stride`` addresses, at the group's address ``lane``.
+    This hop takes each run to one of ``fan_out`` groups of ``stride`` addresses, at the group's address ``lane``.
     On the last hop the stride is 1, and the address is the bucket.
     """
     groups, runs.places["route"] = np.divmod(runs.places["route"], stride * CELLS_PER_BUCKET)
@@ -224,7 +257,7 @@ def _parcels(runs: Runs, settled: np.ndarray, base: int, stride: int, lane: int)
     groups, (places, texts) = groups[order], runs.take(order)
     data, offsets = arrays.flat_bytes(texts)
     compress = zstandard.ZstdCompressor().compress
-    parcels = [{"address": base + lane, "settled": compress(_planes(settled))}] if len(settled) else []
+    parcels = []
     for start, end in pairwise([*np.flatnonzero(arrays.changes(groups)), len(groups)]):
         parcels.append(
             {
@@ -234,8 +267,9 @@ def _parcels(runs: Runs, settled: np.ndarray, base: int, stride: int, lane: int)
             }
         )
     if len(settled):
-        # Settled spans need no particular bucket, so they follow an arbitrary parcel.
-        parcels[0]["address"] = parcels[int(settled["end"].sum()) % len(parcels)]["address"]
+        # Settled spans need no particular bucket. Their ids pick one, so that those of one text's copies are spread.
+        group = int(arrays.scrambled(settled["doc_id"].astype(np.uint64)).sum() >> 16) % fan_out
+        parcels.append({"address": base + group * stride + lane, "settled": compress(_planes(settled))})
     return pa.RecordBatch.from_pylist(parcels, PARCEL)
 
 
@@ -266,7 +300,7 @@ def _forwarded(parcels: DataFrame, windows: Windows, stride: int, fan_out: int)
         runs, settled = _opened(received)
         runs, copies = _settle_copies(runs, windows)
         base = address - address % (stride * fan_out)
-        return pa.table(_parcels(runs, np.concatenate([settled, copies]), base, stride, address % stride))
+        return pa.table(_parcels(runs, np.concatenate([settled, copies]), base, fan_out, stride, address % stride))
 
     return parcels.groupBy("address").applyInArrow(forward, PARCEL_COLUMNS)
 
@@ -280,7 +314,7 @@ def _judged(bucket: pa.Table, windows: Windows) -> pa.Table:
     found = [settled]
     for start, end in pairwise([*cells, len(runs.places)]):
         found.append(_repeats_in(Runs(runs.places[start:end], runs.texts[start:end]), windows))
-    spans = np.concatenate(found)
+    spans = _merged(np.concatenate(found))
     return pa.table({name: spans[name].copy() for name in SPAN.names})
 
 
