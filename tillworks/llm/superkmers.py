@@ -8,6 +8,7 @@ then judge its windows alone. See Deorowicz et al., "KMC 2" (2015).
 * The number of buckets follows the size of the corpus, so that each fits in a task.
 * A task sends its runs for one bucket as one compressed *parcel*. Where there are so many buckets
   that parcels would be tiny, runs get there in two or three hops, each fixing part of the address.
+  They then travel in as many waves, so that the shuffle files never hold more than all runs once.
 * Of identical runs, only the earliest document's leave a task or a hop. The rest are settled there
   and merged, so a copy of a whole text travels as one span.
 * A sample finds minimisers that would crowd a bucket. What is left of their runs is cut into windows,
@@ -24,12 +25,13 @@ from typing import NamedTuple, Self
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm import arrays
 from tillworks.llm.runtime import prepare, stored
+from tillworks.operators.rows import union_all
 
 BUCKET_BYTES = 16 * 1024**2
 MAX_FAN_OUT = 2048
@@ -88,6 +90,14 @@ class Windows(ABC):
         """Run numbers, starts and ends of spans that cover just the windows which a smaller id has too."""
 
 
+class Routing(NamedTuple):
+    """Each of ``hops`` waves fills ``fan_out ** hops`` buckets."""
+
+    hops: int
+    fan_out: int
+    bucket_bytes: int
+
+
 class Runs(NamedTuple):
     places: np.ndarray
     texts: pa.Array
@@ -127,12 +137,25 @@ def repeated_spans(
     run_bytes = corpus_bytes * (1 + 2 * (windows.length - 1) / (windows.seeds_per_window + 1))
     buckets = max(math.ceil(run_bytes / bucket_bytes), 3 * int(spark.conf.get("spark.sql.shuffle.partitions")))
     hops = math.ceil(math.log(buckets, max_fan_out))
-    fan_out = math.ceil(buckets ** (1 / hops))
+    routing = Routing(hops, math.ceil((buckets / hops) ** (1 / hops)), bucket_bytes)
     crowded = spark.sparkContext.broadcast(_crowded_minimisers(texts, windows, bucket_bytes // 4))
+    spans = union_all(stored(_wave(texts, windows, crowded, routing, wave), "spans") for wave in range(hops))
+    # The buckets have merged what they could, so there is nothing more to combine before this shuffle.
+    by_document = spans.repartition("doc_id", "text_key").groupBy("doc_id", "text_key")
+    return stored(by_document.agg(F.collect_list(F.struct("start", "end")).alias("spans")), "repeated-spans")
+
+
+def _wave(texts: DataFrame, windows: Windows, crowded: Broadcast, routing: Routing, wave: int) -> DataFrame:
+    """The repeated spans in one wave's share of the minimisers."""
+    hops, fan_out, bucket_bytes = routing
+
+    def own_share(runs: Runs) -> Runs:
+        return runs.take(np.flatnonzero(runs.places["route"] % hops == wave))
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lanes, stride = np.random.default_rng(TaskContext.get().partitionId()), fan_out ** (hops - 1)
-        for runs, settled in _outgoing(_runs_of(batches, windows), windows, crowded.value, bucket_bytes):
+        parts = map(own_share, _runs_of(batches, windows))
+        for runs, settled in _outgoing(parts, windows, crowded.value, bucket_bytes):
             runs.places["route"] = (arrays.scrambled(runs.places["route"]) >> 16) % (fan_out**hops * CELLS_PER_BUCKET)
             yield _parcels(runs, settled, 0, fan_out, stride, int(lanes.integers(stride)))
 
@@ -140,12 +163,9 @@ def repeated_spans(
     parcels = texts.sortWithinPartitions("doc_id", "text_key").mapInArrow(send, PARCEL_COLUMNS)
     for hops_left in reversed(range(hops - 1)):
         parcels = _forwarded(parcels, windows, fan_out**hops_left, fan_out)
-    spans = parcels.groupBy("address").applyInArrow(
+    return parcels.groupBy("address").applyInArrow(
         lambda bucket: _judged(bucket, windows), "doc_id long, text_key long, start int, end int"
     )
-    # The buckets have merged what they could, so there is nothing more to combine before this shuffle.
-    by_document = spans.repartition("doc_id", "text_key").groupBy("doc_id", "text_key")
-    return stored(by_document.agg(F.collect_list(F.struct("start", "end")).alias("spans")), "repeated-spans")
 
 
 def _crowded_minimisers(texts: DataFrame, windows: Windows, crowded_bytes: int) -> np.ndarray:
