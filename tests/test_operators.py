@@ -17,7 +17,7 @@ from tillworks.operators import joins
 from tillworks.operators.baskets import recurring_pairs
 from tillworks.operators.graphs import connected_components, page_rank
 from tillworks.operators.markov import removal_effects
-from tillworks.operators.nearest import nearest_site
+from tillworks.operators.nearest import candidate_routes, nearest_site
 from tillworks.operators.sequences import SLICE, even_slices, min_after, rows_before, steps, sum_before, with_running
 from tillworks.operators.time_ranges import events_in_range
 from tillworks.period import utc_instant
@@ -153,7 +153,7 @@ def test_recurring_pairs_whatever_counts_as_a_large_basket(spark, rng, tile_item
 
 
 @pytest.mark.parametrize("max_listed", [100, 10])
-def test_nearest_site_from_a_list_and_from_grids(spark, rng, max_listed):
+def test_nearest_site_from_a_list_and_from_a_tree(spark, rng, max_listed):
     def scattered(count):
         return [(number, rng.uniform(-90, 90), rng.uniform(-180, 180)) for number in range(count)]
 
@@ -180,6 +180,23 @@ def test_nearest_site_from_a_list_and_from_grids(spark, rng, max_listed):
     assert_same_rows(found, wanted)
 
 
+def test_a_distant_crowd_of_sites_is_narrowed_down(spark, rng):
+    def scattered(name, column, count, lat, lon, spread):
+        rows = [(number, lat + spread * rng.random(), lon + spread * rng.random()) for number in range(count)]
+        frame = spark.createDataFrame(pa.table(list(zip(*rows, strict=True)), names=[name, "lat", "lon"]))
+        return frame.select(name, position("lat", "lon").alias(column))
+
+    sites = scattered("site", "site_position", 2000, 48, 11, spread=2)
+    points = scattered("point", "position", 40, -40, -70, spread=30)
+
+    routes = candidate_routes(points, sites, leaf_sites=16).select("point", "route.distance_km", "route.site").collect()
+
+    closest = {point: site for point, _, site in sorted(routes, reverse=True)}
+    all_measured = nearest_site(points, sites.toDF("site", "position"), max_listed=2000)
+    assert closest == dict(all_measured.select("point", "site").collect())
+    assert len(routes) < 40 * 2000 / 20
+
+
 @pytest.mark.parametrize("shop", ["messy", "typical", "empty"])
 def test_removal_effects_equal_solving_each_reduced_chain(spark, request, shop):
     source = request.getfixturevalue(shop)

@@ -1,16 +1,20 @@
 """The closest site to each point on the globe."""
 
-from itertools import product
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.geo import EARTH_RADIUS_KM, cartesian_km, great_circle_km
+from tillworks.operators.joins import lookup
 from tillworks.operators.rows import union_all
 from tillworks.sources.scratch import checkpointed, checkpointed_with
 
-# Up to this many sites travel with the query and are all measured against each point.
+# Up to this many sites, of the whole globe or of one cube, are all measured against a point.
 MAX_LISTED_SITES = 256
+# A cube is divided this many times along each axis, but not below the precision of a position.
+DIVISIONS = 4
+SMALLEST_EDGE_KM = 1e-9
+# Rounding must not rule out a site that ties for closest.
+SLACK_KM = 1e-6
 
 
 def nearest_site(points: DataFrame, sites: DataFrame, max_listed: int = MAX_LISTED_SITES) -> DataFrame:
@@ -26,7 +30,8 @@ def nearest_site(points: DataFrame, sites: DataFrame, max_listed: int = MAX_LIST
         closest = F.when(F.isnotnull("position"), F.array_min(routes))
         found = points.withColumn("sites", listed).select("point", closest.alias("closest"))
     else:
-        found = _search_grids(points, usable, cell_km=EARTH_RADIUS_KM / figures["sites"] ** 0.5 / 16)
+        routes = union_all([points.select("point"), candidate_routes(points, usable, max(max_listed, 1))])
+        found = routes.groupBy("point").agg(F.min("route").alias("closest"))
     return found.select("point", "closest.site", "closest.distance_km")
 
 
@@ -34,28 +39,53 @@ def _route(site: Column, site_position: Column) -> Column:
     return F.struct(great_circle_km(F.col("position"), site_position).alias("distance_km"), site.alias("site"))
 
 
-def _cell(position: str, cell_km: float, shift: tuple[int, ...] = (0, 0, 0)) -> Column:
-    axes = zip("xyz", cartesian_km(F.col(position)), shift, strict=True)
-    return F.struct(*((F.floor(km / cell_km) + step).alias(axis) for axis, km, step in axes))
-
-
-def _search_grids(points: DataFrame, sites: DataFrame, cell_km: float) -> DataFrame:
-    """Join points to the sites in the 27 cubes around them, on ever coarser grids until all are settled.
+def candidate_routes(points: DataFrame, sites: DataFrame, leaf_sites: int) -> DataFrame:
+    """The ``route`` from each ``point`` to a few sites, among which is the closest.
 
-    A site within one cube's edge of a point lies in those cubes, so a match that close is final.
+    Points descend a tree of ever smaller cubes. A point leaves out a cube whose sites must all be
+    farther away than some site of another, and measures the sites of a cube once they are at most
+    ``leaf_sites``. So a crowd of sites is narrowed down even from the other side of the globe.
     """
-    settled = [points.where(F.isnull("position")).select("point")]
-    unsettled = points.where(F.isnotnull("position")).select("point", "position")
+    sites = checkpointed(sites.groupBy("site_position").agg(F.min("site").alias("site")))
+    edge_km, routes = 4 * EARTH_RADIUS_KM, []
+    searching = points.where(F.isnotnull("position")).select("point", "position", _cube("position", edge_km))
     while True:
-        around = F.array(*(_cell("site_position", cell_km, shift) for shift in product((-1, 0, 1), repeat=3)))
-        nearby = unsettled.withColumn("cell", _cell("position", cell_km)).join(
-            sites.withColumn("cell", F.explode(around)), "cell", "left"
+        inner = lookup(searching, _divided_cubes(sites, edge_km), "cube", "inner")
+        inner = inner.select("point", "position", F.inline("parts")).withColumn(
+            "reach_km", F.min(_gap_km("one_site", "one_site")).over(Window.partitionBy("point"))
         )
-        route = _route(F.col("site"), F.col("site_position"))
-        final = F.when(F.isnotnull("site") & (route["distance_km"] < cell_km), route)
-        searched = checkpointed(nearby.groupBy("point", "position").agg(F.min(final).alias("closest")))
-        settled.append(searched.where(F.isnotnull("closest")).select("point", "closest"))
-        unsettled = searched.where(F.isnull("closest")).select("point", "position")
-        if unsettled.isEmpty():
-            return union_all(settled)
-        cell_km *= 4
+        edge_km /= DIVISIONS
+        is_leaf = ((F.col("sites") <= leaf_sites) | F.lit(edge_km < SMALLEST_EDGE_KM)).alias("is_leaf")
+        in_reach = inner.where(_gap_km("low", "high") <= F.col("reach_km") + SLACK_KM)
+        in_reach = checkpointed(in_reach.select("point", "position", "cube", is_leaf))
+
+        measured = in_reach.where("is_leaf").join(sites.select("*", _cube("site_position", edge_km)), "cube")
+        routes.append(measured.select("point", _route(F.col("site"), F.col("site_position")).alias("route")))
+        searching = in_reach.where(~F.col("is_leaf"))
+        if searching.isEmpty():
+            return union_all(routes)
+
+
+def _cube(position: str, edge_km: float) -> Column:
+    """The cube that holds a position, counted from a corner outside the globe."""
+    return F.array(*(F.floor((km + EARTH_RADIUS_KM) / edge_km) for km in cartesian_km(F.col(position)))).alias("cube")
+
+
+def _divided_cubes(sites: DataFrame, edge_km: float) -> DataFrame:
+    """Each cube's ``parts`` that hold sites: how many, where one lies, and the corners of the box around all."""
+    axes = cartesian_km(F.col("site_position"))
+    parts = sites.groupBy(_cube("site_position", edge_km).alias("whole"), _cube("site_position", edge_km / DIVISIONS))
+    parts = parts.agg(
+        F.count("*").alias("sites"),
+        F.min(F.array(*axes)).alias("one_site"),
+        F.array(*map(F.min, axes)).alias("low"),
+        F.array(*map(F.max, axes)).alias("high"),
+    )
+    listed = F.collect_list(F.struct("cube", "sites", "one_site", "low", "high"))
+    return parts.groupBy("whole").agg(listed).toDF("cube", "parts")
+
+
+def _gap_km(low: str, high: str) -> Column:
+    """The straight distance from ``position`` to the box between two corners."""
+    axes = enumerate(cartesian_km(F.col("position")))
+    return F.sqrt(sum(F.greatest(F.col(low)[axis] - km, km - F.col(high)[axis], F.lit(0.0)) ** 2 for axis, km in axes))
