@@ -11,6 +11,7 @@ import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm import brute_force, samples
 from tillworks.llm import arrays, superkmers
@@ -112,6 +113,25 @@ def test_the_spans_of_one_text_s_copies_are_spread_over_buckets():
     assert addresses.keys() <= set(range(100)) and max(addresses.values()) <= 15
 
 
+@pytest.mark.parametrize("run_bytes", [0, 10**9, 10**11, 4 * 10**14])
+def test_buckets_and_tasks_stay_bounded_at_any_size(run_bytes):
+    routing = superkmers.Routing.of(run_bytes, superkmers.BUCKET_BYTES, superkmers.MAX_FAN_OUT, least_tasks=8)
+
+    buckets_per_wave = routing.fan_out**routing.hops
+    assert routing.fan_out <= superkmers.MAX_FAN_OUT
+    assert run_bytes <= routing.hops * buckets_per_wave * superkmers.BUCKET_BYTES
+    assert 8 <= routing.tasks <= buckets_per_wave <= routing.tasks * superkmers.MAX_BUCKETS_PER_TASK
+
+
+def test_every_task_gets_as_many_buckets(spark):
+    parcels = spark.range(120).select((F.col("id") % 12).cast("int").alias("address"))
+    routing = superkmers.Routing.of(0, superkmers.BUCKET_BYTES, superkmers.MAX_FAN_OUT, least_tasks=4)
+
+    buckets = routing.delivered(parcels).count().withColumn("task", F.spark_partition_id())
+
+    assert samples.counted(buckets, "task", "count") == {(task, 10): 3 for task in range(4)}
+
+
 def test_a_crowded_minimiser_is_spread_over_buckets(spark):
     rng, windows = random.Random(2), ByteWindows(50, 16)
     phrase = samples.prose(rng, 7)

@@ -5,7 +5,7 @@ and neighbouring windows mostly do. A *run* of consecutive windows with one mini
 super-k-mer) travels as a single string to the bucket that the minimiser names. Each bucket can
 then judge its windows alone. See Deorowicz et al., "KMC 2" (2015).
 
-* The number of buckets follows the size of the corpus, so that each fits in a task.
+* The numbers of buckets and of tasks follow the size of the corpus. A task holds one bucket at a time.
 * A task sends its runs for one bucket as one compressed *parcel*. Where there are so many buckets
   that parcels would be tiny, runs get there in two or three hops, each fixing part of the address.
   They then travel in as many waves, so that the shuffle files never hold more than all runs once.
@@ -26,7 +26,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillworks.llm import arrays
@@ -35,6 +35,7 @@ from tillworks.operators.rows import union_all
 
 BUCKET_BYTES = 16 * 1024**2
 MAX_FAN_OUT = 2048
+MAX_BUCKETS_PER_TASK = 32
 # Texts are cut in blocks of this many symbols, and buckets are judged in cells of about this many bytes.
 # Both keep the arrays of a step in the processor's cache.
 BLOCK_SYMBOLS = 1 << 16
@@ -47,8 +48,8 @@ MAX_CROWDED = 4_000_000
 
 PLACE = np.dtype([("doc_id", "<i8"), ("text_key", "<i8"), ("start", "<i4"), ("bytes", "<i4"), ("route", "<u8")])
 SPAN = np.dtype([("doc_id", "<i8"), ("text_key", "<i8"), ("start", "<i4"), ("end", "<i4")])
-PARCEL = pa.schema({"address": pa.int64(), "places": pa.binary(), "texts": pa.binary(), "settled": pa.binary()})
-PARCEL_COLUMNS = "address long, places binary, texts binary, settled binary"
+PARCEL = pa.schema({"address": pa.int32(), "places": pa.binary(), "texts": pa.binary(), "settled": pa.binary()})
+PARCEL_COLUMNS = "address int, places binary, texts binary, settled binary"
 
 
 class Symbols(NamedTuple):
@@ -91,11 +92,23 @@ class Windows(ABC):
 
 
 class Routing(NamedTuple):
-    """Each of ``hops`` waves fills ``fan_out ** hops`` buckets."""
+    """Each of ``hops`` waves fills ``fan_out ** hops`` buckets, which ``tasks`` share."""
 
     hops: int
     fan_out: int
     bucket_bytes: int
+    tasks: int
+
+    @classmethod
+    def of(cls, run_bytes: float, bucket_bytes: int, max_fan_out: int, least_tasks: int) -> Self:
+        buckets = max(math.ceil(run_bytes / bucket_bytes), 3 * least_tasks)
+        hops = math.ceil(math.log(buckets, max_fan_out))
+        fan_out = math.ceil((buckets / hops) ** (1 / hops))
+        return cls(hops, fan_out, bucket_bytes, max(least_tasks, math.ceil(fan_out**hops / MAX_BUCKETS_PER_TASK)))
+
+    def delivered(self, parcels: DataFrame) -> GroupedData:
+        """Parcels by address. Tasks take the addresses in turn; hashing so few would give some several shares."""
+        return parcels.repartitionById(self.tasks, "address").groupBy("address")
 
 
 class Runs(NamedTuple):
@@ -135,11 +148,9 @@ def repeated_spans(
     corpus_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     # On average a run holds half as many windows as a window holds seeds, and all but one symbol of another window.
     run_bytes = corpus_bytes * (1 + 2 * (windows.length - 1) / (windows.seeds_per_window + 1))
-    buckets = max(math.ceil(run_bytes / bucket_bytes), 3 * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    hops = math.ceil(math.log(buckets, max_fan_out))
-    routing = Routing(hops, math.ceil((buckets / hops) ** (1 / hops)), bucket_bytes)
+    routing = Routing.of(run_bytes, bucket_bytes, max_fan_out, int(spark.conf.get("spark.sql.shuffle.partitions")))
     crowded = spark.sparkContext.broadcast(_crowded_minimisers(texts, windows, bucket_bytes // 4))
-    spans = union_all(stored(_wave(texts, windows, crowded, routing, wave), "spans") for wave in range(hops))
+    spans = union_all(stored(_wave(texts, windows, crowded, routing, wave), "spans") for wave in range(routing.hops))
     # The buckets have merged what they could, so there is nothing more to combine before this shuffle.
     by_document = spans.repartition("doc_id", "text_key").groupBy("doc_id", "text_key")
     return stored(by_document.agg(F.collect_list(F.struct("start", "end")).alias("spans")), "repeated-spans")
@@ -147,7 +158,7 @@ def repeated_spans(
 
 def _wave(texts: DataFrame, windows: Windows, crowded: Broadcast, routing: Routing, wave: int) -> DataFrame:
     """The repeated spans in one wave's share of the minimisers."""
-    hops, fan_out, bucket_bytes = routing
+    hops, fan_out, bucket_bytes, _ = routing
 
     def own_share(runs: Runs) -> Runs:
         return runs.take(np.flatnonzero(runs.places["route"] % hops == wave))
@@ -162,8 +173,8 @@ def _wave(texts: DataFrame, windows: Windows, crowded: Broadcast, routing: Routi
     # The sort makes a repeated task form the very same parcels, in whatever order its rows arrive.
     parcels = texts.sortWithinPartitions("doc_id", "text_key").mapInArrow(send, PARCEL_COLUMNS)
     for hops_left in reversed(range(hops - 1)):
-        parcels = _forwarded(parcels, windows, fan_out**hops_left, fan_out)
-    return parcels.groupBy("address").applyInArrow(
+        parcels = _forwarded(routing.delivered(parcels), windows, fan_out**hops_left, fan_out)
+    return routing.delivered(parcels).applyInArrow(
         lambda bucket: _judged(bucket, windows), "doc_id long, text_key long, start int, end int"
     )
 
@@ -312,7 +323,7 @@ def _opened(parcels: pa.Table) -> tuple[Runs, np.ndarray]:
     return Runs(places, texts), records("settled", SPAN)
 
 
-def _forwarded(parcels: DataFrame, windows: Windows, stride: int, fan_out: int) -> DataFrame:
+def _forwarded(parcels: GroupedData, windows: Windows, stride: int, fan_out: int) -> DataFrame:
     """One more hop: each address deals what it has received among ``fan_out`` others of its group."""
 
     def forward(received: pa.Table) -> pa.Table:
@@ -322,7 +333,7 @@ def _forwarded(parcels: DataFrame, windows: Windows, stride: int, fan_out: int)
         base = address - address % (stride * fan_out)
         return pa.table(_parcels(runs, np.concatenate([settled, copies]), base, fan_out, stride, address % stride))
 
-    return parcels.groupBy("address").applyInArrow(forward, PARCEL_COLUMNS)
+    return parcels.applyInArrow(forward, PARCEL_COLUMNS)
 
 
 def _judged(bucket: pa.Table, windows: Windows) -> pa.Table:
