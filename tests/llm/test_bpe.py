@@ -1,3 +1,4 @@
+import json
 import random
 import string
 from collections import Counter
@@ -29,10 +30,11 @@ def library(file):
 
 @pytest.fixture(scope="module")
 def assert_encoded_alike(file, library):
-    cache = PieceCache(bpe.BytePairs(read_tokenizer(file)).encode, max_bytes=2000)
+    pairs = bpe.BytePairs(read_tokenizer(file))
+    cache = PieceCache(pairs.encode, max_bytes=2000)
 
     def check(texts):
-        ids = arrays.lists_of(*cache.encode(*bpe._cut_at_spaces(pa.array(texts, pa.string()))))
+        ids = arrays.lists_of(*cache.encode(*pairs.cut(pa.array(texts, pa.string()))))
         assert ids.to_pylist() == [library.encode(text, add_special_tokens=False).ids for text in texts]
 
     return check
@@ -57,6 +59,22 @@ def test_characters_of_all_planes_are_classed_as_in_the_library(assert_encoded_a
     assert_encoded_alike(["".join(f"{chr(code)}'s {chr(code)}  " for code in codes)])
 
 
+def test_spaces_before_a_special_token_merge_as_in_the_library(spark, file, tmp_path):
+    # The public vocabulary with its last merge swapped for one of two spaces, as vocabularies for code have.
+    definition, indented = json.loads(read_tokenizer(file)), tmp_path / "indented.json"
+    ids, merges = definition["model"]["vocab"], definition["model"]["merges"]
+    last = merges.pop()
+    ids["ĠĠ"] = ids.pop("".join(last).replace(" ", ""))
+    merges.append("Ġ Ġ" if isinstance(last, str) else ["Ġ", "Ġ"])
+    indented.write_text(json.dumps(definition))
+    docs = list(enumerate(["a  <|endoftext|>  b", "a    <|endoftext|>", "a   <b>"]))
+
+    result = bpe.encode_documents(samples.frame(spark, docs), str(indented))
+
+    encode = Tokenizer.from_file(str(indented)).encode
+    assert samples.counted(result, "doc_id", "token_ids") == Counter((n, tuple(encode(text).ids)) for n, text in docs)
+
+
 def test_odd_rows_make_the_round_trip(spark, file, library):
     docs = samples.odd_corpus()
     table = samples.with_clashing_columns(samples.frame(spark, docs).selectExpr("*", "'old' AS token_ids"))

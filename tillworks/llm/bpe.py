@@ -26,7 +26,7 @@ NO_MERGE = np.iinfo(np.int32).max
 # The bytes that a byte-level vocabulary writes as themselves. The others are written from U+0100 on.
 PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 # The bytes with which a white space character can begin in UTF-8.
-SPACE_LEADS = np.frombuffer(b"\t\n\v\f\r \xc2\xe1\xe2\xe3", np.uint8)
+SPACE_LEADS = b"\t\n\v\f\r \xc2\xe1\xe2\xe3"
 
 
 def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -41,7 +41,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = PieceCache(shared.value.encode)
         for texts in batches:
-            yield arrays.lists_of(*pieces.encode(*_cut_at_spaces(texts)))
+            yield arrays.lists_of(*pieces.encode(*shared.value.cut(texts)))
 
     return docs.withColumn("token_ids", batched(docs.sparkSession, encode, "array<int>")(text_bytes()))
 
@@ -64,18 +64,6 @@ def decoded(spark: SparkSession, token_ids: Column, tokenizer_file: str) -> Colu
     return batched(spark, decode, "string")(token_ids)
 
 
-def _cut_at_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts before each space that is sure to open a word, so that the pieces can be encoded apart."""
-    data, offsets = arrays.flat_bytes(texts)
-    spaces = np.flatnonzero(data[:-1] == ord(" "))
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[~np.isin(data[spaces + 1], SPACE_LEADS)]] = True
-    is_cut[offsets[1:] - 1] = False
-    is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    return arrays.strings_of(data, cuts), np.searchsorted(cuts, offsets)
-
-
 class BytePairs:
     """The merge table of a byte-level BPE tokenizer, sorted by pair."""
 
@@ -100,6 +88,22 @@ class BytePairs:
         self.special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self.word_pattern = _word_pattern()
 
+    def cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """Cut texts before each space that is sure to open a word, so that the pieces can be encoded apart.
+
+        A space before more white space, or before a special token, may belong with the white space ahead of it.
+        """
+        opens_word = np.ones(0x100, bool)
+        opens_word[[*SPACE_LEADS, *(special.encode()[0] for special in self.specials)]] = False
+        data, offsets = arrays.flat_bytes(texts)
+        spaces = np.flatnonzero(data[:-1] == ord(" "))
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[spaces[opens_word[data[spaces + 1]]]] = True
+        is_cut[offsets[1:] - 1] = False
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        return arrays.strings_of(data, cuts), np.searchsorted(cuts, offsets)
+
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each binary text."""
         split = [self._words(text.decode(errors="replace")) for text in texts.to_pylist()]
