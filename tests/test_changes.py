@@ -7,7 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_same_rows, deliver, expected, rows_of, write_source
-from tillworks.models.changes import ChangedShop
+from tillworks.models.changes import ChangedShop, concerning
+from tillworks.operators.rows import literal_rows
 from tillworks.period import utc_instant
 from tillworks.plans.changes import REFRESHES, refresh_fact_changed_rows, snapshot_order_items
 from tillworks.plans.erasure import erase_customer
@@ -30,6 +31,17 @@ def test_an_interrupted_refresh_equals_a_full_build_after_each_step(spark, messy
     assert_same_rows(final, expected("refresh_fact_changed_rows", messy))
 
 
+def test_a_refresh_takes_from_the_log_only_the_lines_that_were_ever_in_its_orders(spark):
+    deleted, moved_out, passed_through, unrelated = [(1, None)], [(2, 20)], [(3, 10), (3, 30)], [(4, 20), (0, 30)]
+    lines = literal_rows(spark, [(1, 10), (2, 10), (None, 10), (3, 20), (4, 20)], "id long, order_id long")
+    log = literal_rows(spark, deleted + moved_out + passed_through + unrelated, "id long, order_id long")
+
+    rows, changes = concerning(literal_rows(spark, [(10,)], "order_id long"), lines, log, "id")
+
+    assert set(rows.collect()) == {(1, 10), (2, 10), (None, 10)}
+    assert sorted(changes.collect()) == deleted + moved_out + passed_through
+
+
 def test_a_late_change_takes_its_place_in_an_interrupted_history(spark, tmp_path, target, stopped_before_note):
     entries = [(5, 5, "Complete"), (7, 7, None), (9, 9, "Returned"), (3, 20, "Shipped"), (4, 21, "Complete")]
     changes = [

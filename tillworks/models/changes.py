@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillworks.models.shop import SourceShop
 from tillworks.operators.joins import lookup, narrowed, with_parent
 from tillworks.period import Period
+from tillworks.sources.scratch import checkpointed
 from tillworks.sources.tables import SOURCE_KEYS
 
 LOGS = {"orders": "order_changes", "order_items": "order_item_changes"}
@@ -32,10 +33,21 @@ def with_changes(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     return lookup(rows, winners.select(key), key, "left_anti").unionByName(replacements, allowMissingColumns=True)
 
 
+def concerning(orders: DataFrame, rows: DataFrame, changes: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Thin out a table and its log to what decides the rows of some orders.
+
+    A line that was ever in one of them keeps all its changes, since the latest may delete it or move it away.
+    """
+    rows, keys = narrowed(rows, orders, "order_id"), orders
+    if key != "order_id":
+        keys = checkpointed(rows.select(key).union(narrowed(changes, orders, "order_id").select(key)))
+    return rows, narrowed(changes, keys, key)
+
+
 class ChangedShop(SourceShop):
     """The models over the source with all changes that arrived before ``as_of``.
 
-    ``only_orders`` is a frame of ``order_id``; with it, no other order or line is shuffled.
+    ``only_orders`` is a frame of ``order_id``; with it, no other order or line is shuffled, nor their changes.
     """
 
     def __init__(self, spark: SparkSession, folder: str, period: Period, only_orders: DataFrame | None = None) -> None:
@@ -46,8 +58,8 @@ class ChangedShop(SourceShop):
         rows = super().source(table)
         if table not in LOGS:
             return rows
-        changes = arrived_between(super().source(LOGS[table]), None, self.period.as_of)
+        key, changes = SOURCE_KEYS[table], arrived_between(super().source(LOGS[table]), None, self.period.as_of)
         if self.only_orders is None:
-            return with_changes(rows, changes, SOURCE_KEYS[table])
-        changed = with_changes(narrowed(rows, self.only_orders, "order_id"), changes, SOURCE_KEYS[table])
-        return with_parent(changed, self.only_orders, "order_id")
+            return with_changes(rows, changes, key)
+        rows, changes = concerning(self.only_orders, rows, changes, key)
+        return with_parent(with_changes(rows, changes, key), self.only_orders, "order_id")
