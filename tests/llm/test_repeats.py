@@ -104,8 +104,9 @@ def test_each_later_copy_of_a_text_travels_as_one_span(windows, is_crowded):
 def test_the_spans_of_one_text_s_copies_are_spread_over_buckets():
     def address_of_spans(task):
         batch = pa.record_batch({"doc_id": [2 * task, 2 * task + 1], "text_key": [0, 0], "text": [b"=" * 50] * 2})
-        sent = sent_by_one_task([batch], ByteWindows(50, 16), np.zeros(0, np.uint64))
-        parcels = superkmers._parcels(*sent, base=0, fan_out=100, stride=1, lane=0)
+        runs, settled = sent_by_one_task([batch], ByteWindows(50, 16), np.zeros(0, np.uint64))
+        runs.places["route"] %= 100 * superkmers.CELLS_PER_BUCKET
+        parcels = superkmers._parcels(runs, settled, base=0, fan_out=100, stride=1, lane=0)
         return parcels.filter(parcels["settled"].is_valid())["address"][0].as_py()
 
     addresses = Counter(map(address_of_spans, range(300)))
