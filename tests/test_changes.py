@@ -5,13 +5,14 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from tests.support import assert_same_rows, deliver, expected, rows_of, write_source
+from tests.support import assert_same_rows, deliver, expected, physical_plan, rows_of, write_source
 from tillworks.models.changes import ChangedShop, concerning
 from tillworks.operators.rows import literal_rows
 from tillworks.period import utc_instant
 from tillworks.plans.changes import REFRESHES, refresh_fact_changed_rows, snapshot_order_items
-from tillworks.plans.erasure import erase_customer
+from tillworks.plans.erasure import erase_customer, erase_customers
 from tillworks.plans.load import ingest_events
 from tillworks.reports.sales import revenue_bridge_by_month
 from tillworks.sources.folders import Folder
@@ -95,6 +96,49 @@ def test_erasure_rewrites_only_affected_files_of_all_versions_and_survives_a_sto
     assert files() == erased
 
 
+def test_erasure_scans_the_events_once_to_find_the_files_and_once_to_rewrite_them(spark, tmp_path, target, monkeypatch):
+    def record_plans(owner, action, rows_of_owner):
+        act = getattr(owner, action)
+
+        def recorded(self, *args, **options):
+            plans.append(physical_plan(rows_of_owner(self)))
+            return act(self, *args, **options)
+
+        monkeypatch.setattr(owner, action, recorded)
+
+    visit = {"session_id": "a", "ip_address": "192.0.2.1"}
+    events = [visit | {"user_id": user_id, "created_at": july(day)} for day, user_id in [(1, None), (2, 7), (3, 8)]]
+    stored = ingest_events(spark, write_source(tmp_path, {"events": events}), target=target)
+    warehouse, plans = Warehouse(spark, target), []
+    record_plans(type(stored), "checkpoint", lambda rows: rows)
+    record_plans(type(stored), "collect", lambda rows: rows)
+    record_plans(DataFrameWriter, "parquet", lambda writer: writer._df)
+
+    erase_customers(warehouse, literal_rows(spark, [(7,)], "user_id long"))
+
+    assert sum(plan.count("FileScan") for plan in plans) == 2
+    assert [row.user_id for row in warehouse.read("raw_events").dropna(subset="ip_address").collect()] == [8]
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_erasure_with_null_keys_copies_and_nothing_left_to_erase(spark, tmp_path, target, settings, broadcast_limit):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    to_erase = [(None, "a", "/?x"), (None, "a", "#"), (None, "b", "/#x"), (7, None, "/?x"), (9, "", "?")]
+    already_bare = [(7, "a", "/"), (9, "a", None), (9, "b", ""), (None, "b", "/")]
+    not_theirs = [(8, "a", "/?x"), (None, "A", "/?x"), (None, "", "/?x"), (None, None, "/?x")]
+    events = [
+        {"id": 1, "user_id": user_id, "session_id": session_id, "uri": uri, "created_at": july(day)}
+        for day, (user_id, session_id, uri) in enumerate(to_erase + already_bare + not_theirs, 1)
+    ]
+    requests = [{"user_id": user_id} for user_id in (7, 7, 9, 99, None)]
+    source = write_source(tmp_path, {"events": events * 2, "erasure_requests": requests})
+    ingest_events(spark, source, target=target)
+    loaded = {file: file.stat().st_ino for file in Path(target).rglob("*.parquet")}
+
+    assert_same_rows(erase_customer(spark, source, target=target), expected("erase_customer", source))
+    assert {int(file.parent.name[-2:]) for file in loaded if file.stat().st_ino != loaded[file]} == {1, 2, 3, 4, 5}
+
+
 def test_revenue_bridge_by_hand(spark, tmp_path):
     sales = {1: [(1, 10.0), (2, 30.0), (3, 5.0)], 2: [(1, 12.0), (2, 30.0), (2, 30.0), (4, 7.0), (4, None)]}
     orders = [{"order_id": month, "created_at": utc_instant(f"2024-0{month}-10")} for month in sales]

@@ -14,8 +14,8 @@ from tillworks.period import DEFAULT_PERIOD, Period
 from tillworks.plans.load import load_raw
 from tillworks.session import in_parallel
 from tillworks.sources.folders import Folder
-from tillworks.sources.rewriting import CHANGED, read_version, rewrite_changed_files
-from tillworks.sources.scratch import checkpointed
+from tillworks.sources.rewriting import CHANGED, FILE, read_version, rewrite_changed_files, with_file
+from tillworks.sources.scratch import cached, checkpointed
 from tillworks.sources.warehouse import FINISHED_NOTE, Warehouse
 
 log = logging.getLogger(__name__)
@@ -44,23 +44,54 @@ def erase_customers(warehouse: Warehouse, customers: DataFrame) -> None:
 
     def erase(version: tuple[str, Folder]) -> None:
         table, folder = version
-        rewrite_changed_files(warehouse, raw_name(table), folder, _eraser(table, read_version(folder), customers))
+        name, stored = raw_name(table), read_version(folder)
+        if table != "events":
+            rewrite_changed_files(warehouse, name, stored, _eraser(table, stored, customers))
+            return
+        signed_in, anonymous = _visits_to_erase(stored, customers)
+        # Spark knows the size of cached rows, unlike a checkpoint's, so it shuffles no events to join a few sessions.
+        with cached(anonymous):
+            eraser = _eraser(table, stored, customers, anonymous.select("session_id").distinct())
+            rewrite_changed_files(warehouse, name, stored, eraser, changed=signed_in.unionByName(anonymous))
 
     in_parallel(warehouse.spark, erase, versions)
 
 
-def _eraser(table: str, stored: DataFrame, customers: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """What erasing does to rows of a stored table."""
+def _visits_to_erase(stored: DataFrame, customers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sessions and files with something to erase: in the customers' own events, and in anonymous ones.
+
+    A visit's events from before the sign-in are the customer's too, and may lie in any file. So the
+    one pass over the events also notes where anonymous visits lie, in a row for each session and file.
+    """
+    events = with_file(stored).select("user_id", "session_id", FILE, _differs_from(_erased_event()).alias(CHANGED))
+    marked = lookup(events, customers.withColumn("_theirs", F.lit(True)), "user_id")
+    is_theirs = F.isnotnull("_theirs")
+    visits = checkpointed(marked.where(is_theirs | (F.isnull("user_id") & F.col(CHANGED))).drop("user_id").distinct())
+    signed_in = visits.where(is_theirs)
+    return signed_in.where(CHANGED), with_parent(visits.where(~is_theirs), in_session(signed_in), "session_id")
+
+
+def _eraser(
+    table: str, stored: DataFrame, customers: DataFrame, sessions: DataFrame | None = None
+) -> Callable[[DataFrame], DataFrame]:
+    """What erasing does to rows of a stored table. Anonymous events are erased in the ``sessions`` given."""
     nothing = F.lit(None)
     if table == "users":
         erased = {column: nothing for column in stored.columns if column not in ACCOUNT_COLUMNS_KEPT}
         return lambda rows: _blanked(rows, erased, customers.toDF("id"))
     if table == "orders":
         return lambda rows: _blanked(rows, {"gender": nothing}, customers)
-    # A visit's events from before the sign-in are the customer's too.
-    sessions = checkpointed(with_parent(in_session(stored), customers, "user_id").select("session_id").distinct())
+    return lambda rows: _blanked(rows, _erased_event(), customers, sessions)
+
+
+def _erased_event() -> dict[str, Column]:
     bare_uri = F.substring_index(F.substring_index("uri", "?", 1), "#", 1)
-    return lambda rows: _blanked(rows, dict.fromkeys(VISITOR_COLUMNS, nothing) | {"uri": bare_uri}, customers, sessions)
+    return dict.fromkeys(VISITOR_COLUMNS, F.lit(None)) | {"uri": bare_uri}
+
+
+def _differs_from(erased: Mapping[str, Column]) -> Column:
+    differences = F.array(*(~F.col(column).eqNullSafe(value) for column, value in erased.items()))
+    return F.array_contains(differences, True)
 
 
 def _blanked(
@@ -71,9 +102,8 @@ def _blanked(
     if sessions is not None:
         marked = lookup(marked, sessions.withColumn("_their_visit", F.lit(True)), "session_id")
         is_theirs |= F.isnull("user_id") & F.isnotnull("_their_visit")
-    differences = F.array(*(~F.col(column).eqNullSafe(value) for column, value in erased.items()))
     values = {column: F.when(is_theirs, value).otherwise(F.col(column)) for column, value in erased.items()}
-    blanked = marked.withColumn(CHANGED, is_theirs & F.array_contains(differences, True)).withColumns(values)
+    blanked = marked.withColumn(CHANGED, is_theirs & _differs_from(erased)).withColumns(values)
     return blanked.select(*rows.columns, CHANGED)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from tillworks.sources.folders import Folder
 from tillworks.sources.warehouse import DAY_COLUMN, FINISHED_NOTE, INCOMING, MONTH_COLUMN, NO_CHECKSUM_FILES, Warehouse
 
-CHANGED = "_changed"
+CHANGED, FILE = "_changed", "_file"
 
 
 def read_version(folder: Folder) -> DataFrame:
@@ -20,22 +20,32 @@ def read_version(folder: Folder) -> DataFrame:
     return folder.spark.read.schema(schema).parquet(folder.path).drop(DAY_COLUMN, MONTH_COLUMN)
 
 
+def with_file(stored: DataFrame) -> DataFrame:
+    """Stored rows, each with the ``FILE`` that it lies in."""
+    return stored.withColumn(FILE, F.col("_metadata.file_path"))
+
+
 def rewrite_changed_files(
-    warehouse: Warehouse, name: str, folder: Folder, change: Callable[[DataFrame], DataFrame]
+    warehouse: Warehouse,
+    name: str,
+    stored: DataFrame,
+    change: Callable[[DataFrame], DataFrame],
+    changed: DataFrame | None = None,
 ) -> None:
     """Apply ``change`` to a version of the table ``name``. It keeps all rows and flags as ``CHANGED`` those it alters.
 
     Each file with such a row is replaced, by one rename, with a file of the same name that has the
     same rows in the same order. So the layout stays, and no stop can lose or double a row.
+    ``stored`` is searched for those files, unless the caller has found them and names each ``FILE`` in ``changed``.
     """
-    stored, file = read_version(folder), F.col("_metadata.file_path")
-    changed = change(stored.withColumn("_file", file)).where(CHANGED)
+    if changed is None:
+        changed = change(with_file(stored)).where(CHANGED)
     # Spark has just listed all the table's files here, so some of their names fit as well.
-    files = {key: unquote(uri) for key, uri in changed.select(F.md5("_file"), "_file").distinct().collect()}
+    files = {key: unquote(uri) for key, uri in changed.select(F.md5(FILE), FILE).distinct().collect()}
     if not files:
         return
     warehouse.note_rewrite(name)
-    rows = folder.spark.read.schema(stored.schema).parquet(*files.values())
+    rows, file = warehouse.spark.read.schema(stored.schema).parquet(*files.values()), F.col("_metadata.file_path")
     placed = rows.select(*stored.columns, F.md5(file).alias("file_key"), F.col("_metadata.row_index").alias("_row"))
     arranged = change(placed).repartition("file_key").sortWithinPartitions("file_key", "_row").drop("_row", CHANGED)
     drafts = warehouse.root / INCOMING / name / uuid.uuid4().hex
