@@ -6,9 +6,11 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tests.sample_shops import SMALL_PERIOD, messy_tables
-from tests.support import arrow_table, assert_same_rows, deliver, expected, rows_of, write_source
+from tests.support import arrow_table, assert_same_rows, deliver, expected, physical_plan, rows_of, write_source
 from tillworks.period import utc_instant
 from tillworks.sources.folders import Folder
 from tillworks.sources.increments import AppendedTable, IncrementalTable, MergedTable
@@ -101,6 +103,59 @@ def test_a_late_batch_reads_and_writes_only_its_own_partition(
     assert {file.relative_to(Path(target, history)).parts[0] for file in changed} == opened
 
 
+def test_new_events_are_shuffled_once_on_their_way_into_the_history(spark, tmp_path, target, monkeypatch):
+    checkpointed_with, write, plans = clickstream.checkpointed_with, DataFrameWriter.parquet, []
+
+    def spied_checkpoint(rows, **aggregates):
+        plans.append(physical_plan(rows))
+        return checkpointed_with(rows, **aggregates)
+
+    def spied_write(writer, path, **options):
+        if path.endswith("/_arrived/events"):
+            plans.append(physical_plan(writer._df))
+        write(writer, path, **options)
+
+    deliver(tmp_path, "events", [{"id": event_id, "created_at": utc_instant("2024-03-01")} for event_id in (1, 1, 2)])
+    monkeypatch.setattr(clickstream, "checkpointed_with", spied_checkpoint)
+    monkeypatch.setattr(DataFrameWriter, "parquet", spied_write)
+
+    assert clickstream.stream_hourly_traffic(spark, str(tmp_path), target=target).first().event_count == 2
+    assert [plan.count("Exchange") for plan in plans] == [1, 0]
+
+
+def test_copies_with_nulls_count_once_across_tasks_and_deliveries(spark, tmp_path, target, settings):
+    settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k"})
+    source, start = str(tmp_path), utc_instant("2024-03-01")
+    for hours in ([], [-1, 0], [-30, 0, 1, 30]):
+        events = [
+            {"id": event_id, "created_at": start + timedelta(hours=hour), "event_type": kind, "traffic_source": channel}
+            for hour in hours
+            for event_id in (None, 1, 2)
+            for kind in (None, "", "cart", "purchase")
+            for channel in (None, "", "Email")
+        ]
+        for _ in range(2):
+            deliver(source, "events", [*events, {}])
+
+        result = clickstream.stream_hourly_traffic(spark, source, target=target)
+        assert_same_rows(result, expected("hourly_traffic", source))
+
+
+@pytest.mark.parametrize("event_id", ["id", "greatest(id, 20000)"], ids=["one instant", "one event"])
+def test_a_crowd_of_events_is_divided_among_tasks_that_grow_with_the_batch(spark, settings, monkeypatch, event_id):
+    settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "512k"})
+    monkeypatch.setattr("tillworks.operators.joins.ONE_TASK_BYTES", 1000)
+    monkeypatch.setattr("tillworks.operators.joins.ONE_TASK_ROWS", 1000)
+    events = spark.range(40_000).selectExpr(f"{event_id} AS event_id", "greatest(id, 20000) AS microsecond")
+
+    fresh = clickstream._distinct_by_time(events, least_tasks=1)
+
+    sizes = [size for _, size in fresh.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == events.distinct().count()
+    assert len(sizes) == 8
+    assert max(sizes) < 3 * min(sizes)
+
+
 def test_late_event_finds_a_visit_that_began_days_before(spark, tmp_path, target):
     start = utc_instant("2024-03-01")
     for minutes in (range(0, 6000, 30), [5000, 6000]):

stream_hourly_traffic: shuffle new events once, by time

Symptom: stream_hourly_traffic shuffled 89 MB for 0.06 GB of events, although it uses only four of their columns.
Evidence: every event was shuffled to drop copies (40 MB) and again to be stored under its day (41 MB); the first shuffle also scattered each hour over all tasks, so the counts took 6 MB more.
Fix: deal each batch into ranges of time and event id, as many as its size calls for. Copies are dropped there, and the history is written from the same tasks. A busy hour or instant is still divided.
Effect: at 1 GB of input CPU 320 -> 287 s, shuffle 0.87 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.40 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 235 -> 268 MB; at 6 GB of input CPU 1423 -> 1281 s, shuffle 7.83 -> 5.26 GB, spill 0.00 -> 0.00 GB, read 2.49 -> 4.67 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 403 -> 268 MB; with hot keys, at 1 GB of input CPU 292 -> 372 s, shuffle 0.86 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.40 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 235 -> 268 MB.

@@ -67,6 +67,12 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
                 spark.conf.set(name, earlier)
 
 
+def task_bytes(spark: SparkSession) -> int:
+    """How much data the session's settings mean one task to take after a shuffle."""
+    size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64MB")
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(size)
+
+
 def start_session() -> SparkSession:
     """The session of the command line. Its master and resources are those given to ``spark-submit``."""
     builder = SparkSession.builder.appName("tillworks").config(map=STARTUP_DEFAULTS)

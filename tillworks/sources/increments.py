@@ -84,8 +84,9 @@ class IncrementalTable:
         """The partitions in which some rows belong, as they are spelled in the folders' names."""
         return [row[0] for row in rows.select(F.col(self.partition).cast("string")).distinct().collect()]
 
-    def _write_partitions(self, rows: DataFrame, overwrite_mode: str, *below: str) -> None:
-        writer = rows.hint("rebalance", self.partition).write.partitionBy(self.partition, *below).mode("overwrite")
+    def _write_partitions(self, rows: DataFrame, overwrite_mode: str, *below: str, arranged: bool = False) -> None:
+        dealt = rows if arranged else rows.hint("rebalance", self.partition)
+        writer = dealt.write.partitionBy(self.partition, *below).mode("overwrite")
         with on_all_cores(rows.sparkSession):
             writer.options(partitionOverwriteMode=overwrite_mode, **NO_CHECKSUM_FILES).parquet(self.path)
 
@@ -93,15 +94,17 @@ class IncrementalTable:
 class AppendedTable(IncrementalTable):
     """A table to which each run adds a folder of rows, or one within each partition that it has rows for."""
 
-    def append(self, run: int, rows: DataFrame, **labels: Any) -> None:
+    def append(self, run: int, rows: DataFrame, *, arranged: bool = False, **labels: Any) -> None:
         """Add the rows of a run, replacing what an interrupted try left. A finished run is skipped.
 
         In a table with partitions, a repeated run must bring the same rows, as a stream's batch does.
+        Rows that are ``arranged``, so that each partition's lie in few tasks, are written without a shuffle.
         """
         if not self._is_due(run):
             return
         if self.partition:
-            self._write_partitions(rows.withColumn("run", F.lit(run)), "dynamic" if run else "static", "run")
+            numbered = rows.withColumn("run", F.lit(run))
+            self._write_partitions(numbered, "dynamic" if run else "static", "run", arranged=arranged)
         else:
             rows.write.mode("overwrite").parquet(f"{self.path}/run={run}")
         self._record(run, rows, labels)

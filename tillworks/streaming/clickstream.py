@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import hour_start, shifted, utc_date, utc_month
-from tillworks.operators.joins import narrowed
+from tillworks.operators.joins import estimated_bytes, hot_keys, narrowed
 from tillworks.operators.time_ranges import merge_intervals
 from tillworks.period import DEFAULT_PERIOD, Period
+from tillworks.session import task_bytes
 from tillworks.sources.increments import AppendedTable, MergedTable, id_bucket
 from tillworks.sources.scratch import checkpointed, checkpointed_with
 from tillworks.sources.warehouse import DAY_COLUMN, NO_CHECKSUM_FILES, Layout, Warehouse
@@ -16,6 +17,8 @@ from tillworks.streaming.runner import Stream, staged_stream
 
 VISIT_GAP = timedelta(minutes=30)
 CUSTOMER_BUCKETS = 16
+# A rough allowance: rows outgrow their Parquet bytes several times, and dropping copies holds them twice.
+UNPACKING_FACTOR = 8
 
 
 def stream_stage_events(
@@ -51,13 +54,15 @@ def stream_hourly_traffic(
     }
 
     def add(batch: DataFrame, run: int) -> None:
-        fresh, newest = batch.distinct(), counted.labels(run - 1).get("newest")
+        # The first batch brings the history: however small, it has day folders for every core to write.
+        least_tasks = 1 if run else spark.sparkContext.defaultParallelism
+        fresh, newest = _distinct_by_time(batch, least_tasks), counted.labels(run - 1).get("newest")
         if newest is not None:
             late = checkpointed(batch.where(F.col("microsecond") <= newest))
             seen = narrowed(counted.read(range(run), counted.partitions_of(late)), late, "microsecond")
-            fresh = fresh.where(F.col("microsecond") > newest).union(late.subtract(seen))
+            fresh = fresh.where(F.col("microsecond") > newest).union(late.subtract(seen).hint("rebalance", "day"))
         fresh, figures = checkpointed_with(fresh, newest=F.greatest(F.max("microsecond"), F.lit(newest)))
-        counted.append(run, fresh, **figures)
+        counted.append(run, fresh, arranged=True, **figures)
         at = F.timestamp_micros("microsecond")
         timed = fresh.withColumns({"month": utc_month(at), "hour_start": hour_start(at)})
         changes = timed.groupBy(key).agg(*(count.alias(name) for name, count in counts.items()))
@@ -75,6 +80,20 @@ def stream_hourly_traffic(
     return table.read().drop("month")
 
 
+def _distinct_by_time(events: DataFrame, least_tasks: int) -> DataFrame:
+    """One copy of each event, with a stretch of time in each task.
+
+    That one shuffle brings together an event's copies, an hour's events and a day's. The stretches
+    hold about equally many rows, so a busy day, hour or instant is divided. Only the copies of a
+    single event cannot be, and where they could be too many for a task they are dropped beforehand.
+    """
+    tasks = max(least_tasks, estimated_bytes(events) * UNPACKING_FACTOR // task_bytes(events.sparkSession) + 1)
+    if hot := hot_keys(events, "microsecond"):
+        is_hot = F.col("microsecond").isin(hot)
+        events = events.where(~is_hot).union(events.where(is_hot).distinct())
+    return events.repartitionByRange(tasks, "microsecond", "event_id").distinct()
+
+
 def _as_visits(intervals: DataFrame) -> DataFrame:
     visits = merge_intervals(intervals, "customer_id", VISIT_GAP, ["event_count", "purchase_events"])
     return checkpointed(visits.withColumn("part", _part(utc_date("started_at"))))
